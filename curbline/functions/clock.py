@@ -119,24 +119,28 @@ def window_start(moment: Column | str, length: int | Column) -> Column:
     return F.timestamp_micros(since_epoch - F.pmod(since_epoch, F.lit(length)))
 
 
+def _offset_at(moment: Column, zone: str) -> Column:
+    return elapsed(moment, F.from_utc_timestamp(moment, zone))
+
+
+def near_clock_change(wall: Column | str, zone: str = FLEET_ZONE, reach: int = DAY) -> Column:
+    """Whether the zone's offset differs between ``reach`` microseconds before and after a time."""
+    reading = _as_if_utc(wall)
+    return _offset_at(shift(reading, -reach), zone) != _offset_at(shift(reading, reach), zone)
+
+
 def clock_kind(wall: Column | str, zone: str = FLEET_ZONE) -> Column:
     """Whether a wall-clock time is ``skipped``, ``repeated`` or ``normal`` in ``zone``.
 
-    The time is tried with the offsets in force a day before and a day after. Neither fits a skipped
-    time and both fit a repeated one.
+    A skipped time is not what the clock shows at its own instant. A repeated one shows a second time,
+    under the offset in force a day later.
     """
-
-    def offset_at(moment: Column) -> Column:
-        return elapsed(moment, F.from_utc_timestamp(moment, zone))
-
-    reading = _as_if_utc(wall)
-    before, after = offset_at(shift(reading, -DAY)), offset_at(shift(reading, DAY))
-    fits_before = offset_at(shift(reading, -before)) == before
-    fits_after = offset_at(shift(reading, -after)) == after
+    reading, first = _as_if_utc(wall), to_instant(wall, zone)
+    second = shift(reading, -_offset_at(shift(first, DAY), zone))
     return (
-        F.when((before == after) | (fits_before != fits_after), "normal")
-        .when(fits_before, "repeated")
-        .when(~fits_before, "skipped")
+        F.when(F.from_utc_timestamp(first, zone) != reading, "skipped")
+        .when((second > first) & (F.from_utc_timestamp(second, zone) == reading), "repeated")
+        .when(reading.isNotNull(), "normal")
     )
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 SEPARATOR = ","
 INTEGER_PATTERN = r"\A[+-]?[0-9]+\z"
 TIME_PATTERN = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
+TIME_LENGTH = len("yyyy-MM-dd HH:mm:ss")
 
 # A time that may overflow: any day up to 31, and 24:00:00 beside the usual clock.
 OVERFLOWING_TIME_PATTERN = (
@@ -39,7 +40,7 @@ def parse_integer(text: Column) -> Column:
 
 def parse_time(text: Column) -> Column:
     """A wall-clock time on a real calendar date, up to 23:59:59."""
-    return F.when(text.rlike(TIME_PATTERN), text.try_cast("timestamp_ntz"))
+    return F.when((F.octet_length(text) == TIME_LENGTH) & text.rlike(TIME_PATTERN), text.try_cast("timestamp_ntz"))
 
 
 def parse_overflowing_time(text: Column) -> Column:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from curbline.functions import clock
 from curbline.operators.rules import AIRPORT, ReportRule
-from curbline.sources.tables import replace_dates, write_table
+from curbline.sources.tables import one_file_per, replace_dates, write_table
 
 DATE_COLUMN = "report_date"
 
@@ -17,7 +17,7 @@ DATE_COLUMN = "report_date"
 def _dated_report(trips: DataFrame, rule: ReportRule) -> DataFrame:
     """The report with the UTC date of each window's start, gathered to one file per date."""
     report = rule.table(rule.summarise(trips))
-    return report.withColumn(DATE_COLUMN, F.to_date("window_start")).repartition(DATE_COLUMN)
+    return one_file_per(report.withColumn(DATE_COLUMN, F.to_date("window_start")), DATE_COLUMN)
 
 
 def load_report(trips: DataFrame, path: str, rule: ReportRule = AIRPORT) -> DataFrame:

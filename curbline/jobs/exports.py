@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from curbline.functions import clock
 from curbline.operators.rules import AIRPORT, ReportRule
 from curbline.sources.csv import read_csv, write_csv_folder
-from curbline.sources.tables import write_table
+from curbline.sources.tables import one_file_per, write_table
 
 
 def extract_trips(trips: DataFrame, path: str, rule: ReportRule = AIRPORT) -> DataFrame:
@@ -31,12 +31,8 @@ def export_by_vendor(trips: DataFrame, vendors: DataFrame, folder: str, rule: Re
     manifest counts what the files hold, and also lists registered vendors without lines.
     """
     report = rule.printed(rule.summarise(trips))
-    by_vendor = (
-        report.withColumn("vendor", F.col("vendor_id"))
-        .repartition("vendor")
-        .sortWithinPartitions("vendor", "first_pickup")
-    )
-    write_csv_folder(by_vendor, f"{folder}/reports", partition_by="vendor")
+    by_vendor = one_file_per(report.withColumn("vendor", F.col("vendor_id")), "vendor")
+    write_csv_folder(by_vendor.sortWithinPartitions("vendor", "first_pickup"), f"{folder}/reports", partition_by="vendor")
     delivered = (
         read_csv(trips.sparkSession, f"{folder}/reports", report.schema)
         .groupBy("vendor_id")

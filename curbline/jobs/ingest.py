@@ -23,9 +23,15 @@ def accepted_trips(numbered: DataFrame) -> DataFrame:
     return numbered.where(~malformed()).select(*ORIGIN_COLUMNS, *TRIP_FIELDS)
 
 
-def quarantined_lines(numbered: DataFrame) -> DataFrame:
-    """All other lines, unchanged, with the first bad field and the reason."""
-    return rejected(numbered).select(*ORIGIN_COLUMNS, "line", "bad_field", "reason")
+def quarantined_lines(numbered: DataFrame, strict: bool) -> DataFrame:
+    """All other lines, unchanged, with the first bad field and the reason.
+
+    With ``strict``, the first of them raises ``MalformedLineError``.
+    """
+    quarantine = rejected(numbered).select(*ORIGIN_COLUMNS, "line", "bad_field", "reason")
+    if strict:
+        fail_on_first(quarantine, "line_id")
+    return quarantine
 
 
 def ingest(
@@ -38,8 +44,5 @@ def ingest(
     """
     with cached(decode_for_loading(read_lines(spark, input_path))) as decoded:
         numbered = number_lines(decoded)
-        quarantine = quarantined_lines(numbered)
-        if strict:
-            fail_on_first(quarantine, "line_id")
-        write_table(quarantine, quarantine_path)
+        write_table(quarantined_lines(numbered, strict), quarantine_path)
         return write_table(accepted_trips(numbered), table_path)

@@ -1,7 +1,8 @@
 """Yes-or-no predictions about single trips, by logistic regression over categorical features.
 
-A saved model is one Spark ML pipeline from raw trip columns to a probability, so that scoring needs
-nothing but the model. Features are hashed: null and unseen values still get a score.
+A model is a plain table with one ``weight`` per ``term``, such as ``pickup_zone=77``. It can be
+stored, read and compared like any other, and scoring is a few broadcast lookups that stay inside
+generated code. A term that the model has not seen weighs nothing, so every trip gets a score.
 """
 
 from __future__ import annotations
@@ -9,14 +10,26 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.ml import PipelineModel
+import pandas as pd
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher, SQLTransformer
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from curbline.operators.lookup import broadcast_if_small
 from curbline.operators.rules import AIRPORT, LONG, complete_trips, has_rate
+from curbline.session import cached
+from curbline.sources.tables import read_stored, write_table
+
+WEIGHTS_SCHEMA = "term string, weight double"
+INTERCEPT = "intercept"
+
+# The size of a model: only this many of the most common terms get a weight of their own.
+MAX_TERMS = 2**18
+
+
+def _term(feature: str, value: Column) -> Column:
+    return F.concat_ws("=", F.lit(feature), value.cast("string"))
 
 
 @dataclass(frozen=True)
@@ -27,51 +40,49 @@ class TripClassifier:
     """
 
     features: Mapping[str, str]
-    hash_bits: int
     penalty: float = 1.0
-    max_iterations: int = 40
-
-    def fit(self, trips: DataFrame, label: Column) -> PipelineModel:
-        """Learn ``label``. Trips with equal features are first reduced to one weighted row."""
-        names = [f"feature_{name}" for name in self.features]
-        categories = (f"CAST({sql} AS STRING) AS {name}" for name, sql in zip(names, self.features.values()))
-        describe = SQLTransformer(statement=f"SELECT *, {', '.join(categories)} FROM __THIS__")
-        hasher = FeatureHasher(inputCols=names, outputCol="features", numFeatures=2**self.hash_bits)
-        cells = (
-            describe.transform(trips)
-            .groupBy(*names, label.cast("double").alias("label"))
-            .agg(F.count("*").cast("double").alias("weight"))
-        )
-        # One featureless trip of each outcome keeps the fit defined on an empty or one-sided history.
-        prior = trips.sparkSession.range(2, numPartitions=1).select(
-            F.col("id").cast("double").alias("label"), F.lit(1.0).alias("weight")
-        )
-        regression = LogisticRegression(
-            weightCol="weight",
-            probabilityCol="probabilities",
-            regParam=self.penalty / (trips.count() + 2),
-            standardization=False,
-            maxIter=self.max_iterations,
-        )
-        fitted = regression.fit(hasher.transform(cells.unionByName(prior, allowMissingColumns=True)))
-        return PipelineModel([describe, hasher, fitted])
-
+    max_iterations: int = 30
 
-def score(model: PipelineModel, trips: DataFrame) -> DataFrame:
-    """Add the model's ``probability`` to every trip."""
-    return model.transform(trips).select(*trips.columns, vector_to_array("probabilities")[1].alias("probability"))
+    def fit(self, trips: DataFrame, label: Column) -> DataFrame:
+        """Learn the weights for ``label``. Trips with equal features are first reduced to one row."""
+        spark = trips.sparkSession
+        categories = [F.expr(sql).alias(name) for name, sql in self.features.items()]
+        seen = trips.groupBy(*categories, label.cast("double").alias("label")).count()
+        # One featureless trip of each outcome keeps the fit defined on an empty or one-sided history.
+        prior = spark.range(2, numPartitions=1).select(F.col("id").cast("double").alias("label"), F.lit(1).alias("count"))
+        terms = F.array(*(_term(name, F.col(name)) for name in self.features))
+        with cached(seen.unionByName(prior, allowMissingColumns=True).select(terms.alias("terms"), "label", "count")) as cells:
+            (size,) = cells.agg(F.sum("count")).first()
+            encoder = CountVectorizer(inputCol="terms", outputCol="features", vocabSize=MAX_TERMS).fit(cells)
+            regression = LogisticRegression(
+                weightCol="count", regParam=self.penalty / size, standardization=False, maxIter=self.max_iterations
+            ).fit(encoder.transform(cells))
+        weights = {"term": [INTERCEPT, *encoder.vocabulary], "weight": [regression.intercept, *regression.coefficients.toArray()]}
+        return spark.createDataFrame(pd.DataFrame(weights), WEIGHTS_SCHEMA)
+
+    def score(self, trips: DataFrame, weights: DataFrame) -> DataFrame:
+        """Add the ``probability`` that the weights give each trip."""
+        model = broadcast_if_small(weights)
+        scored = trips.withColumn("_odds", F.lit(0.0))
+        for term in (F.lit(INTERCEPT), *(_term(name, F.expr(sql)) for name, sql in self.features.items())):
+            scored = (
+                scored.withColumn("term", term)
+                .join(model, "term", "left")
+                .withColumn("_odds", F.col("_odds") + F.coalesce("weight", F.lit(0.0)))
+                .drop("term", "weight")
+            )
+        return scored.withColumn("probability", 1 / (1 + F.exp(-F.col("_odds")))).drop("_odds")
 
 
 # Only what is known at pickup. A route takes about as long in either direction.
 LONG_TRIP_MODEL = TripClassifier(
     features={
-        "route": "concat(least(pickup_zone_id, dropoff_zone_id), '-', greatest(pickup_zone_id, dropoff_zone_id))",
+        "route": "struct(least(pickup_zone_id, dropoff_zone_id), greatest(pickup_zone_id, dropoff_zone_id))",
         "pickup_zone": "pickup_zone_id",
         "dropoff_zone": "dropoff_zone_id",
         "rate": "rate_code",
         "hour": "hour(pickup_ts) + if(weekday(to_date(pickup_ts)) >= 5, 24, 0)",
-    },
-    hash_bits=16,
+    }
 )
 
 # A flat rate shows in the fare. Zones, distance and tolls stand in where the fare is missing.
@@ -83,21 +94,21 @@ AIRPORT_RATE_MODEL = TripClassifier(
         "distance": "floor(log2(1 + abs(trip_distance)))",
         "tolls": "tolls_amount > 0",
     },
-    hash_bits=15,
+    max_iterations=15,
 )
 
 
 def train_long_trip_model(history: DataFrame, path: str) -> None:
     """Learn which trips turn out long, and save the model, replacing an earlier one."""
-    LONG_TRIP_MODEL.fit(complete_trips(history), LONG.passes()).write().overwrite().save(path)
+    write_table(LONG_TRIP_MODEL.fit(complete_trips(history), LONG.passes()), path)
 
 
 def predict_long_trips(trips: DataFrame, path: str) -> DataFrame:
     """Add to each trip the saved model's ``probability`` that it will be long."""
-    return score(PipelineModel.load(path), trips)
+    return LONG_TRIP_MODEL.score(trips, read_stored(trips.sparkSession, path, WEIGHTS_SCHEMA))
 
 
 def estimate_airport_rate(history: DataFrame, trips: DataFrame) -> DataFrame:
     """Add the ``probability`` of the airport rate, learnt from the history's known rate codes."""
     known = history.where(F.col("rate_code").isNotNull())
-    return score(AIRPORT_RATE_MODEL.fit(known, has_rate(AIRPORT.rate_code)), trips)
+    return AIRPORT_RATE_MODEL.score(trips, AIRPORT_RATE_MODEL.fit(known, has_rate(AIRPORT.rate_code)))

@@ -1,7 +1,8 @@
 """A seasonal forecast of the airport report's hourly passenger total over all vendors.
 
 The forecast for an hour is the mean of that local hour of the day, times a factor for the weekday.
-Working in local time keeps the daily rhythm in place across a clock change.
+Working in local time keeps the daily rhythm in place across a clock change, and freak hours are
+toned down first so that one burst does not come back in the forecast every day.
 """
 
 from __future__ import annotations
@@ -16,6 +17,10 @@ from curbline.operators.rules import AIRPORT, ReportRule
 from curbline.sources.files import checkpoint
 
 
+# An hour counts with at most this many times the 90th percentile of the hours that had passengers.
+FREAK_FACTOR = 4
+
+
 def hourly_totals(trips: DataFrame, start: datetime, hours: int, rule: ReportRule = AIRPORT) -> DataFrame:
     """The ``passengers`` of each of ``hours`` UTC hours from ``start``, zero where there are none."""
     calendar = trips.sparkSession.range(hours).select(clock.shift(clock.instant(start), F.col("id") * clock.HOUR).alias("window_start"))
@@ -32,6 +37,11 @@ def hourly_totals(trips: DataFrame, start: datetime, hours: int, rule: ReportRul
     )
 
 
+def _toned_down(history: DataFrame) -> DataFrame:
+    (busy_hour,) = history.where(F.col("passengers") > 0).agg(F.percentile("passengers", 0.9)).first()
+    return history.withColumn("passengers", F.least("passengers", F.lit(FREAK_FACTOR * (busy_hour or 0.0))))
+
+
 def _weekday_factors(history: DataFrame, by_hour: DataFrame) -> DataFrame:
     """Each weekday's level against the hourly means, pulled toward one as far as it is uncertain.
 
@@ -63,7 +73,7 @@ def forecast_passengers(
     learning_hours = (learn_until - learn_from) // timedelta(hours=1)
     totals = checkpoint(hourly_totals(trips, learn_from, learning_hours + hours, rule))
     is_history = F.col("window_start") < clock.instant(learn_until)
-    history = totals.where(is_history)
+    history = _toned_down(totals.where(is_history))
     by_hour = history.groupBy("hour").agg(F.avg("passengers").alias("hour_mean"))
     forecast = F.coalesce("hour_mean", F.lit(0.0)) * F.coalesce("factor", F.lit(1.0))
     return clock.in_utc(

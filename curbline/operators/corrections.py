@@ -35,9 +35,9 @@ def messages(corrections: DataFrame) -> DataFrame:
     return corrections.where(is_usable()).select("seq", *TRIP_FIELDS, *MESSAGE_COLUMNS)
 
 
-def precedence() -> Column:
+def precedence(side: str = "") -> Column:
     """Orders the versions of one trip. The original, which has no message, comes first."""
-    return F.struct("issued_at", "correction_id")
+    return F.struct(f"{side}issued_at", f"{side}correction_id")
 
 
 def standing_versions(versions: DataFrame) -> DataFrame:
@@ -63,20 +63,16 @@ def apply_corrections(trips: DataFrame, corrections: DataFrame) -> DataFrame:
         no_message = {name: F.lit(None).cast(newest.schema[name].dataType) for name in MESSAGE_COLUMNS}
         trips = trips.withColumns(no_message | {"delivered": F.lit(True)})
 
-    def version(name: str) -> list[Column]:
-        return [F.struct(*TRIP_FIELDS, *MESSAGE_COLUMNS).alias(name), precedence().alias(f"{name}_rank")]
-
     # Both sides have one row per seq, so the join cannot be skewed; hashing spares sorting the trips.
-    both = trips.select("seq", "delivered", *version("stored")).join(
-        newest.select("seq", *version("newest")).hint("shuffle_hash"), "seq", "full_outer"
+    both = trips.alias("stored").join(newest.alias("newest").hint("shuffle_hash"), "seq", "full_outer")
+    replaced = F.col("delivered").isNull() | (
+        F.col("newest.correction_id").isNotNull() & (precedence("newest.") > precedence("stored."))
     )
-    replaced = F.col("stored").isNull() | (F.col("newest_rank") > F.col("stored_rank"))
-    standing = F.when(replaced, F.col("newest")).otherwise(F.col("stored"))
-    return both.select(
-        "seq",
-        *(standing[name].alias(name) for name in (*TRIP_FIELDS, *MESSAGE_COLUMNS)),
-        F.coalesce("delivered", F.lit(False)).alias("delivered"),
+    standing = (
+        F.when(replaced, F.col(f"newest.{name}")).otherwise(F.col(f"stored.{name}")).alias(name)
+        for name in (*TRIP_FIELDS, *MESSAGE_COLUMNS)
     )
+    return both.select("seq", *standing, F.coalesce("delivered", F.lit(False)).alias("delivered"))
 
 
 def current_trips(corrected: DataFrame) -> DataFrame:

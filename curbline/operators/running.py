@@ -17,38 +17,41 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from curbline.session import shuffle_partitions
+
 BLOCK = "block"
 MAX_BLOCKS = 20_000
 MIN_BLOCK_ROWS = 10_000
 PROBES_PER_BLOCK = 50
 
 
-def cut_points(rows: DataFrame, order: Column, parts: int, min_part_rows: int = 1) -> list[int]:
-    """Rising values of the integer ``order`` that cut ``rows`` into at most ``parts`` similar parts.
+def cut_points(rows: DataFrame, order: Column, parts: Callable[[int], int]) -> list[int]:
+    """Rising values of the integer ``order`` that cut ``rows`` into parts of similar size.
 
-    The cuts come from a bounded number of random probes. They decide only how work is divided.
+    ``parts`` gives the number of parts for a row count. The cuts come from a bounded number of random
+    probes, and decide only how work is divided.
     """
     values = rows.select(order).dropna()
     count = values.count()
-    parts = min(parts, count // min_part_rows)
-    if parts < 2:
+    wanted = min(parts(count), count, MAX_BLOCKS)
+    if wanted < 2:
         return []
-    share = min(1.0, PROBES_PER_BLOCK * parts / count)
-    probes = sorted(row[0] for row in values.sample(share, seed=1).collect())
-    return sorted({probes[len(probes) * part // parts] for part in range(1, parts)})
+    probes = sorted(row[0] for row in values.sample(min(1.0, PROBES_PER_BLOCK * wanted / count), seed=1).collect())
+    return sorted({probes[len(probes) * part // wanted] for part in range(1, wanted)})
+
+
+def block_cuts(rows: DataFrame, order: str) -> list[int]:
+    """Cuts for a few blocks per shuffle partition, or fewer if the blocks would be tiny."""
+    most = 4 * shuffle_partitions(rows.sparkSession)
+    return cut_points(rows, F.col(order), lambda count: min(most, count // MIN_BLOCK_ROWS))
 
 
-def with_block(rows: DataFrame, order: str, blocks: int | None = None) -> DataFrame:
+def with_block(rows: DataFrame, order: str, cuts: Sequence[int] | None = None) -> DataFrame:
     """Add ``BLOCK``, a number from zero that never falls as ``order`` rises.
 
-    By default there are a few blocks per shuffle partition, and fewer for a small table. Finding
-    the cuts reads ``order``, so call this on the stored table, before filtering or parsing it.
+    Finding the cuts reads ``order``, so call this on the stored table, before filtering or parsing it.
     """
-    if blocks is None:
-        partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        cuts = cut_points(rows, F.col(order), min(4 * partitions, MAX_BLOCKS), MIN_BLOCK_ROWS)
-    else:
-        cuts = cut_points(rows, F.col(order), blocks)
+    cuts = block_cuts(rows, order) if cuts is None else cuts
     if not cuts:
         return rows.withColumn(BLOCK, F.lit(0))
     splits = [-math.inf, *sorted({float(cut) for cut in cuts}), math.inf]

@@ -1,6 +1,6 @@
 """Queries that replay the archive through a stream and return what it has produced in the end.
 
-The archive arrives in several deliveries, and the stream stops and resumes from its checkpoint
+The archive arrives in two or more deliveries, and the stream stops and resumes from its checkpoint
 between any two of them.
 """
 
@@ -32,6 +32,9 @@ SLIDE = timedelta(minutes=15)
 # Most disorder in the feed is a matter of minutes; an hour covers it and keeps windows open briefly.
 LIVE_DELAY = timedelta(hours=1)
 
+# A watermark acts only between batches, so a replay under one gets more of them.
+LIVE_DELIVERIES = 4
+
 
 def report_feed(spark: SparkSession, data_dir: str, *more: str) -> DataFrame:
     """The columns of the trip feed that the reports read, and any ``more``."""
@@ -44,7 +47,7 @@ def _replayed(job: StreamJob, feed: DataFrame, order: str = "seq") -> DataFrame:
 
 
 def _text_report(spark: SparkSession, data_dir: str, rule: ReportRule) -> DataFrame:
-    job = TextReportStream(spark, new_work_folder(spark, f"{rule.name}-stream"), rule)
+    job = TextReportStream(spark, new_work_folder(spark, f"{rule.name}-stream"), [rule])
     replay_text(job.catch_up, trip_lines(spark, data_dir))
     return job.result()
 
@@ -89,7 +92,7 @@ def reports_low_latency_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     def catch_up(feed: DataFrame) -> None:
         await_all([query for job in jobs for query in job.start(feed)])
 
-    replay_records(catch_up, split_deliveries(report_feed(spark, data_dir), "seq"))
+    replay_records(catch_up, split_deliveries(report_feed(spark, data_dir), "seq", LIVE_DELIVERIES))
     return reduce(DataFrame.unionByName, (job.result().select(F.lit(job.rule.name).alias("job"), "*") for job in jobs))
 
 

@@ -18,6 +18,11 @@ def build_session(
     return builder.config(map=dict(settings or {})).getOrCreate()
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions that the session's shuffles start with."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply SQL settings for the length of a block, then put the earlier values back."""

@@ -14,8 +14,12 @@ def _configuration(spark: SparkSession):
     return spark._jsparkSession.sessionState().newHadoopConf()
 
 
+def _hadoop_class(spark: SparkSession, name: str):
+    return getattr(spark._jvm, f"org.apache.hadoop.fs.{name}")
+
+
 def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = _hadoop_class(spark, "Path")(path)
     system = location.getFileSystem(_configuration(spark))
     return system, system.makeQualified(location)
 
@@ -56,11 +60,11 @@ def move_into_place(spark: SparkSession, source: str, target: str) -> None:
 
     An earlier file of that name is replaced. A folder of that name is an error and stays as it is.
     """
-    hadoop = spark._jvm.org.apache.hadoop.fs
+    rename_option = _hadoop_class(spark, "Options$Rename")
     origin, destination = _locate(spark, source)[1], _locate(spark, target)[1]
-    options = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
-    options[0] = hadoop.Options.Rename.OVERWRITE
-    context = hadoop.FileContext.getFileContext(destination.toUri(), _configuration(spark))
+    options = spark.sparkContext._gateway.new_array(rename_option, 1)
+    options[0] = rename_option.OVERWRITE
+    context = _hadoop_class(spark, "FileContext").getFileContext(destination.toUri(), _configuration(spark))
     context.rename(origin, destination, options)
 
 

@@ -7,6 +7,7 @@ they are, all of them and in order.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
@@ -15,19 +16,23 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampType
 
 from curbline.operators.lookup import broadcast_if_small
-from curbline.operators.running import BLOCK, cut_points, with_block, with_rank
+from curbline.operators.running import BLOCK, block_cuts, cut_points, with_block, with_rank
 from curbline.sources import files
 from curbline.sources.text import watch_lines
 
-DELIVERIES = 3
+# A replay has a restart in it however small the archive is, and no delivery of more than this size.
+MIN_DELIVERIES = 2
+DELIVERY_ROWS = 500_000_000
+
 BYTE_ORDER_MARK = "\ufeff"
 
 
-def split_deliveries(table: DataFrame, order: str, count: int = DELIVERIES) -> list[DataFrame]:
-    """Cut a table into at most ``count`` consecutive deliveries along an integer or instant column."""
+def split_deliveries(table: DataFrame, order: str, at_least: int = MIN_DELIVERIES) -> list[DataFrame]:
+    """Cut a table into consecutive deliveries of similar size along an integer or instant column."""
     column = F.col(order)
     is_instant = isinstance(table.schema[order].dataType, TimestampType)
-    cuts = cut_points(table, F.unix_micros(column) if is_instant else column, count)
+    position = F.unix_micros(column) if is_instant else column
+    cuts = cut_points(table, position, lambda rows: max(at_least, math.ceil(rows / DELIVERY_ROWS)))
     bounds = [F.timestamp_micros(F.lit(cut)) if is_instant else F.lit(cut) for cut in cuts]
     from_start = [F.lit(True), *(column >= bound for bound in bounds)]
     to_end = [*(column < bound for bound in bounds), F.lit(True)]
@@ -63,13 +68,13 @@ def with_archive_names(rows: DataFrame, lines: DataFrame) -> DataFrame:
     return tagged.join(broadcast_if_small(names), "tag").select(*rows.columns)
 
 
-def write_text_files(lines: DataFrame, folder: str, by_file: bool = False) -> None:
+def write_text_files(lines: DataFrame, folder: str, by_file: bool = False, cuts: Sequence[int] | None = None) -> None:
     """Write archived lines as text files whose names and contents follow ``line_id``.
 
     The archive is cut into pieces of similar size, so that no task writes a large delivery alone.
     With ``by_file`` a piece holds lines of one ``file_name`` only, and is named after it.
     """
-    blocked = with_block(lines, "line_id")
+    blocked = with_block(lines, "line_id", cuts)
     piece = F.lpad(F.col(BLOCK).cast("string"), 6, "0")
     keys = [BLOCK, "file_name"] if by_file else [BLOCK]
     # A text file cannot hold a line break inside a line, so one is written as its printable symbol.
@@ -109,8 +114,8 @@ def with_archive_ids(numbered: DataFrame, lines: DataFrame) -> DataFrame:
 
 def replay_text(run: Callable[[DataFrame], object], lines: DataFrame, by_file: bool = False) -> None:
     """Deliver archived lines to a watched folder in turns, calling ``run`` on its stream after each."""
-    spark = lines.sparkSession
+    spark, cuts = lines.sparkSession, block_cuts(lines, "line_id")
     with files.scratch_folder(spark, "replay") as inbox:
         for turn, delivery in enumerate(split_deliveries(lines, "line_id")):
-            write_text_files(delivery, f"{inbox}/delivery-{turn:04d}", by_file)
+            write_text_files(delivery, f"{inbox}/delivery-{turn:06d}", by_file, cuts)
             run(watch_lines(spark, inbox))

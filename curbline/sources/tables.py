@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from curbline.session import shuffle_partitions
 from curbline.sources import files
 
 
@@ -23,6 +24,15 @@ def read_stored(spark: SparkSession, path: str, schema: StructType | str) -> Dat
     return reader.parquet(path).select(*names)
 
 
+def one_file_per(rows: DataFrame, column: str) -> DataFrame:
+    """Bring each value of ``column`` to one task, for a write partitioned by it.
+
+    For window reports only, where no value has many rows. The fixed number of tasks keeps Spark from
+    leaving hundreds of small files to a single one.
+    """
+    return rows.repartition(shuffle_partitions(rows.sparkSession), column)
+
+
 def write_table(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
     """Replace the table at ``path`` with ``rows``, and return the stored table."""
     writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")

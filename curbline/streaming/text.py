@@ -5,6 +5,7 @@ Line positions exist only inside a batch, so these jobs aggregate per batch and
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,52 +29,61 @@ LEDGER_SCHEMA = (
 
 
 class TextReportStream(BatchwiseJob):
-    """Keeps ``<rule name>.csv`` complete as files arrive. Late lines and open windows count.
+    """Keeps ``<name>.csv`` complete for each rule as files arrive. Late lines and open windows count.
 
-    After every batch the file equals what the batch job gives for the files seen so far. Malformed
-    lines are appended to the table ``rejected``.
+    After every batch a file equals what the batch job gives for the files seen so far. Malformed
+    lines are appended to the table ``rejected``, or with ``strict`` stop the stream before their batch.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, rule: ReportRule, strict: bool = False) -> None:
+    def __init__(self, spark: SparkSession, folder: str, rules: Sequence[ReportRule], strict: bool = False) -> None:
         super().__init__(spark, folder)
-        self.rule = rule
         self.strict = strict
-        self.report_path = f"{folder}/{rule.name}.csv"
-        self.summaries = self.table("summaries", WINDOW_KEYS, rewrite_every=1)
+        self.summaries = {rule: self.table(f"summaries/{rule.name}", WINDOW_KEYS, rewrite_every=1) for rule in rules}
+
+    def report_path(self, rule: ReportRule) -> str:
+        """The CSV file of a rule."""
+        return f"{self.folder}/{rule.name}.csv"
 
     def start(self, *feeds: DataFrame, every: timedelta | None = None) -> list[StreamingQuery]:
-        if self.summaries.latest() is None:
-            write_csv_file(self.spark.range(0), self.report_path)
+        for rule, summaries in self.summaries.items():
+            if summaries.latest() is None:
+                write_csv_file(self.spark.range(0), self.report_path(rule))
         return super().start(*feeds, every=every)
 
     def apply(self, batch: DataFrame, number: int) -> None:
-        with cached(screen_lines(with_split_row(batch), [self.rule])) as screened:
-            self.append("rejected", number, set_aside(screened, [self.rule], self.strict))
-            arrived = summarise_lines(screened, self.rule)
-            stored = self.summaries.read(before=number, like=arrived)
-            self.summaries.replace(number, merge_summaries(stored.unionByName(arrived)))
-        write_csv_file(self.rule.printed(self.summaries.read()), self.report_path)
+        rules = list(self.summaries)
+        with cached(screen_lines(with_split_row(batch), rules)) as screened:
+            self.append("rejected", number, set_aside(screened, rules, self.strict))
+            for rule, summaries in self.summaries.items():
+                arrived = summarise_lines(screened, rule)
+                stored = summaries.read(before=number, like=arrived)
+                summaries.replace(number, merge_summaries(stored.unionByName(arrived)))
+                write_csv_file(rule.printed(summaries.read()), self.report_path(rule))
 
-    def result(self) -> DataFrame:
-        return read_csv(self.spark, self.report_path, self.rule.printed_schema())
+    def result(self, rule: ReportRule | None = None) -> DataFrame:
+        """The rows in the CSV file of a rule, by default the first."""
+        rule = rule or next(iter(self.summaries))
+        return read_csv(self.spark, self.report_path(rule), rule.printed_schema())
 
 
 class IngestStream(BatchwiseJob):
     """Appends each line exactly once to the table ``trips`` or to ``quarantine``, and keeps a ledger.
 
-    ``line_id`` goes on counting from batch to batch.
+    ``line_id`` goes on counting from batch to batch. With ``strict``, a malformed line stops the
+    stream before anything of its batch is written.
     """
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
+    def __init__(self, spark: SparkSession, folder: str, strict: bool = False) -> None:
         super().__init__(spark, folder)
+        self.strict = strict
         self.ledger = self.table("ledger", ["file_name"])
 
     def apply(self, batch: DataFrame, number: int) -> None:
         lines_before = self.ledger.facts(before=number).get("lines", 0)
         with cached(decode_for_loading(with_split_row(batch))) as decoded:
             numbered = number_lines(decoded, after=lines_before)
+            self.append("quarantine", number, quarantined_lines(numbered, self.strict))
             self.append("trips", number, accepted_trips(numbered))
-            self.append("quarantine", number, quarantined_lines(numbered))
             sound = ~malformed()
             entries = decoded.groupBy("file_name").agg(
                 F.count_if(sound).alias("accepted"),
