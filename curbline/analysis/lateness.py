@@ -9,21 +9,19 @@ from pyspark.sql import functions as F
 
 from curbline.analysis.grid import on_grid
 from curbline.functions import clock
-from curbline.operators.lateness import is_late, trusted_time, with_watermark
+from curbline.operators.lateness import find_closings, is_late, trusted_time, with_closings, with_watermark
 from curbline.operators.rules import STANDARD_RULES, ReportRule, match_rules
 from curbline.operators.running import with_block
 from curbline.operators.windows import WINDOW_KEYS
+from curbline.sources.files import checkpoint
 
 DELAY_MINUTES = (0, 5, 15, 60, 360, 1440)
 
 
-def _marked(trips: DataFrame, rules: Sequence[ReportRule]) -> DataFrame:
-    return with_watermark(match_rules(with_block(trips, "seq"), rules))
-
-
 def find_late_trips(trips: DataFrame, rules: Sequence[ReportRule] = STANDARD_RULES) -> DataFrame:
     """Per job, the trips whose window had closed when they arrived, if no disorder is tolerated."""
-    late = _marked(trips, rules).where(is_late("window_end"))
+    marked = with_watermark(match_rules(with_block(trips, "seq"), rules))
+    late = marked.where(F.col("window_end") <= F.col("watermark"))
     return clock.in_utc(late.select("job", "seq", *WINDOW_KEYS, "watermark"))
 
 
@@ -31,15 +29,14 @@ def sweep_delays(
     trips: DataFrame, rules: Sequence[ReportRule] = STANDARD_RULES, delays: Sequence[int] = DELAY_MINUTES
 ) -> DataFrame:
     """Per job and allowed delay in minutes, the trips lost and the vendor windows that they hit."""
+    events = match_rules(trips, rules)
+    closings = checkpoint(find_closings(events, rules, [delay * clock.MINUTE for delay in delays]))
     losses = [
-        F.struct(
-            F.lit(delay).alias("delay_minutes"),
-            F.count_if(is_late("window_end", delay * clock.MINUTE)).alias("late"),
-        )
-        for delay in delays
+        F.struct(F.lit(delay).alias("delay_minutes"), F.count_if(is_late(index)).alias("late"))
+        for index, delay in enumerate(delays)
     ]
     counts = (
-        _marked(trips, rules)
+        with_closings(events, closings)
         .groupBy("job", *WINDOW_KEYS)
         .agg(F.count("*").alias("kept"), F.array(*losses).alias("losses"))
         .select("job", "kept", F.inline("losses"))

@@ -1,80 +1,195 @@
-"""The command line for the jobs over trip text files."""
+"""The command line: one command per job, and ``query`` for the ready-made queries."""
 
 from __future__ import annotations
 
 import argparse
 import sys
-from collections.abc import Sequence
-from datetime import timedelta
+from collections.abc import Callable, Sequence
+from datetime import date, timedelta
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
+from curbline.jobs.backfill import backfill_report
+from curbline.jobs.correct import merge_corrections
+from curbline.jobs.exports import export_by_vendor, extract_trips
 from curbline.jobs.ingest import ingest
+from curbline.jobs.refresh import StoredReport
+from curbline.jobs.rule_reports import run_rule_reports
 from curbline.jobs.text_reports import run_report, run_reports
-from curbline.operators.decode import MalformedLineError
+from curbline.operators.decode import Leniency, MalformedLineError
 from curbline.operators.rules import STANDARD_RULES
+from curbline.plans.catalog import all_queries
 from curbline.session import build_session
+from curbline.sources.tables import as_trips, watch_table, write_table
 from curbline.sources.text import watch_lines
-from curbline.streaming.base import await_all
+from curbline.streaming.activity import SessionStream, SilenceStream
+from curbline.streaming.base import StreamJob, await_all
+from curbline.streaming.heavy_routes import HeavyRouteStream
+from curbline.streaming.ordered import EarlyAlertStream, OnTimeStream
+from curbline.streaming.revisions import CorrectedReportStream, DeduplicatedReportStream
 from curbline.streaming.text import IngestStream, TextReportStream
+from curbline.streaming.windows import DeadlineStream, LiveReportStream
+
+Options = argparse.Namespace
+Command = Callable[[SparkSession, Options], object]
 
 RULES = {rule.name: rule for rule in STANDARD_RULES}
 
-JOBS = {
-    "airport": "hourly passenger totals per vendor for airport-rate trips with two or more passengers",
-    "long": "three-hour windows in which a vendor has five or more trips of 20 minutes or more",
-    "both": "both reports, as airport.csv and long.csv in the output folder",
-    "ingest": "the typed table trips and the table quarantine in the output folder",
+TEXT_JOBS = {
+    "airport": "Hourly passenger totals per vendor for airport-rate trips with two or more passengers.",
+    "long": "Three-hour windows in which a vendor has five or more trips of 20 minutes or more.",
+    "both": "Both reports from one scan, as airport.csv and long.csv in the output folder.",
+    "ingest": "Load text files into the tables trips and quarantine in the output folder.",
 }
 
+STREAMS: dict[str, Callable[[SparkSession, str], StreamJob]] = {
+    "alerts": EarlyAlertStream,
+    "closed": DeadlineStream,
+    "corrected": CorrectedReportStream,
+    "dedup": DeduplicatedReportStream,
+    "heavy-routes": HeavyRouteStream,
+    "live": LiveReportStream,
+    "on-time": OnTimeStream,
+    "sessions": SessionStream,
+    "silences": SilenceStream,
+}
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(
-        prog="curbline",
-        description="Reports over taxi trip text files.",
-        epilog="jobs:\n" + "\n".join(f"  {name:8} {purpose}" for name, purpose in JOBS.items()),
-        formatter_class=argparse.RawDescriptionHelpFormatter,
-    )
-    parser.add_argument("job", choices=JOBS)
-    parser.add_argument("--input", required=True, help="a trip file, a folder of them, or a glob")
-    parser.add_argument("--output", required=True, help="the CSV file of a single batch report, else a folder")
-    parser.add_argument("--strict", action="store_true", help="fail on a malformed line and do not set it aside")
-    parser.add_argument("--stream", action="store_true", help="add the files that are new since the last run")
-    parser.add_argument("--every", type=float, metavar="SECONDS", help="with --stream, keep watching at this pace")
-    parser.add_argument("--files-per-batch", type=int, metavar="N", help="with --stream, take at most N files at once")
-    return parser
 
+def _trips(spark: SparkSession, options: Options) -> DataFrame:
+    return as_trips(spark.read.parquet(options.input))
 
-def _run_batch(spark: SparkSession, options: argparse.Namespace) -> None:
-    if options.job == "ingest":
-        ingest(spark, options.input, f"{options.output}/trips", f"{options.output}/quarantine", options.strict)
-    elif options.job == "both":
-        run_reports(spark, options.input, options.output, strict=options.strict)
-    else:
-        run_report(spark, RULES[options.job], options.input, options.output, strict=options.strict)
 
+def _keep_running(job: StreamJob, options: Options, *feeds: DataFrame) -> None:
+    await_all(job.start(*feeds, every=None if options.every is None else timedelta(seconds=options.every)))
 
-def _run_stream(spark: SparkSession, options: argparse.Namespace) -> None:
-    if options.job == "ingest":
-        job = IngestStream(spark, options.output, options.strict)
+
+def _text_job(spark: SparkSession, options: Options) -> None:
+    leniency, output = Leniency(options.strict, options.repair_times), options.output
+    rules = [RULES[options.command]] if options.command in RULES else STANDARD_RULES
+    if options.stream:
+        loads = options.command == "ingest"
+        job = IngestStream(spark, output, leniency) if loads else TextReportStream(spark, output, rules, leniency)
+        _keep_running(job, options, watch_lines(spark, options.input, options.files_per_batch))
+    elif options.command == "ingest":
+        ingest(spark, options.input, f"{output}/trips", f"{output}/quarantine", leniency)
+    elif options.command == "both":
+        run_reports(spark, options.input, output, rules, leniency)
     else:
-        rules = STANDARD_RULES if options.job == "both" else [RULES[options.job]]
-        job = TextReportStream(spark, options.output, rules, options.strict)
-    every = None if options.every is None else timedelta(seconds=options.every)
-    await_all(job.start(watch_lines(spark, options.input, options.files_per_batch), every=every))
+        run_report(spark, rules[0], options.input, output, leniency=leniency)
+
+
+def _refresh(spark: SparkSession, options: Options) -> None:
+    """Merge a delivery of trips into a stored report, without rereading older trips."""
+    if not StoredReport(spark, options.output, RULES[options.report]).merge(_trips(spark, options), options.delivery):
+        print(f"{options.delivery} is already in the report")
+
+
+def _backfill(spark: SparkSession, options: Options) -> None:
+    """Rebuild a range of UTC dates in a report table that is partitioned by date."""
+    backfill_report(_trips(spark, options), options.output, options.first, options.last, RULES[options.report])
+
+
+def _correct(spark: SparkSession, options: Options) -> None:
+    """Merge vendors' corrections into the trips, as the tables trips and ignored in the output folder."""
+    corrections = spark.read.parquet(options.corrections)
+    merge_corrections(_trips(spark, options), corrections, f"{options.output}/trips", f"{options.output}/ignored")
+
+
+def _rules(spark: SparkSession, options: Options) -> None:
+    """Run one window report for each row of a rules table."""
+    run_rule_reports(_trips(spark, options), spark.read.parquet(options.rules), options.output)
+
+
+def _extract(spark: SparkSession, options: Options) -> None:
+    """Write the single trips behind a report as CSV."""
+    extract_trips(_trips(spark, options), options.output, RULES[options.report])
+
+
+def _export(spark: SparkSession, options: Options) -> None:
+    """Write each vendor's share of the airport report to a folder of its own, with a manifest."""
+    export_by_vendor(_trips(spark, options), spark.read.parquet(options.vendors), options.output)
+
+
+def _follow(spark: SparkSession, options: Options) -> None:
+    """Run a stream over a growing folder of typed trips, resuming where it last stopped."""
+    feeds = [as_trips(watch_table(spark, options.input, options.files_per_batch))]
+    if options.corrections:
+        feeds.append(watch_table(spark, options.corrections, options.files_per_batch))
+    _keep_running(STREAMS[options.kind](spark, options.output), options, *feeds)
+
+
+def _query(spark: SparkSession, options: Options) -> None:
+    """Run a ready-made query over a folder of Parquet tables, and write its result as a table."""
+    write_table(all_queries()[options.name](spark, options.input), options.output)
+
+
+def _path(text: str) -> str:
+    if not text:
+        raise argparse.ArgumentTypeError("a path must not be empty")
+    return text
+
+
+def _listing(purposes: dict[str, str]) -> str:
+    return "\n".join(f"  {name}\n      {purpose.splitlines()[0]}" for name, purpose in purposes.items())
+
+
+def _add_pace(command: argparse.ArgumentParser) -> None:
+    command.add_argument("--every", type=float, metavar="SECONDS", help="keep watching for input at this pace")
+    command.add_argument("--files-per-batch", type=int, metavar="N", help="take at most N new files at once")
+
+
+def _parser() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="curbline", description="Taxi trip reports on Apache Spark.")
+    commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
+
+    def add(name: str, run: Command, reads: str = "a Parquet table of trips") -> argparse.ArgumentParser:
+        purpose = TEXT_JOBS.get(name, run.__doc__)
+        layout = argparse.RawDescriptionHelpFormatter
+        command = commands.add_parser(name, help=purpose, description=purpose, formatter_class=layout)
+        command.add_argument("--input", type=_path, required=True, help=reads)
+        command.add_argument("--output", type=_path, required=True, help="where the results go")
+        command.set_defaults(run=run)
+        return command
+
+    for name in TEXT_JOBS:
+        command = add(name, _text_job, "a trip text file, a folder of them, or a glob")
+        command.add_argument("--strict", action="store_true", help="fail on a malformed line; do not set it aside")
+        command.add_argument("--repair-times", action="store_true", help="read November 31 and 24:00:00 as times")
+        command.add_argument("--stream", action="store_true", help="add the files that are new since the last run")
+        _add_pace(command)
+
+    refresh, backfill, extract = add("refresh", _refresh), add("backfill", _backfill), add("extract", _extract)
+    for command in (refresh, backfill, extract):
+        command.add_argument("--report", choices=RULES, default="airport")
+    refresh.add_argument("--delivery", required=True, help="a name for these trips; a name is merged only once")
+    for bound in ("--first", "--last"):
+        backfill.add_argument(bound, type=date.fromisoformat, required=True, metavar="YYYY-MM-DD")
+    add("correct", _correct).add_argument("--corrections", type=_path, required=True, help="a Parquet table")
+    add("rules", _rules).add_argument("--rules", type=_path, required=True, help="a Parquet table")
+    add("export", _export).add_argument("--vendors", type=_path, required=True, help="a Parquet table")
+
+    follow = add("follow", _follow, "a folder that receives Parquet files of trips")
+    follow.add_argument("kind", choices=STREAMS, metavar="KIND")
+    follow.add_argument("--corrections", type=_path, help="for the kind corrected, the folder of its second feed")
+    follow.epilog = "kinds:\n" + _listing({name: job.__doc__ for name, job in STREAMS.items()})
+    _add_pace(follow)
+
+    query = add("query", _query, "the folder that holds trip_records.parquet and the other tables")
+    query.add_argument("name", choices=all_queries(), metavar="NAME")
+    query.epilog = "queries:\n" + _listing({name: run.__doc__ for name, run in all_queries().items()})
+    return parser
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
-    """Run one job, and return the exit status."""
+    """Run one command, and return the exit status."""
     parser = _parser()
     options = parser.parse_args(arguments)
-    if not (options.input and options.output):
-        parser.error("--input and --output must not be empty")
-    if not options.stream and (options.every is not None or options.files_per_batch is not None):
+    if options.run is _text_job and not options.stream and (options.every, options.files_per_batch) != (None, None):
         parser.error("--every and --files-per-batch need --stream")
-    run = _run_stream if options.stream else _run_batch
+    if options.run is _follow and (options.kind == "corrected") != bool(options.corrections):
+        parser.error("--corrections goes with the kind corrected, and only with that")
     try:
-        run(build_session(f"curbline {options.job}"), options)
+        options.run(build_session(f"curbline {options.command}"), options)
     except MalformedLineError as error:
         print(f"curbline: {error}", file=sys.stderr)
         return 1

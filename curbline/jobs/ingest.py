@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from curbline.operators.decode import TRIP_FIELDS, decode_lines, fail_on_first, malformed, rejected
+from curbline.operators.decode import SET_ASIDE, TRIP_FIELDS, Leniency, decode_lines, fail_on_first, malformed, rejected
 from curbline.session import cached
 from curbline.sources.tables import write_table
 from curbline.sources.text import number_lines, read_lines
@@ -13,9 +13,9 @@ from curbline.sources.text import number_lines, read_lines
 ORIGIN_COLUMNS = ("line_id", "file_name", "line_number")
 
 
-def decode_for_loading(lines: DataFrame) -> DataFrame:
+def decode_for_loading(lines: DataFrame, repair_times: bool = False) -> DataFrame:
     """All lines decoded, with the text kept only where it is malformed."""
-    return decode_lines(lines).withColumn("line", F.when(malformed(), F.col("line")))
+    return decode_lines(lines, repair_times=repair_times).withColumn("line", F.when(malformed(), F.col("line")))
 
 
 def accepted_trips(numbered: DataFrame) -> DataFrame:
@@ -35,14 +35,14 @@ def quarantined_lines(numbered: DataFrame, strict: bool) -> DataFrame:
 
 
 def ingest(
-    spark: SparkSession, input_path: str, table_path: str, quarantine_path: str, strict: bool = False
+    spark: SparkSession, input_path: str, table_path: str, quarantine_path: str, leniency: Leniency = SET_ASIDE
 ) -> DataFrame:
     """Load text files into a typed table and a quarantine, replacing an earlier load of both.
 
     ``line_id`` numbers the input lines in arrival order, and serves the reports as their ``order``.
-    With ``strict`` a malformed line fails the run before any output is touched. Returns the table.
+    A strict run fails on any malformed line. Returns the table.
     """
-    with cached(decode_for_loading(read_lines(spark, input_path))) as decoded:
+    with cached(decode_for_loading(read_lines(spark, input_path), leniency.repair_times)) as decoded:
         numbered = number_lines(decoded)
-        write_table(quarantined_lines(numbered, strict), quarantine_path)
+        write_table(quarantined_lines(numbered, leniency.strict), quarantine_path)
         return write_table(accepted_trips(numbered), table_path)

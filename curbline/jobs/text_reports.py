@@ -1,61 +1,74 @@
-"""The file-to-file reports: trip text files in, one headerless CSV file per report out."""
+"""The file-to-file reports: trip text files in, one headerless CSV file per report out.
+
+The files are scanned once, however many reports there are. Each task reduces its split of a file to
+window summaries and the few lines that it cannot read. All outputs come from that small digest.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from curbline.operators.decode import decode_lines, fail_on_first, malformed, rejected
-from curbline.operators.rules import STANDARD_RULES, ReportRule, any_of
+from curbline.operators.decode import SET_ASIDE, Leniency, decode_lines, fail_on_first, fault, first_bad_field, malformed
+from curbline.operators.rules import STANDARD_RULES, ReportRule
+from curbline.operators.windows import SUMMARY_COLUMNS, WINDOW_KEYS, merge_summaries, summarise_trips
 from curbline.session import cached
 from curbline.sources.csv import read_csv, write_csv_file
 from curbline.sources.tables import write_table
-from curbline.sources.text import POSITION, arrival, read_lines
+from curbline.sources.text import arrival, read_lines
+
+
+def _verdict(rule: ReportRule) -> Column:
+    """What a decoded line is to a rule: null if it is readable and does not count."""
+    verdict = F.struct(
+        F.lit(rule.name).alias("job"),
+        rule.window_start().alias("window_start"),
+        first_bad_field(rule.fields).alias("bad_field"),
+        rule.is_stopped().alias("stops_job"),
+    )
+    return F.when(malformed(rule.fields) | rule.passes(), verdict)
 
 
-def screen_lines(lines: DataFrame, rules: Sequence[ReportRule]) -> DataFrame:
-    """Decode lines, and keep those that some rule counts or cannot read.
+def digest_lines(lines: DataFrame, rules: Sequence[ReportRule], repair_times: bool = False) -> DataFrame:
+    """Per ``job`` and split, one trip summary for each window and one row for each unreadable line.
 
-    Only the latter keep their text. What is left is a small part of the input, worth caching so that
-    the reports and the rejects all come from one scan.
+    Within a split the arrival order is a plain number, so Spark hashes the lines and never sorts them.
     """
     fields = set().union(*(rule.fields for rule in rules))
-    decoded = decode_lines(lines, fields)
+    decoded = decode_lines(lines, fields, repair_times)
     if "passenger_count" not in fields:
         decoded = decoded.withColumn("passenger_count", F.lit(None).cast("int"))
-    relevant = decoded.where(any_of([malformed(fields), *(rule.passes() for rule in rules)]))
-    return relevant.withColumn("line", F.when(malformed(fields), F.col("line")))
+    is_bad = F.col("bad_field").isNotNull()
+    judged = (
+        decoded.select("*", F.inline(F.array(*map(_verdict, rules))))
+        .where(F.col("job").isNotNull())
+        .withColumns({"line": F.when(is_bad, F.col("line")), "bad_row": F.when(is_bad, F.col("split_row"))})
+    )
+    keys = ["job", "file_name", "split_start", *WINDOW_KEYS, "bad_row", "line", "bad_field", "stops_job"]
+    return summarise_trips(judged, keys, order="split_row")
 
 
-def set_aside(screened: DataFrame, rules: Sequence[ReportRule], strict: bool) -> DataFrame:
-    """For each rule, the lines in which a field that it reads is invalid.
+def set_aside(digest: DataFrame, strict: bool = False) -> DataFrame:
+    """For each job, the lines in which a field that it reads is invalid.
 
     ``stops_job`` marks those that would have counted, or for which that cannot be told. With
     ``strict``, the first such line raises ``MalformedLineError``.
     """
-    per_rule = [
-        rejected(screened, rule.fields).select(
-            F.lit(rule.name).alias("job"),
-            *POSITION,
-            "line",
-            "bad_field",
-            "reason",
-            rule.is_stopped().alias("stops_job"),
-        )
-        for rule in rules
-    ]
-    rejects = reduce(DataFrame.unionByName, per_rule)
+    rejects = digest.where(F.col("bad_field").isNotNull()).withColumn("reason", fault())
     if strict:
-        fail_on_first(rejects.where("stops_job"), arrival())
-    return rejects.drop("split_start", "split_row")
+        fail_on_first(rejects.where("stops_job"), arrival("bad_row"))
+    return rejects.select("job", "file_name", "line", "bad_field", "reason", "stops_job")
 
 
-def summarise_lines(screened: DataFrame, rule: ReportRule) -> DataFrame:
-    """The rule's trip summary, with first and last in the order of the files."""
-    return rule.summarise(screened.where(~malformed(rule.fields)), arrival())
+def split_summaries(digest: DataFrame, rule: ReportRule) -> DataFrame:
+    """The rule's summaries per split, with arrival keys that let ``merge_summaries`` combine them."""
+    return (
+        digest.where((F.col("job") == rule.name) & F.col("bad_field").isNull())
+        .withColumns({name: arrival(name) for name in ("first_arrival", "last_arrival")})
+        .select(*WINDOW_KEYS, *SUMMARY_COLUMNS)
+    )
 
 
 def _require_paths(usage: str, *paths: str | None) -> None:
@@ -64,13 +77,12 @@ def _require_paths(usage: str, *paths: str | None) -> None:
 
 
 def _run(
-    spark: SparkSession, input_path: str, outputs: Mapping[ReportRule, str], rejects_path: str, strict: bool
+    spark: SparkSession, input_path: str, outputs: Mapping[ReportRule, str], rejects_path: str, leniency: Leniency
 ) -> None:
-    rules = list(outputs)
-    with cached(screen_lines(read_lines(spark, input_path), rules)) as screened:
-        write_table(set_aside(screened, rules, strict), rejects_path)
+    with cached(digest_lines(read_lines(spark, input_path), list(outputs), leniency.repair_times)) as digest:
+        write_table(set_aside(digest, leniency.strict), rejects_path)
         for rule, path in outputs.items():
-            write_csv_file(rule.printed(summarise_lines(screened, rule)), path)
+            write_csv_file(rule.printed(merge_summaries(split_summaries(digest, rule))), path)
 
 
 def run_report(
@@ -79,15 +91,15 @@ def run_report(
     input_path: str,
     output_path: str,
     rejects_path: str | None = None,
-    strict: bool = False,
+    leniency: Leniency = SET_ASIDE,
 ) -> DataFrame:
     """Write one report as the file ``output_path``, replacing an earlier one, and return its rows.
 
-    Malformed lines go to a Parquet table, by default ``<output_path>.rejected``. With ``strict``, a
-    line that could change the report fails the run instead, before any output is touched.
+    Malformed lines go to a Parquet table, by default ``<output_path>.rejected``. A strict run fails
+    on those that could change the report.
     """
     _require_paths("run_report(spark, rule, input_path, output_path)", input_path, output_path)
-    _run(spark, input_path, {rule: output_path}, rejects_path or f"{output_path}.rejected", strict)
+    _run(spark, input_path, {rule: output_path}, rejects_path or f"{output_path}.rejected", leniency)
     return read_csv(spark, output_path, rule.printed_schema())
 
 
@@ -96,7 +108,7 @@ def run_reports(
     input_path: str,
     output_folder: str,
     rules: Sequence[ReportRule] = STANDARD_RULES,
-    strict: bool = False,
+    leniency: Leniency = SET_ASIDE,
 ) -> dict[str, str]:
     """Write several reports from one scan, and return the path of each by its name.
 
@@ -104,5 +116,5 @@ def run_reports(
     """
     _require_paths("run_reports(spark, input_path, output_folder)", input_path, output_folder)
     outputs = {rule: f"{output_folder}/{rule.name}.csv" for rule in rules}
-    _run(spark, input_path, outputs, f"{output_folder}/rejected", strict)
+    _run(spark, input_path, outputs, f"{output_folder}/rejected", leniency)
     return {rule.name: path for rule, path in outputs.items()}

@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import Column, DataFrame
@@ -57,8 +57,8 @@ class TripClassifier:
             regression = LogisticRegression(
                 weightCol="count", regParam=self.penalty / size, standardization=False, maxIter=self.max_iterations
             ).fit(encoder.transform(cells))
-        weights = {"term": [INTERCEPT, *encoder.vocabulary], "weight": [regression.intercept, *regression.coefficients.toArray()]}
-        return spark.createDataFrame(pd.DataFrame(weights), WEIGHTS_SCHEMA)
+        weights = [regression.intercept, *regression.coefficients.toArray()]
+        return spark.createDataFrame(pa.table({"term": [INTERCEPT, *encoder.vocabulary], "weight": weights}))
 
     def score(self, trips: DataFrame, weights: DataFrame) -> DataFrame:
         """Add the ``probability`` that the weights give each trip."""

@@ -2,36 +2,59 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection
+from collections.abc import Collection
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from curbline.functions.fields import parse_integer, parse_time, split_fields
+from curbline.functions.fields import parse_integer, parse_overflowing_time, parse_time, split_fields
 
 
 @dataclass(frozen=True)
 class Field:
-    """One field of a line: where it is, how it is read, and the reason given when that fails."""
+    """One field of a line: where it is, and whether it holds a time or an integer."""
 
     position: int
     name: str
-    parse: Callable[[Column], Column]
-    fault: str
+    is_time: bool = False
+
+    def parse(self, text: Column, repair_times: bool = False) -> Column:
+        """The field's value, or null if the text is invalid."""
+        if not self.is_time:
+            return parse_integer(text)
+        return F.coalesce(parse_time(text), parse_overflowing_time(text)) if repair_times else parse_time(text)
 
 
 # The positions that the reports read. Every other field of a line is ignored and may be absent.
 LAYOUT = (
-    Field(0, "vendor_id", parse_integer, "bad_integer"),
-    Field(1, "pickup_ts", parse_time, "bad_time"),
-    Field(2, "dropoff_ts", parse_time, "bad_time"),
-    Field(3, "passenger_count", parse_integer, "bad_integer"),
-    Field(5, "rate_code", parse_integer, "bad_integer"),
+    Field(0, "vendor_id"),
+    Field(1, "pickup_ts", is_time=True),
+    Field(2, "dropoff_ts", is_time=True),
+    Field(3, "passenger_count"),
+    Field(5, "rate_code"),
 )
 TRIP_FIELDS = tuple(field.name for field in LAYOUT)
 
 
+@dataclass(frozen=True)
+class Leniency:
+    """What a job does about lines that it cannot read. By default it sets them aside and goes on.
+
+    Attributes:
+        strict: Raise ``MalformedLineError`` instead, before any output is touched.
+        repair_times: First try to read a time such as November 31 as the month's last day, and
+            24:00:00 as the start of the next day.
+    """
+
+    strict: bool = False
+    repair_times: bool = False
+
+
+SET_ASIDE = Leniency()
+STRICT = Leniency(strict=True)
+
+
 class MalformedLineError(ValueError):
     """A strict run met a line that it cannot read."""
 
@@ -49,41 +72,43 @@ def compute_once(rows: DataFrame, *columns: Column) -> DataFrame:
     return rows.select("*", F.inline(F.array(F.struct(*columns))))
 
 
-def decode_lines(lines: DataFrame, names: Collection[str] = TRIP_FIELDS) -> DataFrame:
+def decode_lines(lines: DataFrame, names: Collection[str] = TRIP_FIELDS, repair_times: bool = False) -> DataFrame:
     """Add the named fields of the ``line`` column, typed, and null where absent or invalid."""
     wanted = _fields(names)
     texts = lines.withColumn("_texts", split_fields("line", wanted[-1].position + 1))
-    values = [field.parse(F.get("_texts", field.position)).alias(field.name) for field in wanted]
+    values = [field.parse(F.get("_texts", field.position), repair_times).alias(field.name) for field in wanted]
     return compute_once(texts, *values).drop("_texts")
 
 
 def malformed(names: Collection[str] = TRIP_FIELDS) -> Column:
     """Whether any of the named decoded fields is invalid."""
-    test = F.lit(False)
-    for field in _fields(names):
-        test |= F.col(field.name).isNull()
-    return test
+    return F.expr(" OR ".join(f"{field.name} IS NULL" for field in _fields(names)) or "false")
 
 
-def rejected(decoded: DataFrame, names: Collection[str] = TRIP_FIELDS) -> DataFrame:
-    """The malformed lines, with ``bad_field``, the first invalid position, and the ``reason``."""
-    wanted = _fields(names)
+def first_bad_field(names: Collection[str] = TRIP_FIELDS) -> Column:
+    """The position of the first invalid one of the named decoded fields, null if all are valid."""
+    return F.coalesce(*(F.when(F.isnull(field.name), field.position) for field in _fields(names)))
 
-    def of_first_invalid(describe: Callable[[Field], int | str]) -> Column:
-        return F.coalesce(*(F.when(F.col(field.name).isNull(), describe(field)) for field in wanted))
 
-    text = F.get(split_fields("line", wanted[-1].position + 1), F.col("bad_field"))
-    reason = F.when(text.isNull(), "missing").when(text == "", "empty")
+def fault() -> Column:
+    """Why the field ``bad_field`` of ``line`` is invalid: missing, empty, bad_time or bad_integer."""
+    position = F.col("bad_field")
+    text = F.get(split_fields("line", LAYOUT[-1].position + 1), position)
     return (
-        decoded.where(malformed(names))
-        .withColumn("bad_field", of_first_invalid(lambda field: field.position))
-        .withColumn("reason", reason.otherwise(of_first_invalid(lambda field: field.fault)))
+        F.when(text.isNull(), "missing")
+        .when(text == "", "empty")
+        .when(position.isin([field.position for field in LAYOUT if field.is_time]), "bad_time")
+        .otherwise("bad_integer")
     )
 
 
+def rejected(decoded: DataFrame, names: Collection[str] = TRIP_FIELDS) -> DataFrame:
+    """The malformed lines, with ``bad_field``, the first invalid position, and the ``reason``."""
+    located = decoded.where(malformed(names)).withColumn("bad_field", first_bad_field(names))
+    return located.withColumn("reason", fault())
+
+
 def fail_on_first(rejects: DataFrame, order: Column | str) -> None:
     """Raise ``MalformedLineError`` for the first of the rejected lines, if there is one."""
     for line in rejects.orderBy(order).take(1):
-        raise MalformedLineError(
-            f"{line.file_name}: field {line.bad_field} is {line.reason} in line {line.line!r}"
-        )
+        raise MalformedLineError(f"{line.file_name}: field {line.bad_field} is {line.reason} in line {line.line!r}")

@@ -1,15 +1,21 @@
 """An exact, trip-by-trip watermark along the arrival order.
 
 Spark's own watermark moves once per batch, so what it drops depends on where batches are cut. This
-one depends only on ``seq`` and gives the same answer on every replay.
+one depends only on ``seq`` and gives the same answer on every replay. The functions take ``events``
+from ``match_rules``, and each ``job`` has a watermark of its own.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import math
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from curbline.functions import clock
+from curbline.operators.lookup import broadcast_if_small
+from curbline.operators.rules import ReportRule
 from curbline.operators.running import with_earlier_max
 
 
@@ -26,11 +32,44 @@ def trusted_time() -> Column:
 def with_watermark(blocked: DataFrame) -> DataFrame:
     """Add ``watermark``: the greatest trusted event time among a job's trips that arrived earlier.
 
-    Takes the result of ``match_rules`` over trips that ``with_block`` has cut along ``seq``.
+    The trips must have been cut along ``seq`` by ``with_block``, and are all shuffled once. To learn
+    only which trips are late, ``find_closings`` is far cheaper.
     """
     return with_earlier_max(blocked, "watermark", trusted_time(), ["job"], "seq")
 
 
-def is_late(window_end: Column | str, delay: int = 0) -> Column:
-    """Whether the watermark had passed a trip's window, plus ``delay`` microseconds, on arrival."""
-    return F.coalesce(clock.elapsed(window_end, "watermark") >= delay, F.lit(False))
+def find_closings(events: DataFrame, rules: Sequence[ReportRule], delays: Sequence[int] = (0,)) -> DataFrame:
+    """Per ``job`` and ``window_end``, the ``seq`` of the trip that closes the window, for each delay.
+
+    That is the first trip to arrive with a trusted time at least ``delay`` microseconds past the
+    window's end. Trips are reduced to time slots that every such deadline falls between, so the
+    result and all that is shuffled grow with the calendar and not with the number of trips.
+    """
+    step = math.gcd(*(rule.window_length for rule in rules), *delays)
+    slots = events.groupBy("job", "window_end", clock.window_start("event_time", step).alias("slot")).agg(
+        F.min(F.when(~is_future_dated(), F.col("seq"))).alias("first_seq")
+    )
+    # A window's end joins the timeline as a moment without trips, and looks ahead from there.
+    moments = F.array(
+        F.struct(F.col("slot").alias("moment"), "first_seq", F.lit(False).alias("is_end")),
+        F.struct(F.col("window_end").alias("moment"), F.lit(None).alias("first_seq"), F.lit(True).alias("is_end")),
+    )
+    latest_first = Window.partitionBy("job").orderBy(F.unix_micros("moment").desc())
+    closers = [F.min("first_seq").over(latest_first.rangeBetween(Window.unboundedPreceding, -delay)) for delay in delays]
+    return (
+        slots.select("job", F.inline(moments))
+        .withColumn("closed_by", F.array(*closers))
+        .where("is_end")
+        .select("job", F.col("moment").alias("window_end"), "closed_by")
+        .distinct()
+    )
+
+
+def with_closings(events: DataFrame, closings: DataFrame) -> DataFrame:
+    """Add ``closed_by`` from the cached or checkpointed result of ``find_closings``."""
+    return events.join(broadcast_if_small(closings), ["job", "window_end"])
+
+
+def is_late(delay_index: int = 0) -> Column:
+    """Whether a trip arrived after the one that closed its window, under the delay of that index."""
+    return F.coalesce(F.col("closed_by")[delay_index] < F.col("seq"), F.lit(False))

@@ -107,6 +107,10 @@ class ReportRule:
         """Whether a summarised window has enough trips."""
         return F.lit(True) if self.min_trips is None else F.col("trip_count") >= self.min_trips
 
+    def window_start(self) -> Column:
+        """The instant at which the window of a trip's pickup starts."""
+        return clock.window_start(clock.to_instant("pickup_ts", self.zone), self.window_length)
+
     def window_end(self) -> Column:
         """The instant at which the window of ``window_start`` ends."""
         return clock.shift("window_start", self.window_length)

@@ -40,7 +40,7 @@ def cut_points(rows: DataFrame, order: Column, parts: Callable[[int], int]) -> l
     return sorted({probes[len(probes) * part // wanted] for part in range(1, wanted)})
 
 
-def block_cuts(rows: DataFrame, order: str) -> list[int]:
+def _block_cuts(rows: DataFrame, order: str) -> list[int]:
     """Cuts for a few blocks per shuffle partition, or fewer if the blocks would be tiny."""
     most = 4 * shuffle_partitions(rows.sparkSession)
     return cut_points(rows, F.col(order), lambda count: min(most, count // MIN_BLOCK_ROWS))
@@ -51,7 +51,7 @@ def with_block(rows: DataFrame, order: str, cuts: Sequence[int] | None = None) -
 
     Finding the cuts reads ``order``, so call this on the stored table, before filtering or parsing it.
     """
-    cuts = block_cuts(rows, order) if cuts is None else cuts
+    cuts = _block_cuts(rows, order) if cuts is None else cuts
     if not cuts:
         return rows.withColumn(BLOCK, F.lit(0))
     splits = [-math.inf, *sorted({float(cut) for cut in cuts}), math.inf]

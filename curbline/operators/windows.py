@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from curbline.functions import clock
 
 WINDOW_KEYS = ("vendor_id", "window_start")
+SUMMARY_COLUMNS = ("trip_count", "passengers", "first_arrival", "first_pickup", "last_arrival", "last_dropoff")
 
 
 @dataclass(frozen=True)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 MINUTE = 60_000_000
 NEW_YEAR = "TIMESTAMP '2020-01-01 00:00:00'"
 FIRST_PICKUP = "arg_min(pickup_ts, seq) AS first_pickup"
@@ -46,6 +48,17 @@ def time(text: str) -> str:
     )
 
 
+def repaired_time(text: str) -> str:
+    """A field as a time after repairing its day and 24:00:00, or null."""
+    shape = "[0-9]{4}-(0[1-9]|1[0-2])-(0[1-9]|[12][0-9]|3[01]) (([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]|24:00:00)"
+    month = f"try_cast({text}[1:8] || '01' AS DATE)"
+    hour, minute, second = (f"try_cast({text}[{start}:{start + 1}] AS INTEGER)" for start in (12, 15, 18))
+    return f"""CASE WHEN regexp_full_match({text}, '{shape}') AND NOT starts_with({text}, '0000')
+        AND {text} <> '9999-12-31 24:00:00' THEN
+        CAST(least({month} + (try_cast({text}[9:10] AS INTEGER) - 1), last_day({month})) AS TIMESTAMP)
+        + to_seconds({hour} * 3600 + {minute} * 60 + {second}) END"""
+
+
 def trip_views(source: str, prefix: str = "") -> str:
     """Views of a table of trips: ``timed``, the complete ``trips``, and the ``airport`` and ``long`` ones."""
     return f"""
@@ -65,21 +78,26 @@ def trip_views(source: str, prefix: str = "") -> str:
 )"""
 
 
-RECORDS = f"""
-records AS (SELECT * REPLACE (timezone('UTC', received_at) AS received_at) FROM trip_records),
-{trip_views("records")}"""
-
-LINES = f"""
+def line_views(read_time: Callable[[str], str]) -> str:
+    """Views of the raw lines: their ``fields``, the ``decoded`` values, and the trip views of those."""
+    return f"""
 fields AS (SELECT *, string_split(line, ',') AS f FROM trip_lines),
 decoded AS (
-    SELECT *, line_id AS seq, {integer("f[1]")} AS vendor_id, {time("f[2]")} AS pickup_ts,
-           {time("f[3]")} AS dropoff_ts, {integer("f[4]")} AS passenger_count, {integer("f[6]")} AS rate_code,
+    SELECT *, line_id AS seq, {integer("f[1]")} AS vendor_id, {read_time("f[2]")} AS pickup_ts,
+           {read_time("f[3]")} AS dropoff_ts, {integer("f[4]")} AS passenger_count, {integer("f[6]")} AS rate_code,
            CASE WHEN vendor_id IS NULL THEN 0 WHEN pickup_ts IS NULL THEN 1 WHEN dropoff_ts IS NULL THEN 2
                 WHEN passenger_count IS NULL THEN 3 WHEN rate_code IS NULL THEN 5 END AS bad_field
     FROM fields
 ),
 {trip_views("decoded")}"""
 
+
+RECORDS = f"""
+records AS (SELECT * REPLACE (timezone('UTC', received_at) AS received_at) FROM trip_records),
+{trip_views("records")}"""
+
+LINES = line_views(time)
+
 CORRECTED = """
 standing AS (
     SELECT * FROM trip_corrections WHERE seq IS NOT NULL AND change_kind IN ('upsert', 'void')

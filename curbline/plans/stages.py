@@ -12,14 +12,21 @@ from curbline.operators.decode import LAYOUT, TRIP_FIELDS
 from curbline.operators.rules import AIRPORT, LONG, ReportRule, complete_trips, has_passengers, has_rate
 from curbline.operators.windows import WINDOW_KEYS, summarise_trips
 from curbline.plans.common import NEW_YEAR, split_at, stored, trip_lines, trip_records
-from curbline.plans.streams import LIVE_DELAY, report_feed
+from curbline.plans.streams import report_feed
 from curbline.session import cached
 from curbline.sources.csv import read_csv, write_csv_file, write_csv_folder
 from curbline.sources.files import new_work_folder
-from curbline.sources.replay import replay_records, replay_text, replayed_files, with_archive_ids, with_archive_names
+from curbline.sources.replay import (
+    replay_records,
+    replay_text,
+    replayed_files,
+    with_archive_ids,
+    with_archive_names,
+    write_by_file,
+)
 from curbline.sources.text import number_lines, read_lines
 from curbline.streaming.base import StreamJob
-from curbline.streaming.windows import ClosedWindowCsvStream, CopyStream, LiveReportStream
+from curbline.streaming.windows import LIVE_DELAY, ClosedWindowCsvStream, CopyStream, LiveReportStream
 
 
 def scan_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,7 +40,7 @@ def scan_lines_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines as the folder watcher reads them, each once across restarts."""
     archive = trip_lines(spark, data_dir)
     job = CopyStream(spark, new_work_folder(spark, "lines-stream"), "file_name string, line string")
-    replay_text(job.catch_up, archive, by_file=True)
+    replay_text(job.catch_up, archive, write_by_file)
     return with_archive_names(job.result(), archive)
 
 

@@ -18,7 +18,7 @@ from curbline.operators.decode import TRIP_FIELDS
 from curbline.operators.rules import AIRPORT, LONG, STANDARD_RULES, ReportRule
 from curbline.plans.common import card_tips_report, trip_corrections, trip_lines, trip_records
 from curbline.sources.files import new_work_folder
-from curbline.sources.replay import replay_records, replay_text, split_deliveries, with_archive_names
+from curbline.sources.replay import replay_records, replay_text, split_deliveries, with_archive_names, write_by_file
 from curbline.streaming.activity import SessionStream, SilenceStream
 from curbline.streaming.base import StreamJob, await_all
 from curbline.streaming.heavy_routes import HeavyRouteStream
@@ -29,9 +29,6 @@ from curbline.streaming.windows import DeadlineStream, LiveReportStream, WindowR
 
 SLIDE = timedelta(minutes=15)
 
-# Most disorder in the feed is a matter of minutes; an hour covers it and keeps windows open briefly.
-LIVE_DELAY = timedelta(hours=1)
-
 # A watermark acts only between batches, so a replay under one gets more of them.
 LIVE_DELIVERIES = 4
 
@@ -65,7 +62,7 @@ def long_trips_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_trips_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The per-file ledger of a stream that loads arriving text files into the typed table."""
     lines, job = trip_lines(spark, data_dir), IngestStream(spark, new_work_folder(spark, "ingest-stream"))
-    replay_text(job.catch_up, lines, by_file=True)
+    replay_text(job.catch_up, lines, write_by_file)
     return combine_ledger(with_archive_names(job.result(), lines))
 
 
@@ -87,7 +84,7 @@ def airport_sliding_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def reports_low_latency_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both reports side by side under a one-hour watermark, with the trips that each window lost."""
     work = new_work_folder(spark, "live")
-    jobs = [LiveReportStream(spark, f"{work}/{rule.name}", rule, LIVE_DELAY) for rule in STANDARD_RULES]
+    jobs = [LiveReportStream(spark, f"{work}/{rule.name}", rule) for rule in STANDARD_RULES]
 
     def catch_up(feed: DataFrame) -> None:
         await_all([query for job in jobs for query in job.start(feed)])

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from curbline.analysis import lines as checks
 from curbline.jobs.ingest import ingest
 from curbline.jobs.text_reports import run_report, run_reports
-from curbline.operators.decode import decode_lines, rejected
+from curbline.operators.decode import SET_ASIDE, Leniency, decode_lines, rejected
 from curbline.operators.rules import AIRPORT, LONG, ReportRule
 from curbline.plans.common import stored, trip_lines
 from curbline.session import cached
@@ -34,10 +34,9 @@ def long_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     return _file_to_file(spark, data_dir, LONG)
 
 
-def both_reports_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Both reports from one scan of the text files, as the exact lines of their CSV files."""
+def _report_lines(spark: SparkSession, data_dir: str, leniency: Leniency) -> DataFrame:
     with replayed_files(trip_lines(spark, data_dir)) as folder:
-        paths = run_reports(spark, folder, new_work_folder(spark, "reports"))
+        paths = run_reports(spark, folder, new_work_folder(spark, "reports"), leniency=leniency)
     written = [
         spark.read.text(path).select(F.lit(name).alias("report"), F.col("value").alias("csv_line"))
         for name, path in paths.items()
@@ -45,6 +44,16 @@ def both_reports_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return reduce(DataFrame.unionByName, written)
 
 
+def both_reports_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both reports from one scan of the text files, as the exact lines of their CSV files."""
+    return _report_lines(spark, data_dir, SET_ASIDE)
+
+
+def both_reports_repaired(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lines of both reports when times such as November 31 and 24:00:00 are repaired and count."""
+    return _report_lines(spark, data_dir, Leniency(repair_times=True))
+
+
 def ingest_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed table loaded from the text files; malformed lines go to a quarantine beside it."""
     lines, work = trip_lines(spark, data_dir), new_work_folder(spark, "ingest")

@@ -1,13 +1,12 @@
 """The queries over raw lines, in plain DuckDB SQL."""
 
-from curbline.plans.common_sql import LINES, MINUTE, airport_lines, integer, long_lines, time
+from curbline.plans.common_sql import LINES, MINUTE, airport_lines, integer, line_views, long_lines, repaired_time, time
 
 AIRPORT_ALARMS = f"WITH {LINES} {airport_lines()}"
 
 LONG_TRIPS = f"WITH {LINES} {long_lines()}"
 
-BOTH_REPORTS_RUN = f"""
-WITH {LINES}
+_REPORT_LINES = f"""
 SELECT 'airport' AS report, concat_ws(',', vendor_id, first_pickup, last_dropoff, passengers) AS csv_line
 FROM ({airport_lines()})
 UNION ALL
@@ -15,6 +14,10 @@ SELECT 'long', concat_ws(',', vendor_id, trip_date, trip_count, first_pickup, la
 FROM ({long_lines()})
 """
 
+BOTH_REPORTS_RUN = f"WITH {LINES} {_REPORT_LINES}"
+
+BOTH_REPORTS_REPAIRED = f"WITH {line_views(repaired_time)} {_REPORT_LINES}"
+
 INGEST_TRIPS = f"""
 WITH {LINES}
 SELECT line_id, file_name, vendor_id, pickup_ts, dropoff_ts, passenger_count, rate_code
@@ -45,22 +48,10 @@ SELECT file_name, job, count(*) AS line_count, count(*) FILTER (fatal) AS fatal_
 FROM verdicts GROUP BY file_name, job
 """
 
-
-def _repaired(text: str) -> str:
-    shape = (
-        "[0-9]{4}-(0[1-9]|1[0-2])-(0[1-9]|[12][0-9]|3[01]) (([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]|24:00:00)"
-    )
-    month = f"try_cast({text}[1:8] || '01' AS DATE)"
-    hour, minute, second = (f"try_cast({text}[{start}:{start + 1}] AS INTEGER)" for start in (12, 15, 18))
-    return f"""CASE WHEN regexp_full_match({text}, '{shape}') AND NOT starts_with({text}, '0000') THEN
-        CAST(least({month} + (try_cast({text}[9:10] AS INTEGER) - 1), last_day({month})) AS TIMESTAMP)
-        + to_seconds({hour} * 3600 + {minute} * 60 + {second}) END"""
-
-
 RECOVER_OVERFLOW_TIMES = f"""
 WITH {LINES},
 repaired AS (
-    SELECT line_id, {_repaired("f[2]")} AS pickup, {_repaired("f[3]")} AS dropoff,
+    SELECT line_id, {repaired_time("f[2]")} AS pickup, {repaired_time("f[3]")} AS dropoff,
            pickup_ts IS NULL AS pickup_repaired, dropoff_ts IS NULL AS dropoff_repaired
     FROM decoded
 )

@@ -8,6 +8,10 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
+
+# Spark would otherwise skip a new file that is dated a week before the newest one it has seen.
+ANY_FILE_AGE = "36500d"
 
 
 def _configuration(spark: SparkSession):
@@ -55,6 +59,12 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in system.globStatus(location) or []]
 
 
+def watcher(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
+    """A reader for the files that arrive in a folder, whatever their dates."""
+    reader = spark.readStream.option("maxFileAge", ANY_FILE_AGE)
+    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
+
+
 def move_into_place(spark: SparkSession, source: str, target: str) -> None:
     """Rename a finished file to ``target``, in one step where the file system can.
 

@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampType
 
 from curbline.operators.lookup import broadcast_if_small
-from curbline.operators.running import BLOCK, block_cuts, cut_points, with_block, with_rank
+from curbline.operators.running import BLOCK, cut_points, with_block, with_rank
+from curbline.session import shuffle_partitions
 from curbline.sources import files
 from curbline.sources.text import watch_lines
 
@@ -24,6 +25,9 @@ from curbline.sources.text import watch_lines
 MIN_DELIVERIES = 2
 DELIVERY_ROWS = 500_000_000
 
+# Spark numbers the files of a write with five digits, so only this many sort by name.
+MAX_ORDERED_FILES = 100_000
+
 BYTE_ORDER_MARK = "\ufeff"
 
 
@@ -55,50 +59,49 @@ def replay_records(run: Callable[..., object], *feeds: Sequence[DataFrame]) -> N
             run(*(spark.readStream.schema(feed[0].schema).parquet(inbox) for feed, inbox in zip(feeds, inboxes)))
 
 
-def _file_tag(file_name: Column | str) -> Column:
-    """A readable stand-in for a file name that is safe in any path and unique to that name."""
-    readable = F.substring(F.regexp_replace(file_name, "[^A-Za-z0-9._]", "_"), 1, 80)
-    return F.concat_ws("-", readable, F.md5(file_name))
+def _as_text(opens_file: Column) -> Column:
+    """A ``line`` as it must be written to be read back."""
+    line = F.col("line")
+    # A text file cannot hold a line break inside a line, so one is written as its printable symbol.
+    text = F.when(line.contains("\n") | line.contains("\r"), F.translate(line, "\n\r", "␊␍")).otherwise(line)
+    # Readers take a mark at the start of a file for its signature, which must not cost the line its own.
+    return F.when(opens_file & line.startswith(BYTE_ORDER_MARK), F.concat(F.lit(BYTE_ORDER_MARK), text)).otherwise(text)
 
 
-def with_archive_names(rows: DataFrame, lines: DataFrame) -> DataFrame:
-    """Turn the ``file_name`` of pieces that were written ``by_file`` back into the archive's."""
-    names = lines.select("file_name").distinct().withColumn("tag", _file_tag("file_name"))
-    tagged = rows.withColumn("tag", F.regexp_extract("file_name", "piece=[0-9]+-([^/]+)/", 1)).drop("file_name")
-    return tagged.join(broadcast_if_small(names), "tag").select(*rows.columns)
+def write_in_order(lines: DataFrame, folder: str) -> None:
+    """Write archived lines as text files of similar size, whose names and contents follow ``line_id``."""
+    limit = [MAX_ORDERED_FILES] if shuffle_partitions(lines.sparkSession) > MAX_ORDERED_FILES else []
+    in_order = lines.repartitionByRange(*limit, "line_id").sortWithinPartitions("line_id")
+    # The low 33 bits of this id count the rows of a task.
+    opens_file = F.monotonically_increasing_id() % 2**33 == 0
+    in_order.select(_as_text(opens_file)).write.option("maxRecordsPerFile", 0).text(folder)
 
 
-def write_text_files(lines: DataFrame, folder: str, by_file: bool = False, cuts: Sequence[int] | None = None) -> None:
-    """Write archived lines as text files whose names and contents follow ``line_id``.
+def write_by_file(lines: DataFrame, folder: str) -> None:
+    """Write archived lines as text files that each hold lines of one ``file_name`` only.
 
-    The archive is cut into pieces of similar size, so that no task writes a large delivery alone.
-    With ``by_file`` a piece holds lines of one ``file_name`` only, and is named after it.
+    A large file is written in pieces by many tasks. Not every name is safe in a path, so a piece is
+    named after its block and the hash of the name.
     """
-    blocked = with_block(lines, "line_id", cuts)
-    piece = F.lpad(F.col(BLOCK).cast("string"), 6, "0")
-    keys = [BLOCK, "file_name"] if by_file else [BLOCK]
-    # A text file cannot hold a line break inside a line, so one is written as its printable symbol.
-    line = F.col("line")
-    text = F.when(line.contains("\n") | line.contains("\r"), F.translate(line, "\n\r", "␊␍")).otherwise(line)
-    # Readers take a mark at the start of a file for its signature, which must not cost the line its own.
-    opens_file = F.row_number().over(Window.partitionBy(*keys).orderBy("line_id")) == 1
-    text = F.when(opens_file & line.startswith(BYTE_ORDER_MARK), F.concat(F.lit(BYTE_ORDER_MARK), text)).otherwise(text)
-    (
-        blocked.withColumn("text", text)
-        .withColumn("piece", F.concat_ws("-", piece, _file_tag("file_name")) if by_file else piece)
-        .sortWithinPartitions("piece", "line_id")
-        .select("piece", "text")
-        .write.option("maxRecordsPerFile", 0)
-        .partitionBy("piece")
-        .text(folder)
-    )
+    opens_file = F.row_number().over(Window.partitionBy(BLOCK, "source").orderBy("line_id")) == 1
+    pieces = with_block(lines, "line_id").withColumn("source", F.md5("file_name"))
+    texts = pieces.select(BLOCK, "source", _as_text(opens_file))
+    texts.write.option("maxRecordsPerFile", 0).partitionBy(BLOCK, "source").text(folder)
+
+
+def with_archive_names(rows: DataFrame, lines: DataFrame) -> DataFrame:
+    """Turn the ``file_name`` of pieces from ``write_by_file`` back into the archive's."""
+    names = lines.select("file_name").distinct().withColumn("source", F.md5("file_name"))
+    source = F.substring_index(F.substring_index("file_name", "source=", -1), "/", 1)
+    tagged = rows.withColumn("source", source).drop("file_name")
+    return tagged.join(broadcast_if_small(names), "source").select(*rows.columns)
 
 
 @contextmanager
 def replayed_files(lines: DataFrame) -> Iterator[str]:
     """A folder that holds all archived lines as text files, for the length of a block."""
     with files.scratch_folder(lines.sparkSession, "replay") as root:
-        write_text_files(lines, f"{root}/lines")
+        write_in_order(lines, f"{root}/lines")
         yield f"{root}/lines"
 
 
@@ -112,10 +115,12 @@ def with_archive_ids(numbered: DataFrame, lines: DataFrame) -> DataFrame:
     return ranked.drop("group_size").hint("shuffle_hash").join(read, "rank").drop("rank")
 
 
-def replay_text(run: Callable[[DataFrame], object], lines: DataFrame, by_file: bool = False) -> None:
+def replay_text(
+    run: Callable[[DataFrame], object], lines: DataFrame, write: Callable[[DataFrame, str], None] = write_in_order
+) -> None:
     """Deliver archived lines to a watched folder in turns, calling ``run`` on its stream after each."""
-    spark, cuts = lines.sparkSession, block_cuts(lines, "line_id")
+    spark = lines.sparkSession
     with files.scratch_folder(spark, "replay") as inbox:
         for turn, delivery in enumerate(split_deliveries(lines, "line_id")):
-            write_text_files(delivery, f"{inbox}/delivery-{turn:06d}", by_file, cuts)
+            write(delivery, f"{inbox}/delivery-{turn:06d}")
             run(watch_lines(spark, inbox))

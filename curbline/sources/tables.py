@@ -6,7 +6,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructType, TimestampNTZType
 
 from curbline.session import shuffle_partitions
 from curbline.sources import files
@@ -17,6 +17,19 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def watch_table(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
+    """The rows of a folder of Parquet files as they arrive. The files already there give the schema."""
+    return files.watcher(spark, files_per_batch).schema(spark.read.parquet(folder).schema).parquet(folder)
+
+
+def as_trips(rows: DataFrame) -> DataFrame:
+    """Check a table or stream of trips. One that was loaded from text gets its ``line_id`` as ``seq``."""
+    for name in ("pickup_ts", "dropoff_ts"):
+        if name not in rows.columns or not isinstance(rows.schema[name].dataType, TimestampNTZType):
+            raise TypeError(f"trips need {name} as a wall-clock time without a zone, of type TIMESTAMP_NTZ")
+    return rows if "seq" in rows.columns else rows.withColumnRenamed("line_id", "seq")
+
+
 def read_stored(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """A table of known schema, with its columns in that order even where some partition it."""
     reader = spark.read.schema(schema)

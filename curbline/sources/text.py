@@ -15,11 +15,6 @@ from pyspark.sql import functions as F
 from curbline.operators.lookup import broadcast_if_small
 from curbline.sources import files
 
-POSITION = ("file_name", "split_start", "split_row")
-
-# Spark would otherwise skip a new file that is dated a week before the newest one it has seen.
-ANY_FILE_AGE = "36500d"
-
 
 def _located(text: DataFrame, path: str) -> DataFrame:
     """Give each line the name of its file, relative to the input folder, and the start of its split."""
@@ -40,7 +35,7 @@ def with_split_row(lines: DataFrame) -> DataFrame:
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The lines of a file, a folder tree or a glob, with the ``POSITION`` columns."""
+    """The lines of a file, a folder tree or a glob, each with its ``file_name`` and position."""
     return with_split_row(_located(spark.read.text(path, recursiveFileLookup=True), path))
 
 
@@ -50,15 +45,12 @@ def watch_lines(spark: SparkSession, folder: str, files_per_batch: int | None =
     Streams cannot number rows, so call ``with_split_row`` on each batch. In exchange a large file
     is still read by many tasks.
     """
-    reader = spark.readStream.option("maxFileAge", ANY_FILE_AGE)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return _located(reader.text(folder, recursiveFileLookup=True), folder)
+    return _located(files.watcher(spark, files_per_batch).text(folder, recursiveFileLookup=True), folder)
 
 
-def arrival() -> Column:
-    """A value that orders lines by arrival."""
-    return F.struct(*POSITION)
+def arrival(split_row: str = "split_row") -> Column:
+    """A value that orders lines by arrival, given the column that holds their row in the split."""
+    return F.struct("file_name", "split_start", F.col(split_row).alias("split_row"))
 
 
 def number_lines(lines: DataFrame, after: int = 0) -> DataFrame:

@@ -1,18 +1,20 @@
 """A keyed Parquet table that takes upserts and deletes, one numbered version at a time.
 
-Plain Parquet has no ``MERGE``. Here a version writes only its changed rows into a folder of its
-own, and readers take the newest row of each key. Every few versions the whole table is written
-instead, so a read never spans more than that many folders. The folders are reused in a ring, which
-bounds the space taken without any clean-up job.
+Plain Parquet has no ``MERGE``. Here a version writes only its changed rows, as a layer of its own,
+and readers take the newest row of each key. Every eighth version folds the last eight into one layer,
+every 64th the last 64, and so on. So reads span few layers, and a row is rewritten only a few times
+however long a stream runs. The folders of outdated layers are reused, so no clean-up job is needed.
 
 A version counts once its note exists, and the note is written last. A writer that stops half way
 therefore leaves the previous version readable, and writing the same version again is harmless.
-There must be one writer at a time.
+There must be one writer at a time. A DataFrame read from the table outlasts two further versions.
 """
 
 from __future__ import annotations
 
+import itertools
 import json
+import re
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
 from typing import Any
@@ -27,15 +29,20 @@ from curbline.sources import files
 # Clusters the rows of a window table by day, so that a lookup skips the files of other days.
 BY_WINDOW_DAY = "unix_seconds(window_start) div 86400"
 
-NOTE = "_version.json"
+FOLDED_AT_ONCE = 8
 
 
 @dataclass(frozen=True)
 class Version:
-    """The note of a version. ``facts`` holds a few values that the writer wants back next time."""
+    """The note of a version.
+
+    Attributes:
+        layers: The folder of each layer, with the first version that it holds.
+        facts: A few values that the writer wants back next time.
+    """
 
     number: int
-    is_whole: bool
+    layers: dict[str, int]
     schema: dict[str, Any]
     facts: dict[str, Any]
 
@@ -43,26 +50,23 @@ class Version:
 class VersionedTable:
     """The table in the folder ``path``, with one row per ``keys``.
 
-    Args:
-        cluster_by: SQL for an integer computed from the keys. Files are sorted by it, and
-            ``lookup`` reads only the Parquet row groups that can hold the values asked for.
-        rewrite_every: How many versions apart the whole table is written. A DataFrame read from the
-            table stays valid for at least that many further versions.
+    ``cluster_by`` is SQL for an integer computed from the keys. Files are sorted by it, and ``lookup``
+    reads only the Parquet row groups that can hold the values asked for.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, keys: Sequence[str], cluster_by: str = "0", rewrite_every: int = 10
+        self, spark: SparkSession, path: str, keys: Sequence[str], cluster_by: str = "0", fold: int = FOLDED_AT_ONCE
     ) -> None:
         self.spark = spark
         self.path = path
         self.keys = list(keys)
         self.cluster_by = cluster_by
-        self.rewrite_every = rewrite_every
+        self.fold = fold
 
     def latest(self, before: int | None = None) -> Version | None:
         """The newest version, or the newest one numbered below ``before``."""
-        chain = self._chain(before)
-        return chain[-1] if chain else None
+        notes = {number: path for number, path in self._notes().items() if before is None or number < before}
+        return self._version(notes[max(notes)]) if notes else None
 
     def facts(self, before: int | None = None) -> dict[str, Any]:
         """The facts written with that version; empty if there is none."""
@@ -71,9 +75,9 @@ class VersionedTable:
 
     def read(self, before: int | None = None, like: DataFrame | None = None) -> DataFrame:
         """The rows of that version. If there is none, an empty table with the columns of ``like``."""
-        chain = self._chain(before)
-        if chain:
-            return self._newest_rows(self._stored_rows(chain), len(chain))
+        version = self.latest(before)
+        if version:
+            return self._current(self._stored(version, list(version.layers)), version)
         if like is None:
             raise FileNotFoundError(f"nothing has been written to {self.path} yet")
         return like.limit(0)
@@ -83,21 +87,21 @@ class VersionedTable:
 
         An unwritten table gives no rows, with the columns of ``probe``.
         """
-        chain = self._chain(before)
-        if not chain:
+        version = self.latest(before)
+        if version is None:
             return probe.limit(0)
         wanted = probe.select(*on).distinct()
         clusters = wanted.groupBy(F.expr(self.cluster_by).cast("long")).count().take(MAX_LISTED_VALUES + 1)
-        rows = self._stored_rows(chain)
+        rows = self._stored(version, list(version.layers))
         if len(clusters) <= MAX_LISTED_VALUES:
             rows = rows.where(F.col("_cluster").isin([cluster for cluster, _ in clusters]))
             if sum(size for _, size in clusters) <= MAX_BROADCAST_ROWS:
                 wanted = F.broadcast(wanted)
-        return self._newest_rows(rows.join(wanted, list(on), "left_semi"), len(chain))
+        return self._current(rows.join(wanted, list(on), "left_semi"), version)
 
     def replace(self, number: int, rows: DataFrame, facts: Mapping[str, Any] | None = None) -> None:
         """Make ``rows`` the whole table as version ``number``."""
-        self._write(number, self._stamped(rows, number, live=True), True, facts)
+        self._write(number, self._stamped(rows, number, live=True), {}, 0, facts)
 
     def upsert(
         self,
@@ -107,55 +111,56 @@ class VersionedTable:
         facts: Mapping[str, Any] | None = None,
     ) -> None:
         """Remove the keys in ``deletes``, then add or replace ``rows``, as version ``number``."""
-        chain = self._chain(before=number)
-        if not chain:
+        previous = self.latest(before=number)
+        if previous is None:
             self.replace(number, rows, facts)
             return
         changes = self._stamped(rows, number, live=True)
         if deletes is not None:
             removals = self._stamped(deletes.select(*self.keys), number, live=False)
             changes = changes.unionByName(removals, allowMissingColumns=True)
-        if len(chain) < self.rewrite_every:
-            self._write(number, changes, False, facts)
-        else:
-            merged = self._newest_rows(changes.unionByName(self._stored_rows(chain)), len(chain) + 1)
-            self.replace(number, merged.select(*rows.columns), facts)
-
-    def _folder(self, number: int) -> str:
-        return f"{self.path}/slot-{number % (2 * self.rewrite_every)}"
-
-    def _chain(self, before: int | None) -> list[Version]:
-        """The newest whole version below ``before`` and the changes after it, oldest first."""
-        notes = files.matching(self.spark, f"{self.path}/slot-*/{NOTE}")
-        versions = [Version(**json.loads(files.read_note(self.spark, note))) for note in notes]
-        chain: list[Version] = []
-        for version in sorted(versions, key=lambda version: version.number):
-            if before is None or version.number < before:
-                chain = [version] if version.is_whole else [*chain, version]
-        return chain
+        span = 1
+        while (number + 1) % (span * self.fold) == 0:
+            span *= self.fold
+        since = number + 1 - span
+        below = {folder: first for folder, first in previous.layers.items() if first < since}
+        if folded := [folder for folder in previous.layers if folder not in below]:
+            changes = self._newest(changes.unionByName(self._stored(previous, folded)), keep_deletes=bool(below))
+        self._write(number, changes, below, since, facts)
+
+    def _notes(self) -> dict[int, str]:
+        paths = files.matching(self.spark, f"{self.path}/slot-*/_version-*.json")
+        return {int(re.search(r"(\d+)\.json$", path)[1]): path for path in paths}
+
+    def _version(self, note: str) -> Version:
+        return Version(**json.loads(files.read_note(self.spark, note)))
 
     def _stamped(self, rows: DataFrame, number: int, live: bool) -> DataFrame:
         # An odd stamp marks a live row, and outranks a delete of the same key in the same version.
         stamp = F.lit(2 * number + live).cast("long")
         return rows.withColumns({"_stamp": stamp, "_cluster": F.expr(self.cluster_by).cast("long")})
 
-    def _stored_rows(self, chain: Sequence[Version]) -> DataFrame:
-        reader = self.spark.read.schema(StructType.fromJson(chain[-1].schema))
-        return reader.parquet(*(self._folder(version.number) for version in chain))
-
-    def _newest_rows(self, rows: DataFrame, versions: int) -> DataFrame:
-        names = [name for name in rows.columns if name not in ("_stamp", "_cluster")]
-        if versions > 1:
-            values = [F.max_by(name, "_stamp").alias(name) for name in names if name not in self.keys]
-            rows = rows.groupBy(*self.keys).agg(F.max("_stamp").alias("_stamp"), *values)
-            rows = rows.where(F.col("_stamp") % 2 == 1)
-        return rows.select(*names)
-
-    def _write(self, number: int, rows: DataFrame, is_whole: bool, facts: Mapping[str, Any] | None) -> None:
-        newest = self.latest()
-        if newest and number not in (newest.number, newest.number + 1):
-            raise ValueError(f"{self.path} is at version {newest.number} and cannot take version {number}")
-        folder = self._folder(number)
-        rows.sortWithinPartitions("_cluster").write.mode("overwrite").parquet(folder)
-        note = Version(number, is_whole, rows.schema.jsonValue(), dict(facts or {}))
-        files.write_note(self.spark, f"{folder}/{NOTE}", json.dumps(asdict(note)))
+    def _stored(self, version: Version, folders: Sequence[str]) -> DataFrame:
+        reader = self.spark.read.schema(StructType.fromJson(version.schema))
+        return reader.parquet(*(f"{self.path}/{folder}" for folder in folders))
+
+    def _newest(self, rows: DataFrame, keep_deletes: bool = False) -> DataFrame:
+        values = [F.max_by(name, "_stamp").alias(name) for name in rows.columns if name not in self.keys]
+        newest = rows.groupBy(*self.keys).agg(*values).select(*rows.columns)
+        return newest if keep_deletes else newest.where(F.col("_stamp") % 2 == 1)
+
+    def _current(self, rows: DataFrame, version: Version) -> DataFrame:
+        return (self._newest(rows) if len(version.layers) > 1 else rows).drop("_stamp", "_cluster")
+
+    def _write(
+        self, number: int, rows: DataFrame, below: Mapping[str, int], since: int, facts: Mapping[str, Any] | None
+    ) -> None:
+        notes = self._notes()
+        if notes and number not in (max(notes), max(notes) + 1):
+            raise ValueError(f"{self.path} is at version {max(notes)} and cannot take version {number}")
+        recent = [self._version(notes[earlier]) for earlier in (number - 2, number - 1) if earlier in notes]
+        in_use = {folder for version in recent for folder in version.layers}
+        folder = next(f"slot-{slot}" for slot in itertools.count() if f"slot-{slot}" not in in_use)
+        rows.sortWithinPartitions("_cluster").write.mode("overwrite").parquet(f"{self.path}/{folder}")
+        note = Version(number, {**below, folder: since}, rows.schema.jsonValue(), dict(facts or {}))
+        files.write_note(self.spark, f"{self.path}/{folder}/_version-{number}.json", json.dumps(asdict(note)))

@@ -75,7 +75,7 @@ class SilenceStream(BatchwiseJob):
         super().__init__(spark, folder)
         self.tolerance = clock.micros(tolerance)
         self.activity = self.table("activity", RUN_KEYS)
-        self.silences = self.table("silences", ["vendor_id", "silent_since"], rewrite_every=1)
+        self.silences = self.table("silences", ["vendor_id", "silent_since"])
 
     def prepare(self, feed: DataFrame) -> DataFrame:
         return feed.select("vendor_id", "received_at")

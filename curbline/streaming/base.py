@@ -64,9 +64,9 @@ class BatchwiseJob(StreamJob):
     def writers(self, *feeds: DataFrame) -> dict[str, DataStreamWriter]:
         return {"main": self.prepare(*feeds).writeStream.outputMode(self.output_mode).foreachBatch(self.apply)}
 
-    def table(self, name: str, keys: Sequence[str], **options: str | int) -> VersionedTable:
+    def table(self, name: str, keys: Sequence[str], cluster_by: str = "0") -> VersionedTable:
         """A keyed table in the job's folder, versioned by batch number."""
-        return VersionedTable(self.spark, f"{self.folder}/{name}", keys, **options)
+        return VersionedTable(self.spark, f"{self.folder}/{name}", keys, cluster_by)
 
     def append(self, name: str, number: int, rows: DataFrame) -> None:
         """Add a batch's rows to an append-only Parquet table in the job's folder."""

@@ -26,7 +26,7 @@ class HeavyRouteStream(BatchwiseJob):
         super().__init__(spark, folder)
         self.rule = rule
         self.share = share
-        self.routes = self.table("routes", ROUTE, rewrite_every=1)
+        self.routes = self.table("routes", ROUTE)
 
     def prepare(self, feed: DataFrame) -> DataFrame:
         # With room for n items the sketch errs by at most 2.625 / n of the total.

@@ -5,13 +5,12 @@ Their feed must come in ``seq`` order from batch to batch. Within a batch any or
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from curbline.functions import clock
-from curbline.operators.lateness import is_late, trusted_time, with_watermark
+from curbline.operators.lateness import find_closings, is_late, trusted_time, with_closings
 from curbline.operators.rules import AIRPORT, LONG, ReportRule, match_rules
-from curbline.operators.running import with_block
 from curbline.operators.windows import WINDOW_KEYS, merge_summaries, summarise_trips
 from curbline.session import cached
 from curbline.sources.versioned import BY_WINDOW_DAY
@@ -31,33 +30,34 @@ class OnTimeStream(BatchwiseJob):
     def __init__(self, spark: SparkSession, folder: str, rule: ReportRule = AIRPORT) -> None:
         super().__init__(spark, folder)
         self.rule = rule
-        self.open_windows = self.table("open", WINDOW_KEYS, rewrite_every=1)
+        self.open_windows = self.table("open", WINDOW_KEYS)
 
     def prepare(self, feed: DataFrame) -> DataFrame:
         return match_rules(feed, [self.rule]).select(*TRIP_COLUMNS, "job", "event_time", "window_start", "window_end")
 
     def apply(self, batch: DataFrame, number: int) -> None:
         before = self.open_windows.facts(before=number)
-        carried = F.lit(before.get("watermark")).cast("long")
-        with cached(batch) as trips:
-            now = trips.agg(
-                F.min("seq").alias("first_seq"),
-                F.greatest(F.max("seq"), F.lit(before.get("last_seq"))).alias("last_seq"),
-                F.greatest(F.unix_micros(F.max(trusted_time())), carried).alias("watermark"),
-            ).first()
-            check_order(now.first_seq, before.get("last_seq"))
-            marked = with_watermark(with_block(trips, "seq")).withColumn(
-                "watermark", F.greatest("watermark", F.timestamp_micros(carried))
-            )
-            with cached(marked):
-                dropped = marked.where(is_late("window_end")).select(*TRIP_COLUMNS, "window_start", "watermark")
-                self.append("dropped", number, clock.in_utc(dropped))
-                arrived = summarise_trips(marked.where(~is_late("window_end")))
-                summary = merge_summaries(self.open_windows.read(before=number, like=arrived).unionByName(arrived))
-                closed = F.coalesce(F.unix_micros(self.rule.window_end()) <= F.lit(now.watermark), F.lit(False))
+        now = batch.agg(
+            F.min("seq").alias("first_seq"),
+            F.greatest(F.max("seq"), F.lit(before.get("last_seq"))).alias("last_seq"),
+            F.greatest(F.unix_micros(F.max(trusted_time())), F.lit(before.get("watermark"))).alias("watermark"),
+        ).first()
+        check_order(now.first_seq, before.get("last_seq"))
+
+        late = self._is_closed(before.get("watermark")) | is_late()
+        with cached(find_closings(batch, [self.rule])) as closings:
+            trips = with_closings(batch, closings)
+            self.append("dropped", number, clock.in_utc(trips.where(late).select(*TRIP_COLUMNS, "window_start")))
+            arrived = summarise_trips(trips.where(~late))
+            stored = self.open_windows.read(before=number, like=arrived)
+            with cached(merge_summaries(stored.unionByName(arrived))) as summary:
+                closed = self._is_closed(now.watermark)
                 self.append("report", number, self.rule.table(summary.where(closed)))
                 self.open_windows.replace(number, summary.where(~closed), now.asDict())
 
+    def _is_closed(self, watermark: int | None) -> Column:
+        return F.lit(False) if watermark is None else F.unix_micros(self.rule.window_end()) <= watermark
+
     def finish(self) -> None:
         """Write the windows still open at the end of the input.
 

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from curbline.jobs.ingest import accepted_trips, decode_for_loading, quarantined_lines
-from curbline.jobs.text_reports import screen_lines, set_aside, summarise_lines
-from curbline.operators.decode import malformed
+from curbline.jobs.text_reports import digest_lines, set_aside, split_summaries
+from curbline.operators.decode import SET_ASIDE, Leniency, malformed
 from curbline.operators.rules import ReportRule
 from curbline.operators.windows import WINDOW_KEYS, merge_summaries
 from curbline.session import cached
@@ -32,13 +32,15 @@ class TextReportStream(BatchwiseJob):
     """Keeps ``<name>.csv`` complete for each rule as files arrive. Late lines and open windows count.
 
     After every batch a file equals what the batch job gives for the files seen so far. Malformed
-    lines are appended to the table ``rejected``, or with ``strict`` stop the stream before their batch.
+    lines are appended to the table ``rejected``, or stop a strict stream before their batch.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, rules: Sequence[ReportRule], strict: bool = False) -> None:
+    def __init__(
+        self, spark: SparkSession, folder: str, rules: Sequence[ReportRule], leniency: Leniency = SET_ASIDE
+    ) -> None:
         super().__init__(spark, folder)
-        self.strict = strict
-        self.summaries = {rule: self.table(f"summaries/{rule.name}", WINDOW_KEYS, rewrite_every=1) for rule in rules}
+        self.leniency = leniency
+        self.summaries = {rule: self.table(f"summaries/{rule.name}", WINDOW_KEYS) for rule in rules}
 
     def report_path(self, rule: ReportRule) -> str:
         """The CSV file of a rule."""
@@ -51,11 +53,10 @@ class TextReportStream(BatchwiseJob):
         return super().start(*feeds, every=every)
 
     def apply(self, batch: DataFrame, number: int) -> None:
-        rules = list(self.summaries)
-        with cached(screen_lines(with_split_row(batch), rules)) as screened:
-            self.append("rejected", number, set_aside(screened, rules, self.strict))
+        with cached(digest_lines(with_split_row(batch), list(self.summaries), self.leniency.repair_times)) as digest:
+            self.append("rejected", number, set_aside(digest, self.leniency.strict))
             for rule, summaries in self.summaries.items():
-                arrived = summarise_lines(screened, rule)
+                arrived = split_summaries(digest, rule)
                 stored = summaries.read(before=number, like=arrived)
                 summaries.replace(number, merge_summaries(stored.unionByName(arrived)))
                 write_csv_file(rule.printed(summaries.read()), self.report_path(rule))
@@ -69,20 +70,20 @@ class TextReportStream(BatchwiseJob):
 class IngestStream(BatchwiseJob):
     """Appends each line exactly once to the table ``trips`` or to ``quarantine``, and keeps a ledger.
 
-    ``line_id`` goes on counting from batch to batch. With ``strict``, a malformed line stops the
-    stream before anything of its batch is written.
+    ``line_id`` goes on counting from batch to batch. A malformed line stops a strict stream before
+    anything of its batch is written.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, strict: bool = False) -> None:
+    def __init__(self, spark: SparkSession, folder: str, leniency: Leniency = SET_ASIDE) -> None:
         super().__init__(spark, folder)
-        self.strict = strict
+        self.leniency = leniency
         self.ledger = self.table("ledger", ["file_name"])
 
     def apply(self, batch: DataFrame, number: int) -> None:
         lines_before = self.ledger.facts(before=number).get("lines", 0)
-        with cached(decode_for_loading(with_split_row(batch))) as decoded:
+        with cached(decode_for_loading(with_split_row(batch), self.leniency.repair_times)) as decoded:
             numbered = number_lines(decoded, after=lines_before)
-            self.append("quarantine", number, quarantined_lines(numbered, self.strict))
+            self.append("quarantine", number, quarantined_lines(numbered, self.leniency.strict))
             self.append("trips", number, accepted_trips(numbered))
             sound = ~malformed()
             entries = decoded.groupBy("file_name").agg(

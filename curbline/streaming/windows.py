@@ -10,7 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from curbline.functions import clock
 from curbline.operators.lateness import is_future_dated
-from curbline.operators.rules import LONG, ReportRule
+from curbline.operators.rules import AIRPORT, LONG, ReportRule
 from curbline.operators.windows import WINDOW_KEYS, WindowReport
 from curbline.session import cached, session_settings
 from curbline.sources.csv import read_csv
@@ -18,6 +18,9 @@ from curbline.sources.tables import read_stored
 from curbline.sources.versioned import BY_WINDOW_DAY
 from curbline.streaming.base import BatchwiseJob, StreamJob
 
+# Most disorder in the feed is a matter of minutes; an hour covers it and keeps windows open briefly.
+LIVE_DELAY = timedelta(hours=1)
+
 # A watermark delay that no event time can make up for.
 NEVER = timedelta(days=366 * 10_000)
 
@@ -58,7 +61,9 @@ class LiveReportStream(BatchwiseJob):
 
     output_mode = "update"
 
-    def __init__(self, spark: SparkSession, folder: str, rule: ReportRule, delay: timedelta) -> None:
+    def __init__(
+        self, spark: SparkSession, folder: str, rule: ReportRule = AIRPORT, delay: timedelta = LIVE_DELAY
+    ) -> None:
         super().__init__(spark, folder)
         self.rule = rule
         self.delay = delay

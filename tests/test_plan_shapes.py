@@ -6,7 +6,7 @@ import pytest
 
 from curbline.analysis.long_trips import daily_peaks
 from curbline.jobs.rule_reports import evaluate_rules
-from curbline.jobs.text_reports import screen_lines
+from curbline.jobs.text_reports import digest_lines
 from curbline.operators.rules import AIRPORT, LONG, STANDARD_RULES
 from curbline.plans import audits, insights, tables, text
 from curbline.plans.common import trip_records
@@ -67,9 +67,10 @@ def test_the_airport_filter_reaches_the_scan(spark, sample_dir):
     assert "GreaterThanOrEqual(passenger_count,2)" in pushed and "EqualTo(rate_code,2)" in pushed
 
 
-def test_a_line_is_split_once_for_all_reports(spark, tmp_path):
-    plan = plan_of(screen_lines(read_lines(spark, write_lines(tmp_path / "a.csv", [])), STANDARD_RULES))
+def test_a_line_is_split_once_for_all_reports_and_never_sorted(spark, tmp_path):
+    plan = plan_of(digest_lines(read_lines(spark, write_lines(tmp_path / "a.csv", [])), STANDARD_RULES))
     assert plan.count("split(") == 1
+    assert re.findall(r"\w+Aggregate|Exchange|Sort\b", plan) == ["HashAggregate", "Exchange", "HashAggregate"]
 
 
 def test_rules_share_one_scan_and_one_shuffle(spark, sample_dir):

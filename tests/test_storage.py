@@ -19,10 +19,10 @@ def pairs(spark, mapping):
     return spark.createDataFrame(pa.table(columns))
 
 
-def test_follows_a_dictionary_through_several_turns_of_the_ring(spark, tmp_path):
-    table = VersionedTable(spark, str(tmp_path), ["key"], cluster_by="key div 4", rewrite_every=3)
-    rng, model = random.Random(1), {}
-    for number in range(9):
+def test_follows_a_dictionary_through_folds_of_every_size(spark, tmp_path):
+    table = VersionedTable(spark, str(tmp_path), ["key"], cluster_by="key div 4", fold=3)
+    rng, model, layers = random.Random(1), {}, []
+    for number in range(12):
         earlier = dict(model)
         deletes = dict.fromkeys(rng.sample(range(12), 4))
         changes = {key: rng.choice([None, number]) for key in rng.sample(range(12), 4)}
@@ -35,15 +35,27 @@ def test_follows_a_dictionary_through_several_turns_of_the_ring(spark, tmp_path)
             key: value for key, value in earlier.items() if key in (1, 2, 11)
         }
         assert table.facts() == {"size": len(model)}
-    assert len(list(tmp_path.iterdir())) == 6
+        layers.append(len(table.latest().layers))
+    assert layers == [1, 2, 1, 2, 3, 2, 3, 4, 1, 2, 3, 2]
+    assert len(list(tmp_path.iterdir())) <= 6
 
 
-@pytest.mark.parametrize("rewrite_every", [1, 10])
-def test_a_failed_write_leaves_the_previous_version_and_can_be_repeated(spark, tmp_path, rewrite_every):
-    table = VersionedTable(spark, str(tmp_path), ["key"], rewrite_every=rewrite_every)
+def test_a_reader_outlasts_two_further_versions(spark, tmp_path):
+    table, readers = VersionedTable(spark, str(tmp_path), ["key"]), []
+    for number in range(5):
+        table.replace(number, pairs(spark, {0: number}))
+        readers.append(table.read())
+    assert [rows_of(reader, "value") for reader in readers[2:]] == [[(2,)], [(3,)], [(4,)]]
+    assert len(list(tmp_path.iterdir())) == 3
+
+
+@pytest.mark.parametrize("fold", [3, 8], ids=["folding", "adding a layer"])
+def test_a_failed_write_leaves_the_previous_version_and_can_be_repeated(spark, tmp_path, fold):
+    table = VersionedTable(spark, str(tmp_path), ["key"], fold=fold)
     for number in range(2):
         table.upsert(number, pairs(spark, {number: 0}))
-    doomed = spark.range(3).select(F.col("id").alias("key"), F.when(F.col("id") < 2, 9).otherwise(F.raise_error("lost")).cast("long").alias("value"))
+    value = F.when(F.col("id") < 2, 9).otherwise(F.raise_error("lost")).cast("long")
+    doomed = spark.range(3).select(F.col("id").alias("key"), value.alias("value"))
     with pytest.raises(SparkRuntimeException):
         table.upsert(2, doomed)
     assert (table.latest().number, rows_of(table.read())) == (1, [(0, 0), (1, 0)])

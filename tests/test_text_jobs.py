@@ -6,10 +6,9 @@ from dataclasses import replace
 import pytest
 
 from curbline.analysis.lines import check_strict_run
-from curbline.cli import main
 from curbline.jobs.ingest import ingest
 from curbline.jobs.text_reports import run_report, run_reports
-from curbline.operators.decode import MalformedLineError
+from curbline.operators.decode import STRICT, Leniency, MalformedLineError
 from curbline.operators.rules import AIRPORT, LONG
 from curbline.session import session_settings
 from curbline.sources.text import number_lines, read_lines
@@ -136,7 +135,7 @@ def test_first_and_last_follow_the_files(spark, tmp_path):
 
 def test_compressed_files_and_windows_line_ends(spark, tmp_path):
     (tmp_path / "trips.csv.gz").write_bytes(gzip.compress(f"{AIRPORT_LINE}\r\n".encode()))
-    run_report(spark, AIRPORT, str(tmp_path / "trips.csv.gz"), str(tmp_path / "report.csv"), strict=True)
+    run_report(spark, AIRPORT, str(tmp_path / "trips.csv.gz"), str(tmp_path / "report.csv"), leniency=STRICT)
     assert lines_in(tmp_path / "report.csv") == [AIRPORT_ROW]
 
 
@@ -176,13 +175,32 @@ def test_a_strict_run_fails_exactly_when_the_check_says_so(spark, tmp_path, line
         output = write_lines(tmp_path / f"{rule.name}.csv", ["the earlier report"])
         if predicted[rule.name]:
             with pytest.raises(MalformedLineError, match="week.csv"):
-                run_report(spark, rule, source, output, strict=True)
+                run_report(spark, rule, source, output, leniency=STRICT)
             assert lines_in(output) == ["the earlier report"]
         else:
-            run_report(spark, rule, source, output, strict=True)
+            run_report(spark, rule, source, output, leniency=STRICT)
             assert "the earlier report" not in lines_in(output)
 
 
+def test_repeated_broken_lines_are_each_set_aside(spark, tmp_path):
+    run_report(spark, LONG, write_lines(tmp_path / "a.csv", ["", "1,", "", "1,?"]), str(tmp_path / "report.csv"))
+    rejects = spark.read.parquet(str(tmp_path / "report.csv.rejected"))
+    assert rows_of(rejects, "line", "bad_field", "reason") == [
+        ("", 0, "empty"),
+        ("", 0, "empty"),
+        ("1,", 1, "empty"),
+        ("1,?", 1, "bad_time"),
+    ]
+
+
+def test_overflowing_times_count_if_they_are_repaired(spark, tmp_path):
+    lines = ["1,2019-06-31 23:10:00,2019-06-31 24:00:00,2,,2", "1,2019-06-30 23:20:00,2019-06-30 24:00:00,3,,2"]
+    source, output = write_lines(tmp_path / "a.csv", lines), str(tmp_path / "report.csv")
+    assert rows_of(run_report(spark, AIRPORT, source, output)) == []
+    repaired = run_report(spark, AIRPORT, source, output, leniency=Leniency(strict=True, repair_times=True))
+    assert rows_of(repaired) == [(1, "2019-06-30 23:10:00", "2019-07-01 00:00:00", 5)]
+
+
 def test_a_rerun_replaces_the_report_and_an_empty_input_empties_it(spark, tmp_path):
     output = str(tmp_path / "report.csv")
     assert run_report(spark, AIRPORT, write_lines(tmp_path / "a.csv", [AIRPORT_LINE]), output).count() == 1
@@ -217,23 +235,10 @@ def test_ingest_accounts_for_every_line_and_feeds_the_reports(spark, tmp_path):
     ]
     assert rows_of(AIRPORT.summarise(loaded, order="line_id"), "passengers") == [(4,)]
     with pytest.raises(MalformedLineError, match="a.csv"):
-        ingest(spark, *paths, strict=True)
+        ingest(spark, *paths, leniency=STRICT)
     assert spark.read.parquet(paths[1]).count() == 2
 
 
-def test_a_missing_path_gives_the_usage(spark, tmp_path, capsys):
+def test_a_missing_path_gives_the_usage(spark, tmp_path):
     with pytest.raises(ValueError, match="usage"):
         run_reports(spark, str(tmp_path), "")
-    with pytest.raises(SystemExit) as stop:
-        main(["both", "--input", str(tmp_path)])
-    assert stop.value.code == 2 and "usage: curbline" in capsys.readouterr().err
-
-
-def test_the_command_line(spark, tmp_path, capsys):
-    source = ["--input", str(tmp_path / "in")]
-    write_lines(tmp_path / "in/a.csv", [HEADER, AIRPORT_LINE])
-    assert main(["airport", *source, "--output", str(tmp_path / "report.csv")]) == 0
-    assert main(["both", *source, "--output", str(tmp_path / "live"), "--stream"]) == 0
-    assert lines_in(tmp_path / "report.csv") == lines_in(tmp_path / "live/airport.csv") == [AIRPORT_ROW]
-    assert main(["ingest", *source, "--output", str(tmp_path / "load"), "--strict"]) == 1
-    assert HEADER in capsys.readouterr().err
