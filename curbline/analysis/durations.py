@@ -27,6 +27,10 @@ RANK_ACCURACY = 2_000
 EXACT_SECONDS = 2**17
 BANDS_PER_DOUBLING = 1_024
 
+PASS_SCHEMA = (
+    "vendor_id long, trips long, kept_trips long, limit_seconds long, mean_seconds double, rounds int, done boolean"
+)
+
 
 def positive_durations(trips: DataFrame) -> DataFrame:
     """The complete trips of a second or more, with their whole wall-clock ``seconds``."""
@@ -103,14 +107,14 @@ def clip_durations(trips: DataFrame, deviations: int = 3, exact_seconds: int = E
     applies the line to the durations themselves. So the result is exact, and usually takes one pass.
     """
     histogram = positive_durations(trips).groupBy("vendor_id", "seconds").agg(F.count("*").alias("frequency"))
-    schema = "vendor_id long, trips long, kept_trips long, limit_seconds long, mean_seconds double, rounds int, done boolean"
     # A vendor's first pass counts its trips; later passes carry that count and the rounds so far.
     remaining = histogram.withColumns({"trips": F.lit(0), "rounds": F.lit(0)})
     finished = []
     while True:
-        clipped = checkpoint(_bands(remaining, exact_seconds).groupBy("vendor_id").applyInPandas(_clipper(deviations), schema))
+        vendors = _bands(remaining, exact_seconds).groupBy("vendor_id")
+        clipped = checkpoint(vendors.applyInPandas(_clipper(deviations), PASS_SCHEMA))
         finished.append(clipped.where("done").drop("done"))
         pending = clipped.where(~F.col("done")).select("vendor_id", "trips", "rounds", "limit_seconds")
         if pending.isEmpty():
             return reduce(DataFrame.unionByName, finished)
-        remaining = histogram.join(broadcast_if_small(pending), "vendor_id").where(F.col("seconds") <= F.col("limit_seconds"))
+        remaining = histogram.join(broadcast_if_small(pending), "vendor_id").where("seconds <= limit_seconds")

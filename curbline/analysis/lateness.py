@@ -62,4 +62,5 @@ def daily_watermarks(trips: DataFrame, rules: Sequence[ReportRule] = STANDARD_RU
             F.max(trusted_time()).alias("guarded_watermark"),
         )
     )
-    return clock.in_utc(days.withColumns({name: F.max(name).over(so_far) for name in ("watermark", "guarded_watermark")}))
+    reached = {name: F.max(name).over(so_far) for name in ("watermark", "guarded_watermark")}
+    return clock.in_utc(days.withColumns(reached))

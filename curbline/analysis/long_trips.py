@@ -51,8 +51,8 @@ def local_blocks(trips: DataFrame, rule: ReportRule = LONG) -> DataFrame:
 
 def window_members(trips: DataFrame, rule: ReportRule = LONG) -> DataFrame:
     """The single trips behind each reported window, ranked by arrival."""
-    ranked = with_rank(rule.kept(with_block(trips, "seq")).withColumn("duration", clock.wall_duration()), WINDOW_KEYS, "seq")
-    members = ranked.select(
+    kept = rule.kept(with_block(trips, "seq")).withColumn("duration", clock.wall_duration())
+    members = with_rank(kept, WINDOW_KEYS, "seq").select(
         "seq",
         *WINDOW_KEYS,
         clock.floor_to(F.col("duration"), clock.MINUTE).alias("duration_minutes"),
@@ -88,8 +88,9 @@ def sweep_thresholds(
 
     One pass counts each window's trips for all durations. The pairs are spread over those rows.
     """
+    duration = F.col("duration")
     counts = [
-        F.struct(F.lit(limit).alias("min_minutes"), F.count_if(F.col("duration") >= limit * clock.MINUTE).alias("trips"))
+        F.struct(F.lit(limit).alias("min_minutes"), F.count_if(duration >= limit * clock.MINUTE).alias("trips"))
         for limit in minutes
     ]
     sizes = (

@@ -71,7 +71,8 @@ def clock_change_trips(trips: DataFrame, rule: ReportRule = LONG) -> DataFrame:
     """
     elapsed = clock.elapsed(clock.to_instant("pickup_ts", rule.zone), clock.to_instant("dropoff_ts", rule.zone))
     # A cheap first test. Only a trip near a change, or one that lasts for days, can be touched by it.
-    suspect = (F.abs(clock.wall_duration()) > clock.DAY) | clock.near_clock_change("pickup_ts", rule.zone, 2 * clock.DAY)
+    near_change = clock.near_clock_change("pickup_ts", rule.zone, 2 * clock.DAY)
+    suspect = (F.abs(clock.wall_duration()) > clock.DAY) | near_change
     timed = compute_once(
         trips.where(F.col("pickup_ts").isNotNull() & F.col("dropoff_ts").isNotNull() & suspect),
         clock.clock_kind("pickup_ts", rule.zone).alias("pickup_kind"),

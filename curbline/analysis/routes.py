@@ -41,4 +41,5 @@ def routes_between(sketches: DataFrame, first: date, last: date) -> DataFrame:
 def routes_by_month(sketches: DataFrame) -> DataFrame:
     """The same per vendor and month, and per vendor over all time with a null ``month_start``."""
     months = sketches.withColumn("month_start", F.trunc("pickup_date", "month"))
-    return months.groupingSets([["vendor_id", "month_start"], ["vendor_id"]], "vendor_id", "month_start").agg(*_combined())
+    keys = ["vendor_id", "month_start"]
+    return months.groupingSets([keys, ["vendor_id"]], *keys).agg(*_combined())

@@ -32,9 +32,10 @@ def export_by_vendor(trips: DataFrame, vendors: DataFrame, folder: str, rule: Re
     """
     report = rule.printed(rule.summarise(trips))
     by_vendor = one_file_per(report.withColumn("vendor", F.col("vendor_id")), "vendor")
-    write_csv_folder(by_vendor.sortWithinPartitions("vendor", "first_pickup"), f"{folder}/reports", partition_by="vendor")
+    path = f"{folder}/reports"
+    write_csv_folder(by_vendor.sortWithinPartitions("vendor", "first_pickup"), path, partition_by="vendor")
     delivered = (
-        read_csv(trips.sparkSession, f"{folder}/reports", report.schema)
+        read_csv(trips.sparkSession, path, report.schema)
         .groupBy("vendor_id")
         .agg(F.count("*").alias("report_lines"), F.sum("passengers").alias("passengers"))
     )

@@ -37,10 +37,8 @@ class StoredReport:
             both = arrived.withColumn("stored_count", F.lit(0)).unionByName(
                 stored.withColumn("stored_count", F.col("trip_count"))
             )
-            changed = merge_summaries(both, stored_count=F.sum("stored_count"))
-            self.table.upsert(
-                number, changed.withColumn("changed_in", F.lit(number)), facts={"deliveries": [*merged_before, delivery]}
-            )
+            changed = merge_summaries(both, stored_count=F.sum("stored_count")).withColumn("changed_in", F.lit(number))
+            self.table.upsert(number, changed, facts={"deliveries": [*merged_before, delivery]})
         return True
 
     def read(self) -> DataFrame:

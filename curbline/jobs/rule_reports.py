@@ -39,7 +39,7 @@ def evaluate_rules(trips: DataFrame, rules: Sequence[ReportRule]) -> DataFrame:
     """The reported windows of all the rules, named in ``job``, from one scan and one shuffle."""
     summary = summarise_trips(match_rules(trips, rules), ["job", "min_trips", *WINDOW_KEYS])
     reported = summary.where(F.col("trip_count") >= F.coalesce("min_trips", F.lit(0)))
-    return clock.in_utc(reported.select("job", *WINDOW_KEYS, "trip_count", "passengers", "first_pickup", "last_dropoff"))
+    return clock.in_utc(reported.drop("min_trips", "first_arrival", "last_arrival"))
 
 
 def run_rule_reports(

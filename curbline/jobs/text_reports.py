@@ -11,7 +11,15 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from curbline.operators.decode import SET_ASIDE, Leniency, decode_lines, fail_on_first, fault, first_bad_field, malformed
+from curbline.operators.decode import (
+    SET_ASIDE,
+    Leniency,
+    decode_lines,
+    fail_on_first,
+    fault,
+    first_bad_field,
+    malformed,
+)
 from curbline.operators.rules import STANDARD_RULES, ReportRule
 from curbline.operators.windows import SUMMARY_COLUMNS, WINDOW_KEYS, merge_summaries, summarise_trips
 from curbline.session import cached

@@ -49,9 +49,9 @@ class TripClassifier:
         categories = [F.expr(sql).alias(name) for name, sql in self.features.items()]
         seen = trips.groupBy(*categories, label.cast("double").alias("label")).count()
         # One featureless trip of each outcome keeps the fit defined on an empty or one-sided history.
-        prior = spark.range(2, numPartitions=1).select(F.col("id").cast("double").alias("label"), F.lit(1).alias("count"))
-        terms = F.array(*(_term(name, F.col(name)) for name in self.features))
-        with cached(seen.unionByName(prior, allowMissingColumns=True).select(terms.alias("terms"), "label", "count")) as cells:
+        prior = spark.range(2, numPartitions=1).selectExpr("double(id) AS label", "1 AS count")
+        terms = F.array(*(_term(name, F.col(name)) for name in self.features)).alias("terms")
+        with cached(seen.unionByName(prior, allowMissingColumns=True).select(terms, "label", "count")) as cells:
             (size,) = cells.agg(F.sum("count")).first()
             encoder = CountVectorizer(inputCol="terms", outputCol="features", vocabSize=MAX_TERMS).fit(cells)
             regression = LogisticRegression(

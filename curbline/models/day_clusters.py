@@ -54,7 +54,8 @@ def cluster_days(trips: DataFrame, centres_path: str, clusters: int = 4, rule: R
     distinct = days.groupBy("profile").agg(F.count("*").cast("double").alias("weight"))
     with cached(distinct.withColumn("features", array_to_vector("profile"))) as points:
         usable = min(clusters, points.count())
-        assigned = _best_model(points, usable).transform(days) if usable > 1 else days.withColumn("cluster_id", F.lit(0))
+        model = _best_model(points, usable) if usable > 1 else None
+    assigned = model.transform(days) if model else days.withColumn("cluster_id", F.lit(0))
     centre = F.array(*(F.avg(F.col("profile")[index]) for index in range(SLOTS)))
     write_table(assigned.groupBy("cluster_id").agg(F.count("*").alias("days"), centre.alias("centre")), centres_path)
     return assigned.select("vendor_id", "pickup_date", "long_trips", "cluster_id")

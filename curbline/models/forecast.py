@@ -16,14 +16,14 @@ from curbline.functions import clock
 from curbline.operators.rules import AIRPORT, ReportRule
 from curbline.sources.files import checkpoint
 
-
 # An hour counts with at most this many times the 90th percentile of the hours that had passengers.
 FREAK_FACTOR = 4
 
 
 def hourly_totals(trips: DataFrame, start: datetime, hours: int, rule: ReportRule = AIRPORT) -> DataFrame:
     """The ``passengers`` of each of ``hours`` UTC hours from ``start``, zero where there are none."""
-    calendar = trips.sparkSession.range(hours).select(clock.shift(clock.instant(start), F.col("id") * clock.HOUR).alias("window_start"))
+    hour_start = clock.shift(clock.instant(start), F.col("id") * clock.HOUR)
+    calendar = trips.sparkSession.range(hours).select(hour_start.alias("window_start"))
     totals = (
         rule.kept(trips)
         .groupBy(clock.window_start("event_time", clock.HOUR).alias("window_start"))

@@ -55,10 +55,10 @@ def find_closings(events: DataFrame, rules: Sequence[ReportRule], delays: Sequen
         F.struct(F.col("window_end").alias("moment"), F.lit(None).alias("first_seq"), F.lit(True).alias("is_end")),
     )
     latest_first = Window.partitionBy("job").orderBy(F.unix_micros("moment").desc())
-    closers = [F.min("first_seq").over(latest_first.rangeBetween(Window.unboundedPreceding, -delay)) for delay in delays]
+    past_deadlines = [latest_first.rangeBetween(Window.unboundedPreceding, -delay) for delay in delays]
     return (
         slots.select("job", F.inline(moments))
-        .withColumn("closed_by", F.array(*closers))
+        .withColumn("closed_by", F.array(*(F.min("first_seq").over(frame) for frame in past_deadlines)))
         .where("is_end")
         .select("job", F.col("moment").alias("window_end"), "closed_by")
         .distinct()

@@ -36,7 +36,8 @@ FROM timed GROUP BY vendor_id
 
 def _kind(wall: str, utc: str) -> str:
     an_hour_on = local(f"{utc} + INTERVAL 1 HOUR")
-    return f"CASE WHEN {local(utc)} <> {wall} THEN 'skipped' WHEN {an_hour_on} = {wall} THEN 'repeated' ELSE 'normal' END"
+    return f"""CASE WHEN {local(utc)} <> {wall} THEN 'skipped'
+        WHEN {an_hour_on} = {wall} THEN 'repeated' ELSE 'normal' END"""
 
 
 CLOCK_CHANGE_AUDIT = f"""

@@ -192,7 +192,8 @@ def _across_new_year(job: StreamJob, data_dir: str) -> DataFrame:
 
 def sink_csv_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The airport lines that a stream appends to CSV as a one-hour watermark closes their windows."""
-    return _across_new_year(ClosedWindowCsvStream(spark, new_work_folder(spark, "csv-stream"), AIRPORT, LIVE_DELAY), data_dir)
+    job = ClosedWindowCsvStream(spark, new_work_folder(spark, "csv-stream"), AIRPORT, LIVE_DELAY)
+    return _across_new_year(job, data_dir)
 
 
 def stream_watermark(spark: SparkSession, data_dir: str) -> DataFrame:

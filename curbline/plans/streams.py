@@ -95,7 +95,8 @@ def reports_low_latency_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def long_trips_closed_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The long-trip windows, each published once, six hours after its end."""
-    return _replayed(DeadlineStream(spark, new_work_folder(spark, "closed")), report_feed(spark, data_dir), "received_at")
+    job = DeadlineStream(spark, new_work_folder(spark, "closed"))
+    return _replayed(job, report_feed(spark, data_dir), "received_at")
 
 
 def airport_alarms_on_time_stream(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -99,7 +99,8 @@ class EarlyAlertStream(BatchwiseJob):
             check_order(first_seq, last_seen)
             stored = self.leaders.lookup(arrived, WINDOW_KEYS, before=number)
             ranked = leading(arrived.withColumn("is_new", F.lit(True)).unionByName(stored, allowMissingColumns=True))
-            with cached(ranked.withColumn("first_pickup", F.first("pickup_ts").over(by_arrival)).where("is_new")) as new:
+            first_pickup = F.first("pickup_ts").over(by_arrival)
+            with cached(ranked.withColumn("first_pickup", first_pickup).where("is_new")) as new:
                 alerts = new.where(F.col("place") == self.threshold).select(
                     *WINDOW_KEYS,
                     F.col("seq").alias("trigger_seq"),

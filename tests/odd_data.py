@@ -76,7 +76,17 @@ BAD_TIMES = [
     "2019-11-4 10:00:00",
     " 2019-11-04 10:00:00",
 ]
-JUNK_LINES = ["", ",", ",,,,,,", "\ufeffvendor,pickup,dropoff", "1;2;3", "x" * 40_000, "a\nb", "😀,é", "1,2" + "," * 30]
+JUNK_LINES = [
+    "",
+    ",",
+    ",,,,,,",
+    "\ufeffvendor,pickup,dropoff",
+    "1;2;3",
+    "x" * 40_000,
+    "a\nb",
+    "😀,é",
+    "1,2" + "," * 30,
+]
 FILE_NAMES = ["a.csv", "A.csv", "a.csv ", "", "../wk 1/é+%20=[*].csv", "_hidden", "n" * 300]
 
 

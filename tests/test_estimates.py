@@ -49,7 +49,7 @@ def test_quantiles_are_within_half_a_percent_of_rank(spark, data_dir):
     for vendor, pickup, seconds in sql_rows(data_dir, sql):
         groups[vendor, pickup.date().replace(day=1)].append(seconds)
     rows = rows_of(insights.duration_quantiles(spark, data_dir))
-    assert {(vendor, month): size for vendor, month, size, *_ in rows} == {key: len(group) for key, group in groups.items()}
+    assert [row[:3] for row in rows] == sorted((*key, len(group)) for key, group in groups.items())
     for vendor, month, size, *estimates in rows:
         group = groups[vendor, month]
         assert estimates == sorted(estimates) and set(estimates) <= set(group)
@@ -61,7 +61,8 @@ def test_quantiles_are_within_half_a_percent_of_rank(spark, data_dir):
 def test_distinct_routes_per_month_and_overall(spark, data_dir):
     sql = f"""
         WITH {RECORDS} SELECT vendor_id, CAST(date_trunc('month', pickup_ts) AS DATE) AS month, count(*),
-        count(DISTINCT (pickup_zone_id, dropoff_zone_id)) FROM {ROUTED} GROUP BY GROUPING SETS ((vendor_id, month), (vendor_id))
+        count(DISTINCT (pickup_zone_id, dropoff_zone_id)) FROM {ROUTED}
+        GROUP BY GROUPING SETS ((vendor_id, month), (vendor_id))
     """
     estimated, exact = rows_of(insights.distinct_long_routes(spark, data_dir)), sql_rows(data_dir, sql)
     assert_routes_close({row[:2]: row[2:] for row in estimated}, {row[:2]: row[2:] for row in exact})
@@ -131,10 +132,8 @@ def test_clipping_equals_a_plain_loop(spark):
 
 def test_peaks_equal_counting_pair_by_pair(spark):
     rng, start = random.Random(5), at("2019-06-01 20:00")
-    records = [
-        trip(seq, str(start + timedelta(minutes=10 * rng.randrange(200))), rng.choice([10, 20, 30, 60, 1500]), rng.choice([1, 2]))
-        for seq in range(300)
-    ]
+    pickups = [str(start + timedelta(minutes=10 * rng.randrange(200))) for _ in range(300)]
+    records = [trip(0, pickup, rng.choice([10, 20, 30, 60, 1500]), rng.choice([1, 2])) for pickup in pickups]
     long = [record for record in records if record["dropoff_ts"] - record["pickup_ts"] >= timedelta(minutes=20)]
     loads = defaultdict(list)
     for this in long:

@@ -44,10 +44,11 @@ def test_the_saved_model_needs_only_what_is_known_at_pickup(spark, tmp_path, odd
     assert len(scores) == recent.count() and all(0 < probability < 1 for _, probability in scores)
 
 
-@pytest.mark.parametrize("minutes, side", [([], 0), ([30] * 20, 1), ([5] * 20, -1)], ids=["none", "all long", "none long"])
+@pytest.mark.parametrize("minutes, side", [([], 0), ([30] * 20, 1), ([5] * 20, -1)], ids=["none", "long", "short"])
 def test_a_one_sided_history_still_gives_a_model(spark, tmp_path, minutes, side):
     train_long_trip_model(trips(spark, [trip(0, "2019-06-01 10:00", length) for length in minutes]), str(tmp_path))
-    ((probability,),) = rows_of(predict_long_trips(trips(spark, [trip(1, "2019-06-03 10:00")]), str(tmp_path)), "probability")
+    scored = predict_long_trips(trips(spark, [trip(1, "2019-06-03 10:00")]), str(tmp_path))
+    ((probability,),) = rows_of(scored, "probability")
     assert np.sign(round(probability - 0.5, 3)) == side
 
 
@@ -59,7 +60,8 @@ def test_the_airport_rate_is_recognised(spark, sample_dir):
     """
     assert set(zip(scored.seq, scored.subset, scored.is_airport_rate)) == set(sql_rows(sample_dir, sql))
     assert scored.seq.is_unique and scored.probability.between(0, 1).all()
-    ((base_rate,),) = sql_rows(sample_dir, f"WITH {RECORDS} SELECT avg((rate_code = 2)::INT) FROM records WHERE {HISTORY}")
+    share = f"WITH {RECORDS} SELECT avg((rate_code = 2)::INT) FROM records WHERE {HISTORY}"
+    ((base_rate,),) = sql_rows(sample_dir, share)
     holdout = scored[scored.subset == "holdout"]
     assert_predicts(holdout.is_airport_rate, holdout.probability, base_rate, least_auc=0.99, most_error=0.1)
 
@@ -82,14 +84,16 @@ def test_every_day_lies_nearest_its_own_centre(spark, tmp_path, sample_dir):
 @pytest.mark.parametrize("hours", [[], [1, 1, 1], [1, 4, 4], [1] * 25 + [4, 7, 10]], ids=["none", "one", "two", "four"])
 def test_few_distinct_profiles_each_get_a_cluster(spark, tmp_path, hours):
     records = [trip(0, f"2019-06-{day:02} {hour:02}:00") for day, hour in enumerate(hours, 1) for _ in range(5)]
-    labels = [label for _, label in rows_of(cluster_days(trips(spark, records), str(tmp_path)), "pickup_date", "cluster_id")]
+    days = cluster_days(trips(spark, records), str(tmp_path))
+    labels = [label for _, label in rows_of(days, "pickup_date", "cluster_id")]
     assert len(labels) == len(hours)
     assert len(set(zip(hours, labels))) == len(set(hours)) == len(set(labels))
 
 
 def test_the_forecast_is_no_worse_than_hourly_means(spark, sample_dir):
     sql = f"WITH {RECORDS} SELECT window_start, sum(passenger_count)::DOUBLE FROM airport GROUP BY 1"
-    totals = pd.Series(dict(sql_rows(sample_dir, sql))).reindex(pd.date_range("2019-10-29", "2020-03-14 23:00", freq="h")).fillna(0)
+    hours = pd.date_range("2019-10-29", "2020-03-14 23:00", freq="h")
+    totals = pd.Series(dict(sql_rows(sample_dir, sql))).reindex(hours).fillna(0)
     history, future = totals[:"2020-02-29"], totals["2020-03-01":]
     result = learning.airport_passenger_forecast(spark, sample_dir).toPandas().sort_values("window_start")
     assert list(zip(result.window_start, result.actual)) == list(future.items())
@@ -103,7 +107,7 @@ def test_the_forecast_keeps_local_time_and_ignores_bursts_and_the_future(spark):
     noons = [trip(0, str(start + timedelta(days=day, hours=12))) for day in range(28)]
     burst, future = trip(0, "2020-02-20 03:00", passengers=10**6), trip(0, "2020-03-09 12:00", passengers=50)
     forecast = forecast_passengers(trips(spark, [*noons, burst, future]), start, end, hours=72)
-    busy = rows_of(forecast.where(F.col("forecast") > 1), F.day("window_start"), F.hour("window_start"), "actual", "forecast")
+    busy = rows_of(forecast.where("forecast > 1"), F.day("window_start"), F.hour("window_start"), "actual", "forecast")
     assert [row[:3] for row in busy] == [(7, 17, 0), (8, 16, 0), (9, 16, 50)]
     assert [row[3] for row in busy] == pytest.approx([2, 2, 2], rel=0.1)
 

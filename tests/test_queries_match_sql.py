@@ -23,8 +23,8 @@ from tests.support import assert_matches_sql
 
 def _named_alike(queries, definitions):
     """Each query that has a constant of its own name in the SQL module beside it."""
-    functions = inspect.getmembers(queries, inspect.isfunction)
-    return {query: getattr(definitions, name.upper()) for name, query in functions if hasattr(definitions, name.upper())}
+    functions = {name.upper(): query for name, query in inspect.getmembers(queries, inspect.isfunction)}
+    return {query: getattr(definitions, name) for name, query in functions.items() if hasattr(definitions, name)}
 
 
 MAIN = (

@@ -41,7 +41,8 @@ def test_agrees_with_a_plain_loop(spark, rows, cuts):
 
 
 def test_blocks_are_even_although_the_order_has_huge_gaps(spark):
-    clumps = spark.range(150_000).select((F.col("id") + F.when(F.col("id") > 140_000, 10**15).otherwise(0)).alias("seq"))
+    jump = F.when(F.col("id") > 140_000, 10**15).otherwise(0)
+    clumps = spark.range(150_000).select((F.col("id") + jump).alias("seq"))
     sizes = [size for _, size in rows_of(with_block(clumps, "seq").groupBy(BLOCK).count())]
     assert len(sizes) == 12 and max(sizes) < 2 * 150_000 / 12
 

@@ -121,7 +121,8 @@ def test_more_batches_and_a_repeated_one(spark, out, odd_dir, job_type, sql):
 
 def test_text_streams_survive_a_repeated_batch(spark, tmp_path, odd_dir):
     lines = read_table(spark, odd_dir, "trip_lines")
-    reports, load = TextReportStream(spark, str(tmp_path / "a"), [AIRPORT, LONG]), IngestStream(spark, str(tmp_path / "b"))
+    reports = TextReportStream(spark, str(tmp_path / "reports"), [AIRPORT, LONG])
+    load = IngestStream(spark, str(tmp_path / "load"))
     for job in (reports, load):
         run, crashed = crashing_once(job)
         replay_text(run, lines)
@@ -196,7 +197,8 @@ def test_a_deadline_is_reached_by_any_row_and_frees_the_state(spark, feed, out):
 def test_on_time_windows_are_written_once_and_late_trips_set_aside(spark, feed, out):
     job, shown = OnTimeStream(spark, out), (F.hour("window_start"), "passengers")
     future = trip(2, "2030-06-01 09:00", received="2019-06-01 08:00")
-    job.catch_up(feed.deliver(trip(1, "2019-06-01 00:10"), future, trip(3, "2019-06-01 01:00"), trip(4, "2019-06-01 00:59")))
+    closing, late = trip(3, "2019-06-01 01:00"), trip(4, "2019-06-01 00:59")
+    job.catch_up(feed.deliver(trip(1, "2019-06-01 00:10"), future, closing, late))
     assert rows_of(job.result(), *shown) == [(4, 2)]
     job.finish()
     assert rows_of(job.result(), *shown) == [(4, 2), (5, 2), (13, 2)]

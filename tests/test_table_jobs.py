@@ -40,7 +40,8 @@ def test_deliveries_in_any_order_equal_a_full_run(spark, tmp_path, odd_dir):
     records, report = read_table(spark, odd_dir, "trip_records"), StoredReport(spark, str(tmp_path), AIRPORT)
     for part in range(3):
         report.merge(records.where(F.pmod(F.hash("seq"), 3) == part), f"part {part}")
-    assert_matches_sql(report.read().drop("stored_count", "merge_result"), odd_dir, tables_sql.AIRPORT_ALARMS_FROM_TABLE)
+    merged = report.read().drop("stored_count", "merge_result")
+    assert_matches_sql(merged, odd_dir, tables_sql.AIRPORT_ALARMS_FROM_TABLE)
 
 
 def test_a_backfill_replaces_its_dates_and_no_others(spark, tmp_path):
@@ -49,8 +50,9 @@ def test_a_backfill_replaces_its_dates_and_no_others(spark, tmp_path):
 
     load_report(on_days([1, 2, 3, 5], passengers=2), str(tmp_path))
     outside = data_files(tmp_path, "*=2019-12-0[15]/part-*")
+    revised = on_days([1, 2, 4, 6], passengers=9)
     for _ in range(2):
-        stored = backfill_report(on_days([1, 2, 4, 6], passengers=9), str(tmp_path), date(2019, 12, 2), date(2019, 12, 4))
+        stored = backfill_report(revised, str(tmp_path), date(2019, 12, 2), date(2019, 12, 4))
         assert rows_of(stored, F.day("report_date"), "passengers") == [(1, 2), (2, 9), (4, 9), (5, 2)]
     assert len(outside) == 2 and data_files(tmp_path, "*=2019-12-0[15]/part-*") == outside
 
@@ -77,8 +79,10 @@ def test_an_extract_replaces_the_earlier_one(spark, tmp_path):
 
 def test_rules_beyond_one_scan_are_all_run_and_written_apart(spark, tmp_path, odd_dir):
     records, rules = (read_table(spark, odd_dir, name) for name in ("trip_records", "report_rules"))
-    assert_matches_sql(run_rule_reports(records, rules, str(tmp_path), rules_per_scan=4), odd_dir, tables_sql.RULE_REPORTS)
-    assert {path.parent.name for path in data_files(tmp_path / "reports")} == {f"rule_id={rule}" for rule in (-4, 1, 2, 3, 6)}
+    reports = run_rule_reports(records, rules, str(tmp_path), rules_per_scan=4)
+    assert_matches_sql(reports, odd_dir, tables_sql.RULE_REPORTS)
+    folders = {path.parent.name for path in data_files(tmp_path / "reports")}
+    assert folders == {f"rule_id={rule}" for rule in (-4, 1, 2, 3, 6)}
     skipped = spark.read.parquet(str(tmp_path / "skipped"))
     assert rows_of(skipped, "rule_id", "reason") == [(7, "no_window"), (8, "window_too_short")]
 

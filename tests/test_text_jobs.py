@@ -217,7 +217,11 @@ def test_a_folder_is_never_replaced_by_a_report(spark, tmp_path):
 
 def test_a_rule_of_ones_own(spark, tmp_path):
     any_party = replace(AIRPORT, name="any", min_passengers=None, window_minutes=1440, zone="UTC")
-    lines = [AIRPORT_LINE, "1,2019-06-01 23:00:00,2019-06-01 23:10:00,1,,2", "1,2019-06-01 23:30:00,2019-06-01 23:40:00,?,,2"]
+    lines = [
+        AIRPORT_LINE,
+        "1,2019-06-01 23:00:00,2019-06-01 23:10:00,1,,2",
+        "1,2019-06-01 23:30:00,2019-06-01 23:40:00,?,,2",
+    ]
     report = run_report(spark, any_party, write_lines(tmp_path / "a.csv", lines), str(tmp_path / "report.csv"))
     assert rows_of(report) == [(1, "2019-06-01 00:05:00", "2019-06-01 23:10:00", 3)]
 
