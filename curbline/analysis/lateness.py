@@ -16,6 +16,7 @@ from curbline.operators.windows import WINDOW_KEYS
 from curbline.sources.files import checkpoint
 
 DELAY_MINUTES = (0, 5, 15, 60, 360, 1440)
+GRACE_HOURS = (1, 3, 4, 6, 12, 24, 72, 240)
 
 
 def find_late_trips(trips: DataFrame, rules: Sequence[ReportRule] = STANDARD_RULES) -> DataFrame:
@@ -50,6 +51,38 @@ def sweep_delays(
     return on_grid(counts, job=[rule.name for rule in rules], delay_minutes=delays)
 
 
+def sweep_deadlines(
+    trips: DataFrame, rules: Sequence[ReportRule] = STANDARD_RULES, graces: Sequence[int] = GRACE_HOURS
+) -> DataFrame:
+    """Per job and grace in hours, how final a report would be if each window were published then.
+
+    Of the rows of the complete report, ``exact_windows`` would have all their trips by the deadline,
+    ``short_windows`` would be published with too few, and ``missing_windows`` would not appear at all.
+    """
+    wait = clock.elapsed("window_end", "received_at")
+    arrived = [
+        F.struct(F.lit(grace).alias("grace_hours"), F.count_if(F.col("wait") < grace * clock.HOUR).alias("in_time"))
+        for grace in graces
+    ]
+    total, in_time, least = F.col("total"), F.col("in_time"), F.greatest("min_trips", F.lit(1))
+    outcomes = (
+        match_rules(trips, rules)
+        .withColumn("wait", wait)
+        .groupBy("job", "min_trips", *WINDOW_KEYS)
+        .agg(F.count("*").alias("total"), F.array(*arrived).alias("arrived"))
+        .where(total >= least)
+        .select("job", "min_trips", "total", F.inline("arrived"))
+        .groupBy("job", "grace_hours")
+        .agg(
+            F.count_if(in_time == total).alias("exact_windows"),
+            F.count_if((in_time < total) & (in_time >= least)).alias("short_windows"),
+            F.count_if(in_time < least).alias("missing_windows"),
+            F.sum(total - in_time).alias("missed_trips"),
+        )
+    )
+    return on_grid(outcomes, job=[rule.name for rule in rules], grace_hours=graces)
+
+
 def daily_watermarks(trips: DataFrame, rules: Sequence[ReportRule] = STANDARD_RULES) -> DataFrame:
     """Per job and UTC day of arrival, how far its clock has come, with and without future-dated trips."""
     so_far = Window.partitionBy("job").orderBy("received_date")

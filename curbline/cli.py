@@ -13,9 +13,10 @@ from curbline.jobs.backfill import backfill_report
 from curbline.jobs.correct import merge_corrections
 from curbline.jobs.exports import export_by_vendor, extract_trips
 from curbline.jobs.ingest import ingest
+from curbline.jobs.layout import store_by_pickup_date
 from curbline.jobs.refresh import StoredReport
 from curbline.jobs.rule_reports import run_rule_reports
-from curbline.jobs.text_reports import run_report, run_reports
+from curbline.jobs.text_reports import REJECTS, run_report, run_reports
 from curbline.operators.decode import Leniency, MalformedLineError
 from curbline.operators.rules import STANDARD_RULES
 from curbline.plans.catalog import all_queries
@@ -42,7 +43,7 @@ TEXT_JOBS = {
     "ingest": "Load text files into the tables trips and quarantine in the output folder.",
 }
 
-STREAMS: dict[str, Callable[[SparkSession, str], StreamJob]] = {
+STREAMS: dict[str, Callable[..., StreamJob]] = {
     "alerts": EarlyAlertStream,
     "closed": DeadlineStream,
     "corrected": CorrectedReportStream,
@@ -70,20 +71,33 @@ def _text_job(spark: SparkSession, options: Options) -> None:
         loads = options.command == "ingest"
         job = IngestStream(spark, output, leniency) if loads else TextReportStream(spark, output, rules, leniency)
         _keep_running(job, options, watch_lines(spark, options.input, options.files_per_batch))
-    elif options.command == "ingest":
-        ingest(spark, options.input, f"{output}/trips", f"{output}/quarantine", leniency)
+        return
+    if options.command == "ingest":
+        rejects = f"{output}/quarantine"
+        ingest(spark, options.input, f"{output}/trips", rejects, leniency)
     elif options.command == "both":
+        rejects = f"{output}/{REJECTS}"
         run_reports(spark, options.input, output, rules, leniency)
     else:
-        run_report(spark, rules[0], options.input, output, leniency=leniency)
+        rejects = f"{output}.{REJECTS}"
+        run_report(spark, rules[0], options.input, output, rejects, leniency)
+    if count := spark.read.parquet(rejects).count():
+        print(f"curbline: malformed lines set aside in {rejects}: {count}", file=sys.stderr)
 
 
 def _refresh(spark: SparkSession, options: Options) -> None:
     """Merge a delivery of trips into a stored report, without rereading older trips."""
-    if not StoredReport(spark, options.output, RULES[options.report]).merge(_trips(spark, options), options.delivery):
+    report = StoredReport(spark, options.output, RULES[options.report])
+    trips = as_trips(spark.read.parquet(options.input), load=len(report.deliveries()))
+    if not report.merge(trips, options.delivery):
         print(f"{options.delivery} is already in the report")
 
 
+def _partition(spark: SparkSession, options: Options) -> None:
+    """Store the trips with one folder per pickup date, so that a backfill reads only its dates."""
+    store_by_pickup_date(_trips(spark, options), options.output)
+
+
 def _backfill(spark: SparkSession, options: Options) -> None:
     """Rebuild a range of UTC dates in a report table that is partitioned by date."""
     backfill_report(_trips(spark, options), options.output, options.first, options.last, RULES[options.report])
@@ -115,7 +129,11 @@ def _follow(spark: SparkSession, options: Options) -> None:
     feeds = [as_trips(watch_table(spark, options.input, options.files_per_batch))]
     if options.corrections:
         feeds.append(watch_table(spark, options.corrections, options.files_per_batch))
-    _keep_running(STREAMS[options.kind](spark, options.output), options, *feeds)
+    rule = {"rule": RULES[options.report]} if options.report else {}
+    job = STREAMS[options.kind](spark, options.output, **rule)
+    _keep_running(job, options, *feeds)
+    if options.finish:
+        job.finish()
 
 
 def _query(spark: SparkSession, options: Options) -> None:
@@ -164,13 +182,16 @@ def _parser() -> argparse.ArgumentParser:
     refresh.add_argument("--delivery", required=True, help="a name for these trips; a name is merged only once")
     for bound in ("--first", "--last"):
         backfill.add_argument(bound, type=date.fromisoformat, required=True, metavar="YYYY-MM-DD")
+    add("partition", _partition)
     add("correct", _correct).add_argument("--corrections", type=_path, required=True, help="a Parquet table")
     add("rules", _rules).add_argument("--rules", type=_path, required=True, help="a Parquet table")
     add("export", _export).add_argument("--vendors", type=_path, required=True, help="a Parquet table")
 
     follow = add("follow", _follow, "a folder that receives Parquet files of trips")
     follow.add_argument("kind", choices=STREAMS, metavar="KIND")
+    follow.add_argument("--report", choices=RULES, help="the report to follow, if not the usual one of that kind")
     follow.add_argument("--corrections", type=_path, help="for the kind corrected, the folder of its second feed")
+    follow.add_argument("--finish", action="store_true", help="the input ends here; on-time writes its open windows")
     follow.epilog = "kinds:\n" + _listing({name: job.__doc__ for name, job in STREAMS.items()})
     _add_pace(follow)
 
@@ -188,9 +209,11 @@ def main(arguments: Sequence[str] | None = None) -> int:
         parser.error("--every and --files-per-batch need --stream")
     if options.run is _follow and (options.kind == "corrected") != bool(options.corrections):
         parser.error("--corrections goes with the kind corrected, and only with that")
+    if options.run is _follow and options.kind == "silences" and options.report:
+        parser.error("silences follow all trips, not those of one --report")
     try:
         options.run(build_session(f"curbline {options.command}"), options)
-    except MalformedLineError as error:
+    except (MalformedLineError, FileExistsError, IsADirectoryError) as error:
         print(f"curbline: {error}", file=sys.stderr)
         return 1
     return 0

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from datetime import date, datetime, time, timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from curbline.functions import clock
+from curbline.jobs.layout import picked_up_between
 from curbline.operators.rules import AIRPORT, ReportRule
 from curbline.sources.tables import one_file_per, replace_dates, write_table
 
@@ -32,8 +32,7 @@ def backfill_report(trips: DataFrame, path: str, first: date, last: date, rule:
     """
     if first > last:
         raise ValueError(f"the range to rebuild ends on {last}, before it starts on {first}")
-    # No zone is a day away from UTC. These loose bounds on the stored column let the scan skip files.
-    earliest = datetime.combine(first, time()) - timedelta(days=1)
-    latest = datetime.combine(last, time()) + timedelta(days=2, minutes=rule.window_minutes)
-    nearby = trips.where(F.col("pickup_ts").between(clock.wall_clock(earliest), clock.wall_clock(latest)))
+    # No zone is a day away from UTC, and the last window may reach into later dates.
+    margin = timedelta(days=1)
+    nearby = picked_up_between(trips, first - margin, last + 2 * margin + timedelta(minutes=rule.window_minutes))
     return replace_dates(_dated_report(nearby, rule), path, DATE_COLUMN, first, last)

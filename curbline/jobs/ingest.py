@@ -6,9 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curbline.operators.decode import SET_ASIDE, TRIP_FIELDS, Leniency, decode_lines, fail_on_first, malformed, rejected
-from curbline.session import cached
 from curbline.sources.tables import write_table
-from curbline.sources.text import number_lines, read_lines
+from curbline.sources.text import numbered_lines, read_lines
 
 ORIGIN_COLUMNS = ("line_id", "file_name", "line_number")
 
@@ -42,7 +41,6 @@ def ingest(
     ``line_id`` numbers the input lines in arrival order, and serves the reports as their ``order``.
     A strict run fails on any malformed line. Returns the table.
     """
-    with cached(decode_for_loading(read_lines(spark, input_path), leniency.repair_times)) as decoded:
-        numbered = number_lines(decoded)
+    with numbered_lines(decode_for_loading(read_lines(spark, input_path), leniency.repair_times)) as numbered:
         write_table(quarantined_lines(numbered, leniency.strict), quarantine_path)
         return write_table(accepted_trips(numbered), table_path)

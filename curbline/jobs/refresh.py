@@ -27,7 +27,10 @@ class StoredReport:
         return self.table.facts().get("deliveries", [])
 
     def merge(self, trips: DataFrame, delivery: str) -> bool:
-        """Add the trips of a delivery. Returns false, and changes nothing, if it is already in."""
+        """Add the trips of a delivery. Returns false, and changes nothing, if it is already in.
+
+        Deliveries may come in any order, but ``seq`` must order the trips across all of them.
+        """
         merged_before = self.deliveries()
         if delivery in merged_before:
             return False

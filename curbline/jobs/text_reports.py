@@ -27,6 +27,9 @@ from curbline.sources.csv import read_csv, write_csv_file
 from curbline.sources.tables import write_table
 from curbline.sources.text import arrival, read_lines
 
+# The name of the table of malformed lines beside the reports.
+REJECTS = "rejected"
+
 
 def _verdict(rule: ReportRule) -> Column:
     """What a decoded line is to a rule: null if it is readable and does not count."""
@@ -107,7 +110,7 @@ def run_report(
     on those that could change the report.
     """
     _require_paths("run_report(spark, rule, input_path, output_path)", input_path, output_path)
-    _run(spark, input_path, {rule: output_path}, rejects_path or f"{output_path}.rejected", leniency)
+    _run(spark, input_path, {rule: output_path}, rejects_path or f"{output_path}.{REJECTS}", leniency)
     return read_csv(spark, output_path, rule.printed_schema())
 
 
@@ -124,5 +127,5 @@ def run_reports(
     """
     _require_paths("run_reports(spark, input_path, output_folder)", input_path, output_folder)
     outputs = {rule: f"{output_folder}/{rule.name}.csv" for rule in rules}
-    _run(spark, input_path, outputs, f"{output_folder}/rejected", leniency)
+    _run(spark, input_path, outputs, f"{output_folder}/{REJECTS}", leniency)
     return {rule.name: path for rule, path in outputs.items()}

@@ -63,8 +63,8 @@ def apply_corrections(trips: DataFrame, corrections: DataFrame) -> DataFrame:
         no_message = {name: F.lit(None).cast(newest.schema[name].dataType) for name in MESSAGE_COLUMNS}
         trips = trips.withColumns(no_message | {"delivered": F.lit(True)})
 
-    # Both sides have one row per seq, so the join cannot be skewed; hashing spares sorting the trips.
-    both = trips.alias("stored").join(newest.alias("newest").hint("shuffle_hash"), "seq", "full_outer")
+    # Both sides have one row per seq, so the join cannot be skewed.
+    both = trips.alias("stored").join(newest.alias("newest"), "seq", "full_outer")
     replaced = F.col("delivered").isNull() | (
         F.col("newest.correction_id").isNotNull() & (precedence("newest.") > precedence("stored."))
     )

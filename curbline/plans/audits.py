@@ -40,6 +40,11 @@ def lateness_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     return lateness.sweep_delays(trip_records(spark, data_dir))
 
 
+def deadline_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many report rows would be exact, short or missing if published a fixed time after their window."""
+    return lateness.sweep_deadlines(trip_records(spark, data_dir))
+
+
 def watermark_progress(spark: SparkSession, data_dir: str) -> DataFrame:
     """Day by day, how far each report's event-time clock has come."""
     return lateness.daily_watermarks(trip_records(spark, data_dir))

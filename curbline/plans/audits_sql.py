@@ -69,6 +69,24 @@ SELECT job, delay_minutes, count(seq) AS kept_trips, count(*) FILTER (late) AS l
 FROM judged GROUP BY 1, 2
 """
 
+DEADLINE_SWEEP = f"""
+WITH {RECORDS}, {MARKED},
+grid AS (
+    SELECT job, needed, unnest([1, 3, 4, 6, 12, 24, 72, 240]) AS grace_hours
+    FROM (VALUES ('airport', 1), ('long', 5)) AS t(job, needed)
+),
+windows AS (
+    SELECT job, grace_hours, count(*) AS total,
+           count(*) FILTER (received_at < window_end + to_hours(grace_hours)) AS in_time
+    FROM grid JOIN jobs USING (job) GROUP BY job, grace_hours, needed, vendor_id, window_start HAVING total >= needed
+)
+SELECT job, grace_hours, count(*) FILTER (in_time = total) AS exact_windows,
+       count(*) FILTER (in_time < total AND in_time >= needed) AS short_windows,
+       count(*) FILTER (in_time < needed) AS missing_windows,
+       CAST(coalesce(sum(total - in_time), 0) AS BIGINT) AS missed_trips
+FROM grid LEFT JOIN windows USING (job, grace_hours) GROUP BY 1, 2
+"""
+
 WATERMARK_PROGRESS = f"""
 WITH {RECORDS}, {MARKED}
 SELECT job, CAST(received_at AS DATE) AS received_date, count(*) AS kept_trips,

@@ -13,7 +13,6 @@ from curbline.operators.rules import AIRPORT, LONG, ReportRule, complete_trips,
 from curbline.operators.windows import WINDOW_KEYS, summarise_trips
 from curbline.plans.common import NEW_YEAR, split_at, stored, trip_lines, trip_records
 from curbline.plans.streams import report_feed
-from curbline.session import cached
 from curbline.sources.csv import read_csv, write_csv_file, write_csv_folder
 from curbline.sources.files import new_work_folder
 from curbline.sources.replay import (
@@ -24,7 +23,7 @@ from curbline.sources.replay import (
     with_archive_names,
     write_by_file,
 )
-from curbline.sources.text import number_lines, read_lines
+from curbline.sources.text import numbered_lines, read_lines
 from curbline.streaming.base import StreamJob
 from curbline.streaming.windows import LIVE_DELAY, ClosedWindowCsvStream, CopyStream, LiveReportStream
 
@@ -32,8 +31,8 @@ from curbline.streaming.windows import LIVE_DELAY, ClosedWindowCsvStream, CopySt
 def scan_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines as the text source reads and numbers them."""
     archive = trip_lines(spark, data_dir)
-    with replayed_files(archive) as folder, cached(read_lines(spark, folder)) as lines:
-        return with_archive_ids(stored(number_lines(lines), "lines"), archive)
+    with replayed_files(archive) as folder, numbered_lines(read_lines(spark, folder)) as lines:
+        return with_archive_ids(stored(lines, "lines"), archive)
 
 
 def scan_lines_stream(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from curbline.jobs.backfill import backfill_report, load_report
 from curbline.jobs.correct import merge_corrections
 from curbline.jobs.exports import export_by_vendor, extract_trips
+from curbline.jobs.layout import describe_dates, store_by_pickup_date
 from curbline.jobs.refresh import StoredReport
 from curbline.jobs.rule_reports import run_rule_reports
 from curbline.operators.duplicates import drop_copies
@@ -81,6 +82,11 @@ def airport_alarms_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def trips_by_pickup_date(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The folders of the trips table once it is stored by pickup date, for cheap backfills."""
+    return describe_dates(store_by_pickup_date(trip_records(spark, data_dir), new_work_folder(spark, "by-date")))
+
+
 def apply_trip_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trips table after merging vendors' corrections and cancellations."""
     work = new_work_folder(spark, "corrected")

@@ -71,6 +71,11 @@ SELECT vendor_id, window_start, CAST(window_start AS DATE) AS report_date, first
 FROM ({airport_table("loaded")})
 """
 
+TRIPS_BY_PICKUP_DATE = """
+SELECT CAST(pickup_ts AS DATE) AS pickup_date, count(*) AS trips, min(seq) AS first_seq, max(seq) AS last_seq
+FROM trip_records GROUP BY 1
+"""
+
 APPLY_TRIP_CORRECTIONS = f"WITH {CORRECTED} SELECT * FROM corrected"
 
 DEDUPE_TRIPS = """

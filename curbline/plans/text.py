@@ -13,8 +13,7 @@ from curbline.jobs.text_reports import run_report, run_reports
 from curbline.operators.decode import SET_ASIDE, Leniency, decode_lines, rejected
 from curbline.operators.rules import AIRPORT, LONG, ReportRule
 from curbline.plans.common import stored, trip_lines
-from curbline.session import cached
-from curbline.sources.files import new_work_folder
+from curbline.sources.files import new_work_folder, staged
 from curbline.sources.replay import replayed_files, with_archive_ids
 
 
@@ -85,5 +84,5 @@ def field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def out_of_order_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The audit table of lines whose pickup goes back in time within their file."""
-    with cached(checks.pickup_instants(trip_lines(spark, data_dir))) as pickups:
+    with staged(checks.pickup_instants(trip_lines(spark, data_dir))) as pickups:
         return stored(checks.out_of_order(pickups), "order-audit")

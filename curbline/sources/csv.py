@@ -15,10 +15,9 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFr
 
 def write_csv_folder(rows: DataFrame, path: str, partition_by: str | None = None) -> None:
     """Replace ``path`` with a folder of CSV files, written in parallel."""
+    files.check_replaceable(rows.sparkSession, path)
     writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
-    if partition_by:
-        writer = writer.partitionBy(partition_by)
-    writer.csv(path, header=False)
+    (writer.partitionBy(partition_by) if partition_by else writer).csv(path, header=False)
 
 
 def write_csv_file(report: DataFrame, path: str) -> None:

@@ -39,10 +39,18 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return system.isDirectory(location)
 
 
-def make_folder(spark: SparkSession, path: str) -> None:
-    """Create a folder and its parents, unless they exist."""
+def check_replaceable(spark: SparkSession, path: str) -> None:
+    """Raise ``FileExistsError`` if ``path`` holds anything but the output of a Spark job.
+
+    Overwriting empties the whole folder, which a mistyped path must not bring upon other files.
+    """
     system, location = _locate(spark, path)
-    system.mkdirs(location)
+    if not system.exists(location) or system.exists(location.suffix("/_SUCCESS")):
+        return
+    for status in system.listStatus(location):
+        name = status.getPath().getName()
+        if not name.startswith(("part-", "_", ".")) and not ("=" in name and status.isDirectory()):
+            raise FileExistsError(f"{path} is not replaced, as it holds {name}, which no job wrote")
 
 
 def base_folder(spark: SparkSession, path: str) -> str:
@@ -125,6 +133,17 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+@contextmanager
+def staged(rows: DataFrame) -> Iterator[DataFrame]:
+    """Compute ``rows`` once for all actions of a block, as a table in the shared folder.
+
+    For rows as many as the input's: unlike a cache, it takes no executor's space and is lost with none.
+    """
+    with scratch_folder(rows.sparkSession, "staged") as folder:
+        rows.write.mode("append").parquet(folder)
+        yield rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 def new_work_folder(spark: SparkSession, label: str) -> str:
     """A path under the shared folder that no other run uses."""
     return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"

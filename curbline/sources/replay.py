@@ -112,7 +112,7 @@ def with_archive_ids(numbered: DataFrame, lines: DataFrame) -> DataFrame:
     """
     ranked = with_rank(with_block(lines.select("line_id", "file_name"), "line_id"), [], "line_id")
     read = numbered.drop("file_name", "line_number").withColumnRenamed("line_id", "rank")
-    return ranked.drop("group_size").hint("shuffle_hash").join(read, "rank").drop("rank")
+    return ranked.drop("group_size").join(read, "rank").drop("rank")
 
 
 def replay_text(

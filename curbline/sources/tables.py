@@ -11,6 +11,8 @@ from pyspark.sql.types import StructType, TimestampNTZType
 from curbline.session import shuffle_partitions
 from curbline.sources import files
 
+MAX_LINES_PER_LOAD = 2**44
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table ``name`` of a data folder, stored as a Parquet file or a folder of them."""
@@ -22,12 +24,17 @@ def watch_table(spark: SparkSession, folder: str, files_per_batch: int | None =
     return files.watcher(spark, files_per_batch).schema(spark.read.parquet(folder).schema).parquet(folder)
 
 
-def as_trips(rows: DataFrame) -> DataFrame:
-    """Check a table or stream of trips. One that was loaded from text gets its ``line_id`` as ``seq``."""
+def as_trips(rows: DataFrame, load: int = 0) -> DataFrame:
+    """Check a table or stream of trips. One that was loaded from text gets a ``seq`` from its ``line_id``.
+
+    Every load counts its lines from one. Loads that are to be combined give their place as ``load``.
+    """
     for name in ("pickup_ts", "dropoff_ts"):
         if name not in rows.columns or not isinstance(rows.schema[name].dataType, TimestampNTZType):
             raise TypeError(f"trips need {name} as a wall-clock time without a zone, of type TIMESTAMP_NTZ")
-    return rows if "seq" in rows.columns else rows.withColumnRenamed("line_id", "seq")
+    if "seq" in rows.columns:
+        return rows
+    return rows.withColumn("seq", F.col("line_id") + load * MAX_LINES_PER_LOAD).drop("line_id", "line_number")
 
 
 def read_stored(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
@@ -48,6 +55,7 @@ def one_file_per(rows: DataFrame, column: str) -> DataFrame:
 
 def write_table(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
     """Replace the table at ``path`` with ``rows``, and return the stored table."""
+    files.check_replaceable(rows.sparkSession, path)
     writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
     writer.parquet(path, partitionBy=partition_by)
     return read_stored(rows.sparkSession, path, rows.schema)

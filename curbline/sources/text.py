@@ -9,10 +9,14 @@ A byte order mark at the very start of a file is its encoding signature, not par
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from curbline.operators.lookup import broadcast_if_small
+from curbline.session import cached
 from curbline.sources import files
 
 
@@ -53,12 +57,8 @@ def arrival(split_row: str = "split_row") -> Column:
     return F.struct("file_name", "split_start", F.col(split_row).alias("split_row"))
 
 
-def number_lines(lines: DataFrame, after: int = 0) -> DataFrame:
-    """Replace the split position with ``line_number``, within the file, and ``line_id``, over all.
-
-    Both count from one, ``line_id`` going on from ``after``, and neither depends on how the files
-    were split. ``lines`` must still hold every line. It is read more than once, so cache it.
-    """
+def _numbering(lines: DataFrame, after: int) -> DataFrame:
+    """Per split, what to add to ``split_row`` to get ``line_number`` and ``line_id``."""
     splits = lines.groupBy("file_name", "split_start").agg(
         F.count("*").alias("size"), F.min("split_row").alias("first_row")
     )
@@ -67,14 +67,24 @@ def number_lines(lines: DataFrame, after: int = 0) -> DataFrame:
     def shift(order: Window) -> Column:
         return F.sum("size").over(order) - F.col("size") - F.col("first_row") + 1
 
-    shifts = splits.select(
+    return splits.select(
         "file_name",
         "split_start",
         shift(Window.partitionBy("file_name").orderBy("split_start")).alias("line_number"),
         (shift(Window.orderBy("file_name", "split_start")) + after).alias("line_id"),
     )
-    return (
-        lines.join(broadcast_if_small(shifts), ["file_name", "split_start"])
-        .withColumns({name: F.col(name) + F.col("split_row") for name in ("line_number", "line_id")})
-        .drop("split_start", "split_row")
-    )
+
+
+@contextmanager
+def numbered_lines(lines: DataFrame, after: int = 0) -> Iterator[DataFrame]:
+    """For the length of a block, the lines with ``line_number``, in the file, and ``line_id``, over all.
+
+    Both count from one, ``line_id`` going on from ``after``, and neither depends on how the files
+    were split. ``lines`` must still hold every line. They are computed once and are not shuffled.
+    """
+    with files.staged(lines) as stored, cached(_numbering(stored, after)) as shifts:
+        yield (
+            stored.join(broadcast_if_small(shifts), ["file_name", "split_start"])
+            .withColumns({name: F.col(name) + F.col("split_row") for name in ("line_number", "line_id")})
+            .drop("split_start", "split_row")
+        )

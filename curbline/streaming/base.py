@@ -43,6 +43,9 @@ class StreamJob(ABC):
         """Process everything that has arrived, and return when that is done."""
         await_all(self.start(*feeds))
 
+    def finish(self) -> None:
+        """Write whatever the stopped stream still holds back, now that its input has ended."""
+
 
 class BatchwiseJob(StreamJob):
     """A stream that updates its tables batch by batch.

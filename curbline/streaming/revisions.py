@@ -37,18 +37,16 @@ class DeduplicatedReportStream(BatchwiseJob):
     def apply(self, batch: DataFrame, number: int) -> None:
         identity = content_columns(batch)
         known = self.table("trips", identity, cluster_by=BY_WINDOW_DAY)
-        first_seq = F.min("seq").alias("seq")
-        with cached(batch.groupBy(*identity).agg(first_seq, F.count("*").alias("copies"))) as arrived:
-            stored = known.lookup(arrived, WINDOW_KEYS, before=number)
-            merged = (
-                arrived.withColumn("changed", F.lit(True))
-                .unionByName(stored, allowMissingColumns=True)
-                .groupBy(*identity)
-                .agg(first_seq, F.sum("copies").alias("copies"), F.bool_or("changed").alias("changed"))
-            )
-            with cached(merged) as trips:
-                known.upsert(number, trips.where("changed").drop("changed"))
-                self.report.upsert(number, summarise_trips(trips, dropped_copies=F.sum(F.col("copies") - 1)))
+        arrived = batch.drop("received_at").withColumn("copies", F.lit(1))
+        merged = (
+            arrived.withColumn("changed", F.lit(True))
+            .unionByName(known.lookup(arrived, WINDOW_KEYS, before=number), allowMissingColumns=True)
+            .groupBy(*identity)
+            .agg(F.min("seq").alias("seq"), F.sum("copies").alias("copies"), F.bool_or("changed").alias("changed"))
+        )
+        with cached(merged) as trips:
+            known.upsert(number, trips.where("changed").drop("changed"))
+            self.report.upsert(number, summarise_trips(trips, dropped_copies=F.sum(F.col("copies") - 1)))
 
     def result(self) -> DataFrame:
         return self.rule.table(self.report.read(), "dropped_copies")

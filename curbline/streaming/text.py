@@ -13,13 +13,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from curbline.jobs.ingest import accepted_trips, decode_for_loading, quarantined_lines
-from curbline.jobs.text_reports import digest_lines, set_aside, split_summaries
+from curbline.jobs.text_reports import REJECTS, digest_lines, set_aside, split_summaries
 from curbline.operators.decode import SET_ASIDE, Leniency, malformed
 from curbline.operators.rules import ReportRule
 from curbline.operators.windows import WINDOW_KEYS, merge_summaries
 from curbline.session import cached
 from curbline.sources.csv import read_csv, write_csv_file
-from curbline.sources.text import number_lines, with_split_row
+from curbline.sources.text import numbered_lines, with_split_row
 from curbline.streaming.base import BatchwiseJob
 
 LEDGER_SCHEMA = (
@@ -54,7 +54,7 @@ class TextReportStream(BatchwiseJob):
 
     def apply(self, batch: DataFrame, number: int) -> None:
         with cached(digest_lines(with_split_row(batch), list(self.summaries), self.leniency.repair_times)) as digest:
-            self.append("rejected", number, set_aside(digest, self.leniency.strict))
+            self.append(REJECTS, number, set_aside(digest, self.leniency.strict))
             for rule, summaries in self.summaries.items():
                 arrived = split_summaries(digest, rule)
                 stored = summaries.read(before=number, like=arrived)
@@ -81,19 +81,19 @@ class IngestStream(BatchwiseJob):
 
     def apply(self, batch: DataFrame, number: int) -> None:
         lines_before = self.ledger.facts(before=number).get("lines", 0)
-        with cached(decode_for_loading(with_split_row(batch), self.leniency.repair_times)) as decoded:
-            numbered = number_lines(decoded, after=lines_before)
+        decoded = decode_for_loading(with_split_row(batch), self.leniency.repair_times)
+        with numbered_lines(decoded, after=lines_before) as numbered:
             self.append("quarantine", number, quarantined_lines(numbered, self.leniency.strict))
             self.append("trips", number, accepted_trips(numbered))
             sound = ~malformed()
-            entries = decoded.groupBy("file_name").agg(
+            entries = numbered.groupBy("file_name").agg(
                 F.count_if(sound).alias("accepted"),
                 F.count_if(~sound).alias("rejected"),
                 F.sum(F.when(sound, F.col("passenger_count")).otherwise(0)).alias("passengers"),
                 F.min(F.when(sound, F.col("pickup_ts"))).alias("earliest_pickup"),
                 F.max(F.when(sound, F.col("pickup_ts"))).alias("latest_pickup"),
             )
-            self.ledger.upsert(number, entries, facts={"lines": lines_before + decoded.count()})
+            self.ledger.upsert(number, entries, facts={"lines": lines_before + numbered.count()})
 
     def result(self) -> DataFrame:
         """The ledger: per file, its accepted and rejected lines, passengers and range of pickups."""

@@ -10,8 +10,10 @@ from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from curbline.sources import files
+from curbline.sources.csv import write_csv_folder
+from curbline.sources.tables import write_table
 from curbline.sources.versioned import VersionedTable
-from tests.support import rows_of
+from tests.support import lines_in, rows_of, write_lines
 
 
 def pairs(spark, mapping):
@@ -75,6 +77,19 @@ def test_versions_cannot_skip_or_go_back(spark, tmp_path):
             table.upsert(number, pairs(spark, {7: 7}))
 
 
+@pytest.mark.parametrize("write", [write_table, write_csv_folder])
+def test_output_replaces_a_failed_run_but_no_other_files(spark, tmp_path, write):
+    notes = write_lines(tmp_path / "home/notes.txt", ["keep me"])
+    for path in (notes, str(tmp_path / "home")):
+        with pytest.raises(FileExistsError, match="notes.txt"):
+            write(spark.range(1), path)
+    assert lines_in(notes) == ["keep me"]
+
+    leftovers = [write_lines(tmp_path / "out" / name, []) for name in ("part-0", "_temporary/0", "day=1/part-0")]
+    write(spark.range(1), str(tmp_path / "out"))
+    assert not any(Path(path).exists() for path in leftovers)
+
+
 def test_work_folders_lie_in_the_folder_that_the_session_names(spark):
     shared = spark.conf.get("spark.checkpoint.dir")
     first, second = (files.new_work_folder(spark, "job") for _ in range(2))

@@ -7,13 +7,14 @@ from pyspark.sql import functions as F
 from curbline.jobs.backfill import backfill_report, load_report
 from curbline.jobs.correct import merge_corrections
 from curbline.jobs.exports import export_by_vendor, extract_trips
+from curbline.jobs.layout import picked_up_between, store_by_pickup_date
 from curbline.jobs.refresh import StoredReport
 from curbline.jobs.rule_reports import run_rule_reports
 from curbline.operators.corrections import apply_corrections, current_trips
 from curbline.operators.rules import AIRPORT, LONG
 from curbline.plans import tables_sql
 from curbline.sources.tables import read_table
-from tests.support import assert_matches_sql, at, correction, lines_in, rows_of, table, trip, trips
+from tests.support import assert_matches_sql, at, correction, lines_in, plan_of, rows_of, table, trip, trips
 
 
 def data_files(folder, pattern="**/part-*"):
@@ -57,6 +58,16 @@ def test_a_backfill_replaces_its_dates_and_no_others(spark, tmp_path):
     assert len(outside) == 2 and data_files(tmp_path, "*=2019-12-0[15]/part-*") == outside
 
 
+def test_a_table_by_date_holds_every_trip_and_reads_only_the_dates_asked_for(spark, tmp_path, odd_dir):
+    records = read_table(spark, odd_dir, "trip_records")
+    stored = store_by_pickup_date(records, str(tmp_path))
+    assert rows_of(stored, *records.columns) == rows_of(records)
+    dates = date(2019, 11, 30), date(2019, 12, 7)
+    wanted = picked_up_between(stored, *dates)
+    assert rows_of(wanted, "seq") == rows_of(picked_up_between(records, *dates), "seq") != []
+    assert "PartitionFilters: [isnotnull(pickup_date" in plan_of(wanted)
+
+
 def test_an_export_has_one_file_per_vendor_and_nothing_stale(spark, tmp_path):
     vendors = table(spark, "taxi_vendors", [{"vendor_id": 1, "vendor_name": "One"}, {"vendor_id": 2}])
     export_by_vendor(trips(spark, [trip(1, "2019-06-01 12:00", vendor=2)]), vendors, str(tmp_path))

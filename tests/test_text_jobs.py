@@ -11,7 +11,7 @@ from curbline.jobs.text_reports import run_report, run_reports
 from curbline.operators.decode import STRICT, Leniency, MalformedLineError
 from curbline.operators.rules import AIRPORT, LONG
 from curbline.session import session_settings
-from curbline.sources.text import number_lines, read_lines
+from curbline.sources.text import numbered_lines, read_lines
 from tests.support import lines_in, rows_of, table, write_lines
 
 SMALL_SPLITS = {"spark.sql.files.maxPartitionBytes": "700", "spark.sql.files.openCostInBytes": "0"}
@@ -117,7 +117,8 @@ def test_order_is_file_name_then_position_however_files_are_split(spark, tmp_pat
     with session_settings(spark, SMALL_SPLITS):
         lines = read_lines(spark, str(tmp_path / "in put"))
         assert lines.select("file_name", "split_start").distinct().count() > 10
-        numbered = rows_of(number_lines(lines), "line_id", "file_name", "line_number", "line")
+        with numbered_lines(lines) as counted:
+            numbered = rows_of(counted, "line_id", "file_name", "line_number", "line")
     in_order = [(name, number, line) for name in names for number, line in enumerate(contents[name], 1)]
     assert numbered == [(line_id, *line) for line_id, line in enumerate(in_order, 1)]
 
