@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from curbline.analysis.routes import ROUTE, routed_trips
@@ -15,29 +15,35 @@ from curbline.streaming.base import BatchwiseJob
 class HeavyRouteStream(BatchwiseJob):
     """Keeps a table of the routes with at least ``share`` of all kept trips.
 
-    The whole state is one frequent-items sketch, which every task fills for its own rows before they
-    are merged. It is sized so that a count is off by at most an eighth of ``share`` of the total.
-    Routes are listed from three quarters of ``share``: all at ``share`` appear, none under half do.
+    The whole state is one frequent-items sketch for each of the ``shards`` that routes are hashed into.
+    Every task fills them for its own rows, so a crowded route is shuffled as one count per task. They
+    are sized so that a count is off by at most an eighth of ``share`` of the total. Routes are listed
+    from three quarters of ``share``: all at ``share`` appear, and none under half of it do.
     """
 
     output_mode = "complete"
 
-    def __init__(self, spark: SparkSession, folder: str, rule: ReportRule = LONG, share: float = 0.002) -> None:
+    def __init__(
+        self, spark: SparkSession, folder: str, rule: ReportRule = LONG, share: float = 0.002, shards: int = 16
+    ) -> None:
         super().__init__(spark, folder)
         self.rule = rule
         self.share = share
+        self.shards = shards
         self.routes = self.table("routes", ROUTE)
 
     def prepare(self, feed: DataFrame) -> DataFrame:
         # With room for n items the sketch errs by at most 2.625 / n of the total.
         listed, tracked = math.ceil(2 / self.share), math.ceil(8 * 2.625 / self.share)
         top = F.call_function("approx_top_k", F.concat_ws(" ", *ROUTE), F.lit(listed), F.lit(tracked))
-        return routed_trips(feed, self.rule).agg(top.alias("top"), F.count("*").alias("total_trips"))
+        shard = F.pmod(F.hash(*ROUTE), F.lit(self.shards)).alias("shard")
+        return routed_trips(feed, self.rule).groupBy(shard).agg(top.alias("top"), F.count("*").alias("trips"))
 
     def apply(self, batch: DataFrame, number: int) -> None:
         zones = F.split("item", " ")
         heavy = (
-            batch.select("total_trips", F.inline("top"))
+            batch.withColumn("total_trips", F.sum("trips").over(Window.partitionBy()))
+            .select("total_trips", F.inline("top"))
             .where(F.col("count") >= 0.75 * self.share * F.col("total_trips"))
             .select(
                 *(zones[index].cast("long").alias(name) for index, name in enumerate(ROUTE)),

@@ -83,7 +83,7 @@ def test_heavy_routes(spark, data_dir):
     assert_heavy_routes(rows_of(streams.heavy_long_routes_stream(spark, data_dir)), counts)
 
 
-def test_heavy_routes_among_more_routes_than_the_sketch_holds(spark, tmp_path):
+def test_heavy_routes_among_more_routes_than_the_sketches_hold(spark, tmp_path):
     number = F.col("id")
     start = F.when(number % 3 == 0, 0).when(number % 3 == 1, number % 400 % 130 + 1).otherwise(number)
     feed = spark.range(150_000).select(
@@ -94,7 +94,7 @@ def test_heavy_routes_among_more_routes_than_the_sketch_holds(spark, tmp_path):
         start.alias("pickup_zone_id"),
         F.lit(-1).cast("long").alias("dropoff_zone_id"),
     )
-    job = HeavyRouteStream(spark, str(tmp_path))
+    job = HeavyRouteStream(spark, str(tmp_path), shards=2)
     replay_records(job.catch_up, [feed.where(F.col("seq") % 2 == part) for part in range(2)])
     assert_heavy_routes(rows_of(job.result()), Counter(rows_of(feed, "pickup_zone_id", "dropoff_zone_id")))
 

@@ -1,60 +1,64 @@
 """Every query with a plain SQL definition gives that definition's rows."""
 
-import inspect
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from curbline.plans import (
-    audits,
-    audits_sql,
-    insights,
-    insights_sql,
-    stages,
-    stages_sql,
-    streams,
-    streams_sql,
-    tables,
-    tables_sql,
-    text,
-    text_sql,
-)
+from curbline.plans import audits_sql, insights_sql, stages, stages_sql, streams_sql, tables_sql, text_sql
+from curbline.plans.catalog import all_queries
 from tests.support import assert_matches_sql
 
+QUERIES = all_queries()
 
-def _named_alike(queries, definitions):
-    """Each query that has a constant of its own name in the SQL module beside it."""
-    functions = {name.upper(): query for name, query in inspect.getmembers(queries, inspect.isfunction)}
-    return {query: getattr(definitions, name) for name, query in functions.items() if hasattr(definitions, name)}
-
+# A definition is named after its query, but for streams that must end with the rows of a batch job.
+SQL = {
+    name: getattr(module, name.upper())
+    for module in (text_sql, tables_sql, audits_sql, insights_sql, streams_sql, stages_sql)
+    for name in QUERIES
+    if hasattr(module, name.upper())
+} | {
+    "airport_alarms_stream": text_sql.AIRPORT_ALARMS,
+    "long_trips_stream": text_sql.LONG_TRIPS,
+    "custom_window_report_stream": tables_sql.CUSTOM_WINDOW_REPORT,
+}
 
-MAIN = (
-    _named_alike(text, text_sql)
-    | _named_alike(tables, tables_sql)
-    | _named_alike(audits, audits_sql)
-    | _named_alike(insights, insights_sql)
-)
-STREAMS = _named_alike(streams, streams_sql) | {
-    streams.airport_alarms_stream: text_sql.AIRPORT_ALARMS,
-    streams.long_trips_stream: text_sql.LONG_TRIPS,
-    streams.custom_window_report_stream: tables_sql.CUSTOM_WINDOW_REPORT,
+# Estimates, models and a stream that depends on its batches. Other tests hold them to their bounds.
+WITHOUT_SQL = {
+    "airport_passenger_forecast",
+    "airport_rate_imputation",
+    "distinct_long_routes",
+    "duration_quantiles",
+    "heavy_long_routes_stream",
+    "long_trip_classifier",
+    "reports_low_latency_stream",
+    "vendor_day_clusters",
 }
-ALL = MAIN | STREAMS | _named_alike(stages, stages_sql)
+
+WHOLE_JOBS = [name for name in SQL if QUERIES[name].__module__ != stages.__name__]
+CASES = [(name, "odd") for name in SQL] + [(name, tables) for tables in ("sample", "empty") for name in WHOLE_JOBS]
 
 
-def _name(query):
-    return query.__name__
+@pytest.fixture(scope="module")
+def comparisons(request, spark, odd_dir, sample_dir, empty_dir):
+    """The selected cases, running side by side: on small tables one query leaves most cores idle."""
+    folders = {"odd": odd_dir, "sample": sample_dir, "empty": empty_dir}
 
+    def compare(name, tables):
+        return assert_matches_sql(QUERIES[name](spark.newSession(), folders[tables]), folders[tables], SQL[name])
 
-@pytest.mark.parametrize("query", ALL, ids=_name)
-def test_on_edge_cases(spark, odd_dir, query):
-    assert assert_matches_sql(query(spark, odd_dir), odd_dir, ALL[query]) > 0
+    # The first use of foreachBatch in a process sets up its callbacks, which threads must not race for.
+    spark.readStream.format("rate").load().writeStream.foreachBatch(print)
+    selected = [item.callspec.params for item in request.session.items if "comparisons" in item.fixturenames]
+    pool = ThreadPoolExecutor(4)
+    yield {(case["name"], case["tables"]): pool.submit(compare, **case) for case in selected}
+    pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("query", MAIN | STREAMS, ids=_name)
-def test_on_realistic_tables(spark, sample_dir, query):
-    assert assert_matches_sql(query(spark, sample_dir), sample_dir, ALL[query]) > 0
+def test_no_query_goes_unchecked():
+    assert QUERIES.keys() - SQL.keys() == WITHOUT_SQL
 
 
-@pytest.mark.parametrize("query", MAIN | STREAMS, ids=_name)
-def test_on_empty_tables(spark, empty_dir, query):
-    assert_matches_sql(query(spark, empty_dir), empty_dir, ALL[query])
+@pytest.mark.parametrize("name, tables", CASES)
+def test_same_rows(comparisons, name, tables):
+    row_count = comparisons[name, tables].result()
+    assert row_count > 0 or tables == "empty"

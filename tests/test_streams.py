@@ -11,7 +11,8 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from curbline.operators.rules import AIRPORT, LONG
-from curbline.plans import streams_sql, tables_sql, text_sql
+from curbline.plans import streams, streams_sql, tables_sql, text_sql
+from curbline.plans.common_sql import MARKED, RECORDS
 from curbline.sources.replay import replay_records, replay_text, split_deliveries
 from curbline.sources.tables import read_table
 from curbline.sources.text import watch_lines
@@ -20,7 +21,18 @@ from curbline.streaming.ordered import EarlyAlertStream, OnTimeStream
 from curbline.streaming.revisions import CorrectedReportStream, DeduplicatedReportStream
 from curbline.streaming.text import IngestStream, TextReportStream
 from curbline.streaming.windows import ClosedWindowCsvStream, DeadlineStream, LiveReportStream, WindowReportStream
-from tests.support import assert_matches_sql, at, correction, lines_in, rows_of, table, trip, trips, write_lines
+from tests.support import (
+    assert_matches_sql,
+    at,
+    correction,
+    lines_in,
+    rows_of,
+    sql_rows,
+    table,
+    trip,
+    trips,
+    write_lines,
+)
 
 
 class Feed:
@@ -166,6 +178,17 @@ def test_a_live_report_revises_open_windows_and_counts_late_trips(spark, feed, o
     assert rows_of(job.result(), *shown) == [(4, 2, 3, 0, True), (5, 3, 0, 0, True), (13, 0, 0, 1, False)]
 
 
+def test_the_live_reports_account_for_every_trip(spark, odd_dir):
+    live = streams.reports_low_latency_stream(spark, odd_dir)
+    offered = F.col("trip_count") + F.col("late_trips")
+    sql = f"""
+        WITH {RECORDS}, {MARKED} SELECT job, vendor_id, window_start, count(*) FILTER (event_time <= received_at),
+        count(*) FILTER (event_time > received_at) FROM jobs GROUP BY ALL
+    """
+    assert rows_of(live, "job", "vendor_id", "window_start", offered, "future_trips") == sorted(sql_rows(odd_dir, sql))
+    assert not live.where("late_trips > 0").isEmpty()
+
+
 def test_an_appending_report_holds_back_open_windows(spark, feed, out):
     job = ClosedWindowCsvStream(spark, out, AIRPORT)
     job.catch_up(feed.deliver(trip(1, "2019-06-01 00:10"), trip(2, "2019-06-01 00:59:59")))
