@@ -7,6 +7,7 @@ import sys
 from collections.abc import Callable, Sequence
 from datetime import date, timedelta
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from curbline.jobs.backfill import backfill_report
@@ -82,7 +83,7 @@ def _text_job(spark: SparkSession, options: Options) -> None:
         rejects = f"{output}.{REJECTS}"
         run_report(spark, rules[0], options.input, output, rejects, leniency)
     if count := spark.read.parquet(rejects).count():
-        print(f"curbline: malformed lines set aside in {rejects}: {count}", file=sys.stderr)
+        print(f"curbline: malformed lines were set aside; {rejects} has {count} rows", file=sys.stderr)
 
 
 def _refresh(spark: SparkSession, options: Options) -> None:
@@ -216,4 +217,9 @@ def main(arguments: Sequence[str] | None = None) -> int:
     except (MalformedLineError, FileExistsError, IsADirectoryError) as error:
         print(f"curbline: {error}", file=sys.stderr)
         return 1
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        print(f"curbline: {error.getMessageParameters()['path']} does not exist", file=sys.stderr)
+        return 1
     return 0
