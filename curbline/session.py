@@ -43,9 +43,11 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Compute ``rows`` once for all actions of a block.
 
-    The lineage is kept, so Spark recomputes whatever a lost executor held.
+    The lineage is kept, so Spark recomputes whatever a lost executor held. Small partitions are merged,
+    or a few rows would be written as one file for each shuffle partition.
     """
-    rows.persist()
+    with session_settings(rows.sparkSession, {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}):
+        rows.persist()
     try:
         yield rows
     finally:

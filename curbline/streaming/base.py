@@ -10,15 +10,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from curbline.functions import clock
+from curbline.session import session_settings, shuffle_partitions
 from curbline.sources.versioned import VersionedTable
 
+# Window summaries are few however many trips there are, and each partition of state costs files in every batch.
+SUMMARY_PARTITIONS = 32
+
 
 class StreamJob(ABC):
     """A stream that keeps its checkpoint, state and results in ``folder``.
 
-    A new object on the same folder resumes where the last one stopped.
+    A new object on the same folder resumes where the last one stopped. ``state_partitions``, if set,
+    is the most partitions that Spark's own state is given when the stream first starts.
     """
 
+    state_partitions: int | None = None
+
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
         self.folder = folder
@@ -31,13 +38,20 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """What the stream has produced so far."""
 
+    def settings(self) -> dict[str, str]:
+        """The SQL settings in which the job's queries differ from the session."""
+        if self.state_partitions is None:
+            return {}
+        return {"spark.sql.shuffle.partitions": str(min(self.state_partitions, shuffle_partitions(self.spark)))}
+
     def start(self, *feeds: DataFrame, every: timedelta | None = None) -> list[StreamingQuery]:
         """Look for new input ``every`` so often. Without it, process what has arrived and stop."""
         trigger = {"availableNow": True} if every is None else {"processingTime": clock.interval(every)}
-        return [
-            writer.option("checkpointLocation", f"{self.folder}/checkpoints/{name}").trigger(**trigger).start()
-            for name, writer in self.writers(*feeds).items()
-        ]
+        with session_settings(self.spark, self.settings()):
+            return [
+                writer.option("checkpointLocation", f"{self.folder}/checkpoints/{name}").trigger(**trigger).start()
+                for name, writer in self.writers(*feeds).items()
+            ]
 
     def catch_up(self, *feeds: DataFrame) -> None:
         """Process everything that has arrived, and return when that is done."""

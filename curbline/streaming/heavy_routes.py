@@ -29,7 +29,7 @@ class HeavyRouteStream(BatchwiseJob):
         super().__init__(spark, folder)
         self.rule = rule
         self.share = share
-        self.shards = shards
+        self.shards = self.state_partitions = shards
         self.routes = self.table("routes", ROUTE)
 
     def prepare(self, feed: DataFrame) -> DataFrame:

@@ -6,17 +6,17 @@ from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter
 
 from curbline.functions import clock
 from curbline.operators.lateness import is_future_dated
 from curbline.operators.rules import AIRPORT, LONG, ReportRule
 from curbline.operators.windows import WINDOW_KEYS, WindowReport
-from curbline.session import cached, session_settings
+from curbline.session import cached
 from curbline.sources.csv import read_csv
 from curbline.sources.tables import read_stored
 from curbline.sources.versioned import BY_WINDOW_DAY
-from curbline.streaming.base import BatchwiseJob, StreamJob
+from curbline.streaming.base import SUMMARY_PARTITIONS, BatchwiseJob, StreamJob
 
 # Most disorder in the feed is a matter of minutes; an hour covers it and keeps windows open briefly.
 LIVE_DELAY = timedelta(hours=1)
@@ -32,9 +32,13 @@ def _summarise_until_closed(rule: ReportRule, events: DataFrame, delay: timedelt
 
 
 class WindowReportStream(BatchwiseJob):
-    """Keeps any ``WindowReport`` current in a table. No window ever closes, so nothing is late."""
+    """Keeps any ``WindowReport`` current in a table. No window ever closes, so nothing is late.
+
+    For a report with very many keys, raise ``state_partitions`` before the first start.
+    """
 
     output_mode = "update"
+    state_partitions = SUMMARY_PARTITIONS
 
     def __init__(self, spark: SparkSession, folder: str, report: WindowReport) -> None:
         super().__init__(spark, folder)
@@ -60,6 +64,7 @@ class LiveReportStream(BatchwiseJob):
     """
 
     output_mode = "update"
+    state_partitions = SUMMARY_PARTITIONS
 
     def __init__(
         self, spark: SparkSession, folder: str, rule: ReportRule = AIRPORT, delay: timedelta = LIVE_DELAY
@@ -107,6 +112,8 @@ class LiveReportStream(BatchwiseJob):
 class ClosedWindowCsvStream(StreamJob):
     """Appends each report line to the CSV folder ``report`` once the watermark has closed its window."""
 
+    state_partitions = SUMMARY_PARTITIONS
+
     def __init__(self, spark: SparkSession, folder: str, rule: ReportRule, delay: timedelta = timedelta(0)) -> None:
         super().__init__(spark, folder)
         self.rule = rule
@@ -127,6 +134,8 @@ class DeadlineStream(StreamJob):
     ``report`` and leave the state. Trips that missed their deadline go to the table ``missed``.
     """
 
+    state_partitions = SUMMARY_PARTITIONS
+
     COLUMNS = {
         "vendor_id": "bigint",
         "window_start": "timestamp_ntz",
@@ -164,9 +173,8 @@ class DeadlineStream(StreamJob):
             "missed": missed.writeStream.format("parquet").option("path", f"{self.folder}/missed"),
         }
 
-    def start(self, *feeds: DataFrame, every: timedelta | None = None) -> list[StreamingQuery]:
-        with session_settings(self.spark, {"spark.sql.streaming.multipleWatermarkPolicy": "max"}):
-            return super().start(*feeds, every=every)
+    def settings(self) -> dict[str, str]:
+        return super().settings() | {"spark.sql.streaming.multipleWatermarkPolicy": "max"}
 
     def missed_count(self) -> int:
         """How many kept trips have arrived after their window's deadline."""

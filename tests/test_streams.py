@@ -13,10 +13,12 @@ from pyspark.sql import functions as F
 from curbline.operators.rules import AIRPORT, LONG
 from curbline.plans import streams, streams_sql, tables_sql, text_sql
 from curbline.plans.common_sql import MARKED, RECORDS
+from curbline.session import session_settings
 from curbline.sources.replay import replay_records, replay_text, split_deliveries
 from curbline.sources.tables import read_table
 from curbline.sources.text import watch_lines
 from curbline.streaming.activity import SessionStream, SilenceStream
+from curbline.streaming.base import SUMMARY_PARTITIONS
 from curbline.streaming.ordered import EarlyAlertStream, OnTimeStream
 from curbline.streaming.revisions import CorrectedReportStream, DeduplicatedReportStream
 from curbline.streaming.text import IngestStream, TextReportStream
@@ -275,6 +277,16 @@ def test_a_correction_may_precede_its_trip_and_may_empty_a_window(spark, tmp_pat
     assert report([], [correction(4, 1, "void", "2019-06-03")]) == []
 
 
+def test_small_state_is_not_spread_over_every_shuffle_partition(spark, feed, tmp_path):
+    arrived = feed.deliver(*(trip(vendor, "2019-06-01 10:00", vendor=vendor) for vendor in range(300)))
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "500"}):
+        SessionStream(spark, str(tmp_path / "sessions")).catch_up(arrived)
+        WindowReportStream(spark, str(tmp_path / "windows"), AIRPORT.definition()).catch_up(arrived)
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "500"
+    assert len(list(tmp_path.glob("sessions/**/part-*"))) == 1
+    assert len(list(tmp_path.glob("windows/checkpoints/main/state/0/[0-9]*"))) == SUMMARY_PARTITIONS
+
+
 def test_replay_cleans_up_after_itself(spark):
     shared = Path(spark.conf.get("spark.checkpoint.dir"))
     replay_records(lambda stream: None, [trips(spark, [trip(1, "2019-06-01 10:00")])])
