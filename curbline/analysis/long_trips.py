@@ -12,7 +12,7 @@ from curbline.analysis.grid import on_grid
 from curbline.functions import clock
 from curbline.operators.corrections import is_live, messages, standing_versions
 from curbline.operators.rules import LONG, ReportRule
-from curbline.operators.running import BLOCK, with_block, with_rank, with_running_sum
+from curbline.operators.running import block_cuts, with_block, with_rank, with_running_sum
 from curbline.operators.spans import with_run_start
 from curbline.operators.windows import WINDOW_KEYS, summarise_trips
 
@@ -116,23 +116,23 @@ def daily_peaks(trips: DataFrame, rule: ReportRule = LONG) -> DataFrame:
     """Per vendor and local day, the most kept trips under way at a pickup, and when that first was.
 
     A sweep over time: the load is the running sum of pickups less drop-offs, so trips are never
-    paired. Meters tick in seconds, so an hour of one vendor is a block of at most 3,600 rows.
+    paired. Events at the same moment are added up first, and the sweep runs in blocks of similar size.
     """
+    start, end = (F.unix_micros(clock.to_instant(wall, rule.zone)) for wall in ("pickup_ts", "dropoff_ts"))
 
-    def event(wall: str, pickups: int) -> Column:
-        moment = F.unix_micros(clock.to_instant(wall, rule.zone))
+    def event(moment: Column, pickups: int) -> Column:
         return F.struct(moment.alias("moment"), F.lit(pickups).alias("pickups"), F.lit(1 - pickups).alias("dropoffs"))
 
     events = F.col("events")
     moments = (
         trips.where(rule.keeps())
-        .select("vendor_id", F.array(event("pickup_ts", 1), event("dropoff_ts", 0)).alias("events"))
+        .select("vendor_id", F.array(event(start, 1), event(end, 0)).alias("events"))
         .select("vendor_id", F.inline(F.when(events[0]["moment"] < events[1]["moment"], events)))
         .groupBy("vendor_id", "moment")
         .agg(F.sum("pickups").alias("pickups"), F.sum("dropoffs").alias("dropoffs"))
-        .withColumn(BLOCK, clock.floor_to(F.col("moment"), clock.HOUR))
     )
-    loads = with_running_sum(moments, "load", F.col("pickups") - F.col("dropoffs"), ["vendor_id"], "moment")
+    blocked = with_block(moments, "moment", block_cuts(trips, F.explode(F.array(start, end))))
+    loads = with_running_sum(blocked, "load", F.col("pickups") - F.col("dropoffs"), ["vendor_id"], "moment")
     local_date = clock.utc_date(F.from_utc_timestamp(F.timestamp_micros("moment"), rule.zone))
     peak_moment = F.max_by("moment", F.struct("load", -F.col("moment")))
     return clock.in_utc(

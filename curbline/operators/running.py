@@ -22,6 +22,7 @@ from curbline.session import shuffle_partitions
 BLOCK = "block"
 MAX_BLOCKS = 20_000
 MIN_BLOCK_ROWS = 10_000
+MAX_BLOCK_ROWS = 10_000_000
 PROBES_PER_BLOCK = 50
 
 
@@ -31,27 +32,28 @@ def cut_points(rows: DataFrame, order: Column, parts: Callable[[int], int]) -> l
     ``parts`` gives the number of parts for a row count. The cuts come from a bounded number of random
     probes, and decide only how work is divided.
     """
-    values = rows.select(order).dropna()
-    count = values.count()
+    count = rows.count()
     wanted = min(parts(count), count, MAX_BLOCKS)
     if wanted < 2:
         return []
-    probes = sorted(row[0] for row in values.sample(min(1.0, PROBES_PER_BLOCK * wanted / count), seed=1).collect())
-    return sorted({probes[len(probes) * part // wanted] for part in range(1, wanted)})
+    sampled = rows.sample(min(1.0, PROBES_PER_BLOCK * wanted / count), seed=1)
+    probes = sorted(value for (value,) in sampled.select(order).collect() if value is not None)
+    return sorted({probes[len(probes) * part // wanted] for part in range(1, wanted)}) if probes else []
 
 
-def _block_cuts(rows: DataFrame, order: str) -> list[int]:
-    """Cuts for a few blocks per shuffle partition, or fewer if the blocks would be tiny."""
-    most = 4 * shuffle_partitions(rows.sparkSession)
-    return cut_points(rows, F.col(order), lambda count: min(most, count // MIN_BLOCK_ROWS))
+def block_cuts(rows: DataFrame, order: Column) -> list[int]:
+    """Cuts for a few blocks per shuffle partition; fewer if they would be tiny, more if huge."""
+    usual = 4 * shuffle_partitions(rows.sparkSession)
+    return cut_points(rows, order, lambda count: max(min(usual, count // MIN_BLOCK_ROWS), count // MAX_BLOCK_ROWS))
 
 
 def with_block(rows: DataFrame, order: str, cuts: Sequence[int] | None = None) -> DataFrame:
     """Add ``BLOCK``, a number from zero that never falls as ``order`` rises.
 
-    Finding the cuts reads ``order``, so call this on the stored table, before filtering or parsing it.
+    Finding the cuts reads ``order``. So call this on the stored table, before filtering or parsing it,
+    or pass ``cuts`` that were found there.
     """
-    cuts = _block_cuts(rows, order) if cuts is None else cuts
+    cuts = block_cuts(rows, F.col(order)) if cuts is None else cuts
     if not cuts:
         return rows.withColumn(BLOCK, F.lit(0))
     splits = [-math.inf, *sorted({float(cut) for cut in cuts}), math.inf]

@@ -142,3 +142,10 @@ def test_peaks_equal_counting_pair_by_pair(spark):
         loads[this["vendor_id"], moment.date()].append((-load, moment + timedelta(hours=4)))
     expected = sorted((*key, -min(day)[0], min(day)[1]) for key, day in loads.items())
     assert rows_of(daily_peaks(trips(spark, records))) == expected
+
+
+def test_a_peak_adds_up_across_the_blocks_of_one_crowded_second(spark):
+    pickup = F.expr("TIMESTAMP_NTZ '2019-06-01 10:00:00' + id * INTERVAL '0.00001' SECOND")
+    crowd = spark.range(50_000).select(F.lit(1).alias("vendor_id"), pickup.alias("pickup_ts"))
+    peaks = daily_peaks(crowd.withColumn("dropoff_ts", F.expr("pickup_ts + INTERVAL 30 MINUTES")))
+    assert rows_of(peaks, "peak_load", "peak_at") == [(50_000, at("2019-06-01 14:00:00.49999"))]

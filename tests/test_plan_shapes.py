@@ -79,7 +79,7 @@ def test_rules_share_one_scan_and_one_shuffle(spark, sample_dir):
     assert (plan.count("FileScan"), plan.count("Exchange")) == (1, 1)
 
 
-def test_the_sweep_for_peaks_reads_the_trips_once(spark, sample_dir):
+def test_the_sweep_for_peaks_aggregates_the_trips_once(spark, sample_dir):
     peaks = daily_peaks(trip_records(spark, sample_dir))
     peaks.collect()
     assert plan_of(peaks).split("Initial Plan")[0].count("FileScan") == 1
