@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curbline.operators.decode import SET_ASIDE, TRIP_FIELDS, Leniency, decode_lines, fail_on_first, malformed, rejected
+from curbline.sources.files import check_replaceable
 from curbline.sources.tables import write_table
 from curbline.sources.text import numbered_lines, read_lines
 
@@ -41,6 +42,8 @@ def ingest(
     ``line_id`` numbers the input lines in arrival order, and serves the reports as their ``order``.
     A strict run fails on any malformed line. Returns the table.
     """
+    for path in (table_path, quarantine_path):
+        check_replaceable(spark, path)
     with numbered_lines(decode_for_loading(read_lines(spark, input_path), leniency.repair_times)) as numbered:
         write_table(quarantined_lines(numbered, leniency.strict), quarantine_path)
         return write_table(accepted_trips(numbered), table_path)

@@ -23,7 +23,7 @@ from curbline.operators.decode import (
 from curbline.operators.rules import STANDARD_RULES, ReportRule
 from curbline.operators.windows import SUMMARY_COLUMNS, WINDOW_KEYS, merge_summaries, summarise_trips
 from curbline.session import cached
-from curbline.sources.csv import read_csv, write_csv_file
+from curbline.sources.csv import check_csv_file, read_csv, write_csv_file
 from curbline.sources.tables import write_table
 from curbline.sources.text import arrival, read_lines
 
@@ -52,13 +52,13 @@ def digest_lines(lines: DataFrame, rules: Sequence[ReportRule], repair_times: bo
     if "passenger_count" not in fields:
         decoded = decoded.withColumn("passenger_count", F.lit(None).cast("int"))
     is_bad = F.col("bad_field").isNotNull()
-    judged = (
+    verdicts = (
         decoded.select("*", F.inline(F.array(*map(_verdict, rules))))
         .where(F.col("job").isNotNull())
         .withColumns({"line": F.when(is_bad, F.col("line")), "bad_row": F.when(is_bad, F.col("split_row"))})
     )
     keys = ["job", "file_name", "split_start", *WINDOW_KEYS, "bad_row", "line", "bad_field", "stops_job"]
-    return summarise_trips(judged, keys, order="split_row")
+    return summarise_trips(verdicts, keys, order="split_row")
 
 
 def set_aside(digest: DataFrame, strict: bool = False) -> DataFrame:
@@ -90,6 +90,8 @@ def _require_paths(usage: str, *paths: str | None) -> None:
 def _run(
     spark: SparkSession, input_path: str, outputs: Mapping[ReportRule, str], rejects_path: str, leniency: Leniency
 ) -> None:
+    for path in outputs.values():
+        check_csv_file(spark, path)
     with cached(digest_lines(read_lines(spark, input_path), list(outputs), leniency.repair_times)) as digest:
         write_table(set_aside(digest, leniency.strict), rejects_path)
         for rule, path in outputs.items():

@@ -61,12 +61,12 @@ SELECT job, seq, vendor_id, window_start, watermark FROM marked WHERE window_end
 LATENESS_SWEEP = f"""
 WITH {RECORDS}, {MARKED},
 grid AS (SELECT job, unnest([0, 5, 15, 60, 360, 1440]) AS delay_minutes FROM (VALUES ('airport'), ('long')) AS t(job)),
-judged AS (
+verdicts AS (
     SELECT *, window_end + to_minutes(delay_minutes) <= watermark AS late FROM grid LEFT JOIN marked USING (job)
 )
 SELECT job, delay_minutes, count(seq) AS kept_trips, count(*) FILTER (late) AS late_trips,
        count(DISTINCT (vendor_id, window_start)) FILTER (late) AS hit_windows
-FROM judged GROUP BY 1, 2
+FROM verdicts GROUP BY 1, 2
 """
 
 DEADLINE_SWEEP = f"""

@@ -105,7 +105,7 @@ def _two_batches(view: str, window_hours: int, delay_hours: int) -> str:
     closes_at = f"window_start + INTERVAL {window_hours + delay_hours} HOUR"
     return f"""
 trusted AS (SELECT * FROM {view} WHERE event_time <= received_at),
-judged AS (
+verdicts AS (
     SELECT *, coalesce(
         window_start + INTERVAL {window_hours} HOUR <= TIMESTAMP '1970-01-01'
         OR received_at >= {NEW_YEAR}
@@ -114,8 +114,8 @@ judged AS (
     ) AS is_late
     FROM trusted
 ),
-late AS (SELECT * FROM judged WHERE is_late),
-emitted AS (SELECT * FROM judged WHERE NOT is_late AND {closes_at} <= (SELECT max(event_time) FROM trusted))"""
+late AS (SELECT * FROM verdicts WHERE is_late),
+emitted AS (SELECT * FROM verdicts WHERE NOT is_late AND {closes_at} <= (SELECT max(event_time) FROM trusted))"""
 
 
 SINK_CSV_STREAM = f"WITH {RECORDS}, {_two_batches('airport', 1, 1)} {airport_lines('emitted')}"

@@ -20,6 +20,12 @@ def write_csv_folder(rows: DataFrame, path: str, partition_by: str | None = None
     (writer.partitionBy(partition_by) if partition_by else writer).csv(path, header=False)
 
 
+def check_csv_file(spark: SparkSession, path: str) -> None:
+    """Raise ``IsADirectoryError`` if ``write_csv_file`` would find a folder at ``path``."""
+    if files.is_folder(spark, path):
+        raise IsADirectoryError(f"the report is one file, but {path} is a folder")
+
+
 def write_csv_file(report: DataFrame, path: str) -> None:
     """Write a report as the one file ``path``, sorted by its columns from left to right.
 
@@ -28,8 +34,7 @@ def write_csv_file(report: DataFrame, path: str) -> None:
     renamed: a failed run leaves the earlier report in place. An empty report is an empty file.
     """
     spark = report.sparkSession
-    if files.is_folder(spark, path):
-        raise IsADirectoryError(f"the report is one file, but {path} is a folder")
+    check_csv_file(spark, path)
     # Unlike coalesce(1), the shuffle leaves the aggregation before it parallel.
     gathered = report.repartition(1).sortWithinPartitions(*report.columns)
     with files.scratch_folder(spark, "_unfinished", within=files.parent(spark, path)) as draft:

@@ -7,7 +7,6 @@ they are, all of them and in order.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
@@ -21,9 +20,8 @@ from curbline.session import shuffle_partitions
 from curbline.sources import files
 from curbline.sources.text import watch_lines
 
-# A replay has a restart in it however small the archive is, and no delivery of more than this size.
-MIN_DELIVERIES = 2
-DELIVERY_ROWS = 500_000_000
+# Enough for a stream to be stopped and resumed. Each further delivery may cost a scan of the archive.
+DELIVERIES = 2
 
 # Spark numbers the files of a write with five digits, so only this many sort by name.
 MAX_ORDERED_FILES = 100_000
@@ -31,12 +29,12 @@ MAX_ORDERED_FILES = 100_000
 BYTE_ORDER_MARK = "\ufeff"
 
 
-def split_deliveries(table: DataFrame, order: str, at_least: int = MIN_DELIVERIES) -> list[DataFrame]:
+def split_deliveries(table: DataFrame, order: str, deliveries: int = DELIVERIES) -> list[DataFrame]:
     """Cut a table into consecutive deliveries of similar size along an integer or instant column."""
     column = F.col(order)
     is_instant = isinstance(table.schema[order].dataType, TimestampType)
     position = F.unix_micros(column) if is_instant else column
-    cuts = cut_points(table, position, lambda rows: max(at_least, math.ceil(rows / DELIVERY_ROWS)))
+    cuts = cut_points(table, position, lambda _: deliveries)
     bounds = [F.timestamp_micros(F.lit(cut)) if is_instant else F.lit(cut) for cut in cuts]
     from_start = [F.lit(True), *(column >= bound for bound in bounds)]
     to_end = [*(column < bound for bound in bounds), F.lit(True)]

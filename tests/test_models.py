@@ -1,4 +1,4 @@
-"""Models are judged on trips that they have not seen, and must cope with odd and missing history."""
+"""Models are scored on trips that they have not seen, and must cope with odd and missing history."""
 
 from datetime import datetime, timedelta
 
@@ -7,7 +7,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from curbline.models.classifiers import predict_long_trips, train_long_trip_model
+from curbline.models.classifiers import estimate_airport_rate, predict_long_trips, train_long_trip_model
 from curbline.models.day_clusters import cluster_days, day_profiles
 from curbline.models.forecast import forecast_passengers
 from curbline.plans import learning
@@ -66,11 +66,22 @@ def test_the_airport_rate_is_recognised(spark, sample_dir):
     assert_predicts(holdout.is_airport_rate, holdout.probability, base_rate, least_auc=0.99, most_error=0.1)
 
 
-def test_every_day_lies_nearest_its_own_centre(spark, tmp_path, sample_dir):
-    records = trip_records(spark, sample_dir)
+def test_odd_trips_get_a_score_that_ignores_the_rate_codes_held_out(spark, odd_dir):
+    history, recent = split_at(trip_records(spark, odd_dir), learning.TRAINING_CUTOFF)
+    flipped = recent.withColumn("rate_code", F.when(F.col("rate_code") == 2, 1).otherwise(2))
+    scored = estimate_airport_rate(history, recent.unionByName(flipped)).groupBy("seq")
+    ranges = rows_of(scored.agg(F.count("probability"), F.min("probability"), F.max("probability")))
+    assert len(ranges) == recent.count() > 0
+    assert all(scores == 2 and 0 < lowest == highest < 1 for _, scores, lowest, highest in ranges)
+
+
+@pytest.mark.parametrize("tables", ["sample_dir", "odd_dir"])
+def test_every_day_lies_nearest_its_own_centre(request, spark, tmp_path, tables):
+    data_dir = request.getfixturevalue(tables)
+    records = trip_records(spark, data_dir)
     days = cluster_days(records, str(tmp_path)).join(day_profiles(records), ["vendor_id", "pickup_date", "long_trips"])
     sql = f"WITH {RECORDS} SELECT vendor_id, pickup_ts::DATE, count(*) AS n FROM long GROUP BY 1, 2 HAVING n >= 5"
-    assert rows_of(days, "vendor_id", "pickup_date", "long_trips") == sorted(sql_rows(sample_dir, sql))
+    assert rows_of(days, "vendor_id", "pickup_date", "long_trips") == sorted(sql_rows(data_dir, sql))
 
     labels, profiles = map(np.array, zip(*rows_of(days, "cluster_id", "profile")))
     centres = np.array([profiles[labels == label].mean(axis=0) for label in range(4)])

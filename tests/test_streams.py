@@ -127,7 +127,7 @@ def test_corrections_in_any_order_and_a_repeated_batch(spark, out, odd_dir):
 def test_more_batches_and_a_repeated_one(spark, out, odd_dir, job_type, sql):
     job = job_type(spark, out)
     run, crashed = crashing_once(job)
-    replay_records(run, split_deliveries(read_table(spark, odd_dir, "trip_records"), "seq", at_least=4))
+    replay_records(run, split_deliveries(read_table(spark, odd_dir, "trip_records"), "seq", deliveries=4))
     if job_type is OnTimeStream:
         job.finish()
     assert crashed and assert_matches_sql(job.result(), odd_dir, sql)

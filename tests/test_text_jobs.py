@@ -209,11 +209,13 @@ def test_a_rerun_replaces_the_report_and_an_empty_input_empties_it(spark, tmp_pa
     assert (report.count(), report.columns) == (0, list(AIRPORT.columns))
 
 
-def test_a_folder_is_never_replaced_by_a_report(spark, tmp_path):
+def test_a_foreign_folder_stops_a_job_before_it_writes_anything(spark, tmp_path):
     kept = write_lines(tmp_path / "out/notes.txt", ["keep me"])
     with pytest.raises(IsADirectoryError):
         run_report(spark, AIRPORT, write_lines(tmp_path / "a.csv", [AIRPORT_LINE]), str(tmp_path / "out"))
-    assert lines_in(kept) == ["keep me"]
+    with pytest.raises(FileExistsError):
+        ingest(spark, str(tmp_path / "a.csv"), str(tmp_path / "out"), str(tmp_path / "quarantine"))
+    assert lines_in(kept) == ["keep me"] and sorted(path.name for path in tmp_path.iterdir()) == ["a.csv", "out"]
 
 
 def test_a_rule_of_ones_own(spark, tmp_path):
