@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from curbline.analysis.grid import on_grid
 from curbline.functions import clock
-from curbline.operators.corrections import is_live, messages, standing_versions
+from curbline.operators.corrections import messages, standing_versions
 from curbline.operators.rules import LONG, ReportRule
 from curbline.operators.running import block_cuts, with_block, with_rank, with_running_sum
 from curbline.operators.spans import with_run_start
@@ -155,7 +155,7 @@ def restate(trips: DataFrame, corrections: DataFrame, rule: ReportRule = LONG) -
         .join(named, "seq", "left")
         .select(*WINDOW_KEYS, F.lit(True).alias("before"), F.col("named").isNull().alias("after"))
     )
-    upserts = rule.kept(standing_versions(usable).where(is_live())).select(
+    upserts = rule.kept(standing_versions(usable)).select(
         *WINDOW_KEYS, F.lit(False).alias("before"), F.lit(True).alias("after")
     )
     old, new, least = F.col("old_count"), F.col("new_count"), rule.min_trips or 1

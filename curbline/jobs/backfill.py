@@ -7,9 +7,8 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from curbline.jobs.layout import picked_up_between
 from curbline.operators.rules import AIRPORT, ReportRule
-from curbline.sources.tables import one_file_per, replace_dates, write_table
+from curbline.sources.tables import one_file_per, picked_up_between, replace_dates, write_table
 
 DATE_COLUMN = "report_date"
 

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from curbline.operators.corrections import apply_corrections, current_trips, ignored
-from curbline.sources.tables import write_table
+from curbline.sources.files import check_replaceable
+from curbline.sources.tables import PICKUP_DATE, write_table
 
 
 def merge_corrections(trips: DataFrame, corrections: DataFrame, table_path: str, ignored_path: str) -> DataFrame:
@@ -14,5 +15,8 @@ def merge_corrections(trips: DataFrame, corrections: DataFrame, table_path: str,
     ``trips`` may be the table that an earlier run wrote, if ``table_path`` is a new place. Messages
     that it has already seen change nothing.
     """
+    check_replaceable(trips.sparkSession, table_path)
     write_table(ignored(corrections), ignored_path)
-    return current_trips(write_table(apply_corrections(trips, corrections), table_path))
+    # A correction may move a pickup to another date than the one it was stored under.
+    corrected = apply_corrections(trips.drop(PICKUP_DATE), corrections)
+    return current_trips(write_table(corrected, table_path))

@@ -6,15 +6,10 @@ Parquet row group, and a filter on the pickup then skips nothing. Folders by dat
 
 from __future__ import annotations
 
-from datetime import date, datetime, time
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from curbline.functions import clock
-from curbline.sources.tables import write_table
-
-PICKUP_DATE = "pickup_date"
+from curbline.sources.tables import PICKUP_DATE, write_table
 
 
 def store_by_pickup_date(trips: DataFrame, path: str) -> DataFrame:
@@ -27,14 +22,6 @@ def store_by_pickup_date(trips: DataFrame, path: str) -> DataFrame:
     return write_table(dated.sortWithinPartitions(PICKUP_DATE, "rate_code", "seq"), path, partition_by=PICKUP_DATE)
 
 
-def picked_up_between(trips: DataFrame, first: date, last: date) -> DataFrame:
-    """The trips of the local dates ``first`` to ``last``, by whichever column lets the scan skip most."""
-    if PICKUP_DATE in trips.columns:
-        return trips.where(F.col(PICKUP_DATE).between(first, last))
-    start, end = datetime.combine(first, time.min), datetime.combine(last, time.max)
-    return trips.where(F.col("pickup_ts").between(clock.wall_clock(start), clock.wall_clock(end)))
-
-
 def describe_dates(stored: DataFrame) -> DataFrame:
     """For each folder of such a table, its trips and the range of their arrival."""
     return stored.groupBy(PICKUP_DATE).agg(

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from curbline.functions import clock
 from curbline.operators.rules import AIRPORT, ReportRule
 from curbline.sources.files import checkpoint
+from curbline.sources.tables import picked_up_between
 
 # An hour counts with at most this many times the 90th percentile of the hours that had passengers.
 FREAK_FACTOR = 4
@@ -24,8 +25,10 @@ def hourly_totals(trips: DataFrame, start: datetime, hours: int, rule: ReportRul
     """The ``passengers`` of each of ``hours`` UTC hours from ``start``, zero where there are none."""
     hour_start = clock.shift(clock.instant(start), F.col("id") * clock.HOUR)
     calendar = trips.sparkSession.range(hours).select(hour_start.alias("window_start"))
+    # No zone is a day away from UTC.
+    first, last = start - timedelta(days=1), start + timedelta(days=1, hours=hours)
     totals = (
-        rule.kept(trips)
+        rule.kept(picked_up_between(trips, first.date(), last.date()))
         .groupBy(clock.window_start("event_time", clock.HOUR).alias("window_start"))
         .agg(F.sum("passenger_count").alias("passengers"))
     )

@@ -31,8 +31,9 @@ def ignored(corrections: DataFrame) -> DataFrame:
 
 
 def messages(corrections: DataFrame) -> DataFrame:
-    """The usable messages, without their notes."""
-    return corrections.where(is_usable()).select("seq", *TRIP_FIELDS, *MESSAGE_COLUMNS)
+    """The usable messages, without their notes. A cancellation keeps no values, so no report counts it."""
+    values = (F.when(F.col("change_kind") == UPSERT, F.col(name)).alias(name) for name in TRIP_FIELDS)
+    return corrections.where(is_usable()).select("seq", *values, *MESSAGE_COLUMNS)
 
 
 def precedence(side: str = "") -> Column:
@@ -46,17 +47,12 @@ def standing_versions(versions: DataFrame) -> DataFrame:
     return versions.groupBy("seq").agg(F.max_by(values, precedence()).alias("_best")).select("seq", "_best.*")
 
 
-def is_live() -> Column:
-    """Whether a version of a trip is anything but a cancellation."""
-    return ~F.col("change_kind").eqNullSafe(VOID)
-
-
 def apply_corrections(trips: DataFrame, corrections: DataFrame) -> DataFrame:
     """Merge corrections into a trips table, or into an earlier result of this function.
 
     The result remembers each trip's standing message and keeps cancelled trips as markers. So a
     repeated or outdated message changes nothing, whenever it comes. ``current_trips`` gives the
-    view for readers.
+    view for readers. Other columns of the trips stay as they are, and are null for an added trip.
     """
     newest = standing_versions(messages(corrections))
     if "delivered" not in trips.columns:
@@ -68,11 +64,12 @@ def apply_corrections(trips: DataFrame, corrections: DataFrame) -> DataFrame:
     replaced = F.col("delivered").isNull() | (
         F.col("newest.correction_id").isNotNull() & (precedence("newest.") > precedence("stored."))
     )
+    corrected = (*TRIP_FIELDS, *MESSAGE_COLUMNS)
     standing = (
-        F.when(replaced, F.col(f"newest.{name}")).otherwise(F.col(f"stored.{name}")).alias(name)
-        for name in (*TRIP_FIELDS, *MESSAGE_COLUMNS)
+        F.when(replaced, F.col(f"newest.{name}")).otherwise(F.col(f"stored.{name}")).alias(name) for name in corrected
     )
-    return both.select("seq", *standing, F.coalesce("delivered", F.lit(False)).alias("delivered"))
+    untouched = (name for name in trips.columns if name not in ("seq", *corrected, "delivered"))
+    return both.select("seq", *standing, *untouched, F.coalesce("delivered", F.lit(False)).alias("delivered"))
 
 
 def current_trips(corrected: DataFrame) -> DataFrame:
@@ -82,4 +79,5 @@ def current_trips(corrected: DataFrame) -> DataFrame:
         .when(F.col("delivered"), "updated")
         .otherwise("inserted")
     )
-    return corrected.where(is_live()).select("seq", *TRIP_FIELDS, origin.alias("origin"))
+    live = corrected.where(~F.col("change_kind").eqNullSafe(VOID))
+    return live.withColumn("origin", origin).drop(*MESSAGE_COLUMNS, "delivered")

@@ -11,6 +11,8 @@ DELIVERY_COLUMNS = ("seq", "received_at")
 
 def content_columns(trips: DataFrame) -> list[str]:
     """The columns in which copies of a trip are equal."""
+    if not set(DELIVERY_COLUMNS) <= set(trips.columns):
+        raise ValueError("copies can be told only in the typed feed, which has seq, received_at and the whole trip")
     return [name for name in trips.columns if name not in DELIVERY_COLUMNS]
 
 

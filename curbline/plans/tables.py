@@ -13,6 +13,7 @@ from curbline.jobs.exports import export_by_vendor, extract_trips
 from curbline.jobs.layout import describe_dates, store_by_pickup_date
 from curbline.jobs.refresh import StoredReport
 from curbline.jobs.rule_reports import run_rule_reports
+from curbline.operators.decode import TRIP_FIELDS
 from curbline.operators.duplicates import drop_copies
 from curbline.operators.rules import AIRPORT, LONG, ReportRule
 from curbline.plans.common import NEW_YEAR, card_tips_report, split_at, stored, trip_corrections, trip_records
@@ -90,7 +91,7 @@ def trips_by_pickup_date(spark: SparkSession, data_dir: str) -> DataFrame:
 def apply_trip_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trips table after merging vendors' corrections and cancellations."""
     work = new_work_folder(spark, "corrected")
-    trips, corrections = trip_records(spark, data_dir), trip_corrections(spark, data_dir)
+    trips, corrections = trip_records(spark, data_dir).select("seq", *TRIP_FIELDS), trip_corrections(spark, data_dir)
     return merge_corrections(trips, corrections, f"{work}/trips", f"{work}/ignored")
 
 

@@ -2,17 +2,21 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, datetime, time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType, TimestampNTZType
 
+from curbline.functions import clock
 from curbline.session import shuffle_partitions
 from curbline.sources import files
 
 MAX_LINES_PER_LOAD = 2**44
 
+# The partition column of a trips table that is stored by date.
+PICKUP_DATE = "pickup_date"
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table ``name`` of a data folder, stored as a Parquet file or a folder of them."""
@@ -37,6 +41,14 @@ def as_trips(rows: DataFrame, load: int = 0) -> DataFrame:
     return rows.withColumn("seq", F.col("line_id") + load * MAX_LINES_PER_LOAD).drop("line_id", "line_number")
 
 
+def picked_up_between(trips: DataFrame, first: date, last: date) -> DataFrame:
+    """The trips of the local dates ``first`` to ``last``, by whichever column lets the scan skip most."""
+    if PICKUP_DATE in trips.columns:
+        return trips.where(F.col(PICKUP_DATE).between(first, last))
+    start, end = datetime.combine(first, time.min), datetime.combine(last, time.max)
+    return trips.where(F.col("pickup_ts").between(clock.wall_clock(start), clock.wall_clock(end)))
+
+
 def read_stored(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """A table of known schema, with its columns in that order even where some partition it."""
     reader = spark.read.schema(schema)

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from curbline.operators.corrections import is_live, messages, standing_versions
+from curbline.operators.corrections import messages, standing_versions
 from curbline.operators.decode import TRIP_FIELDS
 from curbline.operators.duplicates import content_columns
 from curbline.operators.rules import AIRPORT, ReportRule
@@ -72,8 +72,7 @@ class CorrectedReportStream(BatchwiseJob):
         return messages(corrections).unionByName(originals, allowMissingColumns=True)
 
     def _counted(self, versions: DataFrame) -> DataFrame:
-        kept = self.rule.kept(versions.where(is_live()))
-        return kept.select(*WINDOW_KEYS, "seq", "pickup_ts", "dropoff_ts", "passenger_count")
+        return self.rule.kept(versions).select(*WINDOW_KEYS, "seq", "pickup_ts", "dropoff_ts", "passenger_count")
 
     def apply(self, batch: DataFrame, number: int) -> None:
         with cached(batch) as arrived, cached(self.versions.lookup(arrived, ["seq"], before=number)) as before:

@@ -2,18 +2,21 @@
 
 from datetime import date
 
+import pytest
 from pyspark.sql import functions as F
 
 from curbline.jobs.backfill import backfill_report, load_report
 from curbline.jobs.correct import merge_corrections
 from curbline.jobs.exports import export_by_vendor, extract_trips
-from curbline.jobs.layout import picked_up_between, store_by_pickup_date
+from curbline.jobs.layout import store_by_pickup_date
 from curbline.jobs.refresh import StoredReport
 from curbline.jobs.rule_reports import run_rule_reports
 from curbline.operators.corrections import apply_corrections, current_trips
+from curbline.operators.decode import TRIP_FIELDS
+from curbline.operators.duplicates import drop_copies
 from curbline.operators.rules import AIRPORT, LONG
 from curbline.plans import tables_sql
-from curbline.sources.tables import read_table
+from curbline.sources.tables import picked_up_between, read_table
 from tests.support import assert_matches_sql, at, correction, lines_in, plan_of, rows_of, table, trip, trips
 
 
@@ -102,7 +105,30 @@ def test_corrections_may_come_in_any_order_and_more_than_once(spark, odd_dir):
     corrected, messages = (read_table(spark, odd_dir, name) for name in ("trip_records", "trip_corrections"))
     for share in (F.col("correction_id") % 2 == 0, F.lit(True), F.col("correction_id") % 2 != 0):
         corrected = apply_corrections(corrected, messages.where(share))
-    assert_matches_sql(current_trips(corrected), odd_dir, tables_sql.APPLY_TRIP_CORRECTIONS)
+    current = current_trips(corrected).select("seq", *TRIP_FIELDS, "origin")
+    assert_matches_sql(current, odd_dir, tables_sql.APPLY_TRIP_CORRECTIONS)
+
+
+def test_a_corrected_table_keeps_other_columns_and_serves_the_reports(spark):
+    records = trips(spark, [trip(seq, "2019-06-01 12:00", payment_type=seq) for seq in (1, 2)])
+    larger = trip(0, "2019-06-01 12:00", passengers=5)
+    kinds = {1: "upsert", 2: "void", 3: "upsert"}
+    messages = [correction(seq, seq, kind, becomes=larger) for seq, kind in kinds.items()]
+    corrected = apply_corrections(records, table(spark, "trip_corrections", messages))
+    assert rows_of(current_trips(corrected), "seq", "payment_type") == [(1, 1), (3, None)]
+    assert rows_of(AIRPORT.summarise(corrected), "passengers") == [(10,)]
+
+
+def test_a_trip_that_a_correction_moves_is_found_under_its_new_date(spark, tmp_path):
+    stored = store_by_pickup_date(trips(spark, [trip(1, "2019-06-01 12:00")]), str(tmp_path / "by-date"))
+    moved = table(spark, "trip_corrections", [correction(1, 1, "upsert", becomes=trip(1, "2019-07-01 12:00"))])
+    current = merge_corrections(stored, moved, str(tmp_path / "trips"), str(tmp_path / "ignored"))
+    assert rows_of(picked_up_between(current, date(2019, 7, 1), date(2019, 7, 1)), "seq") == [(1,)]
+
+
+def test_copies_are_not_guessed_in_a_table_that_is_not_the_feed(spark):
+    with pytest.raises(ValueError, match="typed feed"):
+        drop_copies(trips(spark, []).select("seq", *TRIP_FIELDS))
 
 
 def test_unusable_corrections_are_set_aside(spark, tmp_path):
