@@ -24,8 +24,9 @@ from curbline.sources.replay import (
     write_by_file,
 )
 from curbline.sources.text import numbered_lines, read_lines
+from curbline.streaming.archive import CopyStream
 from curbline.streaming.base import StreamJob
-from curbline.streaming.windows import LIVE_DELAY, ClosedWindowCsvStream, CopyStream, LiveReportStream
+from curbline.streaming.windows import LIVE_DELAY, ClosedWindowCsvStream, LiveReportStream
 
 
 def scan_lines(spark: SparkSession, data_dir: str) -> DataFrame:

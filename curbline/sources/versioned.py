@@ -136,9 +136,9 @@ class VersionedTable:
         return Version(**json.loads(files.read_note(self.spark, note)))
 
     def _stamped(self, rows: DataFrame, number: int, live: bool) -> DataFrame:
-        # An odd stamp marks a live row, and outranks a delete of the same key in the same version.
-        stamp = F.lit(2 * number + live).cast("long")
-        return rows.withColumns({"_stamp": stamp, "_cluster": F.expr(self.cluster_by).cast("long")})
+        # A live row outranks a delete of the same key in the same version.
+        stamp, cluster = F.lit(2 * number + live).cast("long"), F.expr(self.cluster_by).cast("long")
+        return rows.withColumns({"_stamp": stamp, "_live": F.lit(live), "_cluster": cluster})
 
     def _stored(self, version: Version, folders: Sequence[str]) -> DataFrame:
         reader = self.spark.read.schema(StructType.fromJson(version.schema))
@@ -147,10 +147,10 @@ class VersionedTable:
     def _newest(self, rows: DataFrame, keep_deletes: bool = False) -> DataFrame:
         values = [F.max_by(name, "_stamp").alias(name) for name in rows.columns if name not in self.keys]
         newest = rows.groupBy(*self.keys).agg(*values).select(*rows.columns)
-        return newest if keep_deletes else newest.where(F.col("_stamp") % 2 == 1)
+        return newest if keep_deletes else newest.where("_live")
 
     def _current(self, rows: DataFrame, version: Version) -> DataFrame:
-        return (self._newest(rows) if len(version.layers) > 1 else rows).drop("_stamp", "_cluster")
+        return (self._newest(rows) if len(version.layers) > 1 else rows).drop("_stamp", "_live", "_cluster")
 
     def _write(
         self, number: int, rows: DataFrame, below: Mapping[str, int], since: int, facts: Mapping[str, Any] | None

@@ -14,7 +14,6 @@ from curbline.operators.rules import AIRPORT, LONG, ReportRule
 from curbline.operators.windows import WINDOW_KEYS, WindowReport
 from curbline.session import cached
 from curbline.sources.csv import read_csv
-from curbline.sources.tables import read_stored
 from curbline.sources.versioned import BY_WINDOW_DAY
 from curbline.streaming.base import SUMMARY_PARTITIONS, BatchwiseJob, StreamJob
 
@@ -183,17 +182,3 @@ class DeadlineStream(StreamJob):
     def result(self) -> DataFrame:
         printed = read_csv(self.spark, f"{self.folder}/report", ", ".join(f"{name} string" for name in self.COLUMNS))
         return printed.select(*(F.col(name).cast(kind) for name, kind in self.COLUMNS.items()))
-
-
-class CopyStream(StreamJob):
-    """Appends a feed, unchanged and each row exactly once, to the Parquet table ``rows``."""
-
-    def __init__(self, spark: SparkSession, folder: str, schema: str) -> None:
-        super().__init__(spark, folder)
-        self.schema = schema
-
-    def writers(self, feed: DataFrame) -> dict[str, DataStreamWriter]:
-        return {"rows": feed.writeStream.format("parquet").option("path", f"{self.folder}/rows")}
-
-    def result(self) -> DataFrame:
-        return read_stored(self.spark, f"{self.folder}/rows", self.schema)
