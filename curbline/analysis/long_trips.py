@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from curbline.analysis.grid import on_grid
 from curbline.functions import clock
 from curbline.operators.corrections import messages, standing_versions
+from curbline.operators.lookup import broadcast_if_small
 from curbline.operators.rules import LONG, ReportRule
 from curbline.operators.running import block_cuts, with_block, with_rank, with_running_sum
 from curbline.operators.spans import with_run_start
@@ -152,7 +153,7 @@ def restate(trips: DataFrame, corrections: DataFrame, rule: ReportRule = LONG) -
     named = usable.select("seq", F.lit(True).alias("named")).distinct()
     originals = (
         rule.kept(trips)
-        .join(named, "seq", "left")
+        .join(broadcast_if_small(named), "seq", "left")
         .select(*WINDOW_KEYS, F.lit(True).alias("before"), F.col("named").isNull().alias("after"))
     )
     upserts = rule.kept(standing_versions(usable)).select(

@@ -20,7 +20,7 @@ from curbline.operators.decode import (
     first_bad_field,
     malformed,
 )
-from curbline.operators.rules import STANDARD_RULES, ReportRule
+from curbline.operators.rules import STANDARD_RULES, ReportRule, check_names
 from curbline.operators.windows import SUMMARY_COLUMNS, WINDOW_KEYS, merge_summaries, summarise_trips
 from curbline.session import cached
 from curbline.sources.csv import check_csv_file, read_csv, write_csv_file
@@ -47,6 +47,7 @@ def digest_lines(lines: DataFrame, rules: Sequence[ReportRule], repair_times: bo
 
     Within a split the arrival order is a plain number, so Spark hashes the lines and never sorts them.
     """
+    check_names(rules)
     fields = set().union(*(rule.fields for rule in rules))
     decoded = decode_lines(lines, fields, repair_times)
     if "passenger_count" not in fields:

@@ -11,6 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from curbline.operators.decode import TRIP_FIELDS
+from curbline.operators.lookup import full_join
+from curbline.sources.files import checkpoint
 
 UPSERT = "upsert"
 VOID = "void"
@@ -36,9 +38,9 @@ def messages(corrections: DataFrame) -> DataFrame:
     return corrections.where(is_usable()).select("seq", *values, *MESSAGE_COLUMNS)
 
 
-def precedence(side: str = "") -> Column:
+def precedence(prefix: str = "") -> Column:
     """Orders the versions of one trip. The original, which has no message, comes first."""
-    return F.struct(f"{side}issued_at", f"{side}correction_id")
+    return F.struct(f"{prefix}issued_at", f"{prefix}correction_id")
 
 
 def standing_versions(versions: DataFrame) -> DataFrame:
@@ -60,14 +62,10 @@ def apply_corrections(trips: DataFrame, corrections: DataFrame) -> DataFrame:
         trips = trips.withColumns(no_message | {"delivered": F.lit(True)})
 
     # Both sides have one row per seq, so the join cannot be skewed.
-    both = trips.alias("stored").join(newest.alias("newest"), "seq", "full_outer")
-    replaced = F.col("delivered").isNull() | (
-        F.col("newest.correction_id").isNotNull() & (precedence("newest.") > precedence("stored."))
-    )
     corrected = (*TRIP_FIELDS, *MESSAGE_COLUMNS)
-    standing = (
-        F.when(replaced, F.col(f"newest.{name}")).otherwise(F.col(f"stored.{name}")).alias(name) for name in corrected
-    )
+    both = full_join(trips, checkpoint(newest.select("seq", F.struct(*corrected).alias("newest"))), "seq")
+    replaced = F.isnull("delivered") | (F.isnotnull("newest") & (precedence("newest.") > precedence()))
+    standing = (F.when(replaced, F.col("newest")[name]).otherwise(F.col(name)).alias(name) for name in corrected)
     untouched = (name for name in trips.columns if name not in ("seq", *corrected, "delivered"))
     return both.select("seq", *standing, *untouched, F.coalesce("delivered", F.lit(False)).alias("delivered"))
 

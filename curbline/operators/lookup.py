@@ -9,9 +9,26 @@ MAX_BROADCAST_ROWS = 1_000_000
 MAX_LISTED_VALUES = 1_000
 
 
+def _is_small(rows: DataFrame, max_rows: int) -> bool:
+    return rows.limit(max_rows + 1).count() <= max_rows
+
+
 def broadcast_if_small(rows: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """Mark narrow ``rows`` for broadcast if they are few enough. Otherwise the join shuffles."""
-    return F.broadcast(rows) if rows.limit(max_rows + 1).count() <= max_rows else rows
+    return F.broadcast(rows) if _is_small(rows, max_rows) else rows
+
+
+def full_join(rows: DataFrame, changes: DataFrame, key: str, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """A full outer join that leaves ``rows`` unshuffled if the narrow ``changes`` are few enough.
+
+    Spark cannot broadcast for a full join. So it becomes a left join, plus the changes that a second
+    look at the key column finds no row for. ``changes`` is read several times and should be stored.
+    """
+    if not _is_small(changes, max_rows):
+        return rows.join(changes, key, "full_outer")
+    matched = rows.select(key).join(F.broadcast(changes.select(key)), key, "left_semi")
+    unmatched = changes.join(matched, key, "left_anti")
+    return rows.join(F.broadcast(changes), key, "left").unionByName(unmatched, allowMissingColumns=True)
 
 
 def keep_listed(

@@ -184,13 +184,23 @@ def any_of(tests: Sequence[Column]) -> Column:
     return reduce(operator.or_, tests, F.lit(False))
 
 
+def check_names(rules: Sequence[ReportRule]) -> None:
+    """Raise ``ValueError`` unless rules that run together can be told apart by name."""
+    names = [rule.name for rule in rules]
+    if not names or len(set(names)) < len(names):
+        raise ValueError(f"one or more rules with different names are needed, not {names}")
+
+
 def match_rules(trips: DataFrame, rules: Sequence[ReportRule]) -> DataFrame:
     """One row per trip and rule that keeps it, from a single scan.
 
     Adds the rule's name as ``job``, its ``min_trips``, and ``event_time``, ``window_start`` and
     ``window_end``. The rules must share one zone.
     """
-    (zone,) = {rule.zone for rule in rules}
+    check_names(rules)
+    zone = rules[0].zone
+    if any(rule.zone != zone for rule in rules):
+        raise ValueError("rules that share a scan of trips must share their zone")
     matches = [
         F.when(
             rule.passes(),

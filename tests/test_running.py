@@ -7,7 +7,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from curbline.operators.lookup import broadcast_if_small, keep_listed
+from curbline.operators.lookup import broadcast_if_small, full_join, keep_listed
 from curbline.operators.running import BLOCK, with_block, with_earlier_max, with_rank, with_running_sum
 from curbline.session import session_settings
 from tests.support import plan_of, rows_of
@@ -54,6 +54,16 @@ def test_only_a_small_side_is_broadcast(spark):
         assert "Broadcast" not in plan_of(rows.join(broadcast_if_small(side, max_rows=9), "id"))
 
 
+def test_a_full_join_gives_the_same_rows_with_and_without_a_broadcast(spark):
+    rows = spark.createDataFrame([(1, "a"), (2, "b"), (2, "c"), (None, "d")], "key long, old string")
+    changes = spark.createDataFrame([(2, "x"), (3, None), (None, "z")], "key long, new string")
+    expected = [(None, None, "z"), (None, "d", None), (1, "a", None), (2, "b", "x"), (2, "c", "x"), (3, None, None)]
+    for max_rows in (2, 3):
+        joined = full_join(rows, changes, "key", max_rows)
+        assert rows_of(joined) == expected
+        assert ("FullOuter" in plan_of(joined)) == (max_rows == 2)
+
+
 def test_short_and_long_lists_keep_the_same_rows(spark):
     rows, allowed = spark.range(10), spark.createDataFrame([(3,), (3,), (5,), (77,), (None,)], "zone long")
     for max_values in (1, 100):

@@ -229,6 +229,12 @@ def test_a_rule_of_ones_own(spark, tmp_path):
     assert rows_of(report) == [(1, "2019-06-01 00:05:00", "2019-06-01 23:10:00", 3)]
 
 
+def test_rules_that_run_together_need_different_names(spark, tmp_path):
+    source = write_lines(tmp_path / "a.csv", [AIRPORT_LINE])
+    with pytest.raises(ValueError, match="different names"):
+        run_reports(spark, source, str(tmp_path / "out"), [AIRPORT, replace(AIRPORT, min_passengers=1)])
+
+
 def test_ingest_accounts_for_every_line_and_feeds_the_reports(spark, tmp_path):
     write_lines(tmp_path / "in/a.csv", [HEADER, AIRPORT_LINE])
     write_lines(tmp_path / "in/b.csv", ["", AIRPORT_LINE])
