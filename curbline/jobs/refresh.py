@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from curbline.operators.rules import ReportRule
 from curbline.operators.windows import WINDOW_KEYS, merge_summaries
 from curbline.session import cached
+from curbline.sources.files import claim_folder
 from curbline.sources.versioned import BY_WINDOW_DAY, VersionedTable
 
 
@@ -31,6 +32,7 @@ class StoredReport:
 
         Deliveries may come in any order, but ``seq`` must order the trips across all of them.
         """
+        claim_folder(self.table.spark, self.table.path, f"StoredReport({self.rule.name})")
         merged_before = self.deliveries()
         if delivery in merged_before:
             return False

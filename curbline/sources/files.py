@@ -109,6 +109,16 @@ def read_note(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
+def claim_folder(spark: SparkSession, folder: str, job: str) -> None:
+    """Note which job keeps its state in a folder, or raise ``FileExistsError`` if another one does."""
+    note = f"{folder}/_job.txt"
+    system, location = _locate(spark, note)
+    if not system.exists(location):
+        write_note(spark, note, job)
+    elif (owner := read_note(spark, note)) != job:
+        raise FileExistsError(f"{folder} holds the state of {owner}, which {job} cannot continue")
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors share, named by ``spark.checkpoint.dir``.
 

@@ -10,7 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from curbline.functions import clock
+from curbline.operators.rules import ReportRule
 from curbline.session import session_settings, shuffle_partitions
+from curbline.sources.files import claim_folder
 from curbline.sources.versioned import VersionedTable
 
 # Window summaries are few however many trips there are, and each partition of state costs files in every batch.
@@ -24,6 +26,7 @@ class StreamJob(ABC):
     is the most partitions that Spark's own state is given when the stream first starts.
     """
 
+    rule: ReportRule | None = None
     state_partitions: int | None = None
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
@@ -38,6 +41,10 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """What the stream has produced so far."""
 
+    def title(self) -> str:
+        """The kind of job and its report. Only a job of the same title resumes a folder."""
+        return f"{type(self).__name__}({self.rule.name if self.rule else ''})"
+
     def settings(self) -> dict[str, str]:
         """The SQL settings in which the job's queries differ from the session."""
         if self.state_partitions is None:
@@ -46,6 +53,7 @@ class StreamJob(ABC):
 
     def start(self, *feeds: DataFrame, every: timedelta | None = None) -> list[StreamingQuery]:
         """Look for new input ``every`` so often. Without it, process what has arrived and stop."""
+        claim_folder(self.spark, self.folder, self.title())
         trigger = {"availableNow": True} if every is None else {"processingTime": clock.interval(every)}
         with session_settings(self.spark, self.settings()):
             return [

@@ -6,11 +6,10 @@ Line positions exist only inside a batch, so these jobs aggregate per batch and
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter
 
 from curbline.jobs.ingest import accepted_trips, decode_for_loading, quarantined_lines
 from curbline.jobs.text_reports import REJECTS, digest_lines, set_aside, split_summaries
@@ -46,11 +45,15 @@ class TextReportStream(BatchwiseJob):
         """The CSV file of a rule."""
         return f"{self.folder}/{rule.name}.csv"
 
-    def start(self, *feeds: DataFrame, every: timedelta | None = None) -> list[StreamingQuery]:
+    def title(self) -> str:
+        return f"{type(self).__name__}({', '.join(sorted(rule.name for rule in self.summaries))})"
+
+    def writers(self, feed: DataFrame) -> dict[str, DataStreamWriter]:
+        # The report of no files at all is an empty file, which no batch would write.
         for rule, summaries in self.summaries.items():
             if summaries.latest() is None:
                 write_csv_file(self.spark.range(0), self.report_path(rule))
-        return super().start(*feeds, every=every)
+        return super().writers(feed)
 
     def apply(self, batch: DataFrame, number: int) -> None:
         with cached(digest_lines(with_split_row(batch), list(self.summaries), self.leniency.repair_times)) as digest:
