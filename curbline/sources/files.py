@@ -86,13 +86,13 @@ def move_into_place(spark: SparkSession, source: str, target: str) -> None:
     context.rename(origin, destination, options)
 
 
-def write_note(spark: SparkSession, path: str, text: str) -> None:
+def write_note(spark: SparkSession, path: str, content: str | bytes) -> None:
     """Create a small new file that readers see whole or not at all."""
     system, location = _locate(spark, path)
     draft = location.suffix(".draft")
     stream = system.create(draft, True)
     try:
-        stream.write(bytearray(text.encode("utf-8")))
+        stream.write(bytearray(content.encode("utf-8") if isinstance(content, str) else content))
     finally:
         stream.close()
     if not system.rename(draft, location):
