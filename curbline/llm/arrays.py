@@ -105,4 +105,4 @@ def text_function(function: Callable[[np.ndarray, np.ndarray], pa.Array], result
         return pa.concat_arrays([function(data, bounds) for _, data, bounds in text_portions(texts)])
 
     prepare(SparkSession.active())
-    return F.arrow_udf(apply, result_type, F.ArrowUDFType.SCALAR)(clean_text())
+    return F.arrow_udf(apply, result_type)(clean_text())

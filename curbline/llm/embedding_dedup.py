@@ -125,7 +125,7 @@ def _find_links(
     def rerank(tile: pa.Table) -> pa.Table:
         return _rerank(tile, threshold)
 
-    coded = nodes.withColumn("keys", F.arrow_udf(table_keys, "array<int>", F.ArrowUDFType.SCALAR)("embedding"))
+    coded = nodes.withColumn("keys", F.arrow_udf(table_keys, "array<int>")("embedding"))
     entries = coded.select("*", F.posexplode_outer("keys").alias("table", "key")).select(
         F.xxhash64("scope", "table", "key").alias("bucket"), "table", "keys", "node", "copies", "embedding"
     )

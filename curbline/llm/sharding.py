@@ -107,13 +107,14 @@ def _wishes(placed: DataFrame, edges: DataFrame) -> DataFrame:
     )
     at_home = F.col("size").isNotNull()
     best = F.max(F.struct("weight", "downwards", "shard"))
-    return tallied.groupBy("doc_id").agg(
+    wishes = tallied.groupBy("doc_id").agg(
         F.max("size").alias("size"),
         F.max(F.when(at_home, F.col("shard"))).alias("shard"),
         best["shard"].alias("target"),
         (best["weight"] - F.max(F.when(at_home, F.col("weight")))).alias("gain"),
         best["downwards"].alias("downwards"),
     )
+    return wishes.where(F.col("shard").isNotNull())
 
 
 def quotas(demand: dict[tuple[int, int], int], loads: list[int], capacity: int) -> dict[tuple[int, int], int]:
