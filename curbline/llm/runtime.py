@@ -1,8 +1,9 @@
-"""What Python tasks need from the session: this package, small batches, and groups spread over the cluster."""
+"""What the operators need from the session: this package on the executors, small batches, and saved tables."""
 
 from __future__ import annotations
 
 import io
+import math
 import os
 import uuid
 import zipfile
@@ -10,10 +11,11 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, GroupedData, SparkSession
 
-from curbline.session import shuffle_partitions
+from curbline.session import cached, shuffle_partitions
 from curbline.sources import files
 
 BATCH_BYTES = 4 * 2**20
+ROWS_PER_FILE = 500_000
 
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _PACKAGE = Path(__file__).resolve().parents[1]
@@ -46,3 +48,14 @@ def spread(rows: DataFrame, *keys: str) -> GroupedData:
     """Group rows for Python work that is heavy for its bytes, which Spark would merge into a few tasks."""
     prepare(rows.sparkSession)
     return rows.repartition(shuffle_partitions(rows.sparkSession), *keys).groupBy(*keys)
+
+
+def saved(rows: DataFrame, rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
+    """Cut the lineage of ``rows`` in the shared folder, with as many files as their number or the cores call for.
+
+    Links and labels are far smaller than the corpus that the session's partitions are sized for, and an iteration
+    would otherwise write and read a nearly empty file for each partition in each step.
+    """
+    with cached(rows) as computed:
+        wanted = max(math.ceil(computed.count() / rows_per_file), rows.sparkSession.sparkContext.defaultParallelism)
+        return files.checkpoint(computed.coalesce(wanted))

@@ -14,7 +14,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from curbline.sources import files
+from curbline.llm.runtime import saved
 
 RECORD_OVERHEAD = 8
 
@@ -40,7 +40,7 @@ def measure(docs: DataFrame) -> DataFrame:
 def star_links(rows: DataFrame, key: str) -> DataFrame:
     """Links ``src`` and ``dst`` from each document to the first with the same ``key``: one each, not all pairs."""
     groups = rows.groupBy(key).agg(F.min("doc_id").alias("dst"), F.count("*").alias("members"))
-    hubs = files.checkpoint(groups.where(F.col("members") > 1))
+    hubs = saved(groups.where(F.col("members") > 1))
     return rows.select(key, F.col("doc_id").alias("src")).join(hubs, key).select("src", "dst")
 
 
@@ -88,7 +88,7 @@ def _deal(rows: DataFrame, rank: Column, rooms: list[int]) -> DataFrame:
     middle = F.col("before") + F.col("size") / 2
     shard = F.size(F.filter(_numbers(list(accumulate(rooms))[:-1]), lambda end: end <= middle))
     counted = _with_total_before(rows, [], rank, F.col("size"))
-    return files.checkpoint(counted.select(*rows.columns, shard.alias("shard")))
+    return saved(counted.select(*rows.columns, shard.alias("shard")))
 
 
 def _wishes(placed: DataFrame, edges: DataFrame) -> DataFrame:
@@ -133,7 +133,7 @@ def quotas(demand: dict[tuple[int, int], int], loads: list[int], capacity: int)
 def _propagate(placed: DataFrame, edges: DataFrame, shards: int, capacity: int, rounds: int) -> DataFrame:
     earlier = None
     for number in range(rounds):
-        wishes = files.checkpoint(_wishes(placed, edges))
+        wishes = saved(_wishes(placed, edges))
         loads, demand = [0] * shards, {True: {}, False: {}}
         heading = F.when(F.col("gain") > 0, F.struct("target", "downwards"))
         for shard, wish, size in wishes.groupBy("shard", heading).agg(F.sum("size")).collect():
@@ -153,7 +153,7 @@ def _propagate(placed: DataFrame, edges: DataFrame, shards: int, capacity: int,
         allowed = _numbers([offers[downwards].get(divmod(pair, shards), 0) for pair in range(shards**2)])
         admitted = F.col("before") + F.col("size") <= allowed[F.col("shard") * shards + F.col("target")]
         moved = queued.select("doc_id", "size", F.when(admitted, F.col("target")).otherwise(F.col("shard")))
-        placed = files.checkpoint(wishes.where(~asks).select("doc_id", "size", "shard").union(moved))
+        placed = saved(wishes.where(~asks).select("doc_id", "size", "shard").union(moved))
     return placed
 
 
@@ -175,9 +175,9 @@ def assign_shards(rows: DataFrame, links: DataFrame, shards: int, rounds: int =
     )
     both_ways = F.inline(F.array(F.struct("src", "dst"), F.struct(F.col("dst").alias("src"), F.col("src").alias("dst"))))
     edges = links.where(F.col("src") != F.col("dst")).select(both_ways)
-    edges = files.checkpoint(edges.groupBy("src", "dst").agg(F.count("*").alias("weight")))
+    edges = saved(edges.groupBy("src", "dst").agg(F.count("*").alias("weight")))
     ends = edges.select(F.col("src").alias("doc_id"), F.lit(True).alias("linked")).distinct()
-    rows = files.checkpoint(rows.join(ends, "doc_id", "left"))
+    rows = saved(rows.join(ends, "doc_id", "left"))
 
     figures = rows.agg(F.sum("size"), F.avg("size"), F.sum(F.when(F.col("linked"), F.col("size")))).first()
     total, mean, linked_total = (figure or 0 for figure in figures)
@@ -193,6 +193,6 @@ def assign_shards(rows: DataFrame, links: DataFrame, shards: int, rounds: int =
     large = _deal(large, _rank("row"), level(loads, large_total))
     loads = [sum(pair) for pair in zip(loads, _loads(large, shards))]
     small = _deal(small, _rank("row"), level(loads, total - sum(loads)))
-    sharded = files.checkpoint(linked.select("row", "shard").union(large.drop("size")).union(small.drop("size")))
+    sharded = saved(linked.select("row", "shard").union(large.drop("size")).union(small.drop("size")))
     slotted = _with_total_before(sharded, ["shard"], _rank("row", "shard"), F.lit(1))
     return slotted.select("row.*", "shard", F.col("before").alias("slot"))
