@@ -9,8 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from curbline.llm.runtime import spread
-from curbline.sources import files
+from curbline.llm.runtime import saved, spread
 
 LINKS_PER_GROUP = 250_000
 
@@ -65,19 +64,19 @@ def components(links: DataFrame, links_per_group: int = LINKS_PER_GROUP) -> Data
     ``links`` has the same two columns. Each round contracts random groups of about ``links_per_group`` links, then
     joins the results by a large-star and a small-star step. No step gathers the neighbours of a node.
     """
-    links = files.checkpoint(_downwards(links).distinct())
+    links = saved(_downwards(links).distinct())
     while True:
         groups = max(1, math.ceil(links.count() / links_per_group))
         grouped = spread(links.withColumn("group", F.pmod(F.xxhash64("node", "root"), F.lit(groups))), "group")
-        links = files.checkpoint(grouped.applyInArrow(_contract, "node long, root long"))
+        links = saved(grouped.applyInArrow(_contract, "node long, root long"))
         if _are_stars(links):
             return links
-        links = files.checkpoint(_small_star(files.checkpoint(_large_star(links))))
+        links = saved(_small_star(saved(_large_star(links))))
 
 
 def smallest_reachable(nodes: DataFrame, links: DataFrame, id_column: str) -> DataFrame:
     """``nodes`` with the ``root`` of their component, and its smallest ``id_column`` as ``component_id``."""
     rooted = nodes.join(components(links), "node", "left").withColumn("root", F.coalesce("root", "node"))
-    rooted = files.checkpoint(rooted)
-    leaders = files.checkpoint(rooted.groupBy("root").agg(F.min(id_column).alias("component_id")))
-    return files.checkpoint(rooted.join(leaders, "root"))
+    rooted = saved(rooted)
+    leaders = saved(rooted.groupBy("root").agg(F.min(id_column).alias("component_id")))
+    return saved(rooted.join(leaders, "root"))

@@ -17,8 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from curbline.llm import arrays, components, tiles, vectors
-from curbline.llm.runtime import prepare
-from curbline.sources import files
+from curbline.llm.runtime import prepare, saved
 
 ROWS_PER_TILE = 2048
 MAX_TABLES = 24
@@ -27,6 +26,7 @@ _MAX_KEY_BITS = 31
 _BITS_PER_ROTATION = 64
 _VECTORS_PER_BUCKET = 16
 _TRIAL_PAIRS = 4000
+_VECTORS_PER_FILE = 50_000
 
 
 def learn_rotation(centred: np.ndarray, random: np.random.Generator, rounds: int = 25) -> np.ndarray:
@@ -130,7 +130,7 @@ def _find_links(
         F.xxhash64("scope", "table", "key").alias("bucket"), "table", "keys", "node", "copies", "embedding"
     )
     grouped = tiles.tiles(entries, F.col("node"), total * quantiser.tables, rows_per_tile)
-    return files.checkpoint(grouped.applyInArrow(rerank, "node long, root long, n_links long"))
+    return saved(grouped.applyInArrow(rerank, "node long, root long, n_links long"))
 
 
 def near_duplicate_groups(
@@ -163,7 +163,7 @@ def near_duplicate_groups(
         F.count("*").alias("copies"),
         *(F.first(name).alias(name) for name in ("scope", "embedding")),
     )
-    nodes = files.checkpoint(distinct.withColumn("node", F.monotonically_increasing_id()))
+    nodes = saved(distinct.withColumn("node", F.monotonically_increasing_id()), _VECTORS_PER_FILE)
     links = _find_links(nodes, threshold, recall, sample_rows, rows_per_tile)
     degrees = links.groupBy("node").agg(F.sum("n_links").alias("n_links"))
     counted = nodes.join(degrees, "node", "left").select(

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from curbline.llm import arrays, tokens
-from curbline.llm.runtime import spread
+from curbline.llm.runtime import ROWS_PER_FILE, saved, spread
 from curbline.sources import files
 
 CAPACITY = 2048
@@ -194,7 +194,7 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY, evolution: Evolution = Evo
     n_pools = max(1, math.ceil(partial.count() / evolution.pool_pieces))
     longest_first = F.sort_array(F.collect_list(F.struct("length", "key")), asc=False)
     pools = partial.groupBy(F.pmod(F.xxhash64("key"), F.lit(n_pools)).alias("pool")).agg(longest_first.alias("held"))
-    pools = files.checkpoint(pools)
+    pools = saved(pools, math.ceil(ROWS_PER_FILE / evolution.pool_pieces))
 
     members = pools.select(
         "pool",

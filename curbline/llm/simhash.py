@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from curbline.llm import arrays, components, tiles
-from curbline.llm.runtime import prepare
+from curbline.llm.runtime import prepare, saved
 from curbline.operators.lookup import broadcast_if_small
 from curbline.sources import files
 
@@ -258,7 +258,7 @@ def _grouped_rows(docs: DataFrame, shingle_words: int, max_distance: int) -> Dat
     """Each row's id, text hash, fingerprint and group. Equal fingerprints are one node of the search."""
     rows = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), fingerprint(shingle_words).alias("node"))
     rows = files.checkpoint(rows)
-    nodes = files.checkpoint(rows.groupBy("node").agg(F.min("doc_id").alias("doc_id")))
+    nodes = saved(rows.groupBy("node").agg(F.min("doc_id").alias("doc_id")))
     groups = components.smallest_reachable(nodes, link_fingerprints(nodes, max_distance), "doc_id")
     return rows.join(groups.drop("doc_id"), "node")
 
@@ -280,11 +280,11 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, max_distance:
     Texts are not shuffled unless the rows to drop are too many to broadcast.
     """
     grouped = _grouped_rows(docs, shingle_words, max_distance)
-    rows = files.checkpoint(grouped.groupBy("root", "doc_id", "text_hash").count())
+    rows = saved(grouped.groupBy("root", "doc_id", "text_hash").count())
     rank = F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", "text_hash")
-    judged = rows.join(files.checkpoint(rows.groupBy("root").agg(F.min(rank).alias("best"))), "root")
+    judged = rows.join(saved(rows.groupBy("root").agg(F.min(rank).alias("best"))), "root")
     exceptions = judged.select("doc_id", "text_hash", "count", (rank == F.col("best")).alias("stays"))
-    exceptions = files.checkpoint(exceptions.where(~F.col("stays") | (F.col("count") > 1)))
+    exceptions = saved(exceptions.where(~F.col("stays") | (F.col("count") > 1)))
 
     def matching(listed: DataFrame, how: str) -> DataFrame:
         same_id = F.col("row.doc_id").eqNullSafe(F.col("listed.doc_id"))
