@@ -6,6 +6,7 @@ Neither direction shuffles. The vocabulary is read on the driver and broadcast,
 from __future__ import annotations
 
 import base64
+import hashlib
 import heapq
 import struct
 from collections.abc import Iterator
@@ -15,9 +16,10 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, IntegerType, StructType
+from pyspark.sql.types import StructType
 
 from curbline.llm import arrays, pretokenize
 from curbline.llm.pieces import PieceCache
@@ -72,36 +74,57 @@ class _Vocabulary:
         starts = arrays.bounds_of(self.lengths.take(ids))
         return (starts[:-1] - np.repeat(starts[bounds[:-1]], np.diff(bounds))).astype(np.int32)
 
+    def encode(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first, data, bounds in arrays.text_portions(batch["text"], _PORTION_BYTES):
+                ids, id_bounds = self.cache.ids(data, bounds, pretokenize.piece_starts(data, bounds))
+                yield pa.record_batch(
+                    {
+                        "doc_id": batch["doc_id"].slice(first, len(bounds) - 1),
+                        "ids": arrays.to_lists(ids.view(np.int32), id_bounds),
+                        "offsets": arrays.to_lists(self.offsets(ids, id_bounds), id_bounds),
+                    }
+                )
+
+    def decode(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids, bounds = batch["ids"].flatten(), arrays.bounds_of(pc.list_value_length(batch["ids"]).to_numpy())
+            tokens = self.tokens.take(ids)
+            if tokens.null_count:
+                raise ValueError("an id is null or not in the vocabulary")
+            retained = batch["offsets"].flatten() if "offsets" in batch.schema.names else None
+            if retained is not None and not np.array_equal(retained, self.offsets(ids.to_numpy(), bounds)):
+                raise ValueError("the tokens do not lie at their offsets; were they encoded with another vocabulary?")
+            data, token_bounds = arrays.to_bytes(tokens)
+            decoded = arrays.to_binary(data, token_bounds[bounds]).cast(pa.binary())
+            yield batch.select(["doc_id", "ids"]).append_column("decoded", decoded)
+
 
 @lru_cache(maxsize=1)
 def _vocabulary(content: bytes) -> _Vocabulary:
     return _Vocabulary(content)
 
 
+def _shared_ranks(rows: DataFrame, ranks_path: str) -> Broadcast:
+    prepare(rows.sparkSession)
+    return rows.sparkSession.sparkContext.broadcast(Path(ranks_path).read_bytes())
+
+
+def _texts(docs: DataFrame) -> DataFrame:
+    return docs.select("doc_id", arrays.clean_text().alias("text"))
+
+
+def _schema(rows: DataFrame, fields: str) -> StructType:
+    return StructType([rows.schema["doc_id"], *StructType.fromDDL(fields)])
+
+
 def encode(docs: DataFrame, ranks_path: str) -> DataFrame:
     """One row for each row of ``docs``: ``doc_id``, the ``ids`` of its whole text, and their byte ``offsets``.
 
     A null or empty text has no ids. The spelling of a special token is ordinary text.
     """
-    prepare(docs.sparkSession)
-    shared = docs.sparkSession.sparkContext.broadcast(Path(ranks_path).read_bytes())
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocabulary = _vocabulary(shared.value)
-        for batch in batches:
-            for first, data, bounds in arrays.text_portions(batch["text"], _PORTION_BYTES):
-                ids, id_bounds = vocabulary.cache.ids(data, bounds, pretokenize.piece_starts(data, bounds))
-                yield pa.record_batch(
-                    {
-                        "doc_id": batch["doc_id"].slice(first, len(bounds) - 1),
-                        "ids": arrays.to_lists(ids.view(np.int32), id_bounds),
-                        "offsets": arrays.to_lists(vocabulary.offsets(ids, id_bounds), id_bounds),
-                    }
-                )
-
-    numbers = ArrayType(IntegerType())
-    schema = StructType([docs.schema["doc_id"]]).add("ids", numbers).add("offsets", numbers)
-    return docs.select("doc_id", arrays.clean_text().alias("text")).mapInArrow(run, schema)
+    shared, schema = _shared_ranks(docs, ranks_path), _schema(docs, "ids array<int>, offsets array<int>")
+    return _texts(docs).mapInArrow(lambda batches: _vocabulary(shared.value).encode(batches), schema)
 
 
 def decode(encoded: DataFrame, ranks_path: str) -> DataFrame:
@@ -110,23 +133,38 @@ def decode(encoded: DataFrame, ranks_path: str) -> DataFrame:
     An id outside the vocabulary fails the job. So do ``offsets``, if the rows have them, at which the tokens do not
     come to lie: that is how ids of another vocabulary show.
     """
-    prepare(encoded.sparkSession)
-    shared = encoded.sparkSession.sparkContext.broadcast(Path(ranks_path).read_bytes())
+    shared, schema = _shared_ranks(encoded, ranks_path), _schema(encoded, "ids array<int>, decoded binary")
     lists = [name for name in ("ids", "offsets") if name in encoded.columns]
+    rows = encoded.select("doc_id", *(F.coalesce(F.col(n).cast("array<int>"), F.array()).alias(n) for n in lists))
+    return rows.mapInArrow(lambda batches: _vocabulary(shared.value).decode(batches), schema)
+
+
+def round_trip(docs: DataFrame, ranks_path: str) -> DataFrame:
+    """Encode and decode each row within one task, and return only digests, to audit a vocabulary on a corpus.
+
+    Besides ``doc_id`` and ``n_tokens``, these are the SHA-256 of the decimal ids joined by spaces, ``ids_sha256``,
+    and that of the decoded bytes, ``decoded_sha256``.
+    """
+    shared = _shared_ranks(docs, ranks_path)
+
+    def sha256(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> list[str]:
+        return [hashlib.sha256(data[start:end]).hexdigest() for start, end in zip(starts.tolist(), ends.tolist())]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary = _vocabulary(shared.value)
-        for batch in batches:
-            ids = batch["ids"].flatten()
-            bounds = arrays.bounds_of(pc.list_value_length(batch["ids"]).to_numpy())
-            tokens = vocabulary.tokens.take(ids)
-            if tokens.null_count:
-                raise ValueError("an id is null or not in the vocabulary")
-            if "offsets" in lists and not batch["offsets"].flatten().equals(pa.array(vocabulary.offsets(ids, bounds))):
-                raise ValueError("the tokens do not lie at their offsets; were they encoded with another vocabulary?")
-            data, token_bounds = arrays.to_bytes(tokens)
-            decoded = arrays.to_binary(data, token_bounds[bounds]).cast(pa.binary())
-            yield batch.select(["doc_id", "ids"]).append_column("decoded", decoded)
-
-    rows = encoded.select("doc_id", *(F.coalesce(F.col(n).cast("array<int>"), F.array()).alias(n) for n in lists))
-    return rows.mapInArrow(run, StructType(rows.schema.fields[:2]).add("decoded", BinaryType()))
+        decimals = pa.array([f"{number} " for number in range(len(vocabulary.tokens))])
+        for batch in vocabulary.decode(vocabulary.encode(batches)):
+            bounds = batch["ids"].offsets.to_numpy()
+            spelled, places = arrays.to_bytes(decimals.take(batch["ids"].values))
+            starts, ends = places[bounds[:-1]], np.maximum(places[bounds[1:]] - 1, 0)
+            decoded, decoded_bounds = arrays.to_bytes(batch["decoded"])
+            yield pa.record_batch(
+                {
+                    "doc_id": batch["doc_id"],
+                    "n_tokens": np.diff(bounds).astype(np.int64),
+                    "ids_sha256": sha256(spelled, starts, ends),
+                    "decoded_sha256": sha256(decoded, decoded_bounds[:-1], decoded_bounds[1:]),
+                }
+            )
+
+    return _texts(docs).mapInArrow(run, _schema(docs, "n_tokens long, ids_sha256 string, decoded_sha256 string"))

@@ -8,6 +8,7 @@ first, the number of its bin.
 from __future__ import annotations
 
 import math
+import zlib
 from bisect import bisect_left, insort
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -29,12 +30,15 @@ _INJECTED_BINS, _DISSOLVED_BINS = 3, 3
 _ISLAND = "pool long, island int, lengths array<int>, bins array<int>, n_bins int, evenness long"
 
 
-def cut_documents(docs: DataFrame, tokenizer_path: str, capacity: int = CAPACITY, end_id: int = 0) -> DataFrame:
+def cut_documents(
+    docs: DataFrame, tokenizer_path: str, capacity: int = CAPACITY, end_id: int = 0, with_ids: bool = True
+) -> DataFrame:
     """Tokenise every whole text, append ``end_id``, and cut only what exceeds ``capacity``.
 
     The first piece takes the remainder, so that all others are full. Each piece has ``doc_id``, its number ``piece``,
-    its ``start`` in the document, its ``length``, and its ``ids`` as little-endian unsigned 32-bit integers. Every row
-    is a document, repeated or without an id too, and a null text is just the end id.
+    its ``start`` in the document, its ``length``, and ``ids_crc32``, the checksum of its ``ids`` as little-endian
+    unsigned 32-bit integers. Those are left out if only a plan is wanted. Every row is a document, repeated or without
+    an id too, and a null text is just the end id.
     """
     shared = tokens.share_tokenizer(docs.sparkSession, tokenizer_path)
 
@@ -52,11 +56,13 @@ def cut_documents(docs: DataFrame, tokenizer_path: str, capacity: int = CAPACITY
                         "piece": piece.astype(np.int32),
                         "start": piece_bounds[:-1] - id_bounds[owner],
                         "length": np.diff(piece_bounds),
-                        "ids": arrays.to_binary(ids, piece_bounds).cast(pa.binary()),
+                        "ids_crc32": [zlib.crc32(part) for part in np.split(ids, piece_bounds[1:-1])],
                     }
+                    | ({"ids": arrays.to_binary(ids, piece_bounds).cast(pa.binary())} if with_ids else {})
                 )
 
-    schema = StructType([docs.schema["doc_id"], *StructType.fromDDL("piece int, start long, length long, ids binary")])
+    fields = "piece int, start long, length long, ids_crc32 long" + (", ids binary" if with_ids else "")
+    schema = StructType([docs.schema["doc_id"], *StructType.fromDDL(fields)])
     return docs.select("doc_id", arrays.clean_text().alias("text")).mapInArrow(cut, schema)
 
 

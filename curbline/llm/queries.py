@@ -48,8 +48,7 @@ def toxicity_model(spark: SparkSession, data_dir: str) -> toxicity.ClassifierCha
 
 def packed_pieces(docs: DataFrame) -> DataFrame:
     """The pieces of ``docs`` with the checksum of their ids and their places in sequences of 2048 tokens."""
-    pieces = packing.cut_documents(docs, vocabulary_path(TOKENIZER_FILE))
-    return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+    return packing.pack(packing.cut_documents(docs, vocabulary_path(TOKENIZER_FILE), with_ids=False))
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,13 +103,7 @@ def embedding_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode every document with byte-level BPE and decode it again."""
-    ranks = vocabulary_path(RANKS_FILE)
-    return bpe.decode(bpe.encode(read_table(spark, data_dir, "documents"), ranks), ranks).select(
-        "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.concat_ws(" ", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
-    )
+    return bpe.round_trip(read_table(spark, data_dir, "documents"), vocabulary_path(RANKS_FILE))
 
 
 def license_summary(spark: SparkSession, data_dir: str) -> DataFrame:

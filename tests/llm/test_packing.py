@@ -1,6 +1,7 @@
 """Cutting and packing: nothing lost, nothing overfull, and few sequences."""
 
 import math
+import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -42,6 +43,7 @@ def test_odd_rows_are_cut_packed_and_joined(odd_docs, tokenizer_path, library_id
     for row in rows:
         whole = sequences[row.sequence_id]
         assert whole.ids[4 * row.offset : 4 * (row.offset + row.length)] == row.ids
+        assert zlib.crc32(row.ids) == row.ids_crc32
         assert whole.doc_ids[whole.offsets.index(row.offset)] == row.doc_id
 
 

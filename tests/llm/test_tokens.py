@@ -18,7 +18,7 @@ from curbline.llm import bpe, pretokenize, queries, range_coder, token_files, to
 from curbline.llm.pieces import PieceCache
 from curbline.llm.runtime import vocabulary_path
 from curbline.sources.tables import read_table
-from tests.llm.support import ODD_ROWS, SPLIT_PATTERN, TRICKY_TEXTS, documents, plan_of, prose, ragged
+from tests.llm.support import ODD_ROWS, SPLIT_PATTERN, TRICKY_TEXTS, bag, documents, plan_of, prose, ragged
 
 
 @settings(max_examples=600, deadline=None)
@@ -73,14 +73,15 @@ def test_invalid_bytes_become_replacement_characters(spark, ranks_path):
     assert bpe.decode(bpe.encode(docs, ranks_path), ranks_path).first().decoded == "a�b".encode()
 
 
-def test_bpe_digests_on_the_sample(spark, sample_dir, tiktoken_ids):
-    def digest(text):
-        return hashlib.sha256(text.encode()).hexdigest()
+def test_bpe_digests_of_odd_rows_and_the_sample(spark, odd_docs, sample_dir, ranks_path, tiktoken_ids):
+    def digests(doc_id, text):
+        ids = tiktoken_ids(text or "")
+        return doc_id, len(ids), *(hashlib.sha256(t.encode()).hexdigest() for t in (" ".join(map(str, ids)), text or ""))
 
-    result = queries.bpe_round_trip(spark, sample_dir)
-    encoded = [(r.doc_id, r.text, tiktoken_ids(r.text)) for r in read_table(spark, sample_dir, "documents").collect()]
+    assert bag(bpe.round_trip(odd_docs, ranks_path)) == Counter(digests(*row) for row in ODD_ROWS)
+    result, sample = queries.bpe_round_trip(spark, sample_dir), read_table(spark, sample_dir, "documents")
     assert "Exchange" not in plan_of(result)
-    assert set(result.collect()) == {(i, len(ids), digest(" ".join(map(str, ids))), digest(t)) for i, t, ids in encoded}
+    assert bag(result) == Counter(digests(row.doc_id, row.text) for row in sample.collect())
 
 
 @pytest.mark.parametrize("count", [0, 1, 2, 511, 1025, 70_001])
