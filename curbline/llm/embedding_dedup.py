@@ -109,9 +109,7 @@ def _rerank(tile: pa.Table, threshold: float) -> pa.Table:
     return pa.table({"node": nodes, "root": nodes[roots], "n_links": links}).filter(links > 0)
 
 
-def _find_links(
-    nodes: DataFrame, threshold: float, recall: float, sample_rows: int, rows_per_tile: int
-) -> DataFrame:
+def _find_links(nodes: DataFrame, threshold: float, recall: float, sample_rows: int, rows_per_tile: int) -> DataFrame:
     total, dimension = nodes.agg(F.count("*"), F.max(F.size("embedding"))).first()
     if not total:
         return nodes.select("node", F.col("node").alias("root"), F.col("copies").alias("n_links"))
@@ -141,7 +139,7 @@ def near_duplicate_groups(
     sample_rows: int = 10_000,
     rows_per_tile: int = ROWS_PER_TILE,
 ) -> DataFrame:
-    """For each row ``vec_id``, its ``n_links``, the smallest id reachable, ``component_id``, and whether it is ``kept``.
+    """Each row's ``vec_id``, ``n_links``, the smallest id reachable, ``component_id``, and whether it is ``kept``.
 
     Vectors link at a cosine of ``threshold`` or more, if they agree in the column ``within``. Codes are learnt from at
     most ``sample_rows`` vectors and cover all. Pairs just at the threshold are found with probability ``recall``,
@@ -154,9 +152,8 @@ def near_duplicate_groups(
     prepare(embeddings.sparkSession)
     scope = F.col(within) if within else F.lit(0)
     digest = F.struct(*(F.xxhash64(F.lit(half), scope, "embedding").alias(f"half{half}") for half in range(2)))
-    rows = embeddings.select(
-        "vec_id", "embedding", scope.alias("scope"), F.when(vectors.usable() & scope.isNotNull(), digest).alias("digest")
-    )
+    digest = F.when(vectors.usable() & scope.isNotNull(), digest)
+    rows = embeddings.select("vec_id", "embedding", scope.alias("scope"), digest.alias("digest"))
     comparable = rows.where(F.col("digest").isNotNull())
     distinct = comparable.groupBy("digest").agg(
         F.min("vec_id").alias("vec_id"),

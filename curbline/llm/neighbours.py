@@ -107,11 +107,11 @@ def nearest(
     queries_per_block: int = 8192,
     seed: int = 0,
 ) -> DataFrame:
-    """Each query's ``k`` candidates of largest cosine: ``query_id``, ``rank`` from 1, ``vec_id`` and the exact ``score``.
+    """Each query's ``k`` candidates of largest cosine: ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``.
 
     Every row of ``embeddings`` is indexed, in blocks with a tree each, and every block of queries searches every tree.
-    A true neighbour is found with a probability of at least ``confidence``. Ties go to the smaller id, and a query is
-    not its own neighbour. With fewer than ``k`` candidates, all are returned.
+    A true neighbour is found with a probability of at least ``confidence``, and its score is exact. Ties go to the
+    smaller id, and a query is not its own neighbour. With fewer than ``k`` candidates, all are returned.
 
     Rows without an id or without a direction take no part, and a shorter vector counts as filled up with zeros.
     Repeated candidates count each time. Queries that share an id are asked once, with the smallest of their vectors.

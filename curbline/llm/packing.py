@@ -224,7 +224,7 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY, evolution: Evolution = Evo
 
 
 def sequences(packed: DataFrame) -> DataFrame:
-    """Each ``sequence_id`` with its joined ``ids``, and the ``doc_ids`` and ``offsets`` that an attention mask needs."""
+    """Each ``sequence_id`` with its joined ``ids``, and the ``doc_ids`` and ``offsets`` for an attention mask."""
     held = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids")))
     return packed.groupBy("sequence_id").agg(held.alias("held")).select(
         "sequence_id",

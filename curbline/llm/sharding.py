@@ -173,8 +173,8 @@ def assign_shards(rows: DataFrame, links: DataFrame, shards: int, rounds: int =
         F.greatest(F.col("size").cast("long"), F.lit(0)).alias("size"),
         F.struct(*(rows[f"`{name}`"] for name in carried)).alias("row"),
     )
-    both_ways = F.inline(F.array(F.struct("src", "dst"), F.struct(F.col("dst").alias("src"), F.col("src").alias("dst"))))
-    edges = links.where(F.col("src") != F.col("dst")).select(both_ways)
+    backwards = F.struct(F.col("dst").alias("src"), F.col("src").alias("dst"))
+    edges = links.where(F.col("src") != F.col("dst")).select(F.inline(F.array(F.struct("src", "dst"), backwards)))
     edges = saved(edges.groupBy("src", "dst").agg(F.count("*").alias("weight")))
     ends = edges.select(F.col("src").alias("doc_id"), F.lit(True).alias("linked")).distinct()
     rows = saved(rows.join(ends, "doc_id", "left"))

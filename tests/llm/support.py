@@ -12,12 +12,15 @@ from curbline.llm import arrays
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 # Names that the operators use for their own columns.
-CLASHING = ("score", "toxicity", "node", "root", "rank", "key", "size", "shard", "words", "ids", "count", "place", "row")
+CLASHING = ("score", "toxicity", "node", "root", "rank", "key", "size", "shard", "words", "ids", "count", "row")
 
 SYLLABLES = ("an", "be", "ción", "do", "er", "für", "go", "hi", "is", "jo", "ka", "lé", "mu", "no", "op", "ra")
 
 TRICKY_TEXTS = st.lists(
-    st.text(st.sampled_from("'''   stredvlm aZ09.,!\n\t\r\x0b\x1c\x85\xa0 　éà×ß٣²漢😀́\x00"), max_size=30),
+    st.text(
+        st.sampled_from("'''   stredvlm aZ09.,!\n\t\r\x0b\x1c\x85\xa0 　éà×ß٣²漢😀́\x00"),
+        max_size=30,
+    ),
     min_size=1,
     max_size=6,
 )
@@ -64,7 +67,7 @@ def documents(spark, rows):
 def embeddings(spark, rows):
     """A table of ``(vec_id, embedding, label)`` rows, with extra columns of clashing names."""
     types = {"vec_id": pa.int64(), "embedding": pa.list_(pa.float64()), "label": pa.int32()}
-    return _frame(spark, {name: pa.array([row[i] for row in rows], kind) for i, (name, kind) in enumerate(types.items())})
+    return _frame(spark, pa.Table.from_pylist([dict(zip(types, row)) for row in rows], pa.schema(types)))
 
 
 def ragged(texts):

@@ -33,7 +33,8 @@ def test_base_phrases_in_odd_rows(spark):
         "all rights reserved " * 3000,
     ]
     rows = ODD_ROWS + list(enumerate(texts, 100)) + [(100, "CC-BY"), (None, "cc by")]
-    assert bag(licenses.scan(documents(spark, rows)), *BASE_COLUMNS) == Counter(plain_summary(*row) for row in set(rows))
+    expected = Counter(plain_summary(*row) for row in set(rows))
+    assert bag(licenses.scan(documents(spark, rows)), *BASE_COLUMNS) == expected
 
 
 def test_empty_table(no_docs):

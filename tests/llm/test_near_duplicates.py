@@ -2,6 +2,7 @@
 
 import itertools
 import random
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +22,8 @@ def plain_fingerprint(text, width=4):
 
 
 def near_pairs(prints, distance):
-    return [(i, j) for i, j in itertools.combinations(range(len(prints)), 2) if (prints[i] ^ prints[j]).bit_count() <= distance]
+    pairs = itertools.combinations(range(len(prints)), 2)
+    return [(i, j) for i, j in pairs if (prints[i] ^ prints[j]).bit_count() <= distance]
 
 
 def edited(seed, edits):
@@ -35,10 +37,12 @@ def test_groups_of_odd_rows_and_edited_copies(spark):
     rows = ODD_ROWS + [(100 + i, edited(i % 3, i)) for i in range(45)]
     prints = [plain_fingerprint(text) for _, text in rows]
     roots = smallest_linked(len(rows), near_pairs(prints, 4))
-    leaders = [min((i for (i, _), other in zip(rows, roots) if other == root and i is not None), default=None) for root in roots]
-    expected = [(doc_id, f"{value:016x}", leader) for (doc_id, _), value, leader in zip(rows, prints, leaders)]
+    leaders = {}
+    for doc_id, root in sorted((row[0], root) for row, root in zip(rows, roots) if row[0] is not None):
+        leaders.setdefault(root, doc_id)
+    expected = Counter((row[0], f"{value:016x}", leaders.get(root)) for row, value, root in zip(rows, prints, roots))
     assert len(set(roots)) < len(set(prints))
-    assert sorted(bag(simhash.near_duplicate_groups(documents(spark, rows))).elements(), key=str) == sorted(expected, key=str)
+    assert bag(simhash.near_duplicate_groups(documents(spark, rows))) == expected
 
 
 def test_one_row_of_each_group_stays(odd_docs):
@@ -51,14 +55,17 @@ def test_empty_table(no_docs):
     assert simhash.near_duplicate_groups(no_docs).isEmpty()
 
 
-@pytest.mark.parametrize("distance, partitions, rows_per_tile", [(4, None, 300), (4, 2, 30_000), (3, 5, 200), (0, None, 99)])
+@pytest.mark.parametrize(
+    "distance, partitions, rows_per_tile", [(4, None, 300), (4, 2, 30_000), (3, 5, 200), (0, None, 99)]
+)
 def test_no_link_is_missed_in_crowded_buckets(spark, distance, partitions, rows_per_tile):
     rng = random.Random(distance)
     centres = [0, 2**64 - 1, *(rng.getrandbits(64) for _ in range(30))]
-    near = [rng.choice(centres[: rng.choice([2, 32])]) ^ sum(1 << b for b in rng.sample(range(64), rng.randint(0, 5))) for _ in range(400)]
-    prints = sorted(set(near))
+    noise = (sum(1 << bit for bit in rng.sample(range(64), rng.randint(0, 5))) for _ in range(400))
+    prints = sorted({rng.choice(centres[: rng.choice([2, 32])]) ^ flipped for flipped in noise})
     signed = np.array(prints, np.uint64).view(np.int64).tolist()
-    links = simhash.link_fingerprints(spark.createDataFrame(pa.table({"node": signed})), distance, partitions, rows_per_tile)
+    nodes = spark.createDataFrame(pa.table({"node": signed}))
+    links = simhash.link_fingerprints(nodes, distance, partitions, rows_per_tile)
     found = [(signed.index(node), signed.index(root)) for node, root in links.collect()]
     assert smallest_linked(len(prints), found) == smallest_linked(len(prints), near_pairs(prints, distance))
 
@@ -95,7 +102,8 @@ def test_a_hot_bucket_is_cut_into_bounded_tiles_in_which_each_pair_meets_once(sp
 
 def test_components_of_a_long_chain_and_a_hub_over_many_groups(spark):
     order = random.Random(1).sample(range(400), 400)
-    pairs = [*zip(order[:150], order[1:150]), *((order[200], leaf) for leaf in order[200:380]), (order[390], order[391])]
+    chain, hub = zip(order[:150], order[1:150]), ((order[200], leaf) for leaf in order[200:380])
+    pairs = [*chain, *hub, (order[390], order[391])]
     links = spark.createDataFrame(pa.table({"node": [a for a, _ in pairs] * 2, "root": [b for _, b in pairs] * 2}))
     expected = {(node, root): 1 for node, root in enumerate(smallest_linked(400, pairs)) if node != root}
     assert bag(components.components(links, links_per_group=60)) == expected

@@ -13,7 +13,7 @@ from tests.llm.support import ODD_ROWS, bag, plan_of
 
 
 def table(spark, rows, *names):
-    return spark.createDataFrame(pa.table({n: pa.array([row[i] for row in rows], pa.int64()) for i, n in enumerate(names)}))
+    return spark.createDataFrame(pa.table([pa.array(column, pa.int64()) for column in zip(*rows)], names))
 
 
 def loads(rows):
@@ -66,7 +66,8 @@ def test_empty_table(no_docs):
 
 def test_levels_and_quotas_by_hand():
     assert sharding.level([10, 0, 4, 30], 11) == [0, 8, 4, 0]
-    assert sharding.quotas({(0, 1): 50, (1, 0): 20, (2, 1): 10}, [90, 80, 70], 100) == {(0, 1): 35, (1, 0): 20, (2, 1): 5}
+    demand = {(0, 1): 50, (1, 0): 20, (2, 1): 10}
+    assert sharding.quotas(demand, [90, 80, 70], 100) == {(0, 1): 35, (1, 0): 20, (2, 1): 5}
 
 
 def test_the_sample_is_even_and_keeps_its_copies_together(spark, sample_dir):

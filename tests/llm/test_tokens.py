@@ -62,8 +62,8 @@ def test_bpe_round_trip_of_odd_rows(odd_docs, no_docs, ranks_path, tiktoken_ids)
 def test_offsets_lead_back_into_the_text(spark, ranks_path):
     encoded = bpe.encode(documents(spark, [(1, "Hello wide world")]), ranks_path)
     assert encoded.first().offsets == [0, 5, 10]
-    assert bpe.decode(encoded.select("doc_id", F.slice("ids", 2, 1).alias("ids")), ranks_path).first().decoded == b" wide"
-    assert bpe.decode(encoded.select("doc_id", F.lit(None).alias("ids")), ranks_path).first().decoded == b""
+    for ids, decoded in ((F.slice("ids", 2, 1), b" wide"), (F.lit(None), b"")):
+        assert bpe.decode(encoded.select("doc_id", ids.alias("ids")), ranks_path).first().decoded == decoded
     with pytest.raises(PythonException, match="another vocabulary"):
         bpe.decode(encoded, vocabulary_path("byte_bpe_multi_50k.tiktoken")).collect()
 
@@ -76,7 +76,8 @@ def test_invalid_bytes_become_replacement_characters(spark, ranks_path):
 def test_bpe_digests_of_odd_rows_and_the_sample(spark, odd_docs, sample_dir, ranks_path, tiktoken_ids):
     def digests(doc_id, text):
         ids = tiktoken_ids(text or "")
-        return doc_id, len(ids), *(hashlib.sha256(t.encode()).hexdigest() for t in (" ".join(map(str, ids)), text or ""))
+        hashed = (" ".join(map(str, ids)), text or "")
+        return doc_id, len(ids), *(hashlib.sha256(part.encode()).hexdigest() for part in hashed)
 
     assert bag(bpe.round_trip(odd_docs, ranks_path)) == Counter(digests(*row) for row in ODD_ROWS)
     result, sample = queries.bpe_round_trip(spark, sample_dir), read_table(spark, sample_dir, "documents")
