@@ -12,8 +12,8 @@ from curbline.sources.tables import PICKUP_DATE, write_table
 def merge_corrections(trips: DataFrame, corrections: DataFrame, table_path: str, ignored_path: str) -> DataFrame:
     """Write the corrected table and the messages set aside, and return the current trips.
 
-    ``trips`` may be the table that an earlier run wrote, if ``table_path`` is a new place. Messages
-    that it has already seen change nothing.
+    ``trips`` may be the table that an earlier run wrote, also at ``table_path`` itself. Messages that
+    it has already seen change nothing.
     """
     check_replaceable(trips.sparkSession, table_path)
     write_table(ignored(corrections), ignored_path)

@@ -15,9 +15,8 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFr
 
 def write_csv_folder(rows: DataFrame, path: str, partition_by: str | None = None) -> None:
     """Replace ``path`` with a folder of CSV files, written in parallel."""
-    files.check_replaceable(rows.sparkSession, path)
-    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
-    (writer.partitionBy(partition_by) if partition_by else writer).csv(path, header=False)
+    writer = rows.write.partitionBy(partition_by) if partition_by else rows.write
+    files.replace_folder(rows.sparkSession, path, lambda folder: writer.csv(folder, header=False))
 
 
 def check_csv_file(spark: SparkSession, path: str) -> None:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -53,6 +53,26 @@ def check_replaceable(spark: SparkSession, path: str) -> None:
             raise FileExistsError(f"{path} is not replaced, as it holds {name}, which no job wrote")
 
 
+def replace_folder(spark: SparkSession, path: str, write: Callable[[str], None]) -> None:
+    """Let ``write`` make the folder ``path``, or a successor that takes its place once it is complete.
+
+    So a write may read the output that it replaces, and one that fails leaves that output as it was.
+    """
+    check_replaceable(spark, path)
+    system, location = _locate(spark, path)
+    if not system.exists(location):
+        write(path)
+        return
+    successor = f"{parent(spark, path)}/_successor-{uuid.uuid4().hex}"
+    with scratch_folder(spark, "_unfinished", within=parent(spark, path)) as draft:
+        write(f"{draft}/output")
+        move_into_place(spark, f"{draft}/output", successor)
+    # Spark's overwrite comes only now, and with no rows. Should the swap be cut short, the successor is still there.
+    no_files = {"partitionOverwriteMode": "static", "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+    spark.sql("SELECT 0 AS part, 0 AS value LIMIT 0").write.options(**no_files).parquet(path, "overwrite", "part")
+    move_into_place(spark, successor, path)
+
+
 def base_folder(spark: SparkSession, path: str) -> str:
     """The deepest existing folder of a folder, file or glob, in the URI spelling of its path."""
     system, location = _locate(spark, path)
@@ -74,9 +94,9 @@ def watcher(spark: SparkSession, files_per_batch: int | None = None) -> DataStre
 
 
 def move_into_place(spark: SparkSession, source: str, target: str) -> None:
-    """Rename a finished file to ``target``, in one step where the file system can.
+    """Rename a finished file or folder to ``target``, in one step where the file system can.
 
-    An earlier file of that name is replaced. A folder of that name is an error and stays as it is.
+    A file replaces an earlier file, and a folder an empty one. Anything else is an error and stays as it is.
     """
     rename_option = _hadoop_class(spark, "Options$Rename")
     origin, destination = _locate(spark, source)[1], _locate(spark, target)[1]
@@ -144,13 +164,13 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def staged(rows: DataFrame) -> Iterator[DataFrame]:
+def staged(rows: DataFrame, partition_by: str | None = None) -> Iterator[DataFrame]:
     """Compute ``rows`` once for all actions of a block, as a table in the shared folder.
 
     For rows as many as the input's: unlike a cache, it takes no executor's space and is lost with none.
     """
     with scratch_folder(rows.sparkSession, "staged") as folder:
-        rows.write.mode("append").parquet(folder)
+        rows.write.mode("append").parquet(folder, partitionBy=partition_by)
         yield rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 

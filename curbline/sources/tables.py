@@ -66,10 +66,8 @@ def one_file_per(rows: DataFrame, column: str) -> DataFrame:
 
 
 def write_table(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
-    """Replace the table at ``path`` with ``rows``, and return the stored table."""
-    files.check_replaceable(rows.sparkSession, path)
-    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
-    writer.parquet(path, partitionBy=partition_by)
+    """Replace the table at ``path`` with ``rows``, which may be read from it, and return the stored table."""
+    files.replace_folder(rows.sparkSession, path, lambda folder: rows.write.parquet(folder, partitionBy=partition_by))
     return read_stored(rows.sparkSession, path, rows.schema)
 
 

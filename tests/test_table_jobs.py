@@ -142,3 +142,10 @@ def test_unusable_corrections_are_set_aside(spark, tmp_path):
         (2, "unknown_kind"),
         (3, "unknown_kind"),
     ]
+
+
+def test_corrections_applied_again_to_their_own_table_change_nothing(spark, tmp_path, odd_dir):
+    messages = read_table(spark, odd_dir, "trip_corrections")
+    paths = str(tmp_path / "trips"), str(tmp_path / "ignored")
+    once = rows_of(merge_corrections(read_table(spark, odd_dir, "trip_records"), messages, *paths), "seq", "origin")
+    assert once and rows_of(merge_corrections(spark.read.parquet(paths[0]), messages, *paths), "seq", "origin") == once
