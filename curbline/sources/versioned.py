@@ -3,11 +3,13 @@
 Plain Parquet has no ``MERGE``. Here a version writes only its changed rows, as a layer of its own,
 and readers take the newest row of each key. Every eighth version folds the last eight into one layer,
 every 64th the last 64, and so on. So reads span few layers, and a row is rewritten only a few times
-however long a stream runs. The folders of outdated layers are reused, so no clean-up job is needed.
+however long a stream runs. The folder of an outdated layer is reused once its retention time has passed,
+so no clean-up job is needed.
 
 A version counts once its note exists, and the note is written last. A writer that stops half way
 therefore leaves the previous version readable, and writing the same version again is harmless.
-There must be one writer at a time. A DataFrame read from the table outlasts two further versions.
+There must be one writer at a time. A DataFrame read from the table stays readable for the retention
+time, however many versions follow, and in any case for two further versions.
 """
 
 from __future__ import annotations
@@ -15,8 +17,10 @@ from __future__ import annotations
 import itertools
 import json
 import re
+import time
 from collections.abc import Mapping, Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, field
+from datetime import timedelta
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,12 +28,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from curbline.operators.lookup import MAX_BROADCAST_ROWS, MAX_LISTED_VALUES
+from curbline.operators.rules import any_of
 from curbline.sources import files
 
 # Clusters the rows of a window table by day, so that a lookup skips the files of other days.
 BY_WINDOW_DAY = "unix_seconds(window_start) div 86400"
 
 FOLDED_AT_ONCE = 8
+RETENTION = timedelta(minutes=15)
+
+# A lookup filters by at most this many ranges of clusters, which Parquet tests against each row group.
+MAX_RANGES = 32
 
 
 @dataclass(frozen=True)
@@ -39,29 +48,38 @@ class Version:
     Attributes:
         layers: The folder of each layer, with the first version that it holds.
         facts: A few values that the writer wants back next time.
+        retired: The folders of outdated layers that readers may still hold, with the time they fell out of use.
     """
 
     number: int
     layers: dict[str, int]
     schema: dict[str, Any]
     facts: dict[str, Any]
+    retired: dict[str, float] = field(default_factory=dict)
 
 
 class VersionedTable:
     """The table in the folder ``path``, with one row per ``keys``.
 
-    ``cluster_by`` is SQL for an integer computed from the keys. Files are sorted by it, and ``lookup``
-    reads only the Parquet row groups that can hold the values asked for.
+    ``cluster_by`` is SQL for an integer, never null, computed from the keys. Files are sorted by it, and
+    ``lookup`` reads only the Parquet row groups that can hold the values asked for.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, keys: Sequence[str], cluster_by: str = "0", fold: int = FOLDED_AT_ONCE
+        self,
+        spark: SparkSession,
+        path: str,
+        keys: Sequence[str],
+        cluster_by: str = "0",
+        fold: int = FOLDED_AT_ONCE,
+        retention: timedelta = RETENTION,
     ) -> None:
         self.spark = spark
         self.path = path
         self.keys = list(keys)
         self.cluster_by = cluster_by
         self.fold = fold
+        self.retention = retention
 
     def latest(self, before: int | None = None) -> Version | None:
         """The newest version, or the newest one numbered below ``before``."""
@@ -85,19 +103,18 @@ class VersionedTable:
     def lookup(self, probe: DataFrame, on: Sequence[str], before: int | None = None) -> DataFrame:
         """The stored rows that agree with some row of ``probe`` in the key columns ``on``.
 
-        An unwritten table gives no rows, with the columns of ``probe``.
+        Null agrees with null. An unwritten table gives no rows, with the columns of ``probe``.
         """
         version = self.latest(before)
         if version is None:
             return probe.limit(0)
         wanted = probe.select(*on).distinct()
-        clusters = wanted.groupBy(F.expr(self.cluster_by).cast("long")).count().take(MAX_LISTED_VALUES + 1)
+        ranges, size = self._ranges(wanted)
         rows = self._stored(version, list(version.layers))
-        if len(clusters) <= MAX_LISTED_VALUES:
-            rows = rows.where(F.col("_cluster").isin([cluster for cluster, _ in clusters]))
-            if sum(size for _, size in clusters) <= MAX_BROADCAST_ROWS:
-                wanted = F.broadcast(wanted)
-        return self._current(rows.join(wanted, list(on), "left_semi"), version)
+        nearby = rows.where(any_of([F.col("_cluster").between(low, high) for low, high in ranges]))
+        agrees = [F.col(f"stored.{name}").eqNullSafe(F.col(f"wanted.{name}")) for name in on]
+        wanted = (F.broadcast(wanted) if size <= MAX_BROADCAST_ROWS else wanted).alias("wanted")
+        return self._current(nearby.alias("stored").join(wanted, agrees, "left_semi"), version)
 
     def replace(self, number: int, rows: DataFrame, facts: Mapping[str, Any] | None = None) -> None:
         """Make ``rows`` the whole table as version ``number``."""
@@ -128,6 +145,19 @@ class VersionedTable:
             changes = self._newest(changes.unionByName(self._stored(previous, folded)), keep_deletes=bool(below))
         self._write(number, changes, below, since, facts)
 
+    def _ranges(self, keys: DataFrame) -> tuple[list[tuple[int, int]], int]:
+        """A few ranges that cover the clusters of ``keys`` and skip the widest gaps, and the number of keys."""
+        cluster = F.expr(self.cluster_by).cast("long")
+        for coarseness in itertools.count(0, 6):
+            cells = keys.groupBy(F.shiftright(cluster, coarseness)).agg(F.min(cluster), F.max(cluster), F.count("*"))
+            found = sorted(row[1:] for row in cells.take(MAX_LISTED_VALUES + 1))
+            if len(found) <= MAX_LISTED_VALUES:
+                break
+        gaps = sorted((low - before[1], at) for at, (before, (low, _, _)) in enumerate(zip(found, found[1:]), 1))
+        cuts = [0, *sorted(at for gap, at in gaps[1 - MAX_RANGES :] if gap > 1), len(found)]
+        ranges = [(found[first][0], found[last - 1][1]) for first, last in zip(cuts, cuts[1:]) if found]
+        return ranges, sum(size for _, _, size in found)
+
     def _notes(self) -> dict[int, str]:
         paths = files.matching(self.spark, f"{self.path}/slot-*/_version-*.json")
         return {int(re.search(r"(\d+)\.json$", path)[1]): path for path in paths}
@@ -159,8 +189,12 @@ class VersionedTable:
         if notes and number not in (max(notes), max(notes) + 1):
             raise ValueError(f"{self.path} is at version {max(notes)} and cannot take version {number}")
         recent = [self._version(notes[earlier]) for earlier in (number - 2, number - 1) if earlier in notes]
-        in_use = {folder for version in recent for folder in version.layers}
-        folder = next(f"slot-{slot}" for slot in itertools.count() if f"slot-{slot}" not in in_use)
+        now, retired = time.time(), dict(recent[-1].retired) if recent else {}
+        retired = {folder: at for folder, at in retired.items() if now - at < self.retention.total_seconds()}
+        in_use = {*retired, *(folder for version in recent for folder in version.layers)}
+        free = (f"slot-{slot}" for slot in itertools.count() if f"slot-{slot}" not in in_use)
+        folder = notes[number].split("/")[-2] if number in notes else next(free)
         rows.sortWithinPartitions("_cluster").write.mode("overwrite").parquet(f"{self.path}/{folder}")
-        note = Version(number, {**below, folder: since}, rows.schema.jsonValue(), dict(facts or {}))
+        retired |= dict.fromkeys(recent[-1].layers.keys() - below.keys() if recent else (), time.time())
+        note = Version(number, {**below, folder: since}, rows.schema.jsonValue(), dict(facts or {}), retired)
         files.write_note(self.spark, f"{self.path}/{folder}/_version-{number}.json", json.dumps(asdict(note)))

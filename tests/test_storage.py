@@ -1,6 +1,7 @@
 """The keyed table and the shared folder."""
 
 import random
+from datetime import timedelta
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -13,7 +14,7 @@ from curbline.sources import files
 from curbline.sources.csv import write_csv_folder
 from curbline.sources.tables import write_table
 from curbline.sources.versioned import VersionedTable
-from tests.support import lines_in, rows_of, write_lines
+from tests.support import lines_in, plan_of, rows_of, write_lines
 
 
 def pairs(spark, mapping):
@@ -22,7 +23,7 @@ def pairs(spark, mapping):
 
 
 def test_follows_a_dictionary_through_folds_of_every_size(spark, tmp_path):
-    table = VersionedTable(spark, str(tmp_path), ["key"], cluster_by="key div 4", fold=3)
+    table = VersionedTable(spark, str(tmp_path), ["key"], cluster_by="key div 4", fold=3, retention=timedelta(0))
     rng, model, layers = random.Random(1), {}, []
     for number in range(12):
         earlier = dict(model)
@@ -42,8 +43,26 @@ def test_follows_a_dictionary_through_folds_of_every_size(spark, tmp_path):
     assert len(list(tmp_path.iterdir())) <= 6
 
 
-def test_a_reader_outlasts_two_further_versions(spark, tmp_path):
-    table, readers = VersionedTable(spark, str(tmp_path), ["key"]), []
+def test_a_reader_outlasts_any_number_of_versions_within_the_retention_time(spark, tmp_path):
+    table, readers = VersionedTable(spark, str(tmp_path), ["key"], fold=2), []
+    for number in (*range(6), *range(5, 12)):
+        table.upsert(number, pairs(spark, {0: number}))
+        readers.append(table.read())
+    assert [rows_of(readers[place], "value") for place in (0, 1, 2, 12)] == [[(0,)], [(1,)], [(2,)], [(11,)]]
+    assert len(list(tmp_path.iterdir())) == 12
+
+
+def test_a_lookup_of_very_many_clusters_is_still_pruned_and_broadcast(spark, tmp_path):
+    table = VersionedTable(spark, str(tmp_path), ["key"], cluster_by="key")
+    table.replace(0, pairs(spark, dict.fromkeys(range(9000), 1)))
+    wanted = [*range(0, 3000, 2), 8990]
+    found = table.lookup(pairs(spark, dict.fromkeys(wanted)), ["key"])
+    assert "BroadcastHashJoin" in plan_of(found) and "_cluster" in plan_of(found).split("PushedFilters")[1]
+    assert rows_of(found, "key") == [(key,) for key in wanted]
+
+
+def test_without_retention_a_reader_outlasts_two_further_versions(spark, tmp_path):
+    table, readers = VersionedTable(spark, str(tmp_path), ["key"], retention=timedelta(0)), []
     for number in range(5):
         table.replace(number, pairs(spark, {0: number}))
         readers.append(table.read())
@@ -90,6 +109,20 @@ def test_output_replaces_a_failed_run_but_no_other_files(spark, tmp_path, write)
     assert not any(Path(path).exists() for path in leftovers)
 
 
+@pytest.mark.parametrize("write, kind", [(write_table, "parquet"), (write_csv_folder, "csv")])
+def test_output_may_be_read_from_its_own_place_and_survives_a_failed_write(spark, tmp_path, write, kind):
+    def stored():
+        return spark.read.schema("id long").format(kind).load(path)
+
+    path = str(tmp_path / "out")
+    write(spark.range(3), path)
+    write(stored().select((F.col("id") + 10).alias("id")), path)
+    with pytest.raises(SparkRuntimeException):
+        write(spark.range(3).select(F.when(F.col("id") < 2, 0).otherwise(F.raise_error("lost")).alias("id")), path)
+    assert rows_of(stored()) == [(10,), (11,), (12,)]
+    assert [child.name for child in tmp_path.iterdir()] == ["out"]
+
+
 def test_work_folders_lie_in_the_folder_that_the_session_names(spark):
     shared = spark.conf.get("spark.checkpoint.dir")
     first, second = (files.new_work_folder(spark, "job") for _ in range(2))
