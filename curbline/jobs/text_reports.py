@@ -1,12 +1,14 @@
 """The file-to-file reports: trip text files in, one headerless CSV file per report out.
 
 The files are scanned once, however many reports there are. Each task reduces its split of a file to
-window summaries and the few lines that it cannot read. All outputs come from that small digest.
+window summaries and the few lines that it cannot read. All outputs come from that digest, which
+is written to the shared folder once, with the two kinds of rows apart.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from contextlib import AbstractContextManager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,8 +24,8 @@ from curbline.operators.decode import (
 )
 from curbline.operators.rules import STANDARD_RULES, ReportRule, check_names
 from curbline.operators.windows import SUMMARY_COLUMNS, WINDOW_KEYS, merge_summaries, summarise_trips
-from curbline.session import cached
 from curbline.sources.csv import check_csv_file, read_csv, write_csv_file
+from curbline.sources.files import staged
 from curbline.sources.tables import write_table
 from curbline.sources.text import arrival, read_lines
 
@@ -31,35 +33,49 @@ from curbline.sources.text import arrival, read_lines
 REJECTS = "rejected"
 
 
-def _verdict(rule: ReportRule) -> Column:
-    """What a decoded line is to a rule: null if it is readable and does not count."""
-    verdict = F.struct(
+def _counted(rule: ReportRule) -> Column:
+    """The window in which a decoded line counts for a rule, or null."""
+    entry = F.struct(
+        F.lit(rule.name).alias("job"), rule.window_start().alias("window_start"), F.lit(False).alias("is_bad")
+    )
+    return F.when(~malformed(rule.fields) & rule.passes(), entry)
+
+
+def _faults(rule: ReportRule) -> Column:
+    return F.struct(
         F.lit(rule.name).alias("job"),
-        rule.window_start().alias("window_start"),
         first_bad_field(rule.fields).alias("bad_field"),
         rule.is_stopped().alias("stops_job"),
     )
-    return F.when(malformed(rule.fields) | rule.passes(), verdict)
 
 
 def digest_lines(lines: DataFrame, rules: Sequence[ReportRule], repair_times: bool = False) -> DataFrame:
-    """Per ``job`` and split, one trip summary for each window and one row for each unreadable line.
+    """Per split, one trip summary for each ``job`` and window, and one row for each line that ``is_bad``.
 
     Within a split the arrival order is a plain number, so Spark hashes the lines and never sorts them.
+    A bad line is carried once, with its ``faults`` for all jobs.
     """
     check_names(rules)
     fields = set().union(*(rule.fields for rule in rules))
     decoded = decode_lines(lines, fields, repair_times)
     if "passenger_count" not in fields:
         decoded = decoded.withColumn("passenger_count", F.lit(None).cast("int"))
-    is_bad = F.col("bad_field").isNotNull()
-    verdicts = (
-        decoded.select("*", F.inline(F.array(*map(_verdict, rules))))
-        .where(F.col("job").isNotNull())
-        .withColumns({"line": F.when(is_bad, F.col("line")), "bad_row": F.when(is_bad, F.col("split_row"))})
+    unreadable = F.expr("struct(string(NULL) AS job, timestamp(NULL) AS window_start, true AS is_bad)")
+    details = {name: F.col(name) for name in ("file_name", "line")}
+    details |= {"bad_row": F.col("split_row"), "faults": F.array(*map(_faults, rules))}
+    entries = (
+        decoded.select("*", F.inline(F.array(*map(_counted, rules), F.when(malformed(fields), unreadable))))
+        .where(F.col("is_bad").isNotNull())
+        .withColumns({name: F.when(F.col("is_bad"), value) for name, value in details.items()})
     )
-    keys = ["job", "file_name", "split_start", *WINDOW_KEYS, "bad_row", "line", "bad_field", "stops_job"]
-    return summarise_trips(verdicts, keys, order="split_row")
+    return summarise_trips(entries, ["is_bad", "job", "path", "split_start", *WINDOW_KEYS, *details], "split_row")
+
+
+def stored_digest(
+    lines: DataFrame, rules: Sequence[ReportRule], repair_times: bool = False
+) -> AbstractContextManager[DataFrame]:
+    """The digest for the length of a block. Bad lines grow with the input, so no executor caches them."""
+    return staged(digest_lines(lines, rules, repair_times), partition_by="is_bad")
 
 
 def set_aside(digest: DataFrame, strict: bool = False) -> DataFrame:
@@ -68,7 +84,8 @@ def set_aside(digest: DataFrame, strict: bool = False) -> DataFrame:
     ``stops_job`` marks those that would have counted, or for which that cannot be told. With
     ``strict``, the first such line raises ``MalformedLineError``.
     """
-    rejects = digest.where(F.col("bad_field").isNotNull()).withColumn("reason", fault())
+    per_job = digest.where("is_bad").select("path", "split_start", "bad_row", "file_name", "line", F.inline("faults"))
+    rejects = per_job.where(F.col("bad_field").isNotNull()).withColumn("reason", fault())
     if strict:
         fail_on_first(rejects.where("stops_job"), arrival("bad_row"))
     return rejects.select("job", "file_name", "line", "bad_field", "reason", "stops_job")
@@ -77,7 +94,7 @@ def set_aside(digest: DataFrame, strict: bool = False) -> DataFrame:
 def split_summaries(digest: DataFrame, rule: ReportRule) -> DataFrame:
     """The rule's summaries per split, with arrival keys that let ``merge_summaries`` combine them."""
     return (
-        digest.where((F.col("job") == rule.name) & F.col("bad_field").isNull())
+        digest.where(~F.col("is_bad") & (F.col("job") == rule.name))
         .withColumns({name: arrival(name) for name in ("first_arrival", "last_arrival")})
         .select(*WINDOW_KEYS, *SUMMARY_COLUMNS)
     )
@@ -93,7 +110,7 @@ def _run(
 ) -> None:
     for path in outputs.values():
         check_csv_file(spark, path)
-    with cached(digest_lines(read_lines(spark, input_path), list(outputs), leniency.repair_times)) as digest:
+    with stored_digest(read_lines(spark, input_path), list(outputs), leniency.repair_times) as digest:
         write_table(set_aside(digest, leniency.strict), rejects_path)
         for rule, path in outputs.items():
             write_csv_file(rule.printed(merge_summaries(split_summaries(digest, rule))), path)

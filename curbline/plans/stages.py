@@ -15,33 +15,25 @@ from curbline.plans.common import NEW_YEAR, split_at, stored, trip_lines, trip_r
 from curbline.plans.streams import report_feed
 from curbline.sources.csv import read_csv, write_csv_file, write_csv_folder
 from curbline.sources.files import new_work_folder
-from curbline.sources.replay import (
-    replay_records,
-    replay_text,
-    replayed_files,
-    with_archive_ids,
-    with_archive_names,
-    write_by_file,
-)
-from curbline.sources.text import numbered_lines, read_lines
+from curbline.sources.replay import replay_records, replay_text, replayed_files
+from curbline.sources.text import read_lines
 from curbline.streaming.archive import CopyStream
 from curbline.streaming.base import StreamJob
 from curbline.streaming.windows import LIVE_DELAY, ClosedWindowCsvStream, LiveReportStream
 
 
 def scan_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The lines as the text source reads and numbers them."""
-    archive = trip_lines(spark, data_dir)
-    with replayed_files(archive) as folder, numbered_lines(read_lines(spark, folder)) as lines:
-        return with_archive_ids(stored(lines, "lines"), archive)
+    """The lines as the text source reads them."""
+    with replayed_files(trip_lines(spark, data_dir)) as folder:
+        lines = read_lines(spark, folder)
+        return stored(lines.select(F.col("archived_id").alias("line_id"), "file_name", "line"), "lines")
 
 
 def scan_lines_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines as the folder watcher reads them, each once across restarts."""
-    archive = trip_lines(spark, data_dir)
     job = CopyStream(spark, new_work_folder(spark, "lines-stream"), "file_name string, line string")
-    replay_text(job.catch_up, archive, write_by_file)
-    return with_archive_names(job.result(), archive)
+    replay_text(job.catch_up, trip_lines(spark, data_dir))
+    return job.result()
 
 
 def split_fields(spark: SparkSession, data_dir: str) -> DataFrame:

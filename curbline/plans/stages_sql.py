@@ -18,9 +18,9 @@ from curbline.plans.common_sql import (
 _REPLAYED_LINE = "translate(line, chr(10) || chr(13), '␊␍') AS line"
 _TRIP = "seq, vendor_id, pickup_ts, dropoff_ts, passenger_count, rate_code"
 
-SCAN_LINES = f"SELECT line_id, file_name, {_REPLAYED_LINE} FROM trip_lines"
+SCAN_LINES = "SELECT line_id, file_name, line FROM trip_lines"
 
-SCAN_LINES_STREAM = f"SELECT file_name, {_REPLAYED_LINE} FROM trip_lines"
+SCAN_LINES_STREAM = "SELECT file_name, line FROM trip_lines"
 
 SPLIT_FIELDS = f"""
 WITH {LINES}
@@ -100,7 +100,8 @@ SINK_CSV_SINGLE_FILE = f"WITH {RECORDS} {long_lines()}"
 def _two_batches(view: str, window_hours: int, delay_hours: int) -> str:
     """Views ``late`` and ``emitted`` for a stream whose second batch begins at New Year.
 
-    Spark's watermark starts at the epoch, so that earlier windows are closed from the outset.
+    Spark's watermark starts at the epoch, so that earlier windows are closed from the outset. Only
+    ``trusted`` trips move it, but all count.
     """
     closes_at = f"window_start + INTERVAL {window_hours + delay_hours} HOUR"
     return f"""
@@ -112,7 +113,7 @@ verdicts AS (
            AND {closes_at} <= (SELECT max(event_time) FROM trusted WHERE received_at < {NEW_YEAR}),
         false
     ) AS is_late
-    FROM trusted
+    FROM {view}
 ),
 late AS (SELECT * FROM verdicts WHERE is_late),
 emitted AS (SELECT * FROM verdicts WHERE NOT is_late AND {closes_at} <= (SELECT max(event_time) FROM trusted))"""
@@ -124,5 +125,5 @@ STREAM_WATERMARK = f"WITH {RECORDS}, {_two_batches('long', 3, 0)} {long_lines('e
 
 STREAM_LATE_ROWS = f"""
 WITH {RECORDS}, {_two_batches("airport", 1, 0)}
-SELECT vendor_id, window_start, count(*) AS late_trips FROM late GROUP BY 1, 2
+SELECT vendor_id, window_start, count(*) AS late_trips FROM late WHERE event_time <= received_at GROUP BY 1, 2
 """

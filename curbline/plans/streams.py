@@ -18,13 +18,13 @@ from curbline.operators.decode import TRIP_FIELDS
 from curbline.operators.rules import AIRPORT, LONG, STANDARD_RULES, ReportRule
 from curbline.plans.common import card_tips_report, trip_corrections, trip_lines, trip_records
 from curbline.sources.files import new_work_folder
-from curbline.sources.replay import replay_records, replay_text, split_deliveries, with_archive_names, write_by_file
+from curbline.sources.replay import replay_records, replay_text, split_deliveries
 from curbline.streaming.activity import SessionStream, SilenceStream
-from curbline.streaming.base import StreamJob, await_all
+from curbline.streaming.base import SUMMARY_PARTITIONS, StreamJob, await_all
 from curbline.streaming.heavy_routes import HeavyRouteStream
 from curbline.streaming.ordered import EarlyAlertStream, OnTimeStream
 from curbline.streaming.revisions import CorrectedReportStream, DeduplicatedReportStream
-from curbline.streaming.text import IngestStream, TextReportStream, combine_ledger
+from curbline.streaming.text import IngestStream, TextReportStream
 from curbline.streaming.windows import DeadlineStream, LiveReportStream, WindowReportStream
 
 SLIDE = timedelta(minutes=15)
@@ -61,9 +61,9 @@ def long_trips_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_trips_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The per-file ledger of a stream that loads arriving text files into the typed table."""
-    lines, job = trip_lines(spark, data_dir), IngestStream(spark, new_work_folder(spark, "ingest-stream"))
-    replay_text(job.catch_up, lines, write_by_file)
-    return combine_ledger(with_archive_names(job.result(), lines))
+    job = IngestStream(spark, new_work_folder(spark, "ingest-stream"))
+    replay_text(job.catch_up, trip_lines(spark, data_dir))
+    return job.result()
 
 
 def custom_window_report_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,7 +75,8 @@ def custom_window_report_stream(spark: SparkSession, data_dir: str) -> DataFrame
 
 def airport_sliding_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each vendor's airport total of the last hour, every 15 minutes."""
-    job = WindowReportStream(spark, new_work_folder(spark, "sliding"), replace(AIRPORT.definition(), slide=SLIDE))
+    report = replace(AIRPORT.definition(), slide=SLIDE)
+    job = WindowReportStream(spark, new_work_folder(spark, "sliding"), report, SUMMARY_PARTITIONS)
     return _replayed(job, report_feed(spark, data_dir)).select(
         "vendor_id", "window_start", F.col("trip_count").alias("trips"), "passengers", "first_pickup", "last_dropoff"
     )

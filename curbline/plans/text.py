@@ -14,7 +14,7 @@ from curbline.operators.decode import SET_ASIDE, Leniency, decode_lines, rejecte
 from curbline.operators.rules import AIRPORT, LONG, ReportRule
 from curbline.plans.common import stored, trip_lines
 from curbline.sources.files import new_work_folder, staged
-from curbline.sources.replay import replayed_files, with_archive_ids
+from curbline.sources.replay import replayed_files
 
 
 def _file_to_file(spark: SparkSession, data_dir: str, rule: ReportRule) -> DataFrame:
@@ -55,10 +55,9 @@ def both_reports_repaired(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed table loaded from the text files; malformed lines go to a quarantine beside it."""
-    lines, work = trip_lines(spark, data_dir), new_work_folder(spark, "ingest")
-    with replayed_files(lines) as folder:
-        table = ingest(spark, folder, f"{work}/trips", f"{work}/quarantine")
-    return with_archive_ids(table, lines)
+    work = new_work_folder(spark, "ingest")
+    with replayed_files(trip_lines(spark, data_dir)) as folder:
+        return ingest(spark, folder, f"{work}/trips", f"{work}/quarantine").drop("line_number")
 
 
 def rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:

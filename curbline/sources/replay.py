@@ -10,14 +10,13 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampType
 
-from curbline.operators.lookup import broadcast_if_small
-from curbline.operators.running import BLOCK, cut_points, with_block, with_rank
+from curbline.operators.running import cut_points
 from curbline.session import shuffle_partitions
-from curbline.sources import files
+from curbline.sources import files, labels
 from curbline.sources.text import watch_lines
 
 # Enough for a stream to be stopped and resumed. Each further delivery may cost a scan of the archive.
@@ -26,8 +25,6 @@ DELIVERIES = 2
 # Spark numbers the files of a write with five digits, so only this many sort by name.
 MAX_ORDERED_FILES = 100_000
 
-BYTE_ORDER_MARK = "\ufeff"
-
 
 def split_deliveries(table: DataFrame, order: str, deliveries: int = DELIVERIES) -> list[DataFrame]:
     """Cut a table into consecutive deliveries of similar size along an integer or instant column."""
@@ -57,68 +54,25 @@ def replay_records(run: Callable[..., object], *feeds: Sequence[DataFrame]) -> N
             run(*(spark.readStream.schema(feed[0].schema).parquet(inbox) for feed, inbox in zip(feeds, inboxes)))
 
 
-def _as_text(opens_file: Column) -> Column:
-    """A ``line`` as it must be written to be read back."""
-    line = F.col("line")
-    # A text file cannot hold a line break inside a line, so one is written as its printable symbol.
-    text = F.when(line.contains("\n") | line.contains("\r"), F.translate(line, "\n\r", "␊␍")).otherwise(line)
-    # Readers take a mark at the start of a file for its signature, which must not cost the line its own.
-    return F.when(opens_file & line.startswith(BYTE_ORDER_MARK), F.concat(F.lit(BYTE_ORDER_MARK), text)).otherwise(text)
-
-
 def write_in_order(lines: DataFrame, folder: str) -> None:
-    """Write archived lines as text files of similar size, whose names and contents follow ``line_id``."""
+    """Write archived lines as labelled text files of similar size, whose names and contents follow ``line_id``."""
     limit = [MAX_ORDERED_FILES] if shuffle_partitions(lines.sparkSession) > MAX_ORDERED_FILES else []
     in_order = lines.repartitionByRange(*limit, "line_id").sortWithinPartitions("line_id")
-    # The low 33 bits of this id count the rows of a task.
-    opens_file = F.monotonically_increasing_id() % 2**33 == 0
-    in_order.select(_as_text(opens_file)).write.option("maxRecordsPerFile", 0).text(folder)
-
-
-def write_by_file(lines: DataFrame, folder: str) -> None:
-    """Write archived lines as text files that each hold lines of one ``file_name`` only.
-
-    A large file is written in pieces by many tasks. Not every name is safe in a path, so a piece is
-    named after its block and the hash of the name.
-    """
-    opens_file = F.row_number().over(Window.partitionBy(BLOCK, "source").orderBy("line_id")) == 1
-    pieces = with_block(lines, "line_id").withColumn("source", F.md5("file_name"))
-    texts = pieces.select(BLOCK, "source", _as_text(opens_file))
-    texts.write.option("maxRecordsPerFile", 0).partitionBy(BLOCK, "source").text(folder)
-
-
-def with_archive_names(rows: DataFrame, lines: DataFrame) -> DataFrame:
-    """Turn the ``file_name`` of pieces from ``write_by_file`` back into the archive's."""
-    names = lines.select("file_name").distinct().withColumn("source", F.md5("file_name"))
-    source = F.substring_index(F.substring_index("file_name", "source=", -1), "/", 1)
-    tagged = rows.withColumn("source", source).drop("file_name")
-    return tagged.join(broadcast_if_small(names), "source").select(*rows.columns)
+    in_order.select(labels.labelled_line()).write.option("maxRecordsPerFile", 0).text(folder + labels.FOLDER_SUFFIX)
 
 
 @contextmanager
 def replayed_files(lines: DataFrame) -> Iterator[str]:
     """A folder that holds all archived lines as text files, for the length of a block."""
     with files.scratch_folder(lines.sparkSession, "replay") as root:
-        write_in_order(lines, f"{root}/lines")
-        yield f"{root}/lines"
-
-
-def with_archive_ids(numbered: DataFrame, lines: DataFrame) -> DataFrame:
-    """Give rows read from ``replayed_files`` the ``line_id`` and ``file_name`` of the archive again.
-
-    The n-th line of the replay is the archived line with the n-th lowest ``line_id``.
-    """
-    ranked = with_rank(with_block(lines.select("line_id", "file_name"), "line_id"), [], "line_id")
-    read = numbered.drop("file_name", "line_number").withColumnRenamed("line_id", "rank")
-    return ranked.drop("group_size").join(read, "rank").drop("rank")
+        write_in_order(lines, f"{root}/all")
+        yield root
 
 
-def replay_text(
-    run: Callable[[DataFrame], object], lines: DataFrame, write: Callable[[DataFrame, str], None] = write_in_order
-) -> None:
+def replay_text(run: Callable[[DataFrame], object], lines: DataFrame) -> None:
     """Deliver archived lines to a watched folder in turns, calling ``run`` on its stream after each."""
     spark = lines.sparkSession
     with files.scratch_folder(spark, "replay") as inbox:
         for turn, delivery in enumerate(split_deliveries(lines, "line_id")):
-            write(delivery, f"{inbox}/delivery-{turn:06d}")
+            write_in_order(delivery, f"{inbox}/delivery-{turn:06d}")
             run(watch_lines(spark, inbox))

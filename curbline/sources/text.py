@@ -1,9 +1,12 @@
 """Trip text files, read with their arrival order.
 
-Lines arrive by file name and then by position in the file. Spark cuts large files into splits and
-reads them in parallel, so a position has two parts: ``split_start``, the byte at which the split
+Lines arrive by the ``path`` of their file and then by position in it. Spark cuts large files into splits
+and reads them in parallel, so a position has two parts: ``split_start``, the byte at which the split
 begins, and ``split_row``, a number that rises by one from line to line within it.
 
+A line's ``file_name`` is that path, unless the line is replayed from an archive and labelled with the
+name and the ``archived_id`` that it has there.
+
 A byte order mark at the very start of a file is its encoding signature, not part of the first line.
 """
 
@@ -17,19 +20,24 @@ from pyspark.sql import functions as F
 
 from curbline.operators.lookup import broadcast_if_small
 from curbline.session import cached
-from curbline.sources import files
+from curbline.sources import files, labels
 
 
 def _located(text: DataFrame, path: str) -> DataFrame:
-    """Give each line the name of its file, relative to the input folder, and the start of its split."""
+    """Give each line the path of its file, relative to the input folder, and the start of its split."""
     base = files.base_folder(text.sparkSession, path)
     uri = F.col("_metadata.file_path")
     name = F.substring(uri, F.instr(uri, base) + len(base), F.lit(2**31 - 1))
     decoded = F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
+    relative = F.when(uri.contains("%"), decoded).otherwise(name)
+    is_labelled = uri.contains(f"{labels.FOLDER_SUFFIX}/")
+    archived_id, file_name, line = labels.parts_of(F.col("value"))
     return text.select(
-        F.when(uri.contains("%"), decoded).otherwise(name).alias("file_name"),
+        relative.alias("path"),
         F.col("_metadata.file_block_start").alias("split_start"),
-        F.col("value").alias("line"),
+        F.when(is_labelled, archived_id).alias("archived_id"),
+        F.when(is_labelled, file_name).otherwise(relative).alias("file_name"),
+        F.when(is_labelled, line).otherwise(F.col("value")).alias("line"),
     )
 
 
@@ -54,12 +62,12 @@ def watch_lines(spark: SparkSession, folder: str, files_per_batch: int | None =
 
 def arrival(split_row: str = "split_row") -> Column:
     """A value that orders lines by arrival, given the column that holds their row in the split."""
-    return F.struct("file_name", "split_start", F.col(split_row).alias("split_row"))
+    return F.struct(F.col("path").alias("file_name"), "split_start", F.col(split_row).alias("split_row"))
 
 
 def _numbering(lines: DataFrame, after: int) -> DataFrame:
     """Per split, what to add to ``split_row`` to get ``line_number`` and ``line_id``."""
-    splits = lines.groupBy("file_name", "split_start").agg(
+    splits = lines.where(F.col("archived_id").isNull()).groupBy("path", "split_start").agg(
         F.count("*").alias("size"), F.min("split_row").alias("first_row")
     )
 
@@ -68,10 +76,10 @@ def _numbering(lines: DataFrame, after: int) -> DataFrame:
         return F.sum("size").over(order) - F.col("size") - F.col("first_row") + 1
 
     return splits.select(
-        "file_name",
+        "path",
         "split_start",
-        shift(Window.partitionBy("file_name").orderBy("split_start")).alias("line_number"),
-        (shift(Window.orderBy("file_name", "split_start")) + after).alias("line_id"),
+        shift(Window.partitionBy("path").orderBy("split_start")).alias("line_number"),
+        (shift(Window.orderBy("path", "split_start")) + after).alias("line_id"),
     )
 
 
@@ -81,10 +89,12 @@ def numbered_lines(lines: DataFrame, after: int = 0) -> Iterator[DataFrame]:
 
     Both count from one, ``line_id`` going on from ``after``, and neither depends on how the files
     were split. ``lines`` must still hold every line. They are computed once and are not shuffled.
+    An archived line keeps its id instead, and has no ``line_number``, which archives do not record.
     """
     with files.staged(lines) as stored, cached(_numbering(stored, after)) as shifts:
         yield (
-            stored.join(broadcast_if_small(shifts), ["file_name", "split_start"])
-            .withColumns({name: F.col(name) + F.col("split_row") for name in ("line_number", "line_id")})
-            .drop("split_start", "split_row")
+            stored.join(broadcast_if_small(shifts), ["path", "split_start"], "left")
+            .withColumn("line_number", F.col("line_number") + F.col("split_row"))
+            .withColumn("line_id", F.coalesce("archived_id", F.col("line_id") + F.col("split_row")))
+            .drop("path", "split_start", "split_row", "archived_id")
         )

@@ -12,13 +12,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from curbline.jobs.ingest import accepted_trips, decode_for_loading, quarantined_lines
-from curbline.jobs.text_reports import REJECTS, digest_lines, set_aside, split_summaries
+from curbline.jobs.text_reports import REJECTS, set_aside, split_summaries, stored_digest
 from curbline.operators.decode import SET_ASIDE, Leniency, malformed
 from curbline.operators.rules import ReportRule
 from curbline.operators.windows import WINDOW_KEYS, merge_summaries
 from curbline.session import cached
 from curbline.sources.csv import read_csv, write_csv_file
 from curbline.sources.text import numbered_lines, with_split_row
+from curbline.sources.versioned import BY_WINDOW_DAY
 from curbline.streaming.base import BatchwiseJob
 
 LEDGER_SCHEMA = (
@@ -31,7 +32,8 @@ class TextReportStream(BatchwiseJob):
     """Keeps ``<name>.csv`` complete for each rule as files arrive. Late lines and open windows count.
 
     After every batch a file equals what the batch job gives for the files seen so far. Malformed
-    lines are appended to the table ``rejected``, or stop a strict stream before their batch.
+    lines are appended to the table ``rejected``, or stop a strict stream before their batch. A batch
+    reads and writes only the windows that it touches, and a file only if one of its lines changes.
     """
 
     def __init__(
@@ -39,7 +41,7 @@ class TextReportStream(BatchwiseJob):
     ) -> None:
         super().__init__(spark, folder)
         self.leniency = leniency
-        self.summaries = {rule: self.table(f"summaries/{rule.name}", WINDOW_KEYS) for rule in rules}
+        self.summaries = {rule: self.table(f"summaries/{rule.name}", WINDOW_KEYS, BY_WINDOW_DAY) for rule in rules}
 
     def report_path(self, rule: ReportRule) -> str:
         """The CSV file of a rule."""
@@ -56,13 +58,15 @@ class TextReportStream(BatchwiseJob):
         return super().writers(feed)
 
     def apply(self, batch: DataFrame, number: int) -> None:
-        with cached(digest_lines(with_split_row(batch), list(self.summaries), self.leniency.repair_times)) as digest:
+        with stored_digest(with_split_row(batch), list(self.summaries), self.leniency.repair_times) as digest:
             self.append(REJECTS, number, set_aside(digest, self.leniency.strict))
             for rule, summaries in self.summaries.items():
                 arrived = split_summaries(digest, rule)
-                stored = summaries.read(before=number, like=arrived)
-                summaries.replace(number, merge_summaries(stored.unionByName(arrived)))
-                write_csv_file(rule.printed(summaries.read()), self.report_path(rule))
+                stored = summaries.lookup(arrived, WINDOW_KEYS, before=number)
+                with cached(merge_summaries(stored.unionByName(arrived))) as touched:
+                    summaries.upsert(number, touched)
+                    if not touched.where(rule.is_reported()).isEmpty():
+                        write_csv_file(rule.printed(summaries.read()), self.report_path(rule))
 
     def result(self, rule: ReportRule | None = None) -> DataFrame:
         """The rows in the CSV file of a rule, by default the first."""
@@ -96,6 +100,7 @@ class IngestStream(BatchwiseJob):
                 F.min(F.when(sound, F.col("pickup_ts"))).alias("earliest_pickup"),
                 F.max(F.when(sound, F.col("pickup_ts"))).alias("latest_pickup"),
             )
+            entries = _combine(entries.unionByName(self.ledger.lookup(entries, ["file_name"], before=number)))
             self.ledger.upsert(number, entries, facts={"lines": lines_before + numbered.count()})
 
     def result(self) -> DataFrame:
@@ -103,7 +108,7 @@ class IngestStream(BatchwiseJob):
         return self.ledger.read() if self.ledger.latest() else self.spark.createDataFrame([], LEDGER_SCHEMA)
 
 
-def combine_ledger(entries: DataFrame) -> DataFrame:
+def _combine(entries: DataFrame) -> DataFrame:
     """Add up the ledger entries that share a ``file_name``, as for a delivery that came in pieces."""
     return entries.groupBy("file_name").agg(
         *(F.sum(name).alias(name) for name in ("accepted", "rejected", "passengers")),

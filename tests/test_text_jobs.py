@@ -4,13 +4,16 @@ import gzip
 from dataclasses import replace
 
 import pytest
+from pyspark.sql import functions as F
 
 from curbline.analysis.lines import check_strict_run
 from curbline.jobs.ingest import ingest
-from curbline.jobs.text_reports import run_report, run_reports
+from curbline.jobs.text_reports import run_report, run_reports, stored_digest
 from curbline.operators.decode import STRICT, Leniency, MalformedLineError
-from curbline.operators.rules import AIRPORT, LONG
+from curbline.operators.rules import AIRPORT, LONG, STANDARD_RULES
 from curbline.session import session_settings
+from curbline.sources.replay import replayed_files
+from curbline.sources.tables import read_table
 from curbline.sources.text import numbered_lines, read_lines
 from tests.support import lines_in, rows_of, table, write_lines
 
@@ -255,3 +258,22 @@ def test_ingest_accounts_for_every_line_and_feeds_the_reports(spark, tmp_path):
 def test_a_missing_path_gives_the_usage(spark, tmp_path):
     with pytest.raises(ValueError, match="usage"):
         run_reports(spark, str(tmp_path), "")
+
+
+def test_replayed_lines_are_stored_with_their_own_names_ids_and_texts(spark, tmp_path, odd_dir):
+    archive, quarantine = read_table(spark, odd_dir, "trip_lines"), str(tmp_path / "quarantine")
+    with replayed_files(archive) as folder:
+        loaded = ingest(spark, folder, str(tmp_path / "trips"), quarantine)
+        run_report(spark, AIRPORT, folder, str(tmp_path / "airport.csv"))
+    bad_lines = spark.read.parquet(quarantine)
+    stored = loaded.select("line_id", "file_name").union(bad_lines.select("line_id", "file_name"))
+    assert rows_of(stored) == rows_of(archive, "line_id", "file_name")
+    expected = rows_of(archive.join(bad_lines, "line_id", "left_semi"), "file_name", "line")
+    assert any("\n" in line for _, line in expected) and rows_of(bad_lines, "file_name", "line") == expected
+    assert rows_of(spark.read.parquet(str(tmp_path / "airport.csv.rejected")), "file_name", "line") == expected
+
+
+def test_a_bad_line_is_carried_once_for_all_reports_and_not_cached(spark, tmp_path):
+    lines = read_lines(spark, write_lines(tmp_path / "a.csv", ["broken on purpose"]))
+    with stored_digest(lines, STANDARD_RULES) as digest:
+        assert rows_of(digest, "line", F.size("faults")) == [("broken on purpose", 2)] and not digest.is_cached
