@@ -1,8 +1,8 @@
 """Streams in which a later row can take back what an earlier one contributed.
 
 A window's first and last trip cannot be undone from its summary. These jobs therefore store the
-counted trips, clustered by day, and summarise anew just the windows that a batch touches. Rows may
-arrive in any order.
+counted trips. New trips are merged into their window's summary, and only a window that loses a trip
+is summarised anew from its stored ones. Rows may arrive in any order.
 """
 
 from __future__ import annotations
@@ -14,14 +14,20 @@ from curbline.operators.corrections import messages, standing_versions
 from curbline.operators.decode import TRIP_FIELDS
 from curbline.operators.duplicates import content_columns
 from curbline.operators.rules import AIRPORT, ReportRule
-from curbline.operators.windows import WINDOW_KEYS, summarise_trips
+from curbline.operators.windows import WINDOW_KEYS, merge_summaries, summarise_trips
 from curbline.session import cached
-from curbline.sources.versioned import BY_WINDOW_DAY
+from curbline.sources.files import staged
+from curbline.sources.versioned import BY_WINDOW_DAY, VersionedTable
 from curbline.streaming.base import BatchwiseJob
 
+MEMBER_COLUMNS = (*WINDOW_KEYS, "seq", "pickup_ts", "dropoff_ts", "passenger_count")
+
 # Neighbouring arrival numbers are stored together, so that a lookup of recent trips skips old files.
 BY_SEQ_RANGE = "shiftright(seq, 27)"
 
+# A copy has the pickup of its original, so a lookup of recent trips skips the earlier part of a busy window.
+BY_PICKUP_MINUTE = "timestampdiff(MINUTE, TIMESTAMP_NTZ'1970-01-01 00:00:00', pickup_ts)"
+
 
 class DeduplicatedReportStream(BatchwiseJob):
     """A report that counts each trip once, as its lowest ``seq``, however late a copy comes."""
@@ -36,17 +42,37 @@ class DeduplicatedReportStream(BatchwiseJob):
 
     def apply(self, batch: DataFrame, number: int) -> None:
         identity = content_columns(batch)
-        known = self.table("trips", identity, cluster_by=BY_WINDOW_DAY)
-        arrived = batch.drop("received_at").withColumn("copies", F.lit(1))
-        merged = (
-            arrived.withColumn("changed", F.lit(True))
-            .unionByName(known.lookup(arrived, WINDOW_KEYS, before=number), allowMissingColumns=True)
-            .groupBy(*identity)
-            .agg(F.min("seq").alias("seq"), F.sum("copies").alias("copies"), F.bool_or("changed").alias("changed"))
-        )
-        with cached(merged) as trips:
-            known.upsert(number, trips.where("changed").drop("changed"))
-            self.report.upsert(number, summarise_trips(trips, dropped_copies=F.sum(F.col("copies") - 1)))
+        known = self.table("trips", identity, cluster_by=BY_PICKUP_MINUTE)
+        copies = batch.groupBy(*identity).agg(F.min("seq").alias("seq"), F.count("*").alias("copies"))
+        with staged(copies) as arrived:
+            stored = known.lookup(arrived, identity, before=number)
+            both = arrived.unionByName(stored.withColumn("stored_seq", F.col("seq")), allowMissingColumns=True)
+            merged = both.groupBy(*identity).agg(
+                F.min("seq").alias("seq"),
+                F.sum("copies").alias("copies"),
+                F.max("stored_seq").alias("stored_seq"),
+                F.sum(F.when(F.col("stored_seq").isNull(), F.col("copies"))).alias("new_copies"),
+            )
+            with staged(merged) as trips:
+                known.upsert(number, trips.drop("stored_seq", "new_copies"))
+                self.report.upsert(number, self._revised(trips, known, number))
+
+    def _revised(self, trips: DataFrame, known: VersionedTable, number: int) -> DataFrame:
+        """The summaries of the touched windows. A copy that precedes its stored trip takes that trip's place."""
+        is_new = F.col("stored_seq").isNull()
+        resent = trips.where(~is_new).select(*WINDOW_KEYS, F.col("new_copies").alias("dropped_copies"))
+        added = summarise_trips(trips.where(is_new), dropped_copies=F.sum(F.col("copies") - 1))
+        stored = self.report.lookup(trips, WINDOW_KEYS, before=number) if self.report.latest(number) else added.limit(0)
+        parts = stored.unionByName(added).unionByName(resent, allowMissingColumns=True)
+        merged = merge_summaries(parts, dropped_copies=F.sum("dropped_copies"))
+        reordered = trips.where(F.col("seq") < F.col("stored_seq")).select(*WINDOW_KEYS)
+        if reordered.isEmpty():
+            return merged
+        first, last = reordered.agg(F.unix_micros(F.min("window_start")), F.unix_micros(F.max("window_start"))).first()
+        period = F.col("window_start").between(*(F.timestamp_micros(F.lit(moment)) for moment in (first, last)))
+        members = known.read().where(period).join(reordered, list(WINDOW_KEYS), "left_semi")
+        anew = summarise_trips(members, dropped_copies=F.sum(F.col("copies") - 1))
+        return merged.join(reordered, list(WINDOW_KEYS), "left_anti").unionByName(anew)
 
     def result(self) -> DataFrame:
         return self.rule.table(self.report.read(), "dropped_copies")
@@ -71,18 +97,25 @@ class CorrectedReportStream(BatchwiseJob):
         originals = trips.where(self.rule.keeps()).select("seq", *TRIP_FIELDS)
         return messages(corrections).unionByName(originals, allowMissingColumns=True)
 
-    def _counted(self, versions: DataFrame) -> DataFrame:
-        return self.rule.kept(versions).select(*WINDOW_KEYS, "seq", "pickup_ts", "dropoff_ts", "passenger_count")
+    def _counted(self, versions: DataFrame, sign: int) -> DataFrame:
+        return self.rule.kept(versions).select(*MEMBER_COLUMNS, F.lit(sign).alias("sign"))
 
     def apply(self, batch: DataFrame, number: int) -> None:
         with cached(batch) as arrived, cached(self.versions.lookup(arrived, ["seq"], before=number)) as before:
             with cached(standing_versions(arrived.unionByName(before))) as after:
                 self.versions.upsert(number, after)
-                joining, leaving = self._counted(after), self._counted(before)
-                self.members.upsert(number, joining, deletes=leaving)
-                with cached(joining.unionByName(leaving).select(*WINDOW_KEYS).distinct()) as touched:
-                    summary = summarise_trips(self.members.lookup(touched, WINDOW_KEYS))
-                    self.report.upsert(number, summary, deletes=touched)
+                signed = self._counted(after, +1).unionByName(self._counted(before, -1))
+                net = signed.groupBy(*MEMBER_COLUMNS).agg(F.sum("sign").alias("sign")).where("sign != 0")
+                with cached(net) as changes:
+                    self._revise(*(changes.where(test).drop("sign") for test in ("sign > 0", "sign < 0")), number)
+
+    def _revise(self, joining: DataFrame, leaving: DataFrame, number: int) -> None:
+        self.members.upsert(number, joining, deletes=leaving)
+        losing = leaving.select(*WINDOW_KEYS).distinct()
+        added = summarise_trips(joining).join(losing, list(WINDOW_KEYS), "left_anti")
+        grown = merge_summaries(self.report.lookup(added, WINDOW_KEYS, before=number).unionByName(added))
+        anew = summarise_trips(self.members.lookup(losing, WINDOW_KEYS))
+        self.report.upsert(number, grown.unionByName(anew), deletes=losing)
 
     def result(self) -> DataFrame:
         return self.rule.table(self.report.read())

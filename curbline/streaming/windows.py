@@ -2,20 +2,20 @@
 
 from __future__ import annotations
 
+from abc import abstractmethod
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from curbline.functions import clock
-from curbline.operators.lateness import is_future_dated
+from curbline.operators.lateness import is_future_dated, trusted_time
 from curbline.operators.rules import AIRPORT, LONG, ReportRule
 from curbline.operators.windows import WINDOW_KEYS, WindowReport
 from curbline.session import cached
-from curbline.sources.csv import read_csv
+from curbline.sources.files import staged
 from curbline.sources.versioned import BY_WINDOW_DAY
-from curbline.streaming.base import SUMMARY_PARTITIONS, BatchwiseJob, StreamJob
+from curbline.streaming.base import SUMMARY_PARTITIONS, BatchwiseJob
 
 # Most disorder in the feed is a matter of minutes; an hour covers it and keeps windows open briefly.
 LIVE_DELAY = timedelta(hours=1)
@@ -24,23 +24,20 @@ LIVE_DELAY = timedelta(hours=1)
 NEVER = timedelta(days=366 * 10_000)
 
 
-def _summarise_until_closed(rule: ReportRule, events: DataFrame, delay: timedelta) -> DataFrame:
-    """The rule's summary under a watermark. Future-dated trips are left out: one would close every window."""
-    trusted = events.where(~is_future_dated()).withWatermark("event_time", clock.interval(delay))
-    return rule.definition().aggregate(trusted, watermarked=True)
-
-
 class WindowReportStream(BatchwiseJob):
     """Keeps any ``WindowReport`` current in a table. No window ever closes, so nothing is late.
 
-    For a report with very many keys, raise ``state_partitions`` before the first start.
+    Its state has the session's shuffle partitions. A report with few keys runs faster with fewer
+    ``state_partitions``, which the first start fixes for good.
     """
 
     output_mode = "update"
-    state_partitions = SUMMARY_PARTITIONS
 
-    def __init__(self, spark: SparkSession, folder: str, report: WindowReport) -> None:
+    def __init__(
+        self, spark: SparkSession, folder: str, report: WindowReport, state_partitions: int | None = None
+    ) -> None:
         super().__init__(spark, folder)
+        self.state_partitions = state_partitions
         self.report = report
         self.windows = self.table("windows", [*report.keys, "window_start"], cluster_by=BY_WINDOW_DAY)
 
@@ -78,7 +75,9 @@ class LiveReportStream(BatchwiseJob):
         # So the trips also go past the aggregation: those whose window it did not update were late.
         events = self.rule.kept(feed)
         offered = events.select(*WINDOW_KEYS, is_future_dated().alias("future_dated"))
-        summary = _summarise_until_closed(self.rule, events.drop("window_start"), self.delay)
+        trusted = events.drop("window_start").where(~is_future_dated())
+        watermarked = trusted.withWatermark("event_time", clock.interval(self.delay))
+        summary = self.rule.definition().aggregate(watermarked, True)
         return summary.unionByName(offered, allowMissingColumns=True)
 
     def apply(self, batch: DataFrame, number: int) -> None:
@@ -108,33 +107,102 @@ class LiveReportStream(BatchwiseJob):
         return clock.in_utc(merged.withColumn("reported", (F.col("trip_count") > 0) & self.rule.is_reported()))
 
 
-class ClosedWindowCsvStream(StreamJob):
-    """Appends each report line to the CSV folder ``report`` once the watermark has closed its window."""
+class _PublishOnceStream(BatchwiseJob):
+    """Appends each window to the CSV folder ``report`` when a clock has passed its end by ``delay``.
+
+    Closed windows leave the state. Every kept trip either reaches its window or goes to the table ``missed``.
+    """
 
     state_partitions = SUMMARY_PARTITIONS
 
-    def __init__(self, spark: SparkSession, folder: str, rule: ReportRule, delay: timedelta = timedelta(0)) -> None:
+    def __init__(self, spark: SparkSession, folder: str, rule: ReportRule, delay: timedelta) -> None:
         super().__init__(spark, folder)
         self.rule = rule
         self.delay = delay
+        self.progress = self.table("progress", [])
+
+    @abstractmethod
+    def clock_time(self) -> Column:
+        """The instant to which a row of the feed, kept or not, moves the clock; null if it does not."""
+
+    @abstractmethod
+    def lines(self, summary: DataFrame) -> DataFrame:
+        """The report lines of closed windows."""
+
+    def in_time(self) -> Column:
+        """Whether a kept trip may count, as long as its window is open."""
+        return F.lit(True)
+
+    def check_late(self, late: DataFrame) -> None:
+        """Judge the trips that might have counted, had their window still been open."""
+
+    def settings(self) -> dict[str, str]:
+        return super().settings() | {"spark.sql.streaming.multipleWatermarkPolicy": "max"}
+
+    def prepare(self, feed: DataFrame) -> DataFrame:
+        # Windows are cut from pickups but closed by the clock. So the trips' own watermark is held back for
+        # good, and a second one follows the clock on rows that go past the aggregation.
+        counted = self.rule.kept(feed).where(self.in_time()).drop("window_start")
+        summary = self.rule.definition().aggregate(counted.withWatermark("event_time", clock.interval(NEVER)), True)
+        offered = self.rule.with_windows(feed).select(
+            F.coalesce(self.clock_time(), F.timestamp_micros(F.lit(0))).alias("clock"),
+            F.when(self.rule.keeps(), F.struct("seq", *WINDOW_KEYS, "received_at")).alias("trip"),
+        )
+        offered = offered.withWatermark("clock", clock.interval(self.delay))
+        return summary.select(F.struct("*").alias("closed")).unionByName(offered, allowMissingColumns=True)
+
+    def apply(self, batch: DataFrame, number: int) -> None:
+        # Spark's watermark counts milliseconds from the epoch. It closes windows a batch after the clock
+        # has moved, and turns trips away another batch later.
+        watermarks = self.progress.facts(before=number).get("watermarks", [0, 0])
+        is_late = F.unix_millis(self.rule.window_end()) <= watermarks[0]
+        rows = batch.select("closed", "clock", "trip", "trip.*")
+        lost = F.when(is_late | ~self.in_time(), F.col("trip"))
+        with staged(rows.groupBy("closed", lost.alias("lost")).agg(F.max("clock").alias("clock"))) as outcome:
+            missed = outcome.where(F.col("lost").isNotNull()).select("lost.*")
+            self.check_late(missed.where(self.in_time()))
+            self.append("missed", number, clock.in_utc(missed))
+            closed = outcome.where(F.col("closed").isNotNull()).select("closed.*")
+            self.lines(closed).write.mode("overwrite").csv(f"{self.folder}/report/batch={number}")
+            watermark = F.unix_millis(F.max("clock")) - clock.micros(self.delay) // clock.MILLISECOND
+            (reached,) = outcome.agg(F.greatest(watermark, F.lit(watermarks[1]))).first()
+        self.progress.replace(number, self.spark.range(0), {"watermarks": [watermarks[1], reached]})
+
+    def missed_count(self) -> int:
+        """How many kept trips came too late for their window."""
+        return self.appended("missed").count()
+
+    def published(self, schema: str) -> DataFrame:
+        """The lines appended so far."""
+        return self.spark.read.csv(f"{self.folder}/report", schema, mode="FAILFAST", recursiveFileLookup=True)
+
 
-    def writers(self, feed: DataFrame) -> dict[str, DataStreamWriter]:
-        summary = _summarise_until_closed(self.rule, self.rule.definition().events(feed), self.delay)
-        return {"report": self.rule.printed(summary).writeStream.format("csv").option("path", f"{self.folder}/report")}
+class ClosedWindowCsvStream(_PublishOnceStream):
+    """Appends each report line once the pickups of kept trips have passed its window by ``delay``.
+
+    A future-dated trip counts like any other but does not move the clock, as one would close every window.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, rule: ReportRule, delay: timedelta = timedelta(0)) -> None:
+        super().__init__(spark, folder, rule, delay)
+
+    def clock_time(self) -> Column:
+        return F.when(self.rule.keeps(), trusted_time())
+
+    def lines(self, summary: DataFrame) -> DataFrame:
+        return self.rule.printed(summary)
 
     def result(self) -> DataFrame:
-        return read_csv(self.spark, f"{self.folder}/report", self.rule.printed_schema("bigint"))
+        return self.published(self.rule.printed_schema("bigint"))
 
 
-class DeadlineStream(StreamJob):
+class DeadlineStream(_PublishOnceStream):
     """Publishes each window once, a fixed ``grace`` after its end by the arrival clock, never to revise it.
 
-    The feed must come in ``received_at`` order. Closed windows are appended to the CSV folder
-    ``report`` and leave the state. Trips that missed their deadline go to the table ``missed``.
+    Trips that missed their deadline go to the table ``missed``. The feed must come in ``received_at``
+    order: the stream fails on a trip that was received in time but delivered after its window closed.
     """
 
-    state_partitions = SUMMARY_PARTITIONS
-
     COLUMNS = {
         "vendor_id": "bigint",
         "window_start": "timestamp_ntz",
@@ -146,39 +214,22 @@ class DeadlineStream(StreamJob):
     def __init__(
         self, spark: SparkSession, folder: str, rule: ReportRule = LONG, grace: timedelta = timedelta(hours=6)
     ) -> None:
-        super().__init__(spark, folder)
-        self.rule = rule
-        self.grace = grace
-
-    def _in_time(self) -> Column:
-        return F.col("received_at") < clock.shift(self.rule.window_end(), clock.micros(self.grace))
-
-    def writers(self, feed: DataFrame) -> dict[str, DataStreamWriter]:
-        kept = self.rule.kept(feed)
-        # Windows are cut from pickups but closed by arrivals. So the trips' own watermark is held back
-        # for good, and a second one follows the arrival of every row, without passing any row on.
-        counted = kept.where(self._in_time()).drop("window_start").withWatermark("event_time", clock.interval(NEVER))
-        heartbeat = (
-            feed.select(F.col("received_at").alias("event_time"))
-            .withWatermark("event_time", clock.interval(self.grace))
-            .where(F.col("event_time").isNull())
-        )
-        summary = self.rule.definition().aggregate(counted.unionByName(heartbeat, allowMissingColumns=True), True)
-        closed = clock.in_utc(summary.where(self.rule.is_reported()).select(*self.COLUMNS))
-        printed = closed.select(*(F.col(name).cast("string") for name in self.COLUMNS))
-        missed = clock.in_utc(kept.where(~self._in_time()).select("seq", *WINDOW_KEYS, "received_at"))
-        return {
-            "report": printed.writeStream.format("csv").option("path", f"{self.folder}/report"),
-            "missed": missed.writeStream.format("parquet").option("path", f"{self.folder}/missed"),
-        }
+        super().__init__(spark, folder, rule, grace)
 
-    def settings(self) -> dict[str, str]:
-        return super().settings() | {"spark.sql.streaming.multipleWatermarkPolicy": "max"}
+    def clock_time(self) -> Column:
+        return F.col("received_at")
 
-    def missed_count(self) -> int:
-        """How many kept trips have arrived after their window's deadline."""
-        return self.spark.read.schema("seq bigint").parquet(f"{self.folder}/missed").count()
+    def in_time(self) -> Column:
+        return F.col("received_at") < clock.shift(self.rule.window_end(), clock.micros(self.delay))
+
+    def check_late(self, late: DataFrame) -> None:
+        for trip in late.select("seq").take(1):
+            raise ValueError(f"this stream needs rising received_at, but trip {trip.seq} came after its window closed")
+
+    def lines(self, summary: DataFrame) -> DataFrame:
+        closed = clock.in_utc(summary.where(self.rule.is_reported()).select(*self.COLUMNS))
+        return closed.select(*(F.col(name).cast("string") for name in self.COLUMNS))
 
     def result(self) -> DataFrame:
-        printed = read_csv(self.spark, f"{self.folder}/report", ", ".join(f"{name} string" for name in self.COLUMNS))
+        printed = self.published(", ".join(f"{name} string" for name in self.COLUMNS))
         return printed.select(*(F.col(name).cast(kind) for name, kind in self.COLUMNS.items()))

@@ -6,16 +6,18 @@ from dataclasses import replace
 from datetime import timedelta
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from curbline.operators.lateness import trusted_time
 from curbline.operators.rules import AIRPORT, LONG
 from curbline.plans import streams, streams_sql, tables_sql, text_sql
 from curbline.plans.common_sql import MARKED, RECORDS
 from curbline.session import session_settings
 from curbline.sources.replay import replay_records, replay_text, split_deliveries
-from curbline.sources.tables import read_table
+from curbline.sources.tables import read_table, watch_table
 from curbline.sources.text import watch_lines
 from curbline.streaming.activity import SessionStream, SilenceStream
 from curbline.streaming.base import SUMMARY_PARTITIONS
@@ -144,7 +146,62 @@ def test_text_streams_survive_a_repeated_batch(spark, tmp_path, odd_dir):
     assert_matches_sql(reports.result(AIRPORT), odd_dir, text_sql.AIRPORT_ALARMS)
     assert_matches_sql(reports.result(LONG), odd_dir, text_sql.LONG_TRIPS)
     loaded = load.appended("trips").select("line_id").union(load.appended("quarantine").select("line_id"))
-    assert rows_of(loaded) == [(line_id,) for line_id in range(1, lines.count() + 1)]
+    assert rows_of(loaded) == rows_of(lines, "line_id")
+    assert_matches_sql(load.result(), odd_dir, streams_sql.INGEST_TRIPS_STREAM)
+    rejects = reports.appended("rejected").where("job = 'airport'")
+    assert rows_of(rejects, "file_name", "line") == rows_of(load.appended("quarantine"), "file_name", "line")
+    assert set(rows_of(rejects, "file_name", "line")) <= set(rows_of(lines, "file_name", "line"))
+
+
+def test_reports_over_a_streamed_load_follow_the_order_of_the_archive(spark, out, sample_dir):
+    load = IngestStream(spark, out)
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "12"}):
+        with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+            replay_text(load.catch_up, read_table(spark, sample_dir, "trip_lines"))
+    report = AIRPORT.printed(AIRPORT.summarise(load.appended("trips"), order="line_id"))
+    assert_matches_sql(report, sample_dir, text_sql.AIRPORT_ALARMS)
+
+
+def test_a_streamed_load_of_plain_files_goes_on_counting(spark, tmp_path, out):
+    load, inbox = IngestStream(spark, out), tmp_path / "inbox"
+    for name in ("a.csv", "b.csv"):
+        write_lines(inbox / name, ["1,2019-06-01 00:10:00,2019-06-01 00:50:00,2,,2"] * 2)
+        load.catch_up(watch_lines(spark, str(inbox)))
+    numbered = rows_of(load.appended("trips"), "line_id", "file_name", "line_number")
+    assert numbered == [(1, "a.csv", 1), (2, "a.csv", 2), (3, "b.csv", 1), (4, "b.csv", 2)]
+
+
+def newest_layer(spark, table):
+    """The rows that the last version of a keyed table wrote."""
+    return spark.read.parquet(f"{table.path}/{list(table.latest().layers)[-1]}")
+
+
+def test_a_text_batch_writes_only_its_windows_and_changed_reports(spark, tmp_path, out):
+    def deliver(name, days):
+        write_lines(inbox / name, [f"1,2019-06-{day:02} 00:10:00,2019-06-{day:02} 00:50:00,2,,2" for day in days])
+        job.catch_up(watch_lines(spark, str(inbox)))
+        return [os.stat(job.report_path(rule)).st_mtime_ns for rule in (AIRPORT, LONG)]
+
+    inbox, job = tmp_path / "inbox", TextReportStream(spark, out, [AIRPORT, LONG])
+    before, after = deliver("a.csv", range(1, 31)), deliver("b.csv", [7])
+    assert [rows_of(newest_layer(spark, table), "trip_count") for table in job.summaries.values()] == [[(2,)], [(2,)]]
+    assert after[0] > before[0] and after[1] == before[1] and job.result(AIRPORT).count() == 30
+
+
+@pytest.mark.parametrize("job_type", [DeduplicatedReportStream, CorrectedReportStream])
+def test_a_new_trip_is_merged_without_its_window_being_summarised_anew(spark, tmp_path, feed, out, job_type):
+    def deliver(*rows):
+        job.catch_up(feed.deliver(*rows), *([messages.deliver()] if job_type is CorrectedReportStream else []))
+
+    job, messages = job_type(spark, out), Feed(spark, tmp_path, "trip_corrections")
+    deliver(*(trip(seq, f"2019-06-{seq % 2 + 1:02} 10:{seq:02}") for seq in range(40)))
+    # With the stored trips emptied, only a merge into the stored summary can reach the right total.
+    (stored_trips,) = (str(path) for name in ("trips", "members") for path in Path(out).glob(f"{name}/slot-0"))
+    for part in Path(stored_trips).glob("part-*"):
+        pq.write_table(pq.read_table(part).slice(0, 0), part, use_deprecated_int96_timestamps=True)
+        (part.parent / f".{part.name}.crc").unlink()
+    deliver(trip(50, "2019-06-01 10:50"))
+    assert rows_of(newest_layer(spark, job.report), "trip_count") == [(21,)]
 
 
 def test_a_running_stream_keeps_the_csv_report_current(spark, tmp_path, out):
@@ -200,6 +257,40 @@ def test_an_appending_report_holds_back_open_windows(spark, feed, out):
     assert rows_of(job.result()) == [(1, "2019-06-01 00:10:00", "2019-06-01 01:29:59", 4)]
 
 
+def test_a_future_dated_trip_counts_but_closes_no_window(spark, feed, out):
+    job = ClosedWindowCsvStream(spark, out, LONG)
+    early = trip(5, "2019-06-01 11:30", received="2019-06-01 15:29")
+    far_ahead = trip(6, "2030-06-01 09:00", received="2019-06-01 18:00")
+    job.catch_up(feed.deliver(*(trip(seq, "2019-06-01 11:00") for seq in range(1, 5)), early, far_ahead))
+    assert rows_of(job.result()) == []
+    job.catch_up(feed.deliver(trip(7, "2019-06-01 14:00")))
+    job.catch_up(feed.deliver(trip(8, "2019-06-01 13:59:59"), trip(9, "2019-06-01 14:00")))
+    assert rows_of(job.result()) == [(1, "2019-06-01", 5, "2019-06-01 11:00:00", "2019-06-01 12:00:00")]
+    assert rows_of(job.appended("missed"), "seq") == [(8,)]
+
+
+@pytest.mark.parametrize("files_per_batch", [None, 1], ids=["restarting", "in one run"])
+def test_published_missed_and_open_trips_add_up(spark, tmp_path, out, odd_dir, files_per_batch):
+    rule, inbox = replace(LONG, min_trips=1), str(tmp_path / "inbox")
+    job, records = ClosedWindowCsvStream(spark, out, rule), read_table(spark, odd_dir, "trip_records")
+    for place, delivery in enumerate(split_deliveries(records, "seq", deliveries=4)):
+        delivery.coalesce(1).write.mode("append").parquet(inbox)
+        if not files_per_batch or place == 3:
+            job.catch_up(watch_table(spark, inbox, files_per_batch))
+    kept = rule.kept(records).withColumn("window_end", rule.window_end())
+    latest = kept.agg(F.unix_micros(F.max(trusted_time()))).first()[0]
+    still_open = kept.where(F.unix_micros("window_end") > latest).count()
+    published = job.result().agg(F.sum("trip_count")).first()[0]
+    assert job.missed_count() > 0 and published + job.missed_count() + still_open == kept.count()
+
+
+def test_a_deadline_stream_fails_on_a_trip_that_it_would_lose(spark, feed, out):
+    job = DeadlineStream(spark, out)
+    job.catch_up(feed.deliver(trip(9, "2019-06-05 11:00")))
+    with pytest.raises(StreamingQueryException, match="rising received_at"):
+        job.catch_up(feed.deliver(*(trip(seq, "2019-06-01 11:00") for seq in range(6))))
+
+
 def test_a_deadline_is_reached_by_any_row_and_frees_the_state(spark, feed, out):
     job = DeadlineStream(spark, out, replace(LONG, min_trips=2))
     early = trip(1, "2019-06-01 11:00", received="2019-06-01 10:00")
@@ -281,7 +372,8 @@ def test_small_state_is_not_spread_over_every_shuffle_partition(spark, feed, tmp
     arrived = feed.deliver(*(trip(vendor, "2019-06-01 10:00", vendor=vendor) for vendor in range(300)))
     with session_settings(spark, {"spark.sql.shuffle.partitions": "500"}):
         SessionStream(spark, str(tmp_path / "sessions")).catch_up(arrived)
-        WindowReportStream(spark, str(tmp_path / "windows"), AIRPORT.definition()).catch_up(arrived)
+        WindowReportStream(spark, str(tmp_path / "windows"), AIRPORT.definition(), SUMMARY_PARTITIONS).catch_up(arrived)
+        assert WindowReportStream(spark, str(tmp_path / "many keys"), AIRPORT.definition()).settings() == {}
         assert spark.conf.get("spark.sql.shuffle.partitions") == "500"
     assert len(list(tmp_path.glob("sessions/**/part-*"))) == 1
     assert len(list(tmp_path.glob("windows/checkpoints/main/state/0/[0-9]*"))) == SUMMARY_PARTITIONS
