@@ -1,8 +1,10 @@
 """Yes-or-no predictions about single trips, by logistic regression over categorical features.
 
-A model is a plain table with one ``weight`` per ``term``, such as ``pickup_zone=77``. It can be
-stored, read and compared like any other, and scoring is a few broadcast lookups that stay inside
-generated code. A term that the model has not seen weighs nothing, so every trip gets a score.
+A model is a plain table with one ``weight`` per ``term``, such as ``pickup_zone#4711``: a feature and
+the hash slot of its value. So a model's size is fixed however many values there are, and none is left
+out. It can be stored, read and compared like any other table, and scoring is a few broadcast lookups
+that stay inside generated code. A term that the model has not seen weighs nothing,
+so every trip gets a score.
 """
 
 from __future__ import annotations
@@ -24,12 +26,7 @@ from curbline.sources.tables import read_stored, write_table
 WEIGHTS_SCHEMA = "term string, weight double"
 INTERCEPT = "intercept"
 
-# The size of a model: only this many of the most common terms get a weight of their own.
-MAX_TERMS = 2**18
-
-
-def _term(feature: str, value: Column) -> Column:
-    return F.concat_ws("=", F.lit(feature), value.cast("string"))
+SLOTS_PER_FEATURE = 2**19
 
 
 @dataclass(frozen=True)
@@ -42,6 +39,10 @@ class TripClassifier:
     features: Mapping[str, str]
     penalty: float = 1.0
     max_iterations: int = 30
+    slots: int = SLOTS_PER_FEATURE
+
+    def _term(self, feature: str, value: Column) -> Column:
+        return F.concat_ws("#", F.lit(feature), F.pmod(F.xxhash64(value.cast("string")), F.lit(self.slots)))
 
     def fit(self, trips: DataFrame, label: Column) -> DataFrame:
         """Learn the weights for ``label``. Trips with equal features are first reduced to one row."""
@@ -50,10 +51,11 @@ class TripClassifier:
         seen = trips.groupBy(*categories, label.cast("double").alias("label")).count()
         # One featureless trip of each outcome keeps the fit defined on an empty or one-sided history.
         prior = spark.range(2, numPartitions=1).selectExpr("double(id) AS label", "1 AS count")
-        terms = F.array(*(_term(name, F.col(name)) for name in self.features)).alias("terms")
+        terms = F.array(*(self._term(name, F.col(name)) for name in self.features)).alias("terms")
         with cached(seen.unionByName(prior, allowMissingColumns=True).select(terms, "label", "count")) as cells:
             (size,) = cells.agg(F.sum("count")).first()
-            encoder = CountVectorizer(inputCol="terms", outputCol="features", vocabSize=MAX_TERMS).fit(cells)
+            every_term = self.slots * len(self.features)
+            encoder = CountVectorizer(inputCol="terms", outputCol="features", vocabSize=every_term).fit(cells)
             regression = LogisticRegression(
                 weightCol="count", regParam=self.penalty / size, standardization=False, maxIter=self.max_iterations
             ).fit(encoder.transform(cells))
@@ -63,8 +65,9 @@ class TripClassifier:
     def score(self, trips: DataFrame, weights: DataFrame) -> DataFrame:
         """Add the ``probability`` that the weights give each trip."""
         model = broadcast_if_small(weights)
-        scored = trips.withColumn("_odds", F.lit(0.0))
-        for term in (F.lit(INTERCEPT), *(_term(name, F.expr(sql)) for name, sql in self.features.items())):
+        (intercept,) = weights.where(F.col("term") == INTERCEPT).select("weight").first()
+        scored = trips.withColumn("_odds", F.lit(intercept))
+        for term in (self._term(name, F.expr(sql)) for name, sql in self.features.items()):
             scored = (
                 scored.withColumn("term", term)
                 .join(model, "term", "left")

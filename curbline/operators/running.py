@@ -20,23 +20,26 @@ from pyspark.sql import functions as F
 from curbline.session import shuffle_partitions
 
 BLOCK = "block"
-MAX_BLOCKS = 20_000
 MIN_BLOCK_ROWS = 10_000
 MAX_BLOCK_ROWS = 10_000_000
 PROBES_PER_BLOCK = 50
 
+# Beyond this many probes, each block gets fewer, down to the second number.
+AMPLE_PROBES, MIN_PROBES_PER_BLOCK = 1_000_000, 8
+
 
 def cut_points(rows: DataFrame, order: Column, parts: Callable[[int], int]) -> list[int]:
     """Rising values of the integer ``order`` that cut ``rows`` into parts of similar size.
 
-    ``parts`` gives the number of parts for a row count. The cuts come from a bounded number of random
-    probes, and decide only how work is divided.
+    ``parts`` gives the number of parts for a row count. The cuts come from a few random probes for
+    each part, and decide only how work is divided.
     """
     count = rows.count()
-    wanted = min(parts(count), count, MAX_BLOCKS)
+    wanted = min(parts(count), count)
     if wanted < 2:
         return []
-    sampled = rows.sample(min(1.0, PROBES_PER_BLOCK * wanted / count), seed=1)
+    sample_size = max(min(PROBES_PER_BLOCK * wanted, AMPLE_PROBES), MIN_PROBES_PER_BLOCK * wanted)
+    sampled = rows.sample(min(1.0, sample_size / count), seed=1)
     probes = sorted(value for (value,) in sampled.select(order).collect() if value is not None)
     return sorted({probes[len(probes) * part // wanted] for part in range(1, wanted)}) if probes else []
 

@@ -7,13 +7,13 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from curbline.models.classifiers import estimate_airport_rate, predict_long_trips, train_long_trip_model
+from curbline.models.classifiers import TripClassifier, estimate_airport_rate, predict_long_trips, train_long_trip_model
 from curbline.models.day_clusters import cluster_days, day_profiles
 from curbline.models.forecast import forecast_passengers
 from curbline.plans import learning
 from curbline.plans.common import split_at, trip_records
 from curbline.plans.common_sql import RECORDS
-from tests.support import rows_of, sql_rows, trip, trips
+from tests.support import plan_of, rows_of, sql_rows, trip, trips
 
 HISTORY = "received_at < '2020-02-17'"
 
@@ -125,3 +125,11 @@ def test_the_forecast_keeps_local_time_and_ignores_bursts_and_the_future(spark):
 
 def test_no_history_forecasts_nothing(spark, empty_dir):
     assert rows_of(learning.airport_passenger_forecast(spark, empty_dir), "actual", "forecast") == [(0, 0.0)] * 336
+
+
+def test_a_model_of_fixed_size_still_gives_every_value_a_weight(spark):
+    model = TripClassifier({"fare": "id"}, slots=4)
+    weights = model.fit(spark.range(1000), F.xxhash64(F.col("id").cast("string")) % 4 == 0)
+    scored = model.score(spark.range(1000), weights)
+    assert weights.count() == 5 and "NestedLoop" not in plan_of(scored)
+    assert scored.where("probability BETWEEN 0.1 AND 0.9").isEmpty()
