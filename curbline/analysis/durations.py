@@ -107,6 +107,7 @@ def clip_durations(trips: DataFrame, deviations: int = 3, exact_seconds: int = E
     applies the line to the durations themselves. So the result is exact, and usually takes one pass.
     """
     histogram = positive_durations(trips).groupBy("vendor_id", "seconds").agg(F.count("*").alias("frequency"))
+    histogram = checkpoint(histogram)
     # A vendor's first pass counts its trips; later passes carry that count and the rounds so far.
     remaining = histogram.withColumns({"trips": F.lit(0), "rounds": F.lit(0)})
     finished = []

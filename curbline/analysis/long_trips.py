@@ -16,6 +16,7 @@ from curbline.operators.rules import LONG, ReportRule
 from curbline.operators.running import block_cuts, with_block, with_rank, with_running_sum
 from curbline.operators.spans import with_run_start
 from curbline.operators.windows import WINDOW_KEYS, summarise_trips
+from curbline.sources.files import checkpoint
 
 SWEPT_MINUTES = (10, 15, 20, 30, 45, 60)
 SWEPT_TRIPS = (1, 3, 5, 10, 50)
@@ -150,7 +151,7 @@ def restate(trips: DataFrame, corrections: DataFrame, rule: ReportRule = LONG) -
     and a standing upsert counts on its own.
     """
     usable = messages(corrections)
-    named = usable.select("seq", F.lit(True).alias("named")).distinct()
+    named = checkpoint(usable.select("seq", F.lit(True).alias("named")).distinct())
     originals = (
         rule.kept(trips)
         .join(broadcast_if_small(named), "seq", "left")

@@ -5,7 +5,7 @@ from __future__ import annotations
 import argparse
 import sys
 from collections.abc import Callable, Sequence
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta, timezone
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from curbline.jobs.backfill import backfill_report
 from curbline.jobs.correct import merge_corrections
 from curbline.jobs.exports import export_by_vendor, extract_trips
+from curbline.jobs.history import reports_as_of, write_history
 from curbline.jobs.ingest import ingest
 from curbline.jobs.layout import store_by_pickup_date
 from curbline.jobs.refresh import StoredReport
@@ -110,6 +111,17 @@ def _correct(spark: SparkSession, options: Options) -> None:
     merge_corrections(_trips(spark, options), corrections, f"{options.output}/trips", f"{options.output}/ignored")
 
 
+def _history(spark: SparkSession, options: Options) -> None:
+    """Write every version of each trip with the period in which it held."""
+    write_history(_trips(spark, options), spark.read.parquet(options.corrections), options.output)
+
+
+def _as_of(spark: SparkSession, options: Options) -> None:
+    """Rebuild both reports as they read at an earlier moment, as the tables airport and long in the output folder."""
+    for name, report in reports_as_of(spark.read.parquet(options.input), options.moment).items():
+        write_table(report, f"{options.output}/{name}")
+
+
 def _rules(spark: SparkSession, options: Options) -> None:
     """Run one window report for each row of a rules table."""
     run_rule_reports(_trips(spark, options), spark.read.parquet(options.rules), options.output)
@@ -148,6 +160,11 @@ def _path(text: str) -> str:
     return text
 
 
+def _utc_moment(text: str) -> datetime:
+    moment = datetime.fromisoformat(text)
+    return moment.astimezone(timezone.utc).replace(tzinfo=None) if moment.tzinfo else moment
+
+
 def _listing(purposes: dict[str, str]) -> str:
     return "\n".join(f"  {name}\n      {purpose.splitlines()[0]}" for name, purpose in purposes.items())
 
@@ -184,7 +201,10 @@ def _parser() -> argparse.ArgumentParser:
     for bound in ("--first", "--last"):
         backfill.add_argument(bound, type=date.fromisoformat, required=True, metavar="YYYY-MM-DD")
     add("partition", _partition)
-    add("correct", _correct).add_argument("--corrections", type=_path, required=True, help="a Parquet table")
+    for command in (add("correct", _correct), add("history", _history)):
+        command.add_argument("--corrections", type=_path, required=True, help="a Parquet table")
+    as_of = add("as-of", _as_of, "a table that the command history wrote")
+    as_of.add_argument("--moment", type=_utc_moment, required=True, help="in ISO format; UTC unless it names a zone")
     add("rules", _rules).add_argument("--rules", type=_path, required=True, help="a Parquet table")
     add("export", _export).add_argument("--vendors", type=_path, required=True, help="a Parquet table")
 

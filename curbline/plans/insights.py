@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from curbline.analysis import airport, durations, long_trips, routes
+from curbline.analysis import airport, delays, durations, long_trips, routes
 from curbline.plans.common import stored, trip_corrections, trip_records
 from curbline.sources.tables import read_table
 
@@ -83,3 +83,8 @@ def distinct_long_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct routes of each vendor's long trips, from stored daily sketches."""
     sketches = routes.daily_route_sketches(trip_records(spark, data_dir))
     return routes.routes_by_month(stored(sketches.sortWithinPartitions("pickup_date"), "route-sketches"))
+
+
+def long_trip_route_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each window of the long-trip report comes from routes that are usually long, or from delay."""
+    return delays.route_delays(trip_records(spark, data_dir))

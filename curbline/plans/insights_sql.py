@@ -161,3 +161,16 @@ SELECT vendor_id, max(n) AS trips, min(n) AS kept_trips, CAST(min(longest) AS BI
        CAST(min(total) AS DOUBLE) / min(n) AS mean_seconds, max(step) AS rounds
 FROM steps GROUP BY vendor_id
 """
+
+LONG_TRIP_ROUTE_DELAYS = f"""
+WITH {RECORDS},
+usual AS (
+    SELECT pickup_zone_id, dropoff_zone_id, quantile_disc(duration // 1000000, 0.5) AS usual
+    FROM trips WHERE duration >= 1000000 GROUP BY ALL
+)
+SELECT vendor_id, window_start, count(*) AS trip_count, count(*) FILTER (usual >= 1200) AS usually_long_trips,
+       count(*) FILTER (usual < 1200) AS delayed_trips, count(*) FILTER (usual IS NULL) AS unrouted_trips,
+       CAST(coalesce(sum(duration // 1000000 - usual), 0) AS BIGINT) AS excess_seconds
+FROM long LEFT JOIN usual USING (pickup_zone_id, dropoff_zone_id)
+GROUP BY ALL HAVING count(*) >= 5
+"""

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from curbline.jobs.backfill import backfill_report, load_report
 from curbline.jobs.correct import merge_corrections
 from curbline.jobs.exports import export_by_vendor, extract_trips
+from curbline.jobs.history import write_history
 from curbline.jobs.layout import describe_dates, store_by_pickup_date
 from curbline.jobs.refresh import StoredReport
 from curbline.jobs.rule_reports import run_rule_reports
@@ -95,6 +96,12 @@ def apply_trip_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     return merge_corrections(trips, corrections, f"{work}/trips", f"{work}/ignored")
 
 
+def trip_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of each trip with the period in which it held, from which earlier reports can be rebuilt."""
+    path = new_work_folder(spark, "history")
+    return write_history(trip_records(spark, data_dir), trip_corrections(spark, data_dir), path)
+
+
 def dedupe_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first delivery of every trip and how often it came. The stored table has all columns."""
     kept = stored(drop_copies(trip_records(spark, data_dir)), "deduplicated")

@@ -85,3 +85,30 @@ FROM (
     FROM trip_records GROUP BY ALL
 )
 """
+
+_FIVE_FIELDS = "vendor_id, pickup_ts, dropoff_ts, passenger_count, rate_code"
+
+# At each moment at which something becomes known about a trip, the best of all that is known by then.
+TRIP_VERSION_HISTORY = f"""
+WITH known AS (
+    SELECT seq, timezone('UTC', received_at) AS since, NULL AS correction_id, true AS present, {_FIVE_FIELDS}
+    FROM trip_records
+    UNION ALL
+    SELECT seq, coalesce(timezone('UTC', issued_at), TIMESTAMP '-infinity'), correction_id, change_kind = 'upsert',
+           {_FIVE_FIELDS}
+    FROM trip_corrections WHERE seq IS NOT NULL AND change_kind IN ('upsert', 'void')
+),
+standing AS (
+    SELECT moments.seq, moments.since, CASE WHEN present THEN [row({_FIVE_FIELDS})] END AS state, {_FIVE_FIELDS}
+    FROM (SELECT DISTINCT seq, since FROM known) AS moments
+    JOIN known ON known.seq = moments.seq AND known.since <= moments.since
+    QUALIFY row_number() OVER (
+        PARTITION BY moments.seq, moments.since ORDER BY correction_id IS NULL, known.since DESC, correction_id DESC
+    ) = 1
+),
+turns AS (SELECT * FROM standing QUALIFY state IS DISTINCT FROM lag(state) OVER (PARTITION BY seq ORDER BY since)),
+periods AS (SELECT *, lead(since) OVER (PARTITION BY seq ORDER BY since) AS valid_to FROM turns)
+SELECT seq, CAST(row_number() OVER (PARTITION BY seq ORDER BY since) AS INTEGER) AS version,
+       nullif(since, TIMESTAMP '-infinity') AS valid_from, valid_to, {_FIVE_FIELDS}
+FROM periods WHERE state IS NOT NULL
+"""

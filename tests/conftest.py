@@ -14,7 +14,7 @@ def spark(tmp_path_factory):
     home = tmp_path_factory.mktemp("spark")
     session = build_session(
         "curbline-tests",
-        master="local[*]",
+        master=f"local[{os.environ.get('TEST_CPUS', '*')}]",
         settings={
             "spark.checkpoint.dir": str(home / "shared"),
             "spark.driver.memory": "4g",
@@ -33,6 +33,8 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def sample_dir():
     """A folder of realistic tables."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.01", pytrace=False)
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
