@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from curbline.llm import arrays, components, tiles, vectors
+from curbline.llm.learning import lowest_hashes
 from curbline.llm.runtime import prepare, saved
 
 ROWS_PER_TILE = 2048
@@ -113,7 +114,7 @@ def _find_links(nodes: DataFrame, threshold: float, recall: float, sample_rows:
     total, dimension = nodes.agg(F.count("*"), F.max(F.size("embedding"))).first()
     if not total:
         return nodes.select("node", F.col("node").alias("root"), F.col("copies").alias("n_links"))
-    sample = nodes.orderBy("digest").limit(sample_rows).select("embedding").toArrow()["embedding"]
+    sample = lowest_hashes(nodes, F.col("digest.half0"), sample_rows).select("embedding").toArrow()["embedding"]
     quantiser = fit_quantiser(vectors.unit_vectors(sample, dimension), total, threshold, recall)
 
     def table_keys(embeddings: pa.Array) -> pa.Array:

@@ -1,4 +1,4 @@
-"""Bounded training samples and the logistic regression that both classifiers fit on them."""
+"""Bounded training samples, and the logistic regression that both classifiers fit on them."""
 
 from __future__ import annotations
 
@@ -15,6 +15,15 @@ def held_out(doc_id: str = "doc_id") -> Column:
     return F.coalesce(F.crc32(F.col(doc_id).cast("string")) % 3 == 1, F.lit(False))
 
 
+def lowest_hashes(rows: DataFrame, hashed: Column, max_rows: int) -> DataFrame:
+    """A sample that does not depend on partitioning: at most ``max_rows`` rows, those of the lowest 64-bit hash.
+
+    A threshold comes first, or every partition would send that many rows to the one task that picks among them.
+    """
+    share = (2 * max_rows + 100) / max(rows.count(), 1)
+    return rows.where(hashed <= min(int(share * 2**64), 2**64 - 1) - 2**63).orderBy(hashed).limit(max_rows)
+
+
 def labelled_sample(
     docs: DataFrame, labels: DataFrame, names: list[str], columns: dict[str, Column], max_rows: int
 ) -> pa.Table:
@@ -23,14 +32,9 @@ def labelled_sample(
     The columns may use ``doc_id``, ``text`` and the labels ``names``. A document needs all those labels; where its
     labels are repeated and disagree, the highest counts. Identical rows count once.
     """
-    chosen = (
-        labels.select("doc_id", *names)
-        .dropna()
-        .groupBy("doc_id")
-        .agg(*(F.max(F.col(name).cast("int")).alias(name) for name in names))
-        .orderBy(F.xxhash64("doc_id"), "doc_id")
-        .limit(max_rows)
-    )
+    highest = (F.max(F.col(name).cast("int")).alias(name) for name in names)
+    labelled = labels.select("doc_id", *names).dropna().groupBy("doc_id").agg(*highest)
+    chosen = lowest_hashes(labelled, F.xxhash64("doc_id"), max_rows)
     rows = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
     described = rows.select(
         F.struct(F.xxhash64("doc_id").alias("id"), F.xxhash64("text").alias("text")).alias("place"),

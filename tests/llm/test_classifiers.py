@@ -140,6 +140,8 @@ def test_missing_classes(spark, odd_docs, marks, kept):
 def test_the_sample_is_bounded(spark, odd_docs):
     marks = labels(spark, [(i, 1) for i in range(13)], "quality")
     assert learning.labelled_sample(odd_docs, marks, ["quality"], {"id": F.col("doc_id")}, 4).num_rows <= 4
+    many, hashed = spark.range(5000), F.xxhash64("id")
+    assert learning.lowest_hashes(many, hashed, 20).collect() == many.orderBy(hashed).take(20)
 
 
 @pytest.mark.parametrize(
