@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import string
 import zlib
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -35,10 +35,11 @@ _STEM_LENGTHS = (4, 5, 7)
 _WORD_BYTES = arrays.byte_set((string.ascii_letters + string.digits).encode() + bytes(range(128, 256)))
 _MAX_COUNT = 2 ** (31 - FEATURE_BITS) - 1
 _MIN_EVIDENCE = 3.0
+_CELLS_AT_ONCE = 2**18
 
 
 def _word_features(data: np.ndarray, bounds: np.ndarray, known: np.ndarray | None = None) -> tuple[np.ndarray, ...]:
-    """The text, feature and count of each hashed word or stem that occurs, and each text's number of words."""
+    """The fields of :class:`_Texts` for some texts, with all their hashed words and stems or the ``known`` ones."""
     words, word_bounds = arrays.split(data, bounds, _WORD_BYTES[data])
     lowered = pc.utf8_lower(words.dictionary.cast(pa.large_string()))
     ids, owner, cells = words.indices.to_numpy(), arrays.owners(word_bounds), []
@@ -51,43 +52,48 @@ def _word_features(data: np.ndarray, bounds: np.ndarray, known: np.ndarray | Non
         used = (wanted if known is None else wanted & np.isin(features, known, kind="table"))[ids]
         cells.append(owner[used] << FEATURE_BITS | features[ids[used]])
     cells, counts = np.unique(np.concatenate(cells), return_counts=True)
-    return cells >> FEATURE_BITS, cells % 2**FEATURE_BITS, np.minimum(counts, _MAX_COUNT), np.diff(word_bounds)
+    packed = (np.minimum(counts, _MAX_COUNT) << FEATURE_BITS | cells % 2**FEATURE_BITS).astype(np.int32)
+    return packed, np.searchsorted(cells >> FEATURE_BITS, np.arange(len(bounds))), np.diff(word_bounds)
 
 
 def _describe(data: np.ndarray, bounds: np.ndarray) -> pa.Array:
-    """Each text's number of words, and its features with their counts in the high bits."""
-    owner, features, counts, n_words = _word_features(data, bounds)
-    packed = (counts << FEATURE_BITS | features).astype(np.int32)
-    cells = arrays.to_binary(packed, np.searchsorted(owner, np.arange(len(bounds)))).cast(pa.binary())
-    return pa.StructArray.from_arrays([n_words, cells], ["words", "cells"])
+    cells, cell_bounds, n_words = _word_features(data, bounds)
+    packed = arrays.to_binary(cells, cell_bounds).cast(pa.binary())
+    return pa.StructArray.from_arrays([n_words, packed], ["words", "cells"])
 
 
 @dataclass(frozen=True)
 class _Texts:
-    """Word features of some texts."""
+    """Word features of some texts: a ragged array of features with their counts in the high bits."""
 
-    owner: np.ndarray
-    features: np.ndarray
-    counts: np.ndarray
+    cells: np.ndarray
+    bounds: np.ndarray
     n_words: np.ndarray
 
-    def inputs(self, features: np.ndarray, earlier: np.ndarray) -> learning.SparseMatrix:
+    def _unpacked(self) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """The text, feature and count of each cell, a portion at a time so that only the packed form is large."""
+        for first, last in arrays.portions(self.bounds, _CELLS_AT_ONCE):
+            counts, features = np.divmod(self.cells[self.bounds[first] : self.bounds[last]], 2**FEATURE_BITS)
+            yield first + arrays.owners(self.bounds[first : last + 1]), features, counts
+
+    def inputs(self, chosen: np.ndarray, earlier: np.ndarray) -> learning.SparseMatrix:
         """The chosen features, damped for long texts, followed by the earlier links' probabilities."""
-        used = np.flatnonzero(np.isin(self.features, features, kind="table"))
-        owner = self.owner[used]
-        values = np.sqrt(self.counts[used].astype(float)) * (1 + self.n_words[owner] / 250) ** -0.25
+        is_chosen = np.zeros(2**FEATURE_BITS, bool)
+        is_chosen[chosen] = True
         rows, links = np.indices(earlier.shape).reshape(2, -1)
-        return learning.SparseMatrix(
-            np.concatenate([owner, rows]),
-            np.concatenate([np.searchsorted(features, self.features[used]), len(features) + links]),
-            np.concatenate([values, earlier.ravel()]),
-            (len(self.n_words), len(features) + earlier.shape[1]),
-        )
+        parts = [(rows, len(chosen) + links, earlier.ravel())]
+        for owner, features, counts in self._unpacked():
+            used = is_chosen[features]
+            values = np.sqrt(counts[used]) * (1 + self.n_words[owner[used]] / 250) ** -0.25
+            parts.append((owner[used], np.searchsorted(chosen, features[used]), values))
+        shape = len(self.n_words), len(chosen) + earlier.shape[1]
+        return learning.SparseMatrix(*map(np.concatenate, zip(*parts)), shape)
 
     def frequency(self, chosen: np.ndarray) -> np.ndarray:
         """In how many of the chosen texts each feature occurs."""
         frequency = np.zeros(2**FEATURE_BITS, np.int32)
-        np.add.at(frequency, self.features[chosen[self.owner]], np.int32(1))
+        for owner, features, _ in self._unpacked():
+            np.add.at(frequency, features[chosen[owner]], np.int32(1))
         return frequency
 
 
@@ -172,9 +178,7 @@ def fit(
     sample = learning.labelled_sample(docs, labels, list(categories), columns, max_rows)
     n_words, cells = sample["described"].combine_chunks().flatten()
     data, bounds = arrays.to_bytes(cells)
-    packed = data.view(np.int32)
-    owner = np.repeat(np.arange(sample.num_rows, dtype=np.int32), np.diff(bounds) // packed.itemsize)
-    texts = _Texts(owner, packed % 2**FEATURE_BITS, (packed >> FEATURE_BITS).astype(np.int16), n_words.to_numpy())
+    texts = _Texts(data.view(np.int32), bounds // np.int32().itemsize, n_words.to_numpy())
     fold = sample["fold"].to_numpy()
     marks = pc.list_flatten(sample["marked"]).to_numpy().astype(bool).reshape(-1, len(targets))
 
