@@ -20,6 +20,9 @@ def byte_set(members: bytes) -> np.ndarray:
     return np.isin(np.arange(256), list(members))
 
 
+# Word statistics need some tens of bytes of working memory for each byte of text.
+_PORTION_BYTES = 2**20
+
 WHITESPACE = byte_set(b" \t\n\x0b\x0c\r")
 
 
@@ -102,7 +105,7 @@ def text_function(function: Callable[[np.ndarray, np.ndarray], pa.Array], result
     """A column computed from the column ``text`` by a function of a portion's bytes and bounds."""
 
     def apply(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([function(data, bounds) for _, data, bounds in text_portions(texts)])
+        return pa.concat_arrays([function(data, bounds) for _, data, bounds in text_portions(texts, _PORTION_BYTES)])
 
     prepare(SparkSession.active())
     return F.arrow_udf(apply, result_type)(clean_text())

@@ -18,7 +18,7 @@ class PieceCache:
     When it is full, the newer half goes: common pieces turn up early, so they are in the older one.
     """
 
-    def __init__(self, encode: Callable[[list[bytes]], list[bytes]], capacity: int = 640_000, max_bytes: int = 48):
+    def __init__(self, encode: Callable[[list[bytes]], list[bytes]], capacity: int = 560_000, max_bytes: int = 48):
         self._encode, self._capacity, self._max_bytes = encode, capacity, max_bytes
         self._known: dict[bytes, bytes] = {}
 
