@@ -67,7 +67,7 @@ def documents(spark, rows):
 def embeddings(spark, rows):
     """A table of ``(vec_id, embedding, label)`` rows, with extra columns of clashing names."""
     types = {"vec_id": pa.int64(), "embedding": pa.list_(pa.float64()), "label": pa.int32()}
-    return _frame(spark, pa.Table.from_pylist([dict(zip(types, row)) for row in rows], pa.schema(types)))
+    return _frame(spark, {name: pa.array([row[i] for row in rows], types[name]) for i, name in enumerate(types)})
 
 
 def ragged(texts):
