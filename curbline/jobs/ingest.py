@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curbline.operators.decode import SET_ASIDE, TRIP_FIELDS, Leniency, decode_lines, fail_on_first, malformed, rejected
+from curbline.session import run_together
 from curbline.sources.files import check_replaceable
 from curbline.sources.tables import write_table
 from curbline.sources.text import numbered_lines, read_lines
@@ -45,5 +48,5 @@ def ingest(
     for path in (table_path, quarantine_path):
         check_replaceable(spark, path)
     with numbered_lines(decode_for_loading(read_lines(spark, input_path), leniency.repair_times)) as numbered:
-        write_table(quarantined_lines(numbered, leniency.strict), quarantine_path)
-        return write_table(accepted_trips(numbered), table_path)
+        quarantine = partial(write_table, quarantined_lines(numbered, leniency.strict), quarantine_path)
+        return run_together(spark, partial(write_table, accepted_trips(numbered), table_path), quarantine)[0]

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from contextlib import AbstractContextManager
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,8 +25,9 @@ from curbline.operators.decode import (
 )
 from curbline.operators.rules import STANDARD_RULES, ReportRule, check_names
 from curbline.operators.windows import SUMMARY_COLUMNS, WINDOW_KEYS, merge_summaries, summarise_trips
+from curbline.session import run_together
 from curbline.sources.csv import check_csv_file, read_csv, write_csv_file
-from curbline.sources.files import staged
+from curbline.sources.files import check_replaceable, staged
 from curbline.sources.tables import write_table
 from curbline.sources.text import arrival, read_lines
 
@@ -110,10 +112,12 @@ def _run(
 ) -> None:
     for path in outputs.values():
         check_csv_file(spark, path)
+    check_replaceable(spark, rejects_path)
     with stored_digest(read_lines(spark, input_path), list(outputs), leniency.repair_times) as digest:
-        write_table(set_aside(digest, leniency.strict), rejects_path)
+        writes = [partial(write_table, set_aside(digest, leniency.strict), rejects_path)]
         for rule, path in outputs.items():
-            write_csv_file(rule.printed(merge_summaries(split_summaries(digest, rule))), path)
+            writes.append(partial(write_csv_file, rule.printed(merge_summaries(split_summaries(digest, rule))), path))
+        run_together(spark, *writes)
 
 
 def run_report(

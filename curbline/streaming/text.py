@@ -16,7 +16,7 @@ from curbline.jobs.text_reports import REJECTS, set_aside, split_summaries, stor
 from curbline.operators.decode import SET_ASIDE, Leniency, malformed
 from curbline.operators.rules import ReportRule
 from curbline.operators.windows import WINDOW_KEYS, merge_summaries
-from curbline.session import cached
+from curbline.session import cached, run_together
 from curbline.sources.csv import read_csv, write_csv_file
 from curbline.sources.text import numbered_lines, with_split_row
 from curbline.sources.versioned import BY_WINDOW_DAY
@@ -59,14 +59,17 @@ class TextReportStream(BatchwiseJob):
 
     def apply(self, batch: DataFrame, number: int) -> None:
         with stored_digest(with_split_row(batch), list(self.summaries), self.leniency.repair_times) as digest:
-            self.append(REJECTS, number, set_aside(digest, self.leniency.strict))
-            for rule, summaries in self.summaries.items():
-                arrived = split_summaries(digest, rule)
-                stored = summaries.lookup(arrived, WINDOW_KEYS, before=number)
-                with cached(merge_summaries(stored.unionByName(arrived))) as touched:
-                    summaries.upsert(number, touched)
-                    if not touched.where(rule.is_reported()).isEmpty():
-                        write_csv_file(rule.printed(summaries.read()), self.report_path(rule))
+            rejects = set_aside(digest, self.leniency.strict)
+            run_together(self.spark, lambda: self.append(REJECTS, number, rejects), lambda: self._merge(digest, number))
+
+    def _merge(self, digest: DataFrame, number: int) -> None:
+        for rule, summaries in self.summaries.items():
+            arrived = split_summaries(digest, rule)
+            stored = summaries.lookup(arrived, WINDOW_KEYS, before=number)
+            with cached(merge_summaries(stored.unionByName(arrived))) as touched:
+                summaries.upsert(number, touched)
+                if not touched.where(rule.is_reported()).isEmpty():
+                    write_csv_file(rule.printed(summaries.read()), self.report_path(rule))
 
     def result(self, rule: ReportRule | None = None) -> DataFrame:
         """The rows in the CSV file of a rule, by default the first."""
