@@ -3,6 +3,9 @@
 A learnt rotation turns vectors into balanced binary codes. Substrings of the code are the keys of several Hamming
 tables, and vectors that share a key in any table are compared by their exact cosine. So a link is never false, and the
 number of tables is chosen so that few are missed.
+
+The tables are first filled with short sketches. A vector follows only into those where a similar sketch shares its key,
+so the many vectors without a near duplicate are not shuffled once for each table.
 """
 
 from __future__ import annotations
@@ -19,6 +22,7 @@ from pyspark.sql import functions as F
 from curbline.llm import arrays, components, tiles, vectors
 from curbline.llm.learning import lowest_hashes
 from curbline.llm.runtime import prepare, saved
+from curbline.operators.lookup import broadcast_if_small
 
 ROWS_PER_TILE = 2048
 MAX_TABLES = 24
@@ -28,6 +32,9 @@ _BITS_PER_ROTATION = 64
 _VECTORS_PER_BUCKET = 16
 _TRIAL_PAIRS = 4000
 _VECTORS_PER_FILE = 50_000
+_MAX_SKETCH_WORDS = 8
+_SKETCH_MISS_RATE = 1e-6
+_SKETCHES_PER_VECTOR = 16
 
 
 def learn_rotation(centred: np.ndarray, random: np.random.Generator, rounds: int = 25) -> np.ndarray:
@@ -85,6 +92,77 @@ def fit_quantiser(sample: np.ndarray, total: int, threshold: float, recall: floa
     return Quantiser(mean, np.zeros((len(mean), 1)), 1)
 
 
+@dataclass(frozen=True)
+class Sketcher:
+    """Tells on which side of some random planes a vector lies.
+
+    A plane parts two vectors with the probability of their angle over pi, whatever the data. So the sketches of a link
+    differ in more than ``radius`` bits less than once in a million.
+    """
+
+    planes: np.ndarray
+    radius: int
+
+    @classmethod
+    def of(cls, dimension: int, threshold: float, seed: int = 0) -> Sketcher:
+        bits, flip = 64 * min(math.ceil(dimension / 64), _MAX_SKETCH_WORDS), math.acos(threshold) / math.pi
+        within = np.cumsum([math.comb(bits, n) * flip**n * (1 - flip) ** (bits - n) for n in range(bits + 1)])
+        planes = np.random.default_rng([seed, dimension]).normal(size=(dimension, bits))
+        return cls(planes, int(np.searchsorted(within, 1 - _SKETCH_MISS_RATE)))
+
+    def sketches(self, units: np.ndarray) -> np.ndarray:
+        return np.packbits(units @ self.planes > 0, axis=1)
+
+
+def _screen(tile: pa.Table, radius: int) -> pa.Table:
+    """The rows of a tile that share their bucket with a similar sketch. The search for a row ends at the first one."""
+    buckets, side = tile["bucket"].to_numpy(), tile["side"].to_numpy()
+    sketches = arrays.to_bytes(tile["sketch"].combine_chunks())[0].view(np.uint64).reshape(tile.num_rows, -1)
+    paired = np.zeros(tile.num_rows, bool)
+    for asking, asked in ((tiles.WHOLE, tiles.WHOLE), (tiles.LEFT, tiles.RIGHT), (tiles.RIGHT, tiles.LEFT)):
+        rows, others = np.flatnonzero(side == asking), np.flatnonzero(side == asked)
+        others = others[np.argsort(buckets[others])]
+        at, end = (np.searchsorted(buckets[others], buckets[rows], edge) for edge in ("left", "right"))
+        while (searching := (at < end) & ~paired[rows]).any():
+            rows, at, end = rows[searching], at[searching], end[searching]
+            distances = np.bitwise_count(sketches[rows] ^ sketches[others[at]]).sum(axis=1)
+            paired[rows] = (distances <= radius) & (rows != others[at])
+            at = at + 1
+    return tile.select(["node", "table"]).filter(paired)
+
+
+def _entries(nodes: DataFrame, quantiser: Quantiser) -> DataFrame:
+    """Each row once for each ``table``, with its ``bucket`` there and all its ``keys``."""
+
+    def table_keys(embeddings: pa.Array) -> pa.Array:
+        keys = quantiser.keys(vectors.unit_vectors(embeddings, len(quantiser.mean)))
+        return arrays.to_lists(keys.ravel(), np.arange(len(keys) + 1) * quantiser.tables)
+
+    coded = nodes.withColumn("keys", F.arrow_udf(table_keys, "array<int>")("embedding"))
+    entries = coded.select("*", F.posexplode_outer("keys").alias("table", "key"))
+    return entries.withColumn("bucket", F.xxhash64("scope", "table", "key"))
+
+
+def _contenders(nodes: DataFrame, total: int, quantiser: Quantiser, threshold: float, rows_per_tile: int) -> DataFrame:
+    """The rows that may have a link, with a bit in ``tables`` for each table in which they may find it."""
+    sketcher = Sketcher.of(len(quantiser.mean), threshold)
+
+    def sketch(embeddings: pa.Array) -> pa.Array:
+        packed = sketcher.sketches(vectors.unit_vectors(embeddings, len(quantiser.mean)))
+        return arrays.to_binary(packed.ravel(), np.arange(len(packed) + 1) * packed.shape[1]).cast(pa.binary())
+
+    def screen(tile: pa.Table) -> pa.Table:
+        return _screen(tile, sketcher.radius)
+
+    entries = _entries(nodes.withColumn("sketch", F.arrow_udf(sketch, "binary")("embedding")), quantiser)
+    entries = entries.select("bucket", "table", "node", "sketch")
+    grouped = tiles.tiles(entries, F.col("node"), total * quantiser.tables, rows_per_tile * _SKETCHES_PER_VECTOR)
+    paired = grouped.applyInArrow(screen, "node long, table int")
+    wanted = saved(paired.groupBy("node").agg(F.bit_or(F.expr("shiftleft(1L, `table`)")).alias("tables")))
+    chosen = nodes.select("node", "scope", "copies", "embedding").join(broadcast_if_small(wanted), "node")
+    return saved(chosen, _VECTORS_PER_FILE)
+
+
 def _rerank(tile: pa.Table, threshold: float) -> pa.Table:
     """Count each vector's links in a tile, and name its root among them. A pair counts in its first common table."""
     buckets, tables, side, copies = (tile[name].to_numpy() for name in ("bucket", "table", "side", "copies"))
@@ -117,18 +195,14 @@ def _find_links(nodes: DataFrame, threshold: float, recall: float, sample_rows:
     sample = lowest_hashes(nodes, F.col("digest.half0"), sample_rows).select("embedding").toArrow()["embedding"]
     quantiser = fit_quantiser(vectors.unit_vectors(sample, dimension), total, threshold, recall)
 
-    def table_keys(embeddings: pa.Array) -> pa.Array:
-        keys = quantiser.keys(vectors.unit_vectors(embeddings, dimension))
-        return arrays.to_lists(keys.ravel(), np.arange(len(keys) + 1) * quantiser.tables)
-
     def rerank(tile: pa.Table) -> pa.Table:
         return _rerank(tile, threshold)
 
-    coded = nodes.withColumn("keys", F.arrow_udf(table_keys, "array<int>")("embedding"))
-    entries = coded.select("*", F.posexplode_outer("keys").alias("table", "key")).select(
-        F.xxhash64("scope", "table", "key").alias("bucket"), "table", "keys", "node", "copies", "embedding"
-    )
-    grouped = tiles.tiles(entries, F.col("node"), total * quantiser.tables, rows_per_tile)
+    contenders = _contenders(nodes, total, quantiser, threshold, rows_per_tile)
+    (expected,) = contenders.agg(F.sum(F.bit_count("tables"))).first()
+    entries = _entries(contenders, quantiser).where(F.getbit("tables", "table") == 1)
+    entries = entries.select("bucket", "table", "keys", "node", "copies", "embedding")
+    grouped = tiles.tiles(entries, F.col("node"), expected or 0, rows_per_tile)
     return saved(grouped.applyInArrow(rerank, "node long, root long, n_links long"))
 
 
