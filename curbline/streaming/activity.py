@@ -1,7 +1,7 @@
 """Streams that follow runs of activity: rushes of airport trips, and silences of a vendor's feed.
 
 A late row may lengthen a run or join two, however old they are, so no watermark applies. Each batch
-is first reduced to short spans, and only those meet the stored runs.
+is first reduced to short spans, and only those meet the stored runs within their reach.
 """
 
 from __future__ import annotations
@@ -19,25 +19,34 @@ from curbline.session import cached
 from curbline.sources.versioned import VersionedTable
 from curbline.streaming.base import BatchwiseJob
 
-RUN_KEYS = ("vendor_id", "span_start")
+# A run's end is part of its key, in microseconds, so that a filter on it reaches Parquet and skips older runs.
+RUN_END = "last_micros"
+RUN_KEYS = ("vendor_id", "span_start", RUN_END)
+
+
+def _keyed(spans: DataFrame) -> DataFrame:
+    return spans.withColumn(RUN_END, F.unix_micros("span_last"))
+
+
+def runs_within_reach(stored: DataFrame, spans: DataFrame, gap: int) -> DataFrame:
+    """The stored runs that lie at most ``gap`` microseconds from the period that ``spans`` cover."""
+    first, last = spans.agg(F.unix_micros(F.min("span_start")), F.unix_micros(F.max("span_last"))).first()
+    if first is None:
+        return stored.limit(0)
+    return stored.where((F.col(RUN_END) >= first - gap) & (F.unix_micros("span_start") <= last + gap))
 
 
 def _extend_runs(runs: VersionedTable, number: int, spans: DataFrame, gap: int, sums: Sequence[str] = ()) -> None:
-    """Merge new spans into stored runs. Only runs that change are written, and absorbed ones deleted."""
-    stored = runs.read(before=number, like=spans).withColumn("is_new", F.lit(False))
-    with cached(with_run_start(spans.withColumn("is_new", F.lit(True)).unionByName(stored), gap)) as labelled:
-        changed = (
-            labelled.groupBy("vendor_id", F.col("run_start").alias("span_start"))
-            .agg(
-                F.max("span_last").alias("span_last"),
-                *(F.sum(name).alias(name) for name in sums),
-                F.bool_or("is_new").alias("is_new"),
+    """Merge new spans into stored runs. Only runs that change are written, and their earlier parts deleted."""
+    with cached(_keyed(spans)) as new:
+        stored = runs_within_reach(runs.read(before=number, like=new), new, gap).withColumn("is_new", F.lit(False))
+        labelled = with_run_start(new.withColumn("is_new", F.lit(True)).unionByName(stored), gap)
+        changes = F.bool_or("is_new").over(Window.partitionBy("vendor_id", "run_start"))
+        with cached(labelled.withColumn("changes", changes).where("changes")) as parts:
+            merged = parts.groupBy("vendor_id", F.col("run_start").alias("span_start")).agg(
+                F.max("span_last").alias("span_last"), *(F.sum(name).alias(name) for name in sums)
             )
-            .where("is_new")
-            .drop("is_new")
-        )
-        absorbed = labelled.where(~F.col("is_new") & (F.col("span_start") != F.col("run_start")))
-        runs.upsert(number, changed, deletes=absorbed)
+            runs.upsert(number, _keyed(merged), deletes=parts.where(~F.col("is_new")))
 
 
 class SessionStream(BatchwiseJob):
@@ -49,7 +58,7 @@ class SessionStream(BatchwiseJob):
         super().__init__(spark, folder)
         self.rule = rule
         self.gap = clock.micros(gap)
-        self.sessions = self.table("sessions", RUN_KEYS)
+        self.sessions = self.table("sessions", RUN_KEYS, cluster_by=RUN_END)
 
     def prepare(self, feed: DataFrame) -> DataFrame:
         return self.rule.kept(feed).select("vendor_id", "event_time", "passenger_count")
@@ -61,7 +70,7 @@ class SessionStream(BatchwiseJob):
 
     def result(self) -> DataFrame:
         names = {"span_start": "session_start", "span_last": "session_last"}
-        return clock.in_utc(self.sessions.read().withColumnsRenamed(names))
+        return clock.in_utc(self.sessions.read().drop(RUN_END).withColumnsRenamed(names))
 
 
 class SilenceStream(BatchwiseJob):
@@ -74,7 +83,7 @@ class SilenceStream(BatchwiseJob):
     def __init__(self, spark: SparkSession, folder: str, tolerance: timedelta = timedelta(hours=6)) -> None:
         super().__init__(spark, folder)
         self.tolerance = clock.micros(tolerance)
-        self.activity = self.table("activity", RUN_KEYS)
+        self.activity = self.table("activity", RUN_KEYS, cluster_by=RUN_END)
         self.silences = self.table("silences", ["vendor_id", "silent_since"])
 
     def prepare(self, feed: DataFrame) -> DataFrame:

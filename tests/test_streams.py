@@ -19,7 +19,7 @@ from curbline.session import session_settings
 from curbline.sources.replay import replay_records, replay_text, split_deliveries
 from curbline.sources.tables import read_table, watch_table
 from curbline.sources.text import watch_lines
-from curbline.streaming.activity import SessionStream, SilenceStream
+from curbline.streaming.activity import SessionStream, SilenceStream, runs_within_reach
 from curbline.streaming.base import SUMMARY_PARTITIONS
 from curbline.streaming.ordered import EarlyAlertStream, OnTimeStream
 from curbline.streaming.revisions import CorrectedReportStream, DeduplicatedReportStream
@@ -344,6 +344,22 @@ def test_a_late_trip_joins_two_sessions(spark, feed, out):
     ]
 
 
+def test_a_trip_meets_only_the_sessions_within_its_reach(spark, feed, out):
+    job = SessionStream(spark, out)
+    job.catch_up(feed.deliver(*(trip(day, f"2019-06-{day:02} 10:00") for day in range(1, 21))))
+    job.catch_up(feed.deliver(trip(21, "2019-06-10 10:30"), trip(22, "2019-06-10 09:30")))
+    job.catch_up(feed.deliver(trip(23, "2019-06-10 10:00")))
+    assert rows_of(job.result().where("trips > 1"), "session_start", "session_last", "trips") == [
+        (at("2019-06-10 13:30"), at("2019-06-10 14:30"), 4)
+    ]
+    assert job.result().count() == 20
+
+    nearby = runs_within_reach(job.sessions.read(), job.sessions.read().where("trips > 1"), job.gap)
+    assert nearby.count() == 1
+    with session_settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        assert "GreaterThanOrEqual(last_micros," in nearby._jdf.queryExecution().executedPlan().toString()
+
+
 def test_a_silence_is_raised_while_it_lasts_and_then_closed(spark, feed, out):
     def heard(seq, vendor, hour):
         job.catch_up(feed.deliver(trip(seq, "2019-06-01 00:00", vendor=vendor, received=f"2019-06-01 {hour:02}:00")))
