@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from curbline.functions import clock
 
+# The open ends of a gap, in microseconds.
+START_OF_TIME, END_OF_TIME = -(2**63), 2**63 - 1
+
 
 def short_spans(events: DataFrame, time: str, gap: int, **measures: Column) -> DataFrame:
     """Reduce events to one span, from ``span_start`` to ``span_last``, per vendor and slot of ``gap``.
@@ -33,3 +36,26 @@ def with_run_start(spans: DataFrame, gap: int) -> DataFrame:
     return spans.withColumn("run_start", F.when(opens, F.col("span_start"))).withColumn(
         "run_start", F.max("run_start").over(in_order)
     )
+
+
+def remaining_gaps(gaps: DataFrame, spans: DataFrame, longer_than: int) -> DataFrame:
+    """What ``spans`` leave of their vendor's ``gaps``, as far as it is ``longer_than`` so many microseconds.
+
+    A gap runs from ``since`` to ``until``, in microseconds, and a vendor's gaps do not overlap. A span of no
+    length still cuts a gap in two. One sweep over the edges of both counts gaps up and spans down.
+    """
+
+    def edges(periods: DataFrame, start: Column, end: Column, step: int) -> DataFrame:
+        both = (F.struct(at.alias("since"), F.lit(by).alias("step")) for at, by in ((start, step), (end, -step)))
+        return periods.select("vendor_id", F.inline(F.array(*both)))
+
+    opened = edges(gaps, F.col("since"), F.col("until"), 1)
+    covered = edges(spans, F.unix_micros("span_start"), F.unix_micros("span_last"), -1)
+    in_order = Window.partitionBy("vendor_id").orderBy("since")
+    return (
+        opened.union(covered)
+        .withColumn("depth", F.sum("step").over(in_order))
+        .withColumn("until", F.lead("since").over(in_order))
+        .where((F.col("depth") > 0) & (F.col("until") > F.try_add("since", F.lit(longer_than))))
+        .select("vendor_id", "since", "until")
+    )

@@ -1,7 +1,7 @@
 """Streams that follow runs of activity: rushes of airport trips, and silences of a vendor's feed.
 
-A late row may lengthen a run or join two, however old they are, so no watermark applies. Each batch
-is first reduced to short spans, and only those meet the stored runs within their reach.
+A late row may lengthen a run, join two or split a silence, however old they are, so no watermark applies.
+Each batch is first reduced to short spans, and only those meet what is stored within their reach.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from curbline.functions import clock
 from curbline.operators.rules import AIRPORT, ReportRule
-from curbline.operators.spans import short_spans, with_run_start
+from curbline.operators.spans import END_OF_TIME, START_OF_TIME, remaining_gaps, short_spans, with_run_start
 from curbline.session import cached
 from curbline.sources.versioned import VersionedTable
 from curbline.streaming.base import BatchwiseJob
@@ -36,7 +36,7 @@ def runs_within_reach(stored: DataFrame, spans: DataFrame, gap: int) -> DataFram
     return stored.where((F.col(RUN_END) >= first - gap) & (F.unix_micros("span_start") <= last + gap))
 
 
-def _extend_runs(runs: VersionedTable, number: int, spans: DataFrame, gap: int, sums: Sequence[str] = ()) -> None:
+def _extend_runs(runs: VersionedTable, number: int, spans: DataFrame, gap: int, sums: Sequence[str]) -> None:
     """Merge new spans into stored runs. Only runs that change are written, and their earlier parts deleted."""
     with cached(_keyed(spans)) as new:
         stored = runs_within_reach(runs.read(before=number, like=new), new, gap).withColumn("is_new", F.lit(False))
@@ -78,31 +78,47 @@ class SilenceStream(BatchwiseJob):
 
     A silence is raised, without ``resumed_at``, once the feed as a whole has moved on that far, and
     is closed by the vendor's next row. Rows without a vendor only move the feed on.
+
+    The table ``gaps`` holds those periods, and for each vendor the time before its first row and after its
+    last. New rows can only cut a gap, so a batch rewrites just its vendors' gaps in the period it covers.
     """
 
     def __init__(self, spark: SparkSession, folder: str, tolerance: timedelta = timedelta(hours=6)) -> None:
         super().__init__(spark, folder)
         self.tolerance = clock.micros(tolerance)
-        self.activity = self.table("activity", RUN_KEYS, cluster_by=RUN_END)
-        self.silences = self.table("silences", ["vendor_id", "silent_since"])
+        self.gaps = self.table("gaps", ["vendor_id", "since", "until"], cluster_by="until")
 
     def prepare(self, feed: DataFrame) -> DataFrame:
-        return feed.select("vendor_id", "received_at")
+        return feed.select("vendor_id", "received_at").where(F.col("received_at").isNotNull())
 
     def apply(self, batch: DataFrame, number: int) -> None:
-        _extend_runs(self.activity, number, short_spans(batch, "received_at", self.tolerance), self.tolerance)
-        runs = self.activity.read()
-        (feed_end,) = runs.agg(F.unix_micros(F.max("span_last"))).first()
-        resumed = F.lead("span_start").over(Window.partitionBy("vendor_id").orderBy("span_start"))
-        until = F.coalesce("resumed_at", F.timestamp_micros(F.lit(feed_end).cast("long")))
-        length = clock.elapsed("silent_since", until)
-        silences = (
-            runs.where(F.col("vendor_id").isNotNull())
-            .select("vendor_id", F.col("span_last").alias("silent_since"), resumed.alias("resumed_at"))
-            .where(length > self.tolerance)
-            .withColumn("silent_seconds", clock.truncate(length, clock.SECOND))
-        )
-        self.silences.replace(number, clock.in_utc(silences))
+        with cached(short_spans(batch, "received_at", self.tolerance)) as spans:
+            first, last = spans.agg(F.unix_micros(F.min("span_start")), F.unix_micros(F.max("span_last"))).first()
+            ends = (self.gaps.facts(before=number).get("feed_end"), last)
+            feed_end = max((end for end in ends if end is not None), default=None)
+
+            heard = spans.where(F.col("vendor_id").isNotNull())
+            all_time = {"since": F.lit(START_OF_TIME), "until": F.lit(END_OF_TIME)}
+            vendors = heard.select("vendor_id").distinct().withColumns(all_time)
+
+            # Every known vendor has an endless gap, which tells it from a new one.
+            overlaps = (F.col("until") > first) & (F.col("since") < last)
+            nearby = self.gaps.read(before=number, like=vendors).where(overlaps | (F.col("until") == END_OF_TIME))
+            with cached(nearby.join(vendors, "vendor_id", "left_semi")) as stored:
+                gaps = stored.unionByName(vendors.join(stored, "vendor_id", "left_anti"))
+                remaining = remaining_gaps(gaps, heard, self.tolerance)
+                self.gaps.upsert(number, remaining, deletes=stored, facts={"feed_end": feed_end})
 
     def result(self) -> DataFrame:
-        return self.silences.read()
+        # The feed's end is read first: beside a running stream, a newer one could raise a false silence.
+        feed_end = F.lit(self.gaps.facts().get("feed_end")).cast("long")
+        since = F.when(F.col("since") > START_OF_TIME, F.col("since"))
+        until = F.when(F.col("until") < END_OF_TIME, F.col("until"))
+        length = F.coalesce(until, feed_end) - since
+        silences = self.gaps.read().where(length > self.tolerance).select(
+            "vendor_id",
+            F.timestamp_micros(since).alias("silent_since"),
+            F.timestamp_micros(until).alias("resumed_at"),
+            clock.truncate(length, clock.SECOND).alias("silent_seconds"),
+        )
+        return clock.in_utc(silences)

@@ -2,6 +2,7 @@
 
 import os
 import time
+import random
 from dataclasses import replace
 from datetime import timedelta
 from pathlib import Path
@@ -371,6 +372,42 @@ def test_a_silence_is_raised_while_it_lasts_and_then_closed(spark, feed, out):
     assert heard(3, 1, hour=9) == [(1, at("2019-06-01 09:00"), 9 * 3600)]
 
 
+def test_a_late_row_rewrites_only_the_silence_that_it_cuts(spark, feed, out):
+    def heard(seq, received, vendor=1):
+        return trip(seq, "2019-06-01 00:00", vendor=vendor, received=received)
+
+    job = SilenceStream(spark, out)
+    daily = [heard(2 * day + vendor, f"2019-06-{day:02} 00:00", vendor) for day in range(1, 21) for vendor in (1, 2)]
+    job.catch_up(feed.deliver(*daily))
+    assert job.result().count() == 2 * 19
+
+    job.catch_up(feed.deliver(heard(50, "2019-06-10 06:00"), heard(51, "2019-06-10 13:00")))
+    assert rows_of(job.result().where("silent_seconds < 86400")) == [
+        (1, at("2019-06-10 06:00"), at("2019-06-10 13:00"), 7 * 3600),
+        (1, at("2019-06-10 13:00"), at("2019-06-11 00:00"), 11 * 3600),
+    ]
+    assert job.result().count() == 2 * 19 + 1
+    written = spark.read.parquet(f"{job.gaps.path}/slot-1/part-*").where("_live")
+    assert rows_of(written, "vendor_id") == [(1,)] * 3
+
+
+def test_silences_do_not_depend_on_the_order_of_delivery(spark, feed, out):
+    chance, start = random.Random(5), at("2019-06-01 00:00")
+    arrivals = [(chance.choice([1, 2, 3, 4, None]), start + timedelta(hours=chance.randrange(100))) for _ in range(60)]
+    rows = [trip(seq, str(start), vendor=vendor, received=str(time)) for seq, (vendor, time) in enumerate(arrivals)]
+    job = SilenceStream(spark, out)
+    for first, last in ((0, 2), (2, 3), (3, 30), (30, 31), (31, 60)):
+        job.catch_up(feed.deliver(*rows[first:last]))
+
+    feed_end, expected = max(time for _, time in arrivals), []
+    for vendor in (1, 2, 3, 4):
+        times = sorted({time for sender, time in arrivals if sender == vendor})
+        for since, resumed in zip(times, [*times[1:], None]):
+            if (length := (resumed or feed_end) - since) > timedelta(hours=6):
+                expected.append((vendor, since, resumed, length // timedelta(seconds=1)))
+    assert rows_of(job.result()) == expected
+
+
 def test_a_correction_may_precede_its_trip_and_may_empty_a_window(spark, tmp_path, feed, out):
     def report(new_trips, new_messages):
         job.catch_up(feed.deliver(*new_trips), messages.deliver(*new_messages))
