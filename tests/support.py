@@ -81,8 +81,8 @@ def lines_in(path):
 def run_sql(data_dir, sql):
     """The result of DuckDB SQL over the tables of a folder, as an Arrow table."""
     with duckdb.connect() as connection:
-        for name in SCHEMAS:
-            connection.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{data_dir}/{name}.parquet')")
+        for path in Path(data_dir).glob("*.parquet"):
+            connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM read_parquet('{path}')")
         return connection.sql(sql).to_arrow_table()
 
 
