@@ -5,6 +5,7 @@ A ragged array is a pair of flat values and ``bounds``: row i holds the values f
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -31,6 +32,11 @@ def clean_text(column: str = "text") -> Column:
     return F.coalesce(F.make_valid_utf8(F.col(column).cast("string")), F.lit(""))
 
 
+def long_array(values: list[int]) -> Column:
+    """A constant array that is one node of the plan, however long it is."""
+    return F.from_json(F.lit(json.dumps(values)), "array<long>")
+
+
 def bounds_of(lengths: np.ndarray) -> np.ndarray:
     """The bounds of rows of these lengths."""
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])

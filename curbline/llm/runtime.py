@@ -7,6 +7,7 @@ import math
 import os
 import uuid
 import zipfile
+from contextlib import ExitStack
 from pathlib import Path
 
 from pyspark.sql import DataFrame, GroupedData, SparkSession
@@ -50,12 +51,45 @@ def spread(rows: DataFrame, *keys: str) -> GroupedData:
     return rows.repartition(shuffle_partitions(rows.sparkSession), *keys).groupBy(*keys)
 
 
+def task_count(spark: SparkSession, rows: int, rows_per_task: int = ROWS_PER_FILE) -> int:
+    """As many tasks as so many rows call for, and at least one for each core."""
+    return max(math.ceil(rows / rows_per_task), spark.sparkContext.defaultParallelism)
+
+
 def saved(rows: DataFrame, rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
-    """Cut the lineage of ``rows`` in the shared folder, with as many files as their number or the cores call for.
+    """Cut the lineage of a result in the shared folder, with as many files as its rows or the cores call for.
 
-    Links and labels are far smaller than the corpus that the session's partitions are sized for, and an iteration
-    would otherwise write and read a nearly empty file for each partition in each step.
+    Links and labels are far smaller than the corpus that the session's partitions are sized for, and would otherwise
+    take a nearly empty file for each partition.
     """
     with cached(rows) as computed:
-        wanted = max(math.ceil(computed.count() / rows_per_file), rows.sparkSession.sparkContext.defaultParallelism)
-        return files.checkpoint(computed.coalesce(wanted))
+        return files.checkpoint(computed.coalesce(task_count(rows.sparkSession, computed.count(), rows_per_file)))
+
+
+class Workspace(ExitStack):
+    """The intermediate tables of one computation, each in a new folder that all executors share.
+
+    Leaving the block removes them, also after an error. So what the computation returns must be :func:`saved`.
+    """
+
+    def __init__(self) -> None:
+        super().__init__()
+        self._holders: dict[DataFrame, ExitStack] = {}
+
+    def store(self, rows: DataFrame, expected_rows: int | None = None, replacing: DataFrame | None = None) -> DataFrame:
+        """Compute ``rows`` once, and then remove the stored table that they supersede.
+
+        ``expected_rows`` only keeps a small table from being written as many files.
+        """
+        if expected_rows is not None:
+            rows = rows.coalesce(task_count(rows.sparkSession, expected_rows))
+        holder = self.enter_context(ExitStack())
+        table = holder.enter_context(files.staged(rows))
+        self._holders[table] = holder
+        if replacing is not None:
+            self.discard(replacing)
+        return table
+
+    def discard(self, table: DataFrame) -> None:
+        """Remove a stored table that nothing will read again."""
+        self._holders.pop(table).close()

@@ -1,4 +1,4 @@
-"""Embedding columns as matrices of unit vectors."""
+"""Embedding columns as matrices."""
 
 from __future__ import annotations
 
@@ -8,18 +8,36 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from curbline.llm import arrays
+
+
+def finite(column: str = "embedding", limit: float = float("inf")) -> Column:
+    """Whether a vector is not null, and all its components are numbers of a magnitude below ``limit``."""
+    bounded = F.forall(column, lambda component: F.coalesce(F.abs(component) < limit, F.lit(False)))
+    return F.coalesce(bounded, F.lit(False))
+
 
 def usable(column: str = "embedding") -> Column:
     """Whether a vector has a direction: it is not null, empty or zero, and all its components are finite."""
-    finite = F.forall(column, lambda component: F.coalesce(F.abs(component) < float("inf"), F.lit(False)))
-    return F.coalesce(finite & F.exists(column, lambda component: component != 0), F.lit(False))
+    return finite(column) & F.exists(column, lambda component: component != 0)
 
 
-def unit_vectors(column: pa.Array | pa.ChunkedArray, dimension: int | None = None) -> np.ndarray:
-    """Usable vectors scaled to length one, in double precision. Shorter ones are filled up with zeros."""
+def to_matrix(column: pa.Array | pa.ChunkedArray, dimension: int | None = None) -> np.ndarray:
+    """Finite vectors as rows, in double precision. Shorter ones are filled up with zeros."""
     lengths = pc.list_value_length(column).to_numpy()
-    matrix = np.zeros((len(lengths), dimension or lengths.max(initial=1)))
+    matrix = np.zeros((len(lengths), lengths.max(initial=0) if dimension is None else dimension))
     matrix[np.arange(matrix.shape[1]) < lengths[:, None]] = pc.list_flatten(column).to_numpy(zero_copy_only=False)
+    return matrix
+
+
+def from_matrix(matrix: np.ndarray) -> pa.Array:
+    """The rows of a matrix as Arrow lists."""
+    return arrays.to_lists(matrix.ravel(), np.arange(len(matrix) + 1) * matrix.shape[1])
+
+
+def unit_vectors(column: pa.Array | pa.ChunkedArray, dimension: int | None = None) -> np.ndarray:
+    """Usable vectors scaled to length one, in double precision. Shorter ones are filled up with zeros."""
+    matrix = to_matrix(column, dimension)
     # A power of two rounds nothing, and keeps the squares from overflowing or vanishing.
-    matrix = np.ldexp(matrix, -np.frexp(np.abs(matrix).max(axis=1, keepdims=True))[1])
+    matrix = np.ldexp(matrix, -np.frexp(np.abs(matrix).max(axis=1, keepdims=True, initial=0))[1])
     return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)

@@ -1,13 +1,19 @@
 """Builders of made-up tables, and brute-force helpers."""
 
+import json
 import random
 from collections import Counter
+from contextlib import contextmanager
+from pathlib import Path
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from curbline.llm import arrays
+from curbline.session import session_settings
+from curbline.sources import files
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -53,7 +59,8 @@ ODD_ROWS = [
 ]
 
 
-def _frame(spark, columns):
+def with_clashing_columns(spark, columns):
+    """A table of these Arrow columns, and of others that are named like the operators' own."""
     rows = spark.createDataFrame(pa.table(columns)).repartition(3)
     return rows.withColumns({name: F.lit("extra") for name in CLASHING})
 
@@ -61,13 +68,21 @@ def _frame(spark, columns):
 def documents(spark, rows):
     """A table of ``(doc_id, text)`` rows, with extra columns of clashing names."""
     ids, texts = zip(*rows) if rows else ((), ())
-    return _frame(spark, {"doc_id": pa.array(ids, pa.int64()), "text": pa.array(texts, pa.string())})
+    return with_clashing_columns(spark, {"doc_id": pa.array(ids, pa.int64()), "text": pa.array(texts, pa.string())})
 
 
 def embeddings(spark, rows):
     """A table of ``(vec_id, embedding, label)`` rows, with extra columns of clashing names."""
     types = {"vec_id": pa.int64(), "embedding": pa.list_(pa.float64()), "label": pa.int32()}
-    return _frame(spark, {name: pa.array([row[i] for row in rows], types[name]) for i, name in enumerate(types)})
+    columns = {name: pa.array([row[i] for row in rows], types[name]) for i, name in enumerate(types)}
+    return with_clashing_columns(spark, columns)
+
+
+def data_folder(folder, **tables):
+    """Store tables under their names, as the ready-made queries expect them."""
+    for name, rows in tables.items():
+        pq.write_table(rows if isinstance(rows, pa.Table) else rows.toArrow(), folder / f"{name}.parquet")
+    return str(folder)
 
 
 def ragged(texts):
@@ -96,3 +111,35 @@ def smallest_linked(count, pairs):
 
 def plan_of(frame):
     return frame._jdf.queryExecution().executedPlan().toString()
+
+
+def stored_folders(spark):
+    """The folders under the shared one that hold a table or a checkpoint."""
+    return {path.parent for path in Path(files.shared_folder(spark)).rglob("part-*")}
+
+
+@contextmanager
+def shuffle_reads(spark, folder):
+    """Give a list that the end of the block fills with the rows that each task read from a shuffle.
+
+    They come from an event log in ``folder``. Spark may neither split a skewed join nor broadcast on its own meanwhile.
+    """
+    context, jvm, reads = spark.sparkContext._jsc.sc(), spark._jvm, []
+    log = jvm.org.apache.spark.scheduler.EventLoggingListener(
+        "reads", jvm.scala.Option.empty(), jvm.java.net.URI(folder.as_uri()),
+        context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false"),
+        context.hadoopConfiguration(),
+    )
+    log.start()
+    context.addSparkListener(log)
+    unaided = {"adaptive.enabled": "false", "autoBroadcastJoinThreshold": "-1", "shuffle.partitions": "16"}
+    try:
+        with session_settings(spark, {f"spark.sql.{name}": value for name, value in unaided.items()}):
+            yield reads
+    finally:
+        context.listenerBus().waitUntilEmpty()
+        context.removeSparkListener(log)
+        log.stop()
+    events = map(json.loads, (folder / "reads").read_text().splitlines())
+    tasks = (event["Task Metrics"] for event in events if "Task Metrics" in event)
+    reads.extend(task["Shuffle Read Metrics"]["Total Records Read"] for task in tasks)
