@@ -5,11 +5,13 @@ Token ids are too bulky to compare between runs, so these queries return their c
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curbline.llm import (
+    arrays,
     bpe,
+    collocations,
     embedding_dedup,
     licenses,
     neighbours,
@@ -19,9 +21,12 @@ from curbline.llm import (
     simhash,
     token_files,
     toxicity,
+    vectors,
+    warc,
+    whitening,
 )
 from curbline.llm.learning import held_out
-from curbline.llm.runtime import vocabulary_path
+from curbline.llm.runtime import saved, vocabulary_path
 from curbline.sources import files
 from curbline.sources.tables import read_table
 
@@ -30,6 +35,8 @@ RANKS_FILE = "byte_bpe_50k.tiktoken"
 SHINGLE_WORDS, MAX_BIT_DISTANCE = 4, 4
 SHARDS = 24
 QUERY_SPACING = 50
+GRID_STEPS, GRID_OFFSET, WHITENED_COMPONENTS = 1024, 100_000, 8
+PHRASES_PER_LANGUAGE = 2000
 
 
 def _training_tables(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -115,3 +122,58 @@ def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """Search all embeddings for the five nearest to every fiftieth."""
     embeddings = read_table(spark, data_dir, "embeddings")
     return neighbours.nearest(embeddings.where(F.col("vec_id") % QUERY_SPACING == 0), embeddings, k=5)
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all pages as web archives in which repeated payloads are revisits, and list what reading them back finds."""
+    path = files.new_work_folder(spark, "archives")
+    warc.write(read_table(spark, data_dir, "pages"), path)
+    return warc.inventory(warc.read(spark, path))
+
+
+def _deviation(count: int, sums: list[int]) -> Column:
+    """The squared length of ``count`` times the column ``steps`` less ``sums``: exact, or null beyond 64 bits."""
+    means, remainders = (arrays.long_array([divmod(total, count)[part] for total in sums]) for part in range(2))
+    centred = F.zip_with("steps", means, lambda step, mean: F.coalesce(step, F.lit(0)) - mean)
+    gaps = F.zip_with(centred, remainders, lambda step, rest: F.try_subtract(F.try_multiply(step, F.lit(count)), rest))
+    return F.aggregate(gaps, F.lit(0).cast("long"), lambda total, gap: F.try_add(total, F.try_multiply(gap, gap)))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Put all embeddings on an integer grid far from zero, and whiten them along their first eight components.
+
+    Each row gives one for each component, of which vectors of a lower rank have fewer. ``deviation`` is its squared
+    distance from the mean times n squared, or null if that passes 64 bits. ``identity_error`` is measured on the
+    whitened rows. An entry too large for a grid of 64-bit integers counts as infinite.
+    """
+    embeddings = read_table(spark, data_dir, "embeddings").where(vectors.finite(limit=2.0**62 / GRID_STEPS))
+    steps = F.transform("embedding", lambda entry: F.floor(GRID_STEPS * entry.cast("double")))
+    rows = embeddings.select("vec_id", steps.alias("steps"))
+    totals = rows.select(F.posexplode("steps")).groupBy("pos").agg(F.sum(F.col("col").cast("decimal(28, 0)")))
+    sums = [int(total) for _, total in sorted(totals.collect())]
+    offsets = F.array_repeat(F.lit(GRID_OFFSET), len(sums))
+    on_grid = F.zip_with("steps", offsets, lambda step, offset: F.coalesce(step + offset, offset))
+    rows = rows.withColumn("embedding", on_grid)
+
+    model = whitening.fit(rows, WHITENED_COMPONENTS)
+    deviation = _deviation(model.count, sums).alias("deviation")
+    whitened = saved(model.transform(rows).select("vec_id", deviation, "whitened"))
+    return whitened.select("vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened")).select(
+        "vec_id",
+        (F.col("place") + 1).alias("component"),
+        F.lit(model.count).cast("long").alias("n"),
+        "deviation",
+        "whitened",
+        F.lit(model.explained.tolist()).cast("array<double>")[F.col("place")].alias("explained"),
+        F.lit(whitening.identity_error(whitened)).alias("identity_error"),
+    )
+
+
+def strongest_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank each language's phrases of two to five words that occur at least 100 times, and return the first 2000.
+
+    ``a`` counts the phrase, ``l`` and ``r`` the sides of its weakest cut, and ``n`` the words of the language.
+    """
+    ranked = collocations.build_graph(read_table(spark, data_dir, "documents")).strongest(PHRASES_PER_LANGUAGE)
+    counts = F.col("count").alias("a"), F.col("left").alias("l"), F.col("right").alias("r")
+    return ranked.select("lang", "rank", "phrase", *counts, "n", "score", "passage_words")
