@@ -145,7 +145,8 @@ class PhraseGraph:
         words, keys = F.split("phrase", " "), ["lang", "phrase", "count", "passage_words"]
         cuts = self.phrases().withColumn("cut", F.explode(F.sequence(F.lit(1), F.size(words) - 1)))
         sides = F.slice(words, 1, F.col("cut")), F.slice(words, F.col("cut") + 1, self.max_words)
-        parts = cuts.select("*", F.posexplode(F.array(*(F.concat_ws(" ", side) for side in sides))).alias("side", "part"))
+        spelled = F.array(*(F.concat_ws(" ", side) for side in sides))
+        parts = cuts.select("*", F.posexplode(spelled).alias("side", "part"))
         counts = self.nodes.select("lang", F.col("phrase").alias("part"), F.col("count").alias("part_count"))
         counted = skew.attach(parts, skew.attach(counts, self.totals, ["lang"]), ["lang", "part"])
         left, right = (F.max(F.when(F.col("side") == side, F.col("part_count"))) for side in range(2))

@@ -9,7 +9,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from curbline.llm.runtime import saved, spread
+from curbline.llm import skew
+from curbline.llm.runtime import Workspace, spread
 
 LINKS_PER_GROUP = 250_000
 
@@ -42,13 +43,13 @@ def _downwards(links: DataFrame) -> DataFrame:
 def _large_star(links: DataFrame) -> DataFrame:
     """Hang the larger neighbours of each node on the smallest of it and its neighbours."""
     lowest = links.groupBy(F.col("node").alias("root")).agg(F.min("root").alias("lowest"))
-    return links.join(lowest, "root", "left").select("node", F.coalesce("lowest", "root").alias("root"))
+    return skew.attach(links, lowest, ["root"], "left").select("node", F.coalesce("lowest", "root").alias("root"))
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Hang each node and its smaller neighbours on the smallest of these."""
     lowest = links.groupBy("node").agg(F.min("root").alias("lowest"))
-    neighbours = links.join(lowest, "node").select(F.col("root").alias("node"), F.col("lowest").alias("root"))
+    neighbours = skew.attach(links, lowest, ["node"]).select(F.col("root").alias("node"), F.col("lowest").alias("root"))
     return _downwards(neighbours.union(lowest)).distinct()
 
 
@@ -58,25 +59,28 @@ def _are_stars(links: DataFrame) -> bool:
     return degrees.where((F.col("up") > 0) & (F.col("all") > 1)).isEmpty()
 
 
-def components(links: DataFrame, links_per_group: int = LINKS_PER_GROUP) -> DataFrame:
+def components(work: Workspace, links: DataFrame, links_per_group: int = LINKS_PER_GROUP) -> DataFrame:
     """``node`` and ``root``, the smallest node of its component, for every linked node but the roots.
 
     ``links`` has the same two columns. Each round contracts random groups of about ``links_per_group`` links, then
     joins the results by a large-star and a small-star step. No step gathers the neighbours of a node.
     """
-    links = saved(_downwards(links).distinct())
+    links = work.store(_downwards(links).distinct())
     while True:
-        groups = max(1, math.ceil(links.count() / links_per_group))
+        count = links.count()
+        groups = max(1, math.ceil(count / links_per_group))
         grouped = spread(links.withColumn("group", F.pmod(F.xxhash64("node", "root"), F.lit(groups))), "group")
-        links = saved(grouped.applyInArrow(_contract, "node long, root long"))
+        links = work.store(grouped.applyInArrow(_contract, "node long, root long"), replacing=links)
         if _are_stars(links):
             return links
-        links = saved(_small_star(saved(_large_star(links))))
+        for step in (_large_star, _small_star):
+            links = work.store(step(links), count, replacing=links)
 
 
-def smallest_reachable(nodes: DataFrame, links: DataFrame, id_column: str) -> DataFrame:
+def smallest_reachable(work: Workspace, nodes: DataFrame, links: DataFrame, id_column: str) -> DataFrame:
     """``nodes`` with the ``root`` of their component, and its smallest ``id_column`` as ``component_id``."""
-    rooted = nodes.join(components(links), "node", "left").withColumn("root", F.coalesce("root", "node"))
-    rooted = saved(rooted)
-    leaders = saved(rooted.groupBy("root").agg(F.min(id_column).alias("component_id")))
-    return saved(rooted.join(leaders, "root"))
+    stars = components(work, links)
+    rooted = nodes.join(stars, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    rooted = work.store(rooted, replacing=stars)
+    leaders = rooted.groupBy("root").agg(F.min(id_column).alias("component_id"))
+    return work.store(skew.attach(rooted, leaders, ["root"]), rooted.count(), replacing=rooted)

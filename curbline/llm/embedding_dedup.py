@@ -1,8 +1,8 @@
 """Near-duplicate embeddings by iterative quantisation.
 
-A learnt rotation turns vectors into balanced binary codes. Substrings of the code are the keys of several Hamming
-tables, and vectors that share a key in any table are compared by their exact cosine. So a link is never false, and the
-number of tables is chosen so that few are missed.
+A learnt rotation turns vectors into balanced binary codes. Substrings of the code, and their likeliest variants, are
+the keys of several Hamming tables. Vectors that share a key in any table are compared by their exact cosine. So a link
+is never false, and the tables are laid out so that few are missed.
 
 The tables are first filled with short sketches. A vector follows only into those where a similar sketch shares its key,
 so the many vectors without a near duplicate are not shuffled once for each table.
@@ -19,79 +19,20 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from curbline.llm import arrays, components, tiles, vectors
+from curbline.llm import arrays, components, skew, tiles, vectors
 from curbline.llm.learning import lowest_hashes
-from curbline.llm.runtime import prepare, saved
+from curbline.llm.quantiser import CODED_AXES, Quantiser, fit_quantiser, share_a_key
+from curbline.llm.runtime import Workspace, prepare, saved
 from curbline.operators.lookup import broadcast_if_small
 
 ROWS_PER_TILE = 2048
-MAX_TABLES = 24
 
-_MAX_KEY_BITS = 31
-_BITS_PER_ROTATION = 64
-_VECTORS_PER_BUCKET = 16
-_TRIAL_PAIRS = 4000
-_VECTORS_PER_FILE = 50_000
+_BROADCAST_ROWS = 100_000
 _MAX_SKETCH_WORDS = 8
 _SKETCH_MISS_RATE = 1e-6
 _SKETCHES_PER_VECTOR = 16
 
 
-def learn_rotation(centred: np.ndarray, random: np.random.Generator, rounds: int = 25) -> np.ndarray:
-    """The rotation that brings centred points close to the corners of a cube, by alternating least squares."""
-    rotation = np.linalg.qr(random.normal(size=(centred.shape[1],) * 2))[0]
-    for _ in range(rounds):
-        left, _, right = np.linalg.svd(centred.T @ np.sign(centred @ rotation))
-        rotation = left @ right
-    return rotation
-
-
-@dataclass(frozen=True)
-class Quantiser:
-    """Maps unit vectors to a binary code, cut into one key of ``key_bits`` bits for each table."""
-
-    mean: np.ndarray
-    directions: np.ndarray
-    key_bits: int
-
-    @property
-    def tables(self) -> int:
-        return self.directions.shape[1] // self.key_bits
-
-    def keys(self, units: np.ndarray) -> np.ndarray:
-        bits = ((units - self.mean) @ self.directions > 0).reshape(len(units), self.tables, self.key_bits)
-        return (bits @ (1 << np.arange(self.key_bits))).astype(np.int32)
-
-
-def fit_quantiser(sample: np.ndarray, total: int, threshold: float, recall: float, seed: int = 0) -> Quantiser:
-    """Learn codes for ``total`` vectors from a sample of them.
-
-    Keys are as wide as small buckets need. Tables are added, each time from a further rotation, until they find the
-    share ``recall`` of trial pairs that lie just at the threshold. If that takes too many, the keys get narrower.
-    """
-    random, mean = np.random.default_rng(seed), sample.mean(axis=0)
-    axes = np.linalg.eigh((sample - mean).T @ (sample - mean))[1][:, ::-1][:, :_BITS_PER_ROTATION]
-    reduced = ((sample - mean) @ axes).astype(np.float32)
-
-    trial = sample[random.integers(len(sample), size=_TRIAL_PAIRS)]
-    away = random.normal(size=trial.shape)
-    away -= trial * (away * trial).sum(axis=1, keepdims=True)
-    away /= np.maximum(np.linalg.norm(away, axis=1, keepdims=True), 1e-12)
-    partners = threshold * trial + math.sqrt(1 - threshold**2) * away
-
-    directions = np.empty((len(mean), 0))
-    for key_bits in range(min(max(round(math.log2(total / _VECTORS_PER_BUCKET)), 4), _MAX_KEY_BITS), 0, -1):
-        found = np.zeros(len(trial), bool)
-        for end in range(key_bits, key_bits * MAX_TABLES + 1, key_bits):
-            while directions.shape[1] < end:
-                directions = np.hstack([directions, axes @ learn_rotation(reduced, random)])
-            table = Quantiser(mean, directions[:, end - key_bits : end], key_bits)
-            found |= (table.keys(trial) == table.keys(partners))[:, 0]
-            if found.mean() >= recall:
-                return Quantiser(mean, directions[:, :end], key_bits)
-    return Quantiser(mean, np.zeros((len(mean), 1)), 1)
-
-
 @dataclass(frozen=True)
 class Sketcher:
     """Tells on which side of some random planes a vector lies.
@@ -128,47 +69,61 @@ def _screen(tile: pa.Table, radius: int) -> pa.Table:
             distances = np.bitwise_count(sketches[rows] ^ sketches[others[at]]).sum(axis=1)
             paired[rows] = (distances <= radius) & (rows != others[at])
             at = at + 1
-    return tile.select(["node", "table"]).filter(paired)
+    return tile.select(["node", "entry"]).filter(paired)
 
 
-def _entries(nodes: DataFrame, quantiser: Quantiser) -> DataFrame:
-    """Each row once for each ``table``, with its ``bucket`` there and all its ``keys``."""
+def _with_keys(nodes: DataFrame, quantiser: Quantiser) -> DataFrame:
+    """Add each row's ``keys``, table after table."""
 
     def table_keys(embeddings: pa.Array) -> pa.Array:
         keys = quantiser.keys(vectors.unit_vectors(embeddings, len(quantiser.mean)))
-        return arrays.to_lists(keys.ravel(), np.arange(len(keys) + 1) * quantiser.tables)
+        return vectors.from_matrix(keys.reshape(len(keys), quantiser.entries))
+
+    return nodes.withColumn("keys", F.arrow_udf(table_keys, "array<long>")("embedding"))
+
 
-    coded = nodes.withColumn("keys", F.arrow_udf(table_keys, "array<int>")("embedding"))
-    entries = coded.select("*", F.posexplode_outer("keys").alias("table", "key"))
-    return entries.withColumn("bucket", F.xxhash64("scope", "table", "key"))
+def _entered(coded: DataFrame, quantiser: Quantiser) -> DataFrame:
+    """Each row once for each ``entry`` that its ``entries`` list, with the ``table``, ``key`` and ``bucket``."""
+    place = {"table": F.shiftright("entry", quantiser.radius), "key": F.col("keys")[F.col("entry")]}
+    entered = coded.withColumn("entry", F.explode("entries")).withColumns(place)
+    return entered.withColumn("bucket", F.xxhash64("scope", "table", "key"))
 
 
-def _contenders(nodes: DataFrame, total: int, quantiser: Quantiser, threshold: float, rows_per_tile: int) -> DataFrame:
-    """The rows that may have a link, with a bit in ``tables`` for each table in which they may find it."""
+def _contenders(
+    work: Workspace, nodes: DataFrame, quantiser: Quantiser, threshold: float, rows_per_tile: int
+) -> DataFrame:
+    """The rows that may have a link, with the numbers of the ``entries`` under which they may find it."""
     sketcher = Sketcher.of(len(quantiser.mean), threshold)
 
     def sketch(embeddings: pa.Array) -> pa.Array:
         packed = sketcher.sketches(vectors.unit_vectors(embeddings, len(quantiser.mean)))
         return arrays.to_binary(packed.ravel(), np.arange(len(packed) + 1) * packed.shape[1]).cast(pa.binary())
 
+    def expand(some: DataFrame) -> DataFrame:
+        added = {"sketch": F.arrow_udf(sketch, "binary")("embedding"), "entries": F.lit(list(range(quantiser.entries)))}
+        entered = _entered(_with_keys(some, quantiser).withColumns(added), quantiser)
+        return entered.select("bucket", "entry", "node", "sketch")
+
     def screen(tile: pa.Table) -> pa.Table:
         return _screen(tile, sketcher.radius)
 
-    entries = _entries(nodes.withColumn("sketch", F.arrow_udf(sketch, "binary")("embedding")), quantiser)
-    entries = entries.select("bucket", "table", "node", "sketch")
-    grouped = tiles.tiles(entries, F.col("node"), total * quantiser.tables, rows_per_tile * _SKETCHES_PER_VECTOR)
-    paired = grouped.applyInArrow(screen, "node long, table int")
-    wanted = saved(paired.groupBy("node").agg(F.bit_or(F.expr("shiftleft(1L, `table`)")).alias("tables")))
-    chosen = nodes.select("node", "scope", "copies", "embedding").join(broadcast_if_small(wanted), "node")
-    return saved(chosen, _VECTORS_PER_FILE)
+    total = nodes.count()
+    grouped = tiles.tiles(work, nodes, expand, total * quantiser.entries, rows_per_tile * _SKETCHES_PER_VECTOR)
+    paired = grouped.applyInArrow(screen, "node long, entry int")
+    wanted = work.store(paired.groupBy("node").agg(F.collect_set("entry").alias("entries")), total)
+    chosen = nodes.select("node", "scope", "copies", "embedding")
+    return work.store(chosen.join(broadcast_if_small(wanted, _BROADCAST_ROWS), "node"), replacing=wanted)
 
 
 def _rerank(tile: pa.Table, threshold: float) -> pa.Table:
-    """Count each vector's links in a tile, and name its root among them. A pair counts in its first common table."""
-    buckets, tables, side, copies = (tile[name].to_numpy() for name in ("bucket", "table", "side", "copies"))
+    """Count each vector's links in a tile, and name its root among them.
+
+    A pair may share several buckets, and counts only under the lowest key of the first table in which it meets.
+    """
+    buckets, tables, keys, side = (tile[name].to_numpy() for name in ("bucket", "table", "key", "side"))
     nodes, position = np.unique(tile["node"].to_numpy(), return_inverse=True)
-    units = vectors.unit_vectors(tile["embedding"])
-    keys = pc.list_flatten(tile["keys"]).to_numpy().reshape(tile.num_rows, -1)
+    units, copies = vectors.unit_vectors(tile["embedding"]), tile["copies"].to_numpy()
+    corners = pc.list_flatten(tile["corners"]).to_numpy().reshape(tile.num_rows, -1, 2)
     links, roots, order = np.zeros(len(nodes), np.int64), np.arange(len(nodes)), np.argsort(buckets)
     for rows in np.split(order, np.flatnonzero(np.diff(buckets[order])) + 1):
         if len(rows) < 2:
@@ -179,31 +134,35 @@ def _rerank(tile: pa.Table, threshold: float) -> pa.Table:
             linked &= left[:, None] < right
         if not linked.any():
             continue
-        for earlier in range(tables[rows[0]]):
-            linked &= keys[left, earlier, None] != keys[right, earlier]
-        links[position[left]] += linked @ copies[right]
-        links[position[right]] += copies[left] @ linked
-        from_left, from_right = np.nonzero(linked)
-        roots = components.unite(roots, position[left][from_left], position[right][from_right])
+        table = tables[rows[0]]
+        linked &= corners[left, table, :1] | corners[right, table, 0] == keys[rows[0]]
+        left, right = (members[places] for members, places in zip((left, right), np.nonzero(linked)))
+        for earlier in range(table):
+            new = ~share_a_key(corners[:, earlier].take(left, axis=0), corners[:, earlier].take(right, axis=0))
+            left, right = left[new], right[new]
+        np.add.at(links, position[left], copies[right])
+        np.add.at(links, position[right], copies[left])
+        roots = components.unite(roots, position[left], position[right])
     return pa.table({"node": nodes, "root": nodes[roots], "n_links": links}).filter(links > 0)
 
 
-def _find_links(nodes: DataFrame, threshold: float, recall: float, sample_rows: int, rows_per_tile: int) -> DataFrame:
-    total, dimension = nodes.agg(F.count("*"), F.max(F.size("embedding"))).first()
-    if not total:
-        return nodes.select("node", F.col("node").alias("root"), F.col("copies").alias("n_links"))
-    sample = lowest_hashes(nodes, F.col("digest.half0"), sample_rows).select("embedding").toArrow()["embedding"]
-    quantiser = fit_quantiser(vectors.unit_vectors(sample, dimension), total, threshold, recall)
+def _links(
+    work: Workspace, contenders: DataFrame, quantiser: Quantiser, threshold: float, rows_per_tile: int
+) -> DataFrame:
+    """Compare the contenders of each bucket. A node has a row for each tile in which it has links."""
+    firsts = range(0, quantiser.entries, 2**quantiser.radius)
+    corners = F.array(*(F.col("keys")[first + step] for first in firsts for step in (0, 2**quantiser.radius - 1)))
+
+    def expand(some: DataFrame) -> DataFrame:
+        entered = _entered(_with_keys(some, quantiser).withColumn("corners", corners), quantiser)
+        return entered.select("bucket", "table", "key", "corners", "node", "copies", "embedding")
 
     def rerank(tile: pa.Table) -> pa.Table:
         return _rerank(tile, threshold)
 
-    contenders = _contenders(nodes, total, quantiser, threshold, rows_per_tile)
-    (expected,) = contenders.agg(F.sum(F.bit_count("tables"))).first()
-    entries = _entries(contenders, quantiser).where(F.getbit("tables", "table") == 1)
-    entries = entries.select("bucket", "table", "keys", "node", "copies", "embedding")
-    grouped = tiles.tiles(entries, F.col("node"), expected or 0, rows_per_tile)
-    return saved(grouped.applyInArrow(rerank, "node long, root long, n_links long"))
+    (expected,) = contenders.agg(F.sum(F.size("entries"))).first()
+    grouped = tiles.tiles(work, contenders, expand, expected or 0, rows_per_tile)
+    return work.store(grouped.applyInArrow(rerank, "node long, root long, n_links long"))
 
 
 def near_duplicate_groups(
@@ -211,14 +170,17 @@ def near_duplicate_groups(
     threshold: float = 0.98,
     within: str | None = None,
     recall: float = 0.99,
+    exact: bool = False,
     sample_rows: int = 10_000,
+    coded_axes: int = CODED_AXES,
     rows_per_tile: int = ROWS_PER_TILE,
 ) -> DataFrame:
     """Each row's ``vec_id``, ``n_links``, the smallest id reachable, ``component_id``, and whether it is ``kept``.
 
     Vectors link at a cosine of ``threshold`` or more, if they agree in the column ``within``. Codes are learnt from at
-    most ``sample_rows`` vectors and cover all. Pairs just at the threshold are found with probability ``recall``,
-    closer ones more often, and equal vectors always.
+    most ``sample_rows`` vectors and cover all. Of the pairs just at the threshold, they find about the share ``recall``
+    or more, of closer ones more, and equal vectors always; see :func:`quantiser.fit_quantiser`. An ``exact`` search
+    instead compares all pairs, in tiles. Its work grows with the square of the rows, so it is never chosen unasked.
 
     A vector without a direction, or with null in ``within``, links with nothing and is kept. A shorter vector counts as
     filled up with zeros. Repeated rows link with each other. A row without an id links too, and is kept only if its
@@ -229,19 +191,32 @@ def near_duplicate_groups(
     digest = F.struct(*(F.xxhash64(F.lit(half), scope, "embedding").alias(f"half{half}") for half in range(2)))
     digest = F.when(vectors.usable() & scope.isNotNull(), digest)
     rows = embeddings.select("vec_id", "embedding", scope.alias("scope"), digest.alias("digest"))
-    comparable = rows.where(F.col("digest").isNotNull())
-    distinct = comparable.groupBy("digest").agg(
+    distinct = rows.where(F.col("digest").isNotNull()).groupBy("digest").agg(
         F.min("vec_id").alias("vec_id"),
         F.count("*").alias("copies"),
         *(F.first(name).alias(name) for name in ("scope", "embedding")),
     )
-    nodes = saved(distinct.withColumn("node", F.monotonically_increasing_id()), _VECTORS_PER_FILE)
-    links = _find_links(nodes, threshold, recall, sample_rows, rows_per_tile)
-    degrees = links.groupBy("node").agg(F.sum("n_links").alias("n_links"))
-    counted = nodes.join(degrees, "node", "left").select(
-        "node", "digest", "vec_id", (F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1).alias("n_links")
-    )
-    groups = components.smallest_reachable(counted, links, "vec_id").select("digest", "n_links", "component_id")
-    linked = comparable.select("vec_id", "digest").join(groups, "digest").drop("digest")
-    alone = rows.where(F.col("digest").isNull()).select("vec_id", F.lit(0), F.col("vec_id").alias("component_id"))
-    return linked.union(alone).withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id")))
+    with Workspace() as work:
+        nodes = work.store(distinct.withColumn("node", F.monotonically_increasing_id()))
+        total, dimension = nodes.agg(F.count("*"), F.max(F.size("embedding"))).first()
+        if exact or not total:
+            quantiser, contenders = Quantiser.exhaustive(dimension or 1), nodes.withColumn("entries", F.lit([0]))
+        else:
+            sample = lowest_hashes(nodes, F.col("digest.half0"), sample_rows).select("embedding").toArrow()
+            units = vectors.unit_vectors(sample["embedding"], dimension)
+            quantiser = fit_quantiser(units, total, threshold, recall, coded_axes)
+            contenders = _contenders(work, nodes, quantiser, threshold, rows_per_tile)
+        links = _links(work, contenders, quantiser, threshold, rows_per_tile)
+
+        degrees = links.groupBy("node").agg(F.sum("n_links").alias("n_links"))
+        counted = nodes.join(degrees, "node", "left").select(
+            "node", "digest", "vec_id", (F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1).alias("n_links")
+        )
+        groups = components.smallest_reachable(work, counted, links, "vec_id")
+        members = work.store(rows.select("vec_id", "digest"))
+        grouped = skew.attach(members, groups.select("digest", "n_links", "component_id"), ["digest"], "left").select(
+            "vec_id",
+            F.coalesce("n_links", F.lit(0)).alias("n_links"),
+            F.coalesce("component_id", "vec_id").alias("component_id"),
+        )
+        return saved(grouped).withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id")))

@@ -19,10 +19,9 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from curbline.llm import arrays, components, tiles
-from curbline.llm.runtime import prepare, saved
+from curbline.llm import arrays, components, skew, tiles
+from curbline.llm.runtime import Workspace, prepare, saved, task_count
 from curbline.operators.lookup import broadcast_if_small
-from curbline.sources import files
 
 BITS = 64
 SEED = 42
@@ -32,6 +31,7 @@ ROWS_PER_TILE = 32_768
 _PROBE_COST = 100
 _HISTOGRAM_BITS = 11
 _PAIRS_AT_ONCE = 2**20
+_PROBES_PER_TASK = 4_000_000
 _LOWER_CASE = np.frombuffer(bytes(range(256)).lower(), np.uint8)
 
 
@@ -234,7 +234,11 @@ def _verify(tile: pa.Table, max_distance: int) -> pa.Table:
 
 
 def link_fingerprints(
-    nodes: DataFrame, max_distance: int, partitions: int | None = None, rows_per_tile: int = ROWS_PER_TILE
+    work: Workspace,
+    nodes: DataFrame,
+    max_distance: int,
+    partitions: int | None = None,
+    rows_per_tile: int = ROWS_PER_TILE,
 ) -> DataFrame:
     """Links ``node`` and ``root`` that connect the same as all pairs of distinct ``node`` within ``max_distance`` bits.
 
@@ -245,22 +249,25 @@ def link_fingerprints(
     total = nodes.count()
     partitions = partitions or partition_count(total, max_distance)
     index = _fit_index(nodes, total, max_distance, partitions)
-    rows = nodes.mapInArrow(partial(_Index.entries_and_probes, index), "bucket long, node long, probe boolean")
     expected = total * sum(1 + probes for _, probes in _even_plan(partitions, max_distance))
 
+    def expand(some: DataFrame) -> DataFrame:
+        dealt = some.repartition(task_count(some.sparkSession, expected, _PROBES_PER_TASK), "node")
+        return dealt.mapInArrow(partial(_Index.entries_and_probes, index), "bucket long, node long, probe boolean")
+
     def verify(tile: pa.Table) -> pa.Table:
         return _verify(tile, max_distance)
 
-    return tiles.tiles(rows, F.col("node"), expected, rows_per_tile).applyInArrow(verify, "node long, root long")
+    return tiles.tiles(work, nodes, expand, expected, rows_per_tile).applyInArrow(verify, "node long, root long")
 
 
-def _grouped_rows(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
+def _grouped_rows(work: Workspace, docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
     """Each row's id, text hash, fingerprint and group. Equal fingerprints are one node of the search."""
     rows = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), fingerprint(shingle_words).alias("node"))
-    rows = files.checkpoint(rows)
-    nodes = saved(rows.groupBy("node").agg(F.min("doc_id").alias("doc_id")))
-    groups = components.smallest_reachable(nodes, link_fingerprints(nodes, max_distance), "doc_id")
-    return rows.join(groups.drop("doc_id"), "node")
+    rows = work.store(rows)
+    nodes = work.store(rows.groupBy("node").agg(F.min("doc_id").alias("doc_id")), rows.count())
+    groups = components.smallest_reachable(work, nodes, link_fingerprints(work, nodes, max_distance), "doc_id")
+    return skew.attach(rows, groups.drop("doc_id"), ["node"])
 
 
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = 4, max_distance: int = 4) -> DataFrame:
@@ -268,10 +275,12 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 4, max_distance:
 
     Fingerprints link at ``max_distance`` or fewer differing bits, and no link is missed. Texts without words have the
     fingerprint zero and link like any other. Rows that share an id are not linked by that. A row without an id links
-    too, and a group of only such rows has no ``component_id``.
+    too, and a group of only such rows has no ``component_id``. A text is hashed in one go, and must fit in a task's
+    memory about thirty times over.
     """
     spelled = F.lpad(F.lower(F.hex("node")), BITS // 4, "0").alias("fingerprint")
-    return _grouped_rows(docs, shingle_words, max_distance).select("doc_id", spelled, "component_id")
+    with Workspace() as work:
+        return saved(_grouped_rows(work, docs, shingle_words, max_distance).select("doc_id", spelled, "component_id"))
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, max_distance: int = 4) -> DataFrame:
@@ -279,12 +288,13 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, max_distance:
 
     Texts are not shuffled unless the rows to drop are too many to broadcast.
     """
-    grouped = _grouped_rows(docs, shingle_words, max_distance)
-    rows = saved(grouped.groupBy("root", "doc_id", "text_hash").count())
     rank = F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", "text_hash")
-    judged = rows.join(saved(rows.groupBy("root").agg(F.min(rank).alias("best"))), "root")
-    exceptions = judged.select("doc_id", "text_hash", "count", (rank == F.col("best")).alias("stays"))
-    exceptions = saved(exceptions.where(~F.col("stays") | (F.col("count") > 1)))
+    with Workspace() as work:
+        grouped = _grouped_rows(work, docs, shingle_words, max_distance)
+        rows = work.store(grouped.groupBy("root", "doc_id", "text_hash").count())
+        judged = skew.attach(rows, rows.groupBy("root").agg(F.min(rank).alias("best")), ["root"])
+        exceptions = judged.select("doc_id", "text_hash", "count", (rank == F.col("best")).alias("stays"))
+        exceptions = saved(exceptions.where(~F.col("stays") | (F.col("count") > 1)))
 
     def matching(listed: DataFrame, how: str) -> DataFrame:
         same_id = F.col("row.doc_id").eqNullSafe(F.col("listed.doc_id"))

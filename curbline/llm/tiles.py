@@ -1,33 +1,47 @@
-"""Brings the rows of each hash bucket together in tasks of bounded size, however large a bucket is."""
+"""Brings the entries of each hash bucket together in tasks of bounded size, however large a bucket is."""
 
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from curbline.llm.runtime import spread
-from curbline.operators.lookup import MAX_BROADCAST_ROWS
+from curbline.llm.runtime import Workspace, spread
+from curbline.operators.lookup import broadcast_if_small
 
 WHOLE, LEFT, RIGHT = range(3)
 
+# With so many, a cell of twice the allowed size practically never passes for one that fits.
+_SAMPLED_ROWS_PER_TILE = 128
 
-def tiles(rows: DataFrame, identity: Column, expected_rows: int, max_rows: int) -> GroupedData:
-    """Group ``rows`` so that any two with the same ``bucket`` meet in exactly one group.
 
-    Buckets are hashed into cells of about half of ``max_rows``. A cell that turns out larger is cut into parts by
-    ``identity``, and gives a group for each part and one for each pair of parts. The column ``side`` is ``WHOLE``
-    where a group's rows meet each other, and otherwise ``LEFT`` rows meet ``RIGHT`` ones.
+def tiles(
+    work: Workspace, nodes: DataFrame, expand: Callable[[DataFrame], DataFrame], expected_rows: int, max_rows: int
+) -> GroupedData:
+    """Group the entries that ``expand`` makes of each ``node``, so that any two of a ``bucket`` meet exactly once.
+
+    Buckets are hashed into cells of about half of ``max_rows``. A crowded cell is cut into parts by ``node``, and gives
+    a group for each part and one for each pair of parts. The column ``side`` is ``WHOLE`` where a group's rows meet
+    each other, and otherwise ``LEFT`` rows meet ``RIGHT`` ones.
+
+    All entries are made only once, as the crowded cells are told from a sample of the nodes. That sample affects the
+    sizes of the groups, and never which entries meet.
     """
     cells = max(1, math.ceil(2 * expected_rows / max_rows))
-    rows = rows.withColumn("cell", F.pmod(F.xxhash64("bucket"), F.lit(cells)))
-    sizes = rows.groupBy("cell").agg(F.ceil(F.count("*") / max_rows).alias("parts"))
-    crowded = sizes.where(F.col("parts") > 1)
-    sized = rows.join(F.broadcast(crowded) if cells <= MAX_BROADCAST_ROWS else crowded, "cell", "left")
+    cell = F.pmod(F.xxhash64("bucket"), F.lit(cells)).alias("cell")
+    spacing = max(1, max_rows // _SAMPLED_ROWS_PER_TILE)
+    sample = expand(nodes.where(F.xxhash64(F.lit("sample"), "node") % spacing == 0))
+    sizes = sample.groupBy(cell).agg(F.ceil(F.count("*") * spacing / max_rows).alias("parts"))
+    crowded = work.store(sizes.where(F.col("parts") > 1), cells)
+
+    rows = expand(nodes).select("*", cell)
     parts, part, other = F.coalesce("parts", F.lit(1)), F.col("part"), F.col("other")
-    copies = sized.withColumn("part", F.pmod(F.xxhash64(identity), parts)).withColumn(
-        "other", F.explode(F.sequence(F.lit(0), parts - 1))
+    copies = (
+        rows.join(broadcast_if_small(crowded), "cell", "left")
+        .withColumn("part", F.pmod(F.xxhash64("node"), parts))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), parts - 1)))
     )
     placed = copies.select(
         *rows.columns,

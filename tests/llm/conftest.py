@@ -8,10 +8,16 @@ import tiktoken
 from tokenizers import Tokenizer
 
 from curbline.llm import queries
-from curbline.llm.runtime import vocabulary_path
+from curbline.llm.runtime import Workspace, vocabulary_path
 from tests.llm.support import ODD_ROWS, SPLIT_PATTERN, documents
 
 
+@pytest.fixture
+def work():
+    with Workspace() as workspace:
+        yield workspace
+
+
 @pytest.fixture(scope="session")
 def odd_docs(spark):
     return documents(spark, ODD_ROWS).cache()

@@ -124,11 +124,11 @@ def shuffle_reads(spark, folder):
 
     They come from an event log in ``folder``. Spark may neither split a skewed join nor broadcast on its own meanwhile.
     """
+    folder.mkdir(exist_ok=True)
     context, jvm, reads = spark.sparkContext._jsc.sc(), spark._jvm, []
+    plain = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
     log = jvm.org.apache.spark.scheduler.EventLoggingListener(
-        "reads", jvm.scala.Option.empty(), jvm.java.net.URI(folder.as_uri()),
-        context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false"),
-        context.hadoopConfiguration(),
+        "reads", jvm.scala.Option.empty(), jvm.java.net.URI(folder.as_uri()), plain, context.hadoopConfiguration()
     )
     log.start()
     context.addSparkListener(log)

@@ -10,8 +10,9 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from curbline.llm import components, simhash, tiles
-from tests.llm.support import ODD_ROWS, bag, documents, prose, smallest_linked
+from curbline.llm import components, queries, simhash, tiles
+from curbline.sources.tables import read_table
+from tests.llm.support import ODD_ROWS, bag, documents, plan_of, prose, smallest_linked
 
 
 def plain_fingerprint(text, width=4):
@@ -33,16 +34,24 @@ def edited(seed, edits):
     return " ".join(words)
 
 
-def test_groups_of_odd_rows_and_edited_copies(spark):
-    rows = ODD_ROWS + [(100 + i, edited(i % 3, i)) for i in range(45)]
+def plain_groups(rows):
     prints = [plain_fingerprint(text) for _, text in rows]
     roots = smallest_linked(len(rows), near_pairs(prints, 4))
     leaders = {}
     for doc_id, root in sorted((row[0], root) for row, root in zip(rows, roots) if row[0] is not None):
         leaders.setdefault(root, doc_id)
-    expected = Counter((row[0], f"{value:016x}", leaders.get(root)) for row, value, root in zip(rows, prints, roots))
     assert len(set(roots)) < len(set(prints))
-    assert bag(simhash.near_duplicate_groups(documents(spark, rows))) == expected
+    return Counter((row[0], f"{value:016x}", leaders.get(root)) for row, value, root in zip(rows, prints, roots))
+
+
+def test_groups_of_odd_rows_and_edited_copies(spark):
+    rows = ODD_ROWS + [(100 + i, edited(i % 3, i)) for i in range(45)]
+    assert bag(simhash.near_duplicate_groups(documents(spark, rows))) == plain_groups(rows)
+
+
+def test_the_query_on_the_sample(spark, sample_dir):
+    rows = read_table(spark, sample_dir, "documents").select("doc_id", "text").collect()
+    assert bag(queries.simhash_groups(spark, sample_dir)) == plain_groups(rows)
 
 
 def test_one_row_of_each_group_stays(odd_docs):
@@ -58,14 +67,14 @@ def test_empty_table(no_docs):
 @pytest.mark.parametrize(
     "distance, partitions, rows_per_tile", [(4, None, 300), (4, 2, 30_000), (3, 5, 200), (0, None, 99)]
 )
-def test_no_link_is_missed_in_crowded_buckets(spark, distance, partitions, rows_per_tile):
+def test_no_link_is_missed_in_crowded_buckets(spark, work, distance, partitions, rows_per_tile):
     rng = random.Random(distance)
     centres = [0, 2**64 - 1, *(rng.getrandbits(64) for _ in range(30))]
     noise = (sum(1 << bit for bit in rng.sample(range(64), rng.randint(0, 5))) for _ in range(400))
     prints = sorted({rng.choice(centres[: rng.choice([2, 32])]) ^ flipped for flipped in noise})
     signed = np.array(prints, np.uint64).view(np.int64).tolist()
     nodes = spark.createDataFrame(pa.table({"node": signed}))
-    links = simhash.link_fingerprints(nodes, distance, partitions, rows_per_tile)
+    links = simhash.link_fingerprints(work, nodes, distance, partitions, rows_per_tile)
     found = [(signed.index(node), signed.index(root)) for node, root in links.collect()]
     assert smallest_linked(len(prints), found) == smallest_linked(len(prints), near_pairs(prints, distance))
 
@@ -88,9 +97,10 @@ def test_more_fingerprints_get_wider_partitions():
     assert [simhash.partition_count(total, 4) for total in (10**5, 10**8, 10**11)] == [4, 3, 2]
 
 
-def test_a_hot_bucket_is_cut_into_bounded_tiles_in_which_each_pair_meets_once(spark):
-    rows = spark.range(120).withColumn("bucket", F.when(F.col("id") < 90, -1).otherwise(F.col("id")))
-    held = tiles.tiles(rows, F.col("id"), 120, 20).agg(F.collect_list(F.struct("id", "side")).alias("rows")).collect()
+def test_a_hot_bucket_is_cut_into_bounded_tiles_in_which_each_pair_meets_once(spark, work):
+    rows = spark.range(120).selectExpr("id", "id AS node", "if(id < 90, -1, id) AS bucket")
+    grouped = tiles.tiles(work, rows, lambda some: some, 120, 20)
+    held = grouped.agg(F.collect_list(F.struct("id", "side")).alias("rows")).collect()
     met = [
         tuple(sorted((a.id, b.id)))
         for tile in held
@@ -100,10 +110,24 @@ def test_a_hot_bucket_is_cut_into_bounded_tiles_in_which_each_pair_meets_once(sp
     assert sorted(met) == list(itertools.combinations(range(90), 2)) and max(len(tile.rows) for tile in held) <= 60
 
 
-def test_components_of_a_long_chain_and_a_hub_over_many_groups(spark):
+def test_a_sample_finds_the_crowded_cells_and_they_are_broadcast_among_millions(spark, work):
+    expanded = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            expanded.add(len(batch))
+            yield batch
+
+    rows = spark.range(60_000).selectExpr("id AS node", "if(id % 2 = 0, -1, id) AS bucket")
+    sizes = tiles.tiles(work, rows, lambda some: some.mapInArrow(count, rows.schema), 10**11, 4096).count()
+    assert "BroadcastHashJoin" in plan_of(sizes) and sizes.agg(F.max("count")).first()[0] <= 2.2 * 4096
+    assert 60_000 <= expanded.value <= 63_000
+
+
+def test_components_of_a_long_chain_and_a_hub_over_many_groups(spark, work):
     order = random.Random(1).sample(range(400), 400)
     chain, hub = zip(order[:150], order[1:150]), ((order[200], leaf) for leaf in order[200:380])
     pairs = [*chain, *hub, (order[390], order[391])]
     links = spark.createDataFrame(pa.table({"node": [a for a, _ in pairs] * 2, "root": [b for _, b in pairs] * 2}))
     expected = {(node, root): 1 for node, root in enumerate(smallest_linked(400, pairs)) if node != root}
-    assert bag(components.components(links, links_per_group=60)) == expected
+    assert bag(components.components(work, links, links_per_group=60)) == expected
