@@ -24,23 +24,31 @@ def lowest_hashes(rows: DataFrame, hashed: Column, max_rows: int) -> DataFrame:
     return rows.where(hashed <= min(int(share * 2**64), 2**64 - 1) - 2**63).orderBy(hashed).limit(max_rows)
 
 
-def labelled_sample(
-    docs: DataFrame, labels: DataFrame, names: list[str], columns: dict[str, Column], max_rows: int
-) -> pa.Table:
-    """``columns`` for at most ``max_rows`` labelled documents, chosen and ordered by a hash of the id.
+def labelled_rows(
+    docs: DataFrame, labels: DataFrame, names: list[str], columns: dict[str, Column], max_ids: int
+) -> DataFrame:
+    """``columns`` for the documents of at most ``max_ids`` labelled ids, and a pseudo-random ``place`` for each.
 
     The columns may use ``doc_id``, ``text`` and the labels ``names``. A document needs all those labels; where its
     labels are repeated and disagree, the highest counts. Identical rows count once.
     """
     highest = (F.max(F.col(name).cast("int")).alias(name) for name in names)
     labelled = labels.select("doc_id", *names).dropna().groupBy("doc_id").agg(*highest)
-    chosen = lowest_hashes(labelled, F.xxhash64("doc_id"), max_rows)
+    chosen = lowest_hashes(labelled, F.xxhash64("doc_id"), max_ids)
     rows = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
     described = rows.select(
         F.struct(F.xxhash64("doc_id").alias("id"), F.xxhash64("text").alias("text")).alias("place"),
         *(column.alias(name) for name, column in columns.items()),
     )
-    return described.dropDuplicates(["place"]).orderBy("place").limit(max_rows).drop("place").toArrow()
+    return described.dropDuplicates(["place"])
+
+
+def labelled_sample(
+    docs: DataFrame, labels: DataFrame, names: list[str], columns: dict[str, Column], max_rows: int
+) -> pa.Table:
+    """The first ``max_rows`` of the :func:`labelled_rows` in the order of their places, on the driver."""
+    rows = labelled_rows(docs, labels, names, columns, max_rows)
+    return rows.orderBy("place").limit(max_rows).drop("place").toArrow()
 
 
 @dataclass(frozen=True)

@@ -88,7 +88,11 @@ def _measure(data: np.ndarray, bounds: np.ndarray) -> pa.Array:
 
 
 def statistics() -> Column:
-    """The :data:`STATISTICS` of the whole column ``text``, as a struct. A share of nothing is zero."""
+    """The :data:`STATISTICS` of the whole column ``text``, as a struct. A share of nothing is zero.
+
+    Trigrams are told apart by a 40-bit hash. A text is measured in one go, and must fit in a task's memory about thirty
+    times over.
+    """
     return arrays.text_function(_measure, f"struct<{', '.join(f'{name}: double' for name in STATISTICS)}>")
 
 

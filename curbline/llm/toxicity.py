@@ -2,13 +2,16 @@
 
 Each link sees a text's words and the probabilities of the links before it. In training, those probabilities come from
 models that did not see the document, so a later link trusts them only as far as they hold on new text.
+
+Executors choose the telling words of each model, and the driver receives the counts of only those.
 """
 
 from __future__ import annotations
 
+import math
 import string
 import zlib
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -19,6 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from curbline.llm import arrays, learning
+from curbline.llm.runtime import Workspace
 
 # Words that tell the kind of a text already labelled toxic. They split a single label into categories for training,
 # and play no part in scoring.
@@ -33,68 +37,88 @@ FEATURE_BITS = 22
 # A word also counts as its first letters, so that unseen inflections of a known stem are recognised.
 _STEM_LENGTHS = (4, 5, 7)
 _WORD_BYTES = arrays.byte_set((string.ascii_letters + string.digits).encode() + bytes(range(128, 256)))
-_MAX_COUNT = 2 ** (31 - FEATURE_BITS) - 1
 _MIN_EVIDENCE = 3.0
-_CELLS_AT_ONCE = 2**18
-
-
-def _word_features(data: np.ndarray, bounds: np.ndarray, known: np.ndarray | None = None) -> tuple[np.ndarray, ...]:
-    """The fields of :class:`_Texts` for some texts, with all their hashed words and stems or the ``known`` ones."""
-    words, word_bounds = arrays.split(data, bounds, _WORD_BYTES[data])
-    lowered = pc.utf8_lower(words.dictionary.cast(pa.large_string()))
-    ids, owner, cells = words.indices.to_numpy(), arrays.owners(word_bounds), []
-    for length in (0, *_STEM_LENGTHS):
-        terms = (pc.utf8_slice_codeunits(lowered, 0, length) if length else lowered).dictionary_encode()
-        spelled = terms.dictionary.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
-        hashes = np.fromiter((zlib.crc32(term, length) for term in spelled), np.int64, len(spelled))
-        features = hashes[terms.indices.to_numpy()] % 2**FEATURE_BITS
-        wanted = pc.utf8_length(lowered).to_numpy() > length
-        used = (wanted if known is None else wanted & np.isin(features, known, kind="table"))[ids]
-        cells.append(owner[used] << FEATURE_BITS | features[ids[used]])
-    cells, counts = np.unique(np.concatenate(cells), return_counts=True)
-    packed = (np.minimum(counts, _MAX_COUNT) << FEATURE_BITS | cells % 2**FEATURE_BITS).astype(np.int32)
-    return packed, np.searchsorted(cells >> FEATURE_BITS, np.arange(len(bounds))), np.diff(word_bounds)
-
-
-def _describe(data: np.ndarray, bounds: np.ndarray) -> pa.Array:
-    cells, cell_bounds, n_words = _word_features(data, bounds)
-    packed = arrays.to_binary(cells, cell_bounds).cast(pa.binary())
-    return pa.StructArray.from_arrays([n_words, packed], ["words", "cells"])
 
 
 @dataclass(frozen=True)
 class _Texts:
-    """Word features of some texts: a ragged array of features with their counts in the high bits."""
+    """The hashed words and stems of some texts: ragged arrays of distinct ``features`` and their whole ``counts``."""
 
-    cells: np.ndarray
+    features: np.ndarray
+    counts: np.ndarray
     bounds: np.ndarray
     n_words: np.ndarray
 
-    def _unpacked(self) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """The text, feature and count of each cell, a portion at a time so that only the packed form is large."""
-        for first, last in arrays.portions(self.bounds, _CELLS_AT_ONCE):
-            counts, features = np.divmod(self.cells[self.bounds[first] : self.bounds[last]], 2**FEATURE_BITS)
-            yield first + arrays.owners(self.bounds[first : last + 1]), features, counts
+    @classmethod
+    def of(cls, data: np.ndarray, bounds: np.ndarray, known: np.ndarray | None = None) -> _Texts:
+        """All features of a ragged array of texts, or only the ``known`` ones."""
+        words, word_bounds = arrays.split(data, bounds, _WORD_BYTES[data])
+        lowered = pc.utf8_lower(words.dictionary.cast(pa.large_string()))
+        ids, owner, cells = words.indices.to_numpy(), arrays.owners(word_bounds), []
+        for length in (0, *_STEM_LENGTHS):
+            terms = (pc.utf8_slice_codeunits(lowered, 0, length) if length else lowered).dictionary_encode()
+            spelled = terms.dictionary.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
+            hashes = np.fromiter((zlib.crc32(term, length) for term in spelled), np.int64, len(spelled))
+            features = hashes[terms.indices.to_numpy()] % 2**FEATURE_BITS
+            wanted = pc.utf8_length(lowered).to_numpy() > length
+            used = (wanted if known is None else wanted & np.isin(features, known, kind="table"))[ids]
+            cells.append(owner[used] << FEATURE_BITS | features[ids[used]])
+        cells, counts = np.unique(np.concatenate(cells), return_counts=True)
+        cell_bounds = np.searchsorted(cells >> FEATURE_BITS, np.arange(len(bounds)))
+        return cls((cells % 2**FEATURE_BITS).astype(np.int32), counts, cell_bounds, np.diff(word_bounds))
 
     def inputs(self, chosen: np.ndarray, earlier: np.ndarray) -> learning.SparseMatrix:
         """The chosen features, damped for long texts, followed by the earlier links' probabilities."""
-        is_chosen = np.zeros(2**FEATURE_BITS, bool)
-        is_chosen[chosen] = True
+        used = np.isin(self.features, chosen, kind="table")
+        owner = arrays.owners(self.bounds)[used]
+        values = np.sqrt(self.counts[used]) * (1 + self.n_words[owner] / 250) ** -0.25
         rows, links = np.indices(earlier.shape).reshape(2, -1)
-        parts = [(rows, len(chosen) + links, earlier.ravel())]
-        for owner, features, counts in self._unpacked():
-            used = is_chosen[features]
-            values = np.sqrt(counts[used]) * (1 + self.n_words[owner[used]] / 250) ** -0.25
-            parts.append((owner[used], np.searchsorted(chosen, features[used]), values))
+        own = owner, np.searchsorted(chosen, self.features[used]), values
         shape = len(self.n_words), len(chosen) + earlier.shape[1]
-        return learning.SparseMatrix(*map(np.concatenate, zip(*parts)), shape)
+        return learning.SparseMatrix(*map(np.append, own, (rows, len(chosen) + links, earlier)), shape)
+
+
+def _all_features(data: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    texts = _Texts.of(data, bounds)
+    return arrays.to_lists(texts.features, texts.bounds)
+
 
-    def frequency(self, chosen: np.ndarray) -> np.ndarray:
-        """In how many of the chosen texts each feature occurs."""
-        frequency = np.zeros(2**FEATURE_BITS, np.int32)
-        for owner, features, _ in self._unpacked():
-            np.add.at(frequency, features[chosen[owner]], np.int32(1))
-        return frequency
+def _choose_features(sample: DataFrame, fold: np.ndarray, marks: np.ndarray, folds: int) -> list[list[np.ndarray]]:
+    """For each category, the features clearly commoner in its texts: without each fold in turn, and then with all."""
+    tallies, verdicts = [], []
+    for left_out in range(folds + 1):
+        taught = F.col("fold") != left_out
+        tallies.append(F.count_if(taught).alias(f"all_{left_out}"))
+        for category, marked in enumerate(marks[fold != left_out].T):
+            tallies.append(F.count_if(taught & F.col("marked")[category]).alias(f"hits_{left_out}_{category}"))
+            hits = F.col(f"hits_{left_out}_{category}")
+            others, prior = F.col(f"all_{left_out}") - hits, float((marked.sum() + 0.5) / (np.sum(~marked) + 0.5))
+            log_lift, doubt = F.log((hits + 0.5) / (others + 0.5) / prior), F.sqrt(1 / (hits + 0.5) + 1 / (others + 2))
+            verdicts.append((hits >= 2) & (log_lift - 2 * doubt > math.log(_MIN_EVIDENCE)))
+    feature = F.explode_outer(arrays.text_function(_all_features, "array<int>")).alias("feature")
+    counted = sample.select("fold", "marked", feature).dropna().groupBy("feature").agg(*tallies)
+    judged = counted.select("feature", F.array(*verdicts).alias("telling"))
+    chosen = judged.where(F.array_contains("telling", True)).toArrow().sort_by("feature")
+    telling = pc.list_flatten(chosen["telling"]).to_numpy().astype(bool).reshape(-1, folds + 1, marks.shape[1])
+    return [[chosen["feature"].to_numpy()[wanted] for wanted in by_fold] for by_fold in telling.T]
+
+
+def _collect_counts(sample: DataFrame, known: np.ndarray) -> _Texts:
+    """The ``known`` features of the sampled texts, in the order of their places."""
+
+    def describe(data: np.ndarray, bounds: np.ndarray) -> pa.Array:
+        texts = _Texts.of(data, bounds, known)
+        ragged = (arrays.to_lists(values, texts.bounds) for values in (texts.features, texts.counts))
+        return pa.StructArray.from_arrays([*ragged, texts.n_words], ["features", "counts", "n_words"])
+
+    described = arrays.text_function(describe, "struct<features: array<int>, counts: array<long>, n_words: long>")
+    features, counts, n_words = _in_order(sample, described.alias("text"))["text"].flatten()
+    bounds = arrays.bounds_of(pc.list_value_length(features).to_numpy())
+    return _Texts(pc.list_flatten(features).to_numpy(), pc.list_flatten(counts).to_numpy(), bounds, n_words.to_numpy())
+
+
+def _in_order(sample: DataFrame, *columns: Column | str) -> pa.Table:
+    return sample.select("place", *columns).toArrow().sort_by("place")
 
 
 @dataclass(frozen=True)
@@ -109,14 +133,10 @@ class Link:
         return learning.sigmoid(texts.inputs(self.features, earlier) @ self.weights + self.intercept)
 
 
-def _fit_link(texts: _Texts, earlier: np.ndarray, marked: np.ndarray, taught: np.ndarray, ridge: float) -> Link:
-    """Fit on the ``taught`` texts, with the features that are clearly commoner in the marked ones."""
-    in_marked = texts.frequency(taught & marked)
-    features = np.flatnonzero(in_marked >= 2)
-    hits, others = in_marked[features], texts.frequency(taught & ~marked)[features]
-    prior = (np.sum(taught & marked) + 0.5) / (np.sum(taught & ~marked) + 0.5)
-    log_lift = np.log((hits + 0.5) / (others + 0.5) / prior)
-    features = features[log_lift - 2 * np.sqrt(1 / (hits + 0.5) + 1 / (others + 2)) > np.log(_MIN_EVIDENCE)]
+def _fit_link(
+    texts: _Texts, earlier: np.ndarray, marked: np.ndarray, taught: np.ndarray, features: np.ndarray, ridge: float
+) -> Link:
+    """Fit on the ``taught`` texts."""
     intercept, weights = learning.fit_logistic(
         texts.inputs(features, earlier), (taught & marked).astype(float), taught.astype(float), ridge=ridge, steps=300
     )
@@ -125,20 +145,24 @@ def _fit_link(texts: _Texts, earlier: np.ndarray, marked: np.ndarray, taught: np
 
 @dataclass(frozen=True)
 class ClassifierChain:
-    """A fitted chain. Its last category is the verdict."""
+    """A fitted chain, whose last category is the verdict. Of the ``unlearnt`` categories it can say nothing."""
 
     categories: tuple[str, ...]
     links: tuple[Link, ...]
+    unlearnt: tuple[str, ...] = ()
 
     def _predict(self, data: np.ndarray, bounds: np.ndarray) -> pa.Array:
-        texts = _Texts(*_word_features(data, bounds, np.concatenate([link.features for link in self.links])))
+        texts = _Texts.of(data, bounds, np.concatenate([link.features for link in self.links]))
         predicted = np.empty((len(bounds) - 1, 0))
         for link in self.links:
             predicted = np.column_stack([predicted, link.predict(texts, predicted)])
         return pa.StructArray.from_arrays(list(predicted.T), self.categories)
 
     def column(self) -> Column:
-        """The probability of each category for the whole column ``text``, as a struct."""
+        """The probability of each category for the whole column ``text``, as a struct.
+
+        Every occurrence of a word counts, however long the text. It must fit in a task's memory about thirty times.
+        """
         fields = ", ".join(f"`{name}`: double" for name in self.categories)
         return arrays.text_function(partial(ClassifierChain._predict, self), f"struct<{fields}>")
 
@@ -159,35 +183,39 @@ def fit(
     max_rows: int = 16_000,
     folds: int = 3,
     ridge: float = 0.02,
+    min_examples: int = 5,
 ) -> ClassifierChain:
     """Learn a chain from at most ``max_rows`` documents that have all 0/1 columns ``categories`` in ``labels``.
 
     The chain follows the order of ``categories``. Each entry of ``seed_words`` puts another category before them,
-    made of the documents that have the last label and one of those words. Copies of a text share a fold. A category
-    without examples is never predicted, and without any labels every text gets 0.5 and is kept.
+    made of the documents that have the last label and one of those words. Copies of a text share a fold.
+
+    An earlier category with fewer than ``min_examples`` documents is left out and listed as ``unlearnt``, since its low
+    probabilities would read as an all-clear. Without any labels, every text gets a verdict of 0.5 and is kept.
     """
     words = F.split(F.lower(arrays.clean_text()), r"[^\p{L}\p{N}]+")
     verdict = F.col(categories[-1]) > 0
     seeded = {name: verdict & F.arrays_overlap(words, F.lit(list(seeds))) for name, seeds in (seed_words or {}).items()}
     targets = seeded | {name: F.col(name) > 0 for name in categories}
-    columns = {
-        "described": arrays.text_function(_describe, "struct<words: long, cells: binary>"),
-        "fold": F.pmod(F.xxhash64("text"), F.lit(folds)),
-        "marked": F.array(*targets.values()),
-    }
-    sample = learning.labelled_sample(docs, labels, list(categories), columns, max_rows)
-    n_words, cells = sample["described"].combine_chunks().flatten()
-    data, bounds = arrays.to_bytes(cells)
-    texts = _Texts(data.view(np.int32), bounds // np.int32().itemsize, n_words.to_numpy())
-    fold = sample["fold"].to_numpy()
-    marks = pc.list_flatten(sample["marked"]).to_numpy().astype(bool).reshape(-1, len(targets))
-
-    links, earlier = [], np.empty((sample.num_rows, 0))
-    for marked in marks.T:
-        links.append(_fit_link(texts, earlier, marked, np.ones(len(marked), bool), ridge))
-        if len(links) < len(targets):
-            unseen = np.zeros(len(marked))
-            for left_out in (fold == number for number in range(folds)):
-                unseen[left_out] = _fit_link(texts, earlier, marked, ~left_out, ridge).predict(texts, earlier)[left_out]
+    columns = {"text": F.col("text"), "fold": F.pmod(F.xxhash64("text"), folds), "marked": F.array(*targets.values())}
+    with Workspace() as work:
+        rows = work.store(learning.labelled_rows(docs, labels, list(categories), columns, max_rows))
+        sample = rows.join(F.broadcast(rows.select("place").orderBy("place").limit(max_rows)), "place")
+        labelled = _in_order(sample, "fold", "marked")
+        fold = labelled["fold"].to_numpy()
+        marks = pc.list_flatten(labelled["marked"]).to_numpy().astype(bool).reshape(-1, len(targets))
+        chosen = _choose_features(sample, fold, marks, folds)
+        texts = _collect_counts(sample, np.concatenate([features for by_fold in chosen for features in by_fold]))
+
+    links, earlier = {}, np.empty((len(fold), 0))
+    for name, marked, (*by_fold, features) in zip(targets, marks.T, chosen):
+        is_verdict = name == categories[-1]
+        if is_verdict or marked.sum() >= min_examples:
+            links[name] = _fit_link(texts, earlier, marked, np.ones(len(fold), bool), features, ridge)
+        if name in links and not is_verdict:
+            unseen = np.zeros(len(fold))
+            for left_out, features in enumerate(by_fold):
+                link = _fit_link(texts, earlier, marked, fold != left_out, features, ridge)
+                unseen[fold == left_out] = link.predict(texts, earlier)[fold == left_out]
             earlier = np.column_stack([earlier, unseen])
-    return ClassifierChain(tuple(targets), tuple(links))
+    return ClassifierChain(tuple(links), tuple(links.values()), tuple(name for name in targets if name not in links))

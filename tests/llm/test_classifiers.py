@@ -1,6 +1,12 @@
 """The quality rules and the toxicity chain. The junk and the abuse in these texts are made up for the tests."""
 
+import math
+import os
 import random
+import re
+import string
+import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -82,6 +88,42 @@ def test_a_compiled_rule_is_a_conjunction(spark):
     assert [row.score for row in scored.orderBy("doc_id").collect()] == pytest.approx(expected)
 
 
+def plain_statistics(text):
+    data = (text or "").encode()
+    words, lines = data.split(), [line for line in data.split(b"\n") if line]
+    trigrams, size = list(zip(words, words[1:], words[2:])), sum(map(len, words))
+
+    def count(characters):
+        return sum(data.count(character.encode()) for character in characters)
+
+    ratios = {
+        "words": (len(words), 1),
+        "word_length": (size, len(words)),
+        "words_per_line": (len(words), len(lines)),
+        "capital_share": (count(string.ascii_uppercase), size),
+        "digit_share": (count(string.digits), size),
+        "symbol_share": (count(set(string.punctuation) - set(".,?'\"-():;")), size),
+        "stops_per_word": (count(".?"), len(words)),
+        "short_word_share": (sum(len(word) <= 3 for word in words), len(words)),
+        "distinct_word_share": (len(set(words)), len(words)),
+        "top_word_share": (max(Counter(words).values(), default=0), len(words)),
+        "doubled_word_share": (sum(a == b for a, b in zip(words, words[1:])), len(words)),
+        "repeated_trigram_share": (len(trigrams) - len(set(trigrams)), len(trigrams)),
+        "repeated_line_share": (len(lines) - len(set(lines)), len(lines)),
+    }
+    return {name: part / max(whole, 1) for name, (part, whole) in ratios.items()}
+
+
+def test_the_compiled_rules_score_like_plain_python(spark, rules):
+    rows = ODD_ROWS + [(i, SPOILERS[i % 4](prose(i, i))) for i in range(20, 60)] + [(99, prose(99, 400_000))]
+    for row in rules.score(documents(spark, rows)).withColumn("measured", quality.statistics()).collect():
+        measured = plain_statistics(row.text)
+        met = (rule for rule in rules.rules if all((measured[name] > at) == up for name, up, at in rule.conditions))
+        margin = rules.intercept + sum(rule.weight for rule in met)
+        assert row.measured.asDict() == pytest.approx(measured, abs=1e-5)
+        assert row.score == pytest.approx(1 / (1 + math.exp(-margin)))
+
+
 def test_the_lasso_drops_what_does_not_help():
     rng = np.random.default_rng(0)
     inputs = rng.normal(size=(2000, 6))
@@ -102,9 +144,9 @@ def test_each_link_finds_its_category_and_feeds_the_next(spark, chain):
 def test_later_links_learn_from_predictions_out_of_fold(spark, monkeypatch):
     seen, fit_link = [], toxicity._fit_link
 
-    def recording(texts, earlier, marked, taught, ridge):
+    def recording(texts, earlier, marked, taught, *settings):
         seen.append((earlier.shape[1], taught))
-        return fit_link(texts, earlier, marked, taught, ridge)
+        return fit_link(texts, earlier, marked, taught, *settings)
 
     monkeypatch.setattr(toxicity, "_fit_link", recording)
     docs = documents(spark, [(i, abusive(i, "rude")) for i in range(30)])
@@ -113,6 +155,56 @@ def test_later_links_learn_from_predictions_out_of_fold(spark, monkeypatch):
     assert len(folds) == 3 and (np.sum(folds, axis=0) == 2).all() and seen[-1][0] == 1
 
 
+def plain_toxicity(chain, text):
+    words = [word.decode().lower() for word in re.findall(rb"[A-Za-z0-9\x80-\xff]+", (text or "").encode())]
+    terms = ((word[: length or None], length) for word in words for length in (0, 4, 5, 7) if len(word) > length)
+    counts = Counter(zlib.crc32(term.encode(), length) % 2**toxicity.FEATURE_BITS for term, length in terms)
+    probabilities = []
+    for link in chain.links:
+        inputs = [math.sqrt(counts[feature]) / (1 + len(words) / 250) ** 0.25 for feature in link.features]
+        margin = link.intercept + sum(weight * value for weight, value in zip(link.weights, inputs + probabilities))
+        probabilities.append(0.5 + 0.5 * math.tanh(margin / 2))
+    return probabilities
+
+
+def test_the_chain_scores_like_plain_python(spark, chain):
+    rows = ODD_ROWS + [(i, abusive(i, kind).title()) for i, kind in enumerate([*ABUSE] * 5, 500)]
+    for row in chain.score(documents(spark, rows)).collect():
+        assert list(row.toxicity) == pytest.approx(plain_toxicity(chain, row.text))
+
+
+def test_every_occurrence_of_a_word_counts(spark):
+    link = toxicity.Link(np.array([zlib.crc32(b"grr") % 2**toxicity.FEATURE_BITS]), np.array([0.01]), 0.0)
+    counts = np.array([511, 512, 2000, 1_000_000])
+    docs = documents(spark, [(count, "grr " * count) for count in counts.tolist()])
+    scored = toxicity.ClassifierChain(("toxic",), (link,)).score(docs).orderBy("doc_id").select("toxicity.toxic")
+    expected = learning.sigmoid(0.01 * np.sqrt(counts) / (1 + counts / 250) ** 0.25)
+    assert [row.toxic for row in scored.collect()] == pytest.approx(expected)
+
+
+def test_the_chain_beats_an_independent_model_on_a_category_that_depends_on_others(spark):
+    rng, rows, marks = random.Random(0), [], []
+    vocabularies = [["".join(rng.choices("cqvwxyz", k=7)) for _ in range(40)] for _ in ABUSE]
+    for i in range(3000):
+        kinds = [rng.random() < 0.3 for _ in ABUSE]
+        abuse = (rng.choice(words) for words, kind in zip(vocabularies, kinds) for _ in range(kind * rng.randint(1, 4)))
+        rows.append((i, " ".join([prose(i, 20), *abuse])))
+        marks.append((i, *map(int, kinds), int(all(kinds))))
+    docs, labelled = documents(spark, rows), labels(spark, marks[:2000], *ABUSE, "severe")
+
+    def errors(*categories):
+        kept = bag(toxicity.fit(docs, labelled, categories).keep_clean(docs), "doc_id")
+        return sum(severe == kept[(i,)] for i, *_, severe in marks[2000:])
+
+    assert errors(*ABUSE, "severe") <= 3 and errors("severe") >= 30
+
+
+def test_a_category_without_examples_is_left_out(spark):
+    docs = documents(spark, [(i, abusive(i, "rude") if i % 2 else prose(i)) for i in range(60)])
+    fitted = toxicity.fit(docs, labels(spark, [(i, i % 2) for i in range(60)], "toxic"), seed_words=ABUSE)
+    assert fitted.unlearnt == ("menacing",) and fitted.score(docs).select("toxicity.*").columns == ["rude", "toxic"]
+
+
 def test_odd_rows_all_get_a_score_and_filters_change_no_column(rules, chain, odd_docs, no_docs):
     scores = rules.score(odd_docs), chain.score(odd_docs).withColumn("score", F.col("toxicity.toxic"))
     for scored in scores:
@@ -150,3 +242,12 @@ def test_the_sample_is_bounded(spark, odd_docs):
 def test_held_out_accuracy(spark, sample_dir, query, label, accuracy):
     judged = query(spark, sample_dir).where("held_out").join(read_table(spark, sample_dir, "labels"), "doc_id")
     assert judged.agg(F.avg((F.col("predicted") == F.col(label)).cast("int"))).first()[0] >= accuracy
+
+
+def test_held_out_toxic_texts_are_found_and_every_category_is_alive(spark, sample_dir):
+    folder = os.path.join(os.path.dirname(sample_dir), "sf0.1")
+    scored = queries.toxicity_scores(spark, folder).where("held_out")
+    judged = scored.join(read_table(spark, folder, "labels"), "doc_id").toPandas()
+    flagged = judged.groupby("toxic").predicted.mean()
+    assert flagged[1] >= 0.9 and flagged[0] <= 0.005
+    assert (judged.filter(like="p_").max() > 0.5).tolist() == [True, True]
