@@ -1,5 +1,7 @@
-"""Operators that turn a corpus into training data: filters, deduplication, search, tokens, packing and shards.
+"""Operators that turn a corpus into training data: archives, filters, deduplication, search, tokens and shards.
 
 Text operators read the columns ``doc_id`` and ``text``, vector operators ``vec_id`` and ``embedding``. Other columns
 never affect a result, whatever their names. A null text is an empty text, and an empty table gives an empty result.
+
+No text is ever cut short. Each is processed in one go, and so must fit in a task's memory many times over.
 """

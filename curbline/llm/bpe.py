@@ -143,7 +143,7 @@ def round_trip(docs: DataFrame, ranks_path: str) -> DataFrame:
     """Encode and decode each row within one task, and return only digests, to audit a vocabulary on a corpus.
 
     Besides ``doc_id`` and ``n_tokens``, these are the SHA-256 of the decimal ids joined by spaces, ``ids_sha256``,
-    and that of the decoded bytes, ``decoded_sha256``.
+    and that of the decoded bytes, ``decoded_sha256``. A text must fit in a task's memory about fifty times over.
     """
     shared = _shared_ranks(docs, ranks_path)
 

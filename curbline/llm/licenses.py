@@ -176,6 +176,7 @@ def scan(docs: DataFrame, templates: Sequence[Template] = BASE_PHRASES + NOTICES
 
     ``n_base``, ``first_word``, ``last_word`` and ``base_labels`` describe the places of base templates; the two starts
     are null if there are none. ``labels`` also has the other templates', and ``score`` is the best coverage, or 0.
+    A text's words and k-grams are held at once, so it must fit in a task's memory many times over.
     """
     found, base = F.col("found"), F.col("found") & F.col("base")
 

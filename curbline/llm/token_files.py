@@ -7,12 +7,12 @@ lets Spark commit them once however often a task is retried, on any file system.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from curbline.llm import arrays, range_coder, tokens
@@ -22,6 +22,35 @@ from curbline.session import shuffle_partitions
 
 _BLOCKS = "part int, part_offset long, n_tokens long, doc_ids array<long>, lengths array<long>, block binary"
 _PARTS = "part int, part_start long"
+_SAMPLED_IDS_PER_PART = 200
+
+
+def _count_leading(values: list[int], holds: Callable[[Column], Column]) -> Column:
+    """How many of the first ``values`` meet a condition that holds up to some point, by binary search."""
+    steps = arrays.long_array([2**bit for bit in reversed(range(len(values).bit_length()))]).cast("array<int>")
+
+    def advance(count: Column, step: Column) -> Column:
+        return F.when(holds(F.get(arrays.long_array(values), count + step - 1)), count + step).otherwise(count)
+
+    return F.aggregate(steps, F.lit(0), advance)
+
+
+def _in_id_order(docs: DataFrame, parts: int) -> DataFrame:
+    """Sort by id and then by a hash of the text. The rows of a very common id are spread over several parts.
+
+    Spark's own range partitioning would read all texts once more to sample them. Here only the ids are sampled.
+    """
+    doc_id = F.col("doc_id")
+    rows = docs.select(doc_id.cast("long").alias("doc_id"), "text", F.xxhash64("text").alias("tie"))
+    share = min(1.0, parts * _SAMPLED_IDS_PER_PART / max(rows.count(), 1))
+    sample = rows.select(doc_id).sample(share, seed=0).toArrow()["doc_id"]
+    ascending = [None] * sample.null_count + sample.drop_null().sort().to_pylist() or [None]
+    cuts = [ascending[len(ascending) * part // parts] for part in range(1, parts)]
+    nameless, cuts = cuts.count(None), [cut for cut in cuts if cut is not None]
+    first = F.when(doc_id.isNull(), 0).otherwise(nameless + _count_leading(cuts, lambda cut: cut < doc_id))
+    last = nameless + _count_leading(cuts, lambda cut: cut <= doc_id)
+    part = first + F.shiftright((F.shiftright("tie", 32) + 2**31) * (last - first + 1), 32)
+    return rows.repartitionById(parts, part.cast("int")).sortWithinPartitions("doc_id", "tie")
 
 
 def _whole_blocks(
@@ -48,7 +77,8 @@ def write(docs: DataFrame, path: str, tokenizer_path: str, end_id: int = 0, bloc
     """Tokenise every whole text, append ``end_id``, and write a new token folder at ``path``.
 
     Blocks end with the first document that brings them to ``block_tokens``. Every row is written: rows without an id
-    come first, and rows that share one follow a hash of their text. A null text is just the end id.
+    come first, and rows that share one follow a hash of their text. A null text is just the end id. A text is
+    encoded in one go, and must fit in a task's memory about thirty times over.
     """
     spark = docs.sparkSession
     shared = tokens.share_tokenizer(spark, tokenizer_path)
@@ -71,8 +101,7 @@ def write(docs: DataFrame, path: str, tokenizer_path: str, end_id: int = 0, bloc
             )
             offset += len(ids)
 
-    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.xxhash64("text").alias("tie"))
-    ordered = rows.repartitionByRange(shuffle_partitions(spark), "doc_id", "tie").sortWithinPartitions("doc_id", "tie")
+    ordered = _in_id_order(docs, shuffle_partitions(spark))
     blocks = ordered.select("doc_id", arrays.clean_text().alias("text")).mapInArrow(compress, _BLOCKS)
     envelope = {
         "compression": "none",

@@ -6,6 +6,7 @@ from collections import Counter
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 import regex
@@ -17,6 +18,7 @@ from tokenizers import Tokenizer
 from curbline.llm import bpe, pretokenize, queries, range_coder, token_files, tokens
 from curbline.llm.pieces import PieceCache
 from curbline.llm.runtime import vocabulary_path
+from curbline.session import session_settings
 from curbline.sources.tables import read_table
 from tests.llm.support import ODD_ROWS, SPLIT_PATTERN, TRICKY_TEXTS, bag, documents, plan_of, prose, ragged
 
@@ -73,6 +75,10 @@ def test_invalid_bytes_become_replacement_characters(spark, ranks_path):
     assert bpe.decode(bpe.encode(docs, ranks_path), ranks_path).first().decoded == "a�b".encode()
 
 
+def test_bpe_of_no_documents(no_docs, ranks_path):
+    assert bpe.round_trip(no_docs, ranks_path).collect() == []
+
+
 def test_bpe_digests_of_odd_rows_and_the_sample(spark, odd_docs, sample_dir, ranks_path, tiktoken_ids):
     def digests(doc_id, text):
         ids = tiktoken_ids(text or "")
@@ -125,6 +131,23 @@ def test_files_hold_all_rows_in_order_in_independent_blocks(spark, tmp_path, tok
     assert len(blocks) > 10 and all(len(range_coder.decode_block(b["block"])) == b["n_tokens"] for b in blocks)
 
 
+def test_very_common_ids_are_spread_in_order_and_the_texts_are_read_once(spark, tmp_path, tokenizer_path):
+    seen = spark.sparkContext.accumulator(0)
+
+    @F.arrow_udf("string")
+    def spell(numbers: pa.Array) -> pa.Array:
+        seen.add(len(numbers))
+        return numbers.cast(pa.string())
+
+    doc_id = F.expr(f"CASE id % 3 WHEN 0 THEN {2**62 + 1} WHEN 1 THEN id - 4000 END").alias("doc_id")
+    docs = spark.range(9000).select(doc_id, spell("id").alias("text"))
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "18"}):
+        token_files.write(docs, str(tmp_path), tokenizer_path)
+    assert seen.value == 9000 and max(map(len, pq.read_table(tmp_path / "blocks")["doc_ids"])) < 1100
+    in_order = token_files.read(spark, str(tmp_path)).orderBy("start").select("doc_id").collect()
+    assert in_order == docs.select("doc_id").orderBy("doc_id").collect()
+
+
 def test_files_of_no_documents(spark, tmp_path, no_docs, tokenizer_path):
     token_files.write(no_docs, str(tmp_path), tokenizer_path)
     assert token_files.read(spark, str(tmp_path)).isEmpty()
