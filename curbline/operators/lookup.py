@@ -10,7 +10,8 @@ MAX_LISTED_VALUES = 1_000
 
 
 def _is_small(rows: DataFrame, max_rows: int) -> bool:
-    return rows.limit(max_rows + 1).count() <= max_rows
+    # A limit would send up to that many rows from every partition to one task.
+    return rows.count() <= max_rows
 
 
 def broadcast_if_small(rows: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
