@@ -26,7 +26,7 @@ from curbline.llm import (
     whitening,
 )
 from curbline.llm.learning import held_out
-from curbline.llm.runtime import saved, vocabulary_path
+from curbline.llm.runtime import Workspace, saved, vocabulary_path
 from curbline.sources import files
 from curbline.sources.tables import read_table
 
@@ -66,7 +66,10 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score every document for toxicity and each of its categories."""
+    """Score every document for toxicity, and for each kind of it that the labelled documents have examples of.
+
+    ``predicted`` needs a score above 0.5, not just at it, so that a model without any labels condemns nothing.
+    """
     model = toxicity_model(spark, data_dir)
     *kinds, verdict = model.categories
     return model.score(read_table(spark, data_dir, "documents")).select(
@@ -92,8 +95,9 @@ def token_file_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Put all documents into 24 shards of near equal bytes, with equal texts together."""
-    measured = files.checkpoint(sharding.measure(read_table(spark, data_dir, "documents")))
-    sharded = sharding.assign_shards(measured.drop("digest"), sharding.star_links(measured, "digest"), SHARDS)
+    with Workspace() as work:
+        measured = work.store(sharding.measure(read_table(spark, data_dir, "documents")))
+        sharded = sharding.assign_shards(measured.drop("digest"), sharding.star_links(measured, "digest"), SHARDS).rows
     law, grown_shard = F.lit("bytes").alias("law"), F.lit(None).cast("int").alias("grown_shard")
     return sharded.select("doc_id", "size", "text_crc32", law, "shard", "slot", grown_shard)
 

@@ -52,8 +52,9 @@ def spread(rows: DataFrame, *keys: str) -> GroupedData:
 
 
 def task_count(spark: SparkSession, rows: int, rows_per_task: int = ROWS_PER_FILE) -> int:
-    """As many tasks as so many rows call for, and at least one for each core."""
-    return max(math.ceil(rows / rows_per_task), spark.sparkContext.defaultParallelism)
+    """As many tasks as so many rows call for, and at least as many as the session gives a scan."""
+    least = spark.conf.get("spark.sql.leafNodeDefaultParallelism", None) or spark.sparkContext.defaultParallelism
+    return max(math.ceil(rows / rows_per_task), int(least))
 
 
 def saved(rows: DataFrame, rows_per_file: int = ROWS_PER_FILE) -> DataFrame:

@@ -1,26 +1,40 @@
 """Shards of near equal bytes that keep linked documents together, by balanced label propagation.
 
-Linked documents start in even, pseudo-random shards. In each round they ask to move to the shard that holds most of
-their neighbours, and are admitted as far as quotas keep every shard within its share. Documents without links then
-fill the shards up to the same level. All of it is DataFrame operations, and the driver sees only totals per shard or
-pair of shards.
+Linked documents start in even, pseudo-random shards and move towards their neighbours under quotas. A party whose last
+members found its shard full then moves as a whole to one with room, if need be in place of smaller parties. Documents
+without links fill all shards up to the same level. All of it is DataFrame operations, and the driver sees only totals
+for pairs of shards and a few of the largest parties for each shard.
 """
 
 from __future__ import annotations
 
-import json
-from itertools import accumulate
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from curbline.llm.runtime import saved
+from curbline.llm import propagation, shard_rooms, skew
+from curbline.llm.arrays import long_array
+from curbline.llm.runtime import Workspace, saved
 
 RECORD_OVERHEAD = 8
+MAX_ROUNDS = 16
 
-_RANK_BITS, _GAIN_BITS = 62, 3
-_BLOCK_BITS = 10
-_SETTLED = 0.001
+# What takes more than this part of a shard is seated one by one.
+_LARGE_UNITS_PER_SHARD = 32
+_PARTY_BITS = 4
+
+
+@dataclass(frozen=True)
+class Sharding:
+    """The sharded ``rows``, and the ``polls`` before the first round of propagation and after each.
+
+    Unless it ``converged``, more rounds might cut fewer links. :func:`cut_links` lists those cut in the end.
+    """
+
+    rows: DataFrame
+    polls: tuple[propagation.Poll, ...]
+    converged: bool
 
 
 def measure(docs: DataFrame) -> DataFrame:
@@ -40,132 +54,82 @@ def measure(docs: DataFrame) -> DataFrame:
 def star_links(rows: DataFrame, key: str) -> DataFrame:
     """Links ``src`` and ``dst`` from each document to the first with the same ``key``: one each, not all pairs."""
     groups = rows.groupBy(key).agg(F.min("doc_id").alias("dst"), F.count("*").alias("members"))
-    hubs = saved(groups.where(F.col("members") > 1))
-    return rows.select(key, F.col("doc_id").alias("src")).join(hubs, key).select("src", "dst")
-
-
-def _numbers(values: list[int]) -> Column:
-    return F.from_json(F.lit(json.dumps(values)), "array<long>")
-
-
-def _rank(*columns: str | Column) -> Column:
-    return F.shiftrightunsigned(F.xxhash64(*columns), 64 - _RANK_BITS)
+    hubs = groups.where(F.col("members") > 1)
+    return skew.attach(rows.select(key, F.col("doc_id").alias("src")), hubs, [key]).select("src", "dst")
 
 
-def _with_total_before(rows: DataFrame, keys: list[str], rank: Column, value: Column) -> DataFrame:
-    """Add ``before``, the sum of ``value`` over the rows with the same keys and a lower rank.
+def _units(polled: DataFrame, capacity: int) -> DataFrame:
+    """Each linked document's ``unit``, which is seated as one, and the ``shard`` that this wishes for.
 
-    The top bits of the rank cut each key into blocks, so that no task sorts a whole key.
+    A closed party that fits in a shard is a unit, and wishes for the shard where most of it has gathered. Any other
+    document is a unit of its own if neighbours have it ``anchored`` in its shard, and else has nothing to lose.
     """
-    blocked = rows.withColumns({"rank": rank, "value": value}).withColumn(
-        "block", F.shiftright("rank", _RANK_BITS - _BLOCK_BITS)
+    gathered = polled.groupBy("party", "shard").agg(F.sum("size").alias("size"), F.bool_and("closed").alias("closed"))
+    parties = gathered.groupBy("party").agg(
+        (F.bool_and("closed") & (F.sum("size") <= capacity)).alias("whole"),
+        F.max(F.struct("size", F.xxhash64("party", "shard"), "shard"))["shard"].alias("gathering"),
+    )
+    whole = F.col("whole")
+    anchored = ~whole & (F.col("held") > 0)
+    return skew.attach(polled, parties, ["party"]).select(
+        "doc_id",
+        "party",
+        F.when(whole, F.xxhash64("party", whole)).when(anchored, F.xxhash64("doc_id", whole)).alias("unit"),
+        F.when(whole, F.col("gathering")).when(anchored, F.col("shard")).alias("shard"),
+        anchored.alias("anchored"),
     )
-
-    def sum_before(partition: list[str], order: str) -> Column:
-        window = Window.partitionBy(*partition).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
-        return F.sum("value").over(window) - F.col("value")
-
-    totals = blocked.groupBy(*keys, "block").agg(F.sum("value").alias("value"))
-    offsets = totals.select(*keys, "block", sum_before(keys, "block").alias("offset"))
-    counted = blocked.withColumn("within", sum_before([*keys, "block"], "rank")).join(offsets, [*keys, "block"])
-    return counted.select(*rows.columns, (F.col("offset") + F.col("within")).alias("before"))
-
-
-def level(loads: list[int], amount: int) -> list[int]:
-    """Share out ``amount`` so that the lowest loads rise to a common level."""
-    ascending = sorted(loads)
-    height = min((amount + below) / count for count, below in enumerate(accumulate(ascending), 1))
-    return [max(0, round(height - load)) for load in loads]
 
 
-def _loads(placed: DataFrame, shards: int) -> list[int]:
-    totals = dict(placed.groupBy("shard").agg(F.sum("size")).collect())
-    return [totals.get(shard, 0) for shard in range(shards)]
+def _seat_units(units: DataFrame, shards: int, capacity: int) -> DataFrame:
+    """The ``shard`` of each ``unit`` that finds room. Anchored units come first, then large ones, then the others."""
+    is_large = F.col("size") * _LARGE_UNITS_PER_SHARD > capacity
+    large = sorted(units.where(is_large).collect(), key=lambda row: (-row.size, row.unit))
+    small, sizes = units.where(~is_large), [row.size for row in large]
+    rooms = [capacity - load for load in shard_rooms.loads(small.where("anchored"), shards)]
 
+    # Where the wishes leave gaps that no party fits, the parties give them up.
+    wishes = [row.shard for row in large], [row.shard if row.anchored else None for row in large]
+    seatings = (shard_rooms.seat(sizes, wished, rooms) for wished in wishes)
+    seats = min(seatings, key=lambda seating: sum(size for size, shard in zip(sizes, seating) if shard is None))
+    seated, taken = {}, [0] * shards
+    for row, shard in zip(large, seats):
+        if shard is not None:
+            seated[row.unit] = shard
+            taken[shard] += row.size
 
-def _deal(rows: DataFrame, rank: Column, rooms: list[int]) -> DataFrame:
-    """Lay the rows end to end, and give each the ``shard`` in whose room its middle falls."""
-    middle = F.col("before") + F.col("size") / 2
-    shard = F.size(F.filter(_numbers(list(accumulate(rooms))[:-1]), lambda end: end <= middle))
-    counted = _with_total_before(rows, [], rank, F.col("size"))
-    return saved(counted.select(*rows.columns, shard.alias("shard")))
+    order = shard_rooms.rank("unit", priority=~F.col("anchored"), priority_bits=1)
+    listed = F.arrays_zip(long_array(list(seated)), long_array(list(seated.values())).cast("array<int>"))
+    others = shard_rooms.divert_overflow(small, order, taken, capacity).select("unit", "shard")
+    return others.union(units.sparkSession.range(1).select(F.inline(listed)))
 
 
-def _wishes(placed: DataFrame, edges: DataFrame) -> DataFrame:
-    """For each document the ``target`` shard with most of its links, and the ``gain`` in uncut links.
+def _fill_up(work: Workspace, rows: DataFrame, shards: int) -> DataFrame:
+    """Deal the rows that have no ``shard`` yet. The small ones come last, and even out what the large ones leave.
 
-    ``downwards`` tells whether it would follow a smaller id. Only one direction moves in a round, or two neighbours
-    would trade places for ever.
+    What is left of a party stays side by side, and so reaches few shards.
     """
-    votes = edges.join(placed.select(F.col("doc_id").alias("dst"), "shard"), "dst").select(
-        F.col("src").alias("doc_id"), "shard", "weight", (F.col("dst") < F.col("src")).alias("downwards")
-    )
-    tallied = (
-        votes.unionByName(placed.withColumn("weight", F.lit(0)), allowMissingColumns=True)
-        .groupBy("doc_id", "shard")
-        .agg(F.sum("weight").alias("weight"), F.max("downwards").alias("downwards"), F.max("size").alias("size"))
-    )
-    at_home = F.col("size").isNotNull()
-    best = F.max(F.struct("weight", "downwards", "shard"))
-    wishes = tallied.groupBy("doc_id").agg(
-        F.max("size").alias("size"),
-        F.max(F.when(at_home, F.col("shard"))).alias("shard"),
-        best["shard"].alias("target"),
-        (best["weight"] - F.max(F.when(at_home, F.col("weight")))).alias("gain"),
-        best["downwards"].alias("downwards"),
-    )
-    return wishes.where(F.col("shard").isNotNull())
-
-
-def quotas(demand: dict[tuple[int, int], int], loads: list[int], capacity: int) -> dict[tuple[int, int], int]:
-    """The bytes that may move between two shards: even trades, and a fair part of the target's free room."""
-    traded = {(source, target): min(size, demand.get((target, source), 0)) for (source, target), size in demand.items()}
-    unmet = [0] * len(loads)
-    for pair, size in demand.items():
-        unmet[pair[1]] += size - traded[pair]
-    granted = [min(wanted, max(capacity - load, 0)) for wanted, load in zip(unmet, loads)]
-    return {
-        pair: traded[pair] + (size - traded[pair]) * granted[pair[1]] // max(unmet[pair[1]], 1)
-        for pair, size in demand.items()
-    }
-
-
-def _propagate(placed: DataFrame, edges: DataFrame, shards: int, capacity: int, rounds: int) -> DataFrame:
-    earlier = None
-    for number in range(rounds):
-        wishes = saved(_wishes(placed, edges))
-        loads, demand = [0] * shards, {True: {}, False: {}}
-        heading = F.when(F.col("gain") > 0, F.struct("target", "downwards"))
-        for shard, wish, size in wishes.groupBy("shard", heading).agg(F.sum("size")).collect():
-            loads[shard] += size
-            if wish:
-                demand[wish.downwards][shard, wish.target] = size
-        offers = {downwards: quotas(demand[downwards], loads, capacity) for downwards in (True, False)}
-        downwards = number == 0 or sum(offers[True].values()) >= sum(offers[False].values())
-        if sum(offers[downwards].values()) <= _SETTLED * sum(loads) or (loads, demand) == earlier:
-            break
-        earlier = loads, demand
-
-        asks = (F.col("gain") > 0) & (F.col("downwards") == downwards)
-        patience = F.greatest(2**_GAIN_BITS - F.col("gain"), F.lit(0))
-        by_gain = F.shiftleft(patience, _RANK_BITS - _GAIN_BITS) + F.shiftright(_rank("doc_id"), _GAIN_BITS)
-        queued = _with_total_before(wishes.where(asks), ["shard", "target"], by_gain, F.col("size"))
-        allowed = _numbers([offers[downwards].get(divmod(pair, shards), 0) for pair in range(shards**2)])
-        admitted = F.col("before") + F.col("size") <= allowed[F.col("shard") * shards + F.col("target")]
-        moved = queued.select("doc_id", "size", F.when(admitted, F.col("target")).otherwise(F.col("shard")))
-        placed = saved(wishes.where(~asks).select("doc_id", "size", "shard").union(moved))
+    free, size = F.col("shard").isNull(), F.col("size")
+    count, mean = rows.agg(F.count("*"), F.coalesce(F.avg(F.when(free, size)), F.lit(0))).first()
+    group = F.when(F.col("party").isNull(), F.xxhash64("size", "row")).otherwise(F.xxhash64("party"))
+    order = shard_rooms.rank("row", priority=F.pmod(group, 2**_PARTY_BITS), priority_bits=_PARTY_BITS)
+    placed = rows.where(~free)
+    for some in (rows.where(free & (size > mean)), rows.where(free & (size <= mean))):
+        rooms = shard_rooms.level(shard_rooms.loads(placed, shards), some.agg(F.sum(size)).first()[0] or 0)
+        placed = placed.union(work.store(shard_rooms.deal(some, order, rooms), count))
     return placed
 
 
-def assign_shards(rows: DataFrame, links: DataFrame, shards: int, rounds: int = 8) -> DataFrame:
-    """Every row with its ``shard`` from 0 and its ``slot`` there, gapless from 0. These replace columns so named.
+def assign_shards(rows: DataFrame, links: DataFrame, shards: int, max_rounds: int = MAX_ROUNDS) -> Sharding:
+    """Give every row a ``shard`` from 0 and a ``slot`` there, gapless from 0. These replace columns so named.
 
     ``rows`` has ``doc_id`` and ``size`` and is read several times, so it should be narrow and stored. ``links`` has
-    ``src`` and ``dst``; direction means nothing, and a repeated link weighs more. Balance comes first: a group larger
-    than a shard is split. Within a shard, the order is pseudo-random. The result does not depend on partitioning.
+    ``src`` and ``dst``; direction means nothing, and a repeated link weighs more. Balance comes first: connected
+    documents are split if they exceed a shard, if no shard has room for them beside larger groups, or if the longest
+    path between them has more links than ``max_rounds``. Within a shard, the order is pseudo-random. The result does
+    not depend on partitioning.
 
     A null or negative size counts as zero. Links to unknown or null ids are ignored. Linked rows that share an id move
-    together, and rows without one count as unlinked.
+    together where a shard has room for them all, and rows without an id count as unlinked.
     """
     carried = [name for name in rows.columns if name not in ("shard", "slot")]
     rows = rows.select(
@@ -173,26 +137,36 @@ def assign_shards(rows: DataFrame, links: DataFrame, shards: int, rounds: int =
         F.greatest(F.col("size").cast("long"), F.lit(0)).alias("size"),
         F.struct(*(rows[f"`{name}`"] for name in carried)).alias("row"),
     )
-    backwards = F.struct(F.col("dst").alias("src"), F.col("src").alias("dst"))
-    edges = links.where(F.col("src") != F.col("dst")).select(F.inline(F.array(F.struct("src", "dst"), backwards)))
-    edges = saved(edges.groupBy("src", "dst").agg(F.count("*").alias("weight")))
-    ends = edges.select(F.col("src").alias("doc_id"), F.lit(True).alias("linked")).distinct()
-    rows = saved(rows.join(ends, "doc_id", "left"))
-
-    figures = rows.agg(F.sum("size"), F.avg("size"), F.sum(F.when(F.col("linked"), F.col("size")))).first()
-    total, mean, linked_total = (figure or 0 for figure in figures)
-    nodes = rows.where("linked").groupBy("doc_id").agg(F.sum("size").alias("size"))
-    placed = _deal(nodes, _rank("doc_id"), level([0] * shards, linked_total))
-    placed = _propagate(placed, edges, shards, -(-total // shards), rounds)
-    linked, loads = rows.where("linked").join(placed.drop("size"), "doc_id"), _loads(placed, shards)
-
-    # The small documents come last, and even out what the large ones leave.
-    free = rows.where(F.col("linked").isNull()).select("row", "size")
-    large, small = free.where(F.col("size") > mean), free.where(F.col("size") <= mean)
-    large_total = large.agg(F.sum("size")).first()[0] or 0
-    large = _deal(large, _rank("row"), level(loads, large_total))
-    loads = [sum(pair) for pair in zip(loads, _loads(large, shards))]
-    small = _deal(small, _rank("row"), level(loads, total - sum(loads)))
-    sharded = saved(linked.select("row", "shard").union(large.drop("size")).union(small.drop("size")))
-    slotted = _with_total_before(sharded, ["shard"], _rank("row", "shard"), F.lit(1))
-    return slotted.select("row.*", "shard", F.col("before").alias("slot"))
+    count, total = rows.agg(F.count("*"), F.coalesce(F.sum("size"), F.lit(0))).first()
+    capacity = -(-total // shards)
+    src, dst = (F.col(end).cast(rows.schema["doc_id"].dataType) for end in ("src", "dst"))
+    both_ways = F.array(*(F.struct(one.alias("src"), other.alias("dst")) for one, other in ((src, dst), (dst, src))))
+
+    with Workspace() as work:
+        edges = links.select(F.inline(both_ways)).dropna().groupBy("src", "dst").agg(F.count("*").alias("weight"))
+        edges = work.store(edges)
+        # In the first round, a document with a single neighbour follows one with several.
+        ends = edges.groupBy(src.alias("doc_id")).agg((F.count_if(src != dst) > 1).alias("steady"))
+        nodes = work.store(rows.groupBy("doc_id").agg(F.sum("size").alias("size")).join(ends, "doc_id"), count)
+        edges = edges.where(src != dst)
+        polled, polls, converged = propagation.propagate(work, nodes, edges, shards, capacity, max_rounds)
+
+        large_row = F.when(F.col("size") * _LARGE_UNITS_PER_SHARD > capacity, F.xxhash64("row"))
+        members = skew.attach(rows, work.store(_units(polled, capacity), count), ["doc_id"], "left")
+        members = work.store(members.withColumn("unit", F.coalesce("unit", large_row)), count)
+        summary = F.sum("size").alias("size"), F.max("shard").alias("shard"), F.max("anchored").alias("anchored")
+        units = work.store(members.where(F.col("unit").isNotNull()).groupBy("unit").agg(*summary), count)
+        seats = work.store(_seat_units(units, shards, capacity), count)
+        seated = work.store(skew.attach(members.drop("shard"), seats, ["unit"], "left"), count, replacing=members)
+        sharded = saved(_fill_up(work, seated, shards).select("row", "shard"))
+    slotted = shard_rooms.with_total_before(sharded, ["shard"], shard_rooms.rank("row", "shard"), F.lit(1))
+    return Sharding(slotted.select("row.*", "shard", F.col("before").alias("slot")), tuple(polls), converged)
+
+
+def cut_links(sharded: DataFrame, links: DataFrame) -> DataFrame:
+    """The links between different shards, with ``src_shard`` and ``dst_shard``. An id counts in its lowest shard."""
+    links = links.select(*(F.col(end).cast(sharded.schema["doc_id"].dataType) for end in ("src", "dst")))
+    for end in ("src", "dst"):
+        homes = sharded.groupBy(F.col("doc_id").alias(end)).agg(F.min("shard").alias(f"{end}_shard"))
+        links = skew.attach(links, homes, [end])
+    return links.where(F.col("src_shard") != F.col("dst_shard")).select("src", "dst", "src_shard", "dst_shard")

@@ -132,7 +132,8 @@ def shuffle_reads(spark, folder):
     )
     log.start()
     context.addSparkListener(log)
-    unaided = {"adaptive.enabled": "false", "autoBroadcastJoinThreshold": "-1", "shuffle.partitions": "16"}
+    unaided = {"adaptive.enabled": "false", "autoBroadcastJoinThreshold": "-1"}
+    unaided |= {"shuffle.partitions": "8", "leafNodeDefaultParallelism": "8"}
     try:
         with session_settings(spark, {f"spark.sql.{name}": value for name, value in unaided.items()}):
             yield reads

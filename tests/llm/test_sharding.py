@@ -1,15 +1,21 @@
 """Shards: every row once, even sizes, and few cut links."""
 
+import itertools
 import random
 import zlib
 from collections import Counter, defaultdict
 
 import pyarrow as pa
+import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from curbline.llm import queries, sharding
+from curbline.llm import queries, quotas, shard_rooms, sharding
 from curbline.sources.tables import read_table
-from tests.llm.support import ODD_ROWS, bag, plan_of
+from tests.llm.support import ODD_ROWS, bag, data_folder, plan_of
+
+QUEUES = st.dictionaries(st.integers(-3, 4), st.integers(0, 40))
 
 
 def table(spark, rows, *names):
@@ -30,7 +36,7 @@ def test_communities_come_together_although_every_shard_is_full(spark):
     rng = random.Random(0)
     links = [(node, rng.randrange(25) * 16 + node % 16) for node in range(400) for _ in range(4)]
     rows = table(spark, [(node, 10) for node in range(400)], "doc_id", "size")
-    placed = sharding.assign_shards(rows, table(spark, links, "src", "dst"), 4).collect()
+    placed = sharding.assign_shards(rows, table(spark, links, "src", "dst"), 4).rows.collect()
     shard = {row.doc_id: row.shard for row in placed}
     assert sum(shard[a] != shard[b] for a, b in links) < 0.25 * len(links)
     assert set(loads(placed).values()) == {1000}
@@ -39,13 +45,51 @@ def test_communities_come_together_although_every_shard_is_full(spark):
 def test_a_group_larger_than_a_shard_is_split_and_partitioning_does_not_matter(spark):
     groups = [(i, 100 + i % 7, 0 if i % 3 == 0 else i // 3 if i < 200 else i) for i in range(900)]
     rows = table(spark, groups, "doc_id", "size", "key")
-    results = [sharding.assign_shards(rows.repartition(n), sharding.star_links(rows, "key"), 6) for n in (1, 5)]
+    results = [sharding.assign_shards(rows.repartition(n), sharding.star_links(rows, "key"), 6).rows for n in (1, 5)]
     placed = results[0].collect()
     assert sorted(placed) == sorted(results[1].collect()) and len(placed) == 900
     assert max(loads(placed).values()) - min(loads(placed).values()) <= 2 * 106
     assert Counter(row.shard for row in placed if row.key == 0).most_common(1)[0][1] > 120
 
 
+@pytest.mark.parametrize(
+    "copies",
+    [[300] * 40 + [1] * 12_000, [2] * 6000, [450, 400] + [5] * 2230, [60] * 24 + [40] * 24],
+    ids=["hundreds", "pairs", "large beside small", "exact fit"],
+)
+def test_groups_that_fit_stay_whole_in_even_shards(spark, tmp_path, copies):
+    texts = [f"{group:08}" for group, count in enumerate(copies) for _ in range(count)]
+    random.Random(0).shuffle(texts)
+    folder = data_folder(tmp_path, documents=pa.table({"doc_id": range(len(texts)), "text": texts}))
+    placed = queries.balanced_shards(spark, folder).collect()
+    assert len({(texts[row.doc_id], row.shard) for row in placed}) == len(copies)
+    assert loads(placed) == dict.fromkeys(range(24), 16 * len(texts) // 24)
+
+
+@pytest.mark.parametrize("cliques, members", [(2, 6), (3, 4)])
+def test_small_connected_graphs_reach_the_best_even_cut(spark, cliques, members):
+    count = cliques * members
+    links = [(a, b) for a, b in itertools.combinations(range(count), 2) if a % cliques == b % cliques or b < cliques]
+    labellings = itertools.product(range(cliques), repeat=count)
+    even = (labels for labels in labellings if all(labels.count(shard) == members for shard in range(cliques)))
+    fewest = min(sum(labels[a] != labels[b] for a, b in links) for labels in even)
+    rows, links = table(spark, [(i, 10) for i in range(count)], "doc_id", "size"), table(spark, links, "src", "dst")
+    result = sharding.assign_shards(rows, links, cliques)
+    assert result.converged and sharding.cut_links(result.rows, links).count() == result.polls[-1].cut_links == fewest
+    assert result.polls[0].cut_links > fewest and set(loads(result.rows.collect()).values()) == {10 * members}
+
+
+def test_trades_untangle_one_connected_graph_and_an_early_stop_is_reported(spark):
+    rng = random.Random(0)
+    links = [(node, rng.randrange(100) * 4 + node % 4) for node in range(400) for _ in range(8)]
+    links = table(spark, links + [(node, node + 1) for node in range(0, 399, 3)], "src", "dst")
+    rows = table(spark, [(node, 10) for node in range(400)], "doc_id", "size")
+    early, late = (sharding.assign_shards(rows, links, 4, max_rounds) for max_rounds in (1, 16))
+    assert not early.converged and len(early.polls) == 2 and early.polls[-1].waiting > 100
+    assert sharding.cut_links(late.rows, links).count() < 0.2 * late.polls[0].cut_links
+    assert set(loads(late.rows.collect()).values()) == {1000}
+
+
 def test_odd_rows_and_links(spark, odd_docs):
     measured = sharding.measure(odd_docs)
     contents = [(doc_id, (text or "").encode()) for doc_id, text in ODD_ROWS]
@@ -54,20 +98,39 @@ def test_odd_rows_and_links(spark, odd_docs):
     rows = table(spark, [(1, 5), (1, 5), (2, None), (None, 7), (None, 7), (3, -4), (4, 9)], "doc_id", "size")
     rows = rows.withColumns({name: F.lit("extra") for name in ("shard", "row", "rank", "before", "linked")})
     links = table(spark, [(1, 2), (1, 2), (3, 3), (None, 4), (4, 99), (98, 99)], "src", "dst")
-    placed = sharding.assign_shards(rows, links, 3)
+    placed = sharding.assign_shards(rows, links, 3).rows
     assert bag(placed.drop("shard", "slot")) == bag(rows.drop("shard")) and set(loads(placed.collect())) <= {0, 1, 2}
     assert placed.where("doc_id = 1").select("shard").distinct().count() == 1
 
 
 def test_empty_table(no_docs):
     measured = sharding.measure(no_docs)
-    assert sharding.assign_shards(measured, sharding.star_links(measured, "digest"), 24).isEmpty()
+    assert sharding.assign_shards(measured, sharding.star_links(measured, "digest"), 24).rows.isEmpty()
 
 
 def test_levels_and_quotas_by_hand():
-    assert sharding.level([10, 0, 4, 30], 11) == [0, 8, 4, 0]
+    assert shard_rooms.level([10, 0, 4, 30], 11) == [0, 8, 4, 0]
+    assert shard_rooms.seat([7, 6, 5, 2], [0, 0, 1, None], [10, 6, 4]) == [0, 1, None, 2]
     demand = {(0, 1): 50, (1, 0): 20, (2, 1): 10}
-    assert sharding.quotas(demand, [90, 80, 70], 100) == {(0, 1): 35, (1, 0): 20, (2, 1): 5}
+    assert quotas.quotas(demand, [90, 80, 70], 100) == {(0, 1): 35, (1, 0): 20, (2, 1): 5}
+
+
+def test_full_shards_trade_in_rings_and_let_small_losses_make_way():
+    ring = {(0, 1): 5, (1, 2): 7, (2, 0): 9, (1, 3): 4}
+    assert quotas.quotas(ring, [10] * 4, 10) == {(0, 1): 5, (1, 2): 5, (2, 0): 5, (1, 3): 0}
+    queues = {(0, 1): {3: 4, 1: 9}, (1, 0): {1: 1, -1: 5, -2: 9}}
+    assert quotas.admissions(queues, [20, 20], 20, min_gain=1) == {(0, 1): 4, (1, 0): 4}
+    assert quotas.admissions(queues, [20, 20], 20, min_gain=0) == {(0, 1): 6, (1, 0): 6}
+
+
+@given(st.dictionaries(st.sampled_from(list(itertools.permutations(range(5), 2))), QUEUES), st.integers(0, 50))
+def test_no_admission_overfills_a_shard(queues, room):
+    filled = [1000, 1000, 1000 - room, 1000, 1000 - 2 * room]
+    for (source, target), size in quotas.admissions(queues, list(filled), 1000, min_gain=0).items():
+        assert 0 <= size <= sum(queues[source, target].values())
+        filled[source] -= size
+        filled[target] += size
+    assert max(filled) <= 1000
 
 
 def test_the_sample_is_even_and_keeps_its_copies_together(spark, sample_dir):
