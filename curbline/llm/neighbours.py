@@ -1,117 +1,142 @@
 """Approximate nearest neighbours by stable projections.
 
-Vectors are projected on a few Gaussian directions. A projected squared distance is then the true one times a
-chi-square variable. A kd-tree hands out points in order of projected distance, and each is verified on the original
-vectors, until a point nearer than the k-th best so far would very likely have turned up already.
+The top levels of a kd-tree over projected vectors cut the table into cells, and each cell has a tree of its own below.
+A query first searches its own cell. It then carries its best scores to the cells that lie within the reach they leave,
+in two further waves, so that one chi-square stopping test bounds its search in all of them.
+
+How much this saves depends on the data. Where neighbours are much nearer than other vectors, a query visits few cells.
+Where they are not, the test cannot rule out any cell, and the work follows queries times rows.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from curbline.llm import arrays, vectors
-from curbline.llm.runtime import spread
-
-_LEAF_POINTS = 64
-
-
-def chi_square_quantile(probability: float, degrees: int) -> float:
-    """The value that a chi-square variable stays below with this probability, by bisection on its series."""
-    low, high, shape = 0.0, 10.0 * degrees + 100, degrees / 2
-    for _ in range(60):
-        middle = (low + high) / 2
-        logs = ((shape + n) * math.log(middle / 2) - middle / 2 - math.lgamma(shape + n + 1) for n in range(400))
-        low, high = (middle, high) if sum(map(math.exp, logs)) < probability else (low, middle)
-    return high
-
-
-class KdTree:
-    """Points split at the median of their widest coordinate until the leaves are small."""
-
-    def __init__(self, points: np.ndarray):
-        leaves, pending = [], [np.arange(len(points))]
-        while pending:
-            rows = pending.pop()
-            if len(rows) <= _LEAF_POINTS:
-                leaves.append(rows)
-            else:
-                widest = np.ptp(points[rows], axis=0).argmax()
-                pending += np.array_split(rows[np.argsort(points[rows, widest], kind="stable")], 2)
-        self._rows, self._bounds = np.concatenate(leaves), arrays.bounds_of([len(leaf) for leaf in leaves])
-        self._points = points[self._rows]
-        self._low, self._high = (side.reduceat(self._points, self._bounds[:-1]) for side in (np.minimum, np.maximum))
-
-    def nearest_first(self, point: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Rows and their squared distances in ascending order, in growing batches.
-
-        Leaves are opened by the distance of their boxes, and a point is handed out once no closed box is nearer.
-        """
-        box_distances = (np.maximum(np.maximum(self._low - point, point - self._high), 0) ** 2).sum(axis=1)
-        closed, opening, batch = np.argsort(box_distances), 2, 32
-        rows, distances = np.empty(0, np.int64), np.empty(0)
-        while len(closed):
-            leaves, closed, opening = closed[:opening], closed[opening:], 4 * opening
-            places = arrays.ranges(self._bounds[leaves], self._bounds[leaves + 1] - self._bounds[leaves])
-            offsets = self._points[places] - point
-            rows = np.concatenate([rows, self._rows[places]])
-            distances = np.concatenate([distances, np.einsum("ij,ij->i", offsets, offsets)])
-            due = distances <= (box_distances[closed[0]] if len(closed) else np.inf)
-            order = np.flatnonzero(due)[np.argsort(distances[due])]
-            while len(order):
-                yield rows[order[:batch]], distances[order[:batch]]
-                order, batch = order[batch:], 2 * batch
-            rows, distances = rows[~due], distances[~due]
-
-
-def _search_tile(tile: pa.Table, k: int, projections: int, quantile: float, seed: int) -> pa.Table:
-    """The k best candidates of a tile for each of its queries."""
-    tile = tile.sort_by("vec_id")
-    asks, ids, units = tile["asks"].to_numpy(), tile["vec_id"].to_numpy(), vectors.unit_vectors(tile["embedding"])
-    projected = units @ np.random.default_rng(seed).normal(size=(units.shape[1], projections))
-    candidates, candidate_ids = units[~asks], ids[~asks]
-    found: dict[str, list] = {"query_id": [], "vec_id": [], "score": []}
-    if len(candidates):
-        tree = KdTree(projected[~asks])
-        for query_id, query, point in zip(ids[asks], units[asks], projected[asks]):
-            best, scores, reach = np.empty(0, np.int64), np.empty(0), np.inf
-            for rows, distances in tree.nearest_first(point):
-                rows = rows[(distances <= reach) & (candidate_ids[rows] != query_id)]
-                cosines = np.einsum("ij,j->i", candidates[rows], query)
-                contending = cosines >= (scores[-1] if len(best) == k else -np.inf)
-                best, scores = np.append(best, rows[contending]), np.append(scores, cosines[contending])
-                order = np.lexsort((best, -scores))[:k]
-                best, scores = best[order], scores[order]
-                if len(best) == k:
-                    reach = quantile * (2 - 2 * scores[-1] + 1e-12)
-                if distances[-1] > reach:
-                    break
-            found["query_id"] += [query_id] * len(best)
-            found["vec_id"] += candidate_ids[best].tolist()
-            found["score"] += scores.tolist()
-    return pa.table(found, pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()}))
-
-
-def nearest(
+from curbline.llm.learning import lowest_hashes
+from curbline.llm.projected_search import WAVES, BlockSearch, KdTree, Projection
+from curbline.llm.runtime import Workspace, prepare, saved, spread
+
+_MIN_SAMPLED_PER_CELL, _SAMPLED_PER_CELL = 32, 512
+_VISITS_AT_ONCE = 2**20
+_FOUND = "query_id long, vec_id long, score double, verified long"
+
+
+@dataclass(frozen=True)
+class Search:
+    """The ``neighbours`` found, the ``visits`` of queries to the ``cells``, and the number of pairs ``verified``."""
+
+    neighbours: DataFrame
+    cells: int
+    visits: int
+    verified: int
+
+
+def _score_matrix(scores: pa.Array | pa.ChunkedArray, k: int) -> np.ndarray:
+    """Lists of at most k scores as rows, filled up with minus infinity."""
+    known = np.arange(k) < pc.list_value_length(scores).to_numpy()[:, None]
+    return np.where(known, vectors.to_matrix(scores, k), -np.inf)
+
+
+def _point(projection: Projection, depth: int) -> Column:
+    def project(embeddings: pa.Array) -> pa.Array:
+        return vectors.from_matrix(projection.points(vectors.unit_vectors(embeddings))[:, :depth])
+
+    return F.arrow_udf(project, "array<double>")("embedding")
+
+
+@dataclass(frozen=True)
+class _Router:
+    """The top of the kd-tree, which every task knows."""
+
+    projection: Projection
+    depth: int
+    tree: KdTree
+
+    @classmethod
+    def fit(cls, candidates: DataFrame, projection: Projection, rows_per_block: int, sample_rows: int) -> _Router:
+        wanted = (max(math.ceil(candidates.count() / rows_per_block), 1) - 1).bit_length()
+        depth = min(wanted, max(sample_rows // _MIN_SAMPLED_PER_CELL, 1).bit_length() - 1, projection.count)
+        points = candidates.select(F.xxhash64("*").alias("hash"), _point(projection, depth).alias("point"))
+        sample = lowest_hashes(points, F.col("hash"), min(sample_rows, _SAMPLED_PER_CELL << depth)).toArrow()
+        return cls(projection, depth, KdTree.of(vectors.to_matrix(sample["point"], depth)))
+
+    def cell(self) -> Column:
+        """The cell of the column ``embedding``."""
+
+        def locate(embeddings: pa.Array) -> pa.Array:
+            points = self.projection.points(vectors.unit_vectors(embeddings))
+            return pa.array(self.tree.locate(points[:, : self.depth])[0])
+
+        return F.arrow_udf(locate, "long")("embedding")
+
+    def cells_within_reach(self, wave: int, k: int) -> Column:
+        """The cells of a wave that a query with its ``point`` and best ``scores`` must still search."""
+
+        def route(points: pa.Array, scores: pa.Array) -> pa.Array:
+            reach = self.projection.reach(_score_matrix(scores, k)[:, -1], self.depth)
+            matrix, step, lists = vectors.to_matrix(points, self.depth), max(_VISITS_AT_ONCE >> self.depth, 1), []
+            for some in (slice(start, start + step) for start in range(0, len(matrix), step)):
+                asking, cells = self.tree.visits(matrix[some], reach[some], wave)
+                bounds = arrays.bounds_of(np.bincount(asking, minlength=len(reach[some])))
+                lists.append(arrays.to_lists(cells[np.argsort(asking)], bounds))
+            return pa.concat_arrays(lists)
+
+        return F.arrow_udf(route, "array<long>")("point", "scores")
+
+
+def _search_tile(tile: pa.Table, projection: Projection, k: int) -> pa.Table:
+    """What a tile's candidates add to the best of its queries, and one row without a query that counts the work."""
+    asks = tile["scores"].is_valid()
+    queries, candidates = tile.filter(asks), tile.filter(pc.invert(asks)).sort_by("vec_id")
+    dimension = pc.max(pc.list_value_length(tile["embedding"])).as_py()
+    units = (vectors.unit_vectors(side["embedding"], dimension) for side in (queries, candidates))
+    block = BlockSearch(projection, *units, _score_matrix(queries["scores"], k))
+    query_ids, candidate_ids = queries["vec_id"].to_numpy(), candidates["vec_id"].to_numpy()
+    block.run(query_ids, candidate_ids)
+    new = block.rows < len(candidate_ids)
+    ids = {"query_id": query_ids[np.nonzero(new)[0]], "vec_id": candidate_ids[block.rows[new]]}
+    parts = pa.table(ids | {"score": block.scores[new]}), pa.table({"verified": [block.verified]})
+    return pa.concat_tables(parts, promote_options="default")
+
+
+def _tiles(placed: DataFrame, visits: DataFrame, layout: DataFrame) -> DataFrame:
+    """The candidates of the visited cells and their visitors, so that each ``block`` of a cell meets each ``batch``."""
+
+    def dealt(rows: DataFrame, own: str, other: str) -> DataFrame:
+        part = F.pmod(F.xxhash64("vec_id", "embedding"), F.col(f"{own}_count")).alias(own)
+        every = F.explode(F.sequence(F.lit(0), F.col(f"{other}_count") - 1)).alias(other)
+        return rows.join(F.broadcast(layout), "cell").select(*rows.columns, part, every)
+
+    return dealt(placed, "block", "batch").unionByName(dealt(visits, "batch", "block"), allowMissingColumns=True)
+
+
+def search(
     queries: DataFrame,
     embeddings: DataFrame,
     k: int = 5,
     confidence: float = 0.99,
-    projections: int = 12,
+    projections: int = 24,
     rows_per_block: int = 8192,
     queries_per_block: int = 8192,
+    sample_rows: int = 2**19,
     seed: int = 0,
-) -> DataFrame:
-    """Each query's ``k`` candidates of largest cosine: ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``.
+) -> Search:
+    """Find each query's ``k`` candidates of largest cosine: ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``.
 
-    Every row of ``embeddings`` is indexed, in blocks with a tree each, and every block of queries searches every tree.
-    A true neighbour is found with a probability of at least ``confidence``, and its score is exact. Ties go to the
-    smaller id, and a query is not its own neighbour. With fewer than ``k`` candidates, all are returned.
+    Every row of ``embeddings`` is indexed. A true neighbour is found with a probability of at least ``confidence``, and
+    its score is exact. Ties go to the smaller id, and a query is not its own neighbour. With fewer than ``k``
+    candidates, all are returned.
+
+    The cuts between cells are medians of at most ``sample_rows`` rows, which allow one cell for every 32. A cell that
+    outgrows twice ``rows_per_block`` is searched in several blocks, and its visitors in batches of bounded size.
 
     Rows without an id or without a direction take no part, and a shorter vector counts as filled up with zeros.
     Repeated candidates count each time. Queries that share an id are asked once, with the smallest of their vectors.
@@ -121,22 +146,34 @@ def nearest(
         valid = rows.where(F.col("vec_id").isNotNull() & vectors.usable())
         return valid.select(F.col("vec_id").cast("long").alias("vec_id"), "embedding")
 
-    def blocks(rows: DataFrame, size: int) -> int:
-        return max(1, math.ceil(rows.count() / size))
-
-    def dealt(rows: DataFrame, asks: bool, own: str, other: str) -> DataFrame:
-        block = F.pmod(F.xxhash64("vec_id", "embedding"), F.lit(counts[own])).cast("int")
-        every = F.explode(F.sequence(F.lit(0), F.lit(counts[other] - 1)))
-        return rows.select("*", F.lit(asks).alias("asks"), block.alias(own), every.alias(other))
-
-    counts = {"tree": blocks(embeddings, rows_per_block), "batch": blocks(queries, queries_per_block)}
-    asking = taking_part(queries).groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
-    rows = dealt(taking_part(embeddings), False, "tree", "batch").unionByName(dealt(asking, True, "batch", "tree"))
-    quantile = chi_square_quantile(confidence, projections)
-
-    def search(tile: pa.Table) -> pa.Table:
-        return _search_tile(tile, k, projections, quantile, seed)
+    def search_tile(tile: pa.Table) -> pa.Table:
+        return _search_tile(tile, projection, k)
 
-    found = spread(rows, "tree", "batch").applyInArrow(search, "query_id long, vec_id long, score double")
+    prepare(embeddings.sparkSession)
+    projection, candidates = Projection(projections, confidence, seed), taking_part(embeddings)
+    router = _Router.fit(candidates, projection, rows_per_block, sample_rows)
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+    batch_count = F.ceil(F.col("count") / queries_per_block).alias("batch_count")
+    with Workspace() as work:
+        placed = work.store(candidates.withColumn("cell", router.cell()))
+        blocks = placed.groupBy("cell").agg(F.ceil(F.count("*") / (2 * rows_per_block)).alias("block_count"))
+        asking = taking_part(queries).groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
+        asking = work.store(asking.withColumn("point", _point(projection, router.depth)))
+        best = work.store(asking.selectExpr("vec_id AS query_id", "0 AS rank", "vec_id", "0D AS score").limit(0))
+        count, visited, verified = asking.count(), 0, 0
+        for wave in WAVES[: router.depth + 1]:
+            scores = F.sort_array(F.collect_list("score"), asc=False).alias("scores")
+            bounded = asking.join(best.groupBy(F.col("query_id").alias("vec_id")).agg(scores), "vec_id", "left")
+            bounded = bounded.withColumn("scores", F.coalesce("scores", F.array()))
+            routed = work.store(bounded.withColumn("cells", router.cells_within_reach(wave, k)), count)
+            visits = routed.select("vec_id", "embedding", "scores", F.explode("cells").alias("cell"))
+            demand = visits.groupBy("cell").count().select("*", batch_count)
+            layout = work.store(demand.join(blocks, "cell"), 2**router.depth)
+            tiles = spread(_tiles(placed, visits, layout), "cell", "block", "batch")
+            found = work.store(tiles.applyInArrow(search_tile, _FOUND), replacing=routed)
+            visited += layout.agg(F.sum("count")).first()[0] or 0
+            verified += found.agg(F.sum("verified")).first()[0] or 0
+            merged = found.drop("verified").dropna().union(best.drop("rank")).withColumn("rank", rank)
+            best = work.store(merged.where(F.col("rank") <= k).select(*best.columns), k * count, replacing=best)
+            work.discard(found)
+        return Search(saved(best), 2**router.depth, visited, verified)

@@ -125,11 +125,11 @@ def license_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """Search all embeddings for the five nearest to every fiftieth."""
     embeddings = read_table(spark, data_dir, "embeddings")
-    return neighbours.nearest(embeddings.where(F.col("vec_id") % QUERY_SPACING == 0), embeddings, k=5)
+    return neighbours.search(embeddings.where(F.col("vec_id") % QUERY_SPACING == 0), embeddings, k=5).neighbours
 
 
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write all pages as web archives in which repeated payloads are revisits, and list what reading them back finds."""
+    """Write all pages as web archives in which repeated payloads are revisits, and list what is read back."""
     path = files.new_work_folder(spark, "archives")
     warc.write(read_table(spark, data_dir, "pages"), path)
     return warc.inventory(warc.read(spark, path))
