@@ -38,7 +38,7 @@ def cut_documents(
     The first piece takes the remainder, so that all others are full. Each piece has ``doc_id``, its number ``piece``,
     its ``start`` in the document, its ``length``, and ``ids_crc32``, the checksum of its ``ids`` as little-endian
     unsigned 32-bit integers. Those are left out if only a plan is wanted. Every row is a document, repeated or without
-    an id too, and a null text is just the end id.
+    an id too, and a null text is just the end id. A text must fit in a task's memory about thirty times over.
     """
     shared = tokens.share_tokenizer(docs.sparkSession, tokenizer_path)
 
@@ -82,12 +82,18 @@ class Pool:
         fills = self.fills(bins)
         return len(fills), -int(fills @ fills)
 
-    def best_fit(self, bins: np.ndarray) -> np.ndarray:
-        """Put each displaced piece, longest first, into the fullest bin that takes it, and renumber the bins."""
+    def best_fit(self, bins: np.ndarray, disorder: float = 0.0) -> np.ndarray:
+        """Put each displaced piece into the fullest bin that takes it, and renumber the bins.
+
+        The longest go first, after each length has lost a random part of up to ``disorder``. Without that, the pieces
+        of dissolved bins would mostly form the same bins again.
+        """
         bins, fills = bins.copy(), self.fills(bins)
         usable = np.flatnonzero((fills > 0) & (fills < self.capacity))
         rooms, next_bin = sorted(zip((self.capacity - fills[usable]).tolist(), usable.tolist())), len(fills)
         displaced = np.flatnonzero(bins == _DISPLACED)
+        blurred = self.lengths[displaced] * (1 - disorder * self.random.random(len(displaced)))
+        displaced = displaced[np.argsort(-blurred, kind="stable")]
         for piece, length in zip(displaced.tolist(), self.lengths[displaced].tolist()):
             if (place := bisect_left(rooms, (length,))) < len(rooms):
                 room, chosen = rooms.pop(place)
@@ -127,7 +133,7 @@ class Pool:
         emptiest = np.argsort((own - self.capacity) * self.random.random(len(own)))[:_DISSOLVED_BINS]
         bins = np.where(np.isin(receiver, np.append(receiver[injected], emptiest)), _DISPLACED, receiver)
         bins[injected] = len(own) + donor[injected]
-        return self.best_fit(bins)
+        return self.best_fit(bins, disorder=self.random.random())
 
     def evolve(self, population: list[np.ndarray], size: int, children: int) -> list[np.ndarray]:
         """The ``size`` best packings, best first, after breeding. Reaching the lower bound ends that early."""
@@ -187,6 +193,9 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY, evolution: Evolution = Evo
 
     These replace columns so named. Each ``length`` must lie from 1 to ``capacity``, or the job fails. Only lengths
     take part in the search, and full pieces, which are sequences by themselves, stay out of it.
+
+    Pools and ties follow the rows' places in their partitions. So the same rows in another order or partitioning get
+    other companions, in about as many sequences.
     """
     carried = [name for name in pieces.columns if name not in ("sequence_id", "offset")]
     refusal = F.raise_error(f"the length of a piece must lie from 1 to {capacity}")

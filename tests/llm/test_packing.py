@@ -81,6 +81,35 @@ def test_evolution_beats_both_founders():
     assert all(0 < breeder.fills(bins).min() and breeder.fills(bins).max() <= 1000 for bins in founders + evolved)
 
 
+def fewest_bins(lengths, capacity):
+    """The optimum, from the fewest bins and then the emptiest last bin of every subset."""
+    best = [(0, capacity)]
+    for subset in range(1, 2 ** len(lengths)):
+        steps = ((*best[subset ^ 1 << i], length) for i, length in enumerate(lengths) if subset >> i & 1)
+        best.append(min((bins, fill + n) if fill + n <= capacity else (bins + 1, n) for bins, fill, n in steps))
+    return best[-1][0]
+
+
+def test_small_pools_reach_the_optimum():
+    for seed in range(60):
+        breeder = pool(np.random.default_rng(seed).integers(15, 60, 11), 100, seed)
+        assert breeder.cost(breeder.evolve([], 4, 360)[0])[0] == fewest_bins(breeder.lengths.tolist(), 100)
+
+
+def test_breeding_saves_a_sequence_that_both_founders_waste(spark):
+    lengths = [52, 51, 51, 42, 35, 33, 30, 28, 26, 19, 19]
+    pieces = spark.createDataFrame(pa.table({"length": lengths}))
+    founded, bred = (packing.pack(pieces, 100, packing.Evolution(children=n)).collect() for n in (0, 60))
+    assert assert_sound(bred, 100) == fewest_bins(lengths, 100) == assert_sound(founded, 100) - 1
+
+
+def test_another_partitioning_packs_as_tightly(spark):
+    pieces = spark.createDataFrame(pa.table({"length": np.random.default_rng(1).integers(1, 60, 2000)}))
+    packings = (packing.pack(pieces.repartition(n), 100, packing.Evolution(pool_pieces=1000)) for n in (1, 7))
+    one, other = (assert_sound(packed.collect(), 100) for packed in packings)
+    assert abs(one - other) <= 1
+
+
 def test_each_island_receives_the_best_of_the_one_before(spark):
     members = spark.createDataFrame(
         [(0, 0, [5, 5, 5, 5], [0, 0, 1, 1]), (0, 1, [5, 5, 5, 5], [0, 1, 2, 3])],
