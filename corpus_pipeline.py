@@ -1,5 +1,7 @@
 """From raw documents to packed training sequences: drop poor, toxic and repeated texts, then pack the rest.
 
+``run`` gives the packing plan, with a checksum for the ids of each piece. ``write_sequences`` stores the ids too.
+
 Each stage takes ``(spark, docs, sf_dir)``. The filters return the rows they keep, unchanged. They learn from the
 labelled documents of the data folder, so that what an earlier stage dropped does not thin out their examples.
 """
@@ -8,18 +10,25 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from curbline.llm import queries, simhash
+from curbline.llm import packing, queries, simhash
+from curbline.llm.runtime import vocabulary_path
 from curbline.sources import files
 from curbline.sources.tables import read_table, write_table
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the quality rules reject. A null text is judged as an empty one."""
+    """Drop the documents that the quality rules reject.
+
+    A null text is judged as an empty one, repeated rows all stay or all go, and an empty table stays empty.
+    """
     return queries.quality_model(spark, sf_dir).keep_good(docs)
 
 
 def keep_clean(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that are likelier toxic than not. A null text is judged as an empty one."""
+    """Drop the documents that are likelier toxic than not, by all their words however long they are.
+
+    A null text is judged as an empty one, repeated rows all stay or all go, and an empty table stays empty.
+    """
     return queries.toxicity_model(spark, sf_dir).keep_clean(docs)
 
 
@@ -36,9 +45,21 @@ def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 STAGES = [("quality", keep_good), ("toxicity", keep_clean), ("near_duplicates", keep_one_copy), ("packing", pack)]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the table ``documents``, each through a Parquet table in the shared folder."""
-    docs, folder = read_table(spark, sf_dir, "documents"), files.new_work_folder(spark, "corpus")
-    for name, stage in STAGES:
+def _apply(spark: SparkSession, stages: list, sf_dir: str, folder: str) -> DataFrame:
+    docs = read_table(spark, sf_dir, "documents")
+    for name, stage in stages:
         docs = write_table(stage(spark, docs, sf_dir), f"{folder}/{name}")
     return docs
+
+
+def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Apply the stages to the table ``documents``, each through a Parquet table in the shared folder."""
+    return _apply(spark, STAGES, sf_dir, files.new_work_folder(spark, "corpus"))
+
+
+def write_sequences(spark: SparkSession, sf_dir: str, path: str) -> DataFrame:
+    """Filter as ``run`` does, and replace the table at ``path`` with the token ids of each packed sequence."""
+    with files.scratch_folder(spark, "corpus") as folder:
+        kept = _apply(spark, STAGES[:-1], sf_dir, folder)
+        pieces = packing.cut_documents(kept, vocabulary_path(queries.TOKENIZER_FILE))
+        return write_table(packing.sequences(packing.pack(pieces)), path)

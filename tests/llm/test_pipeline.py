@@ -1,5 +1,8 @@
 """The corpus pipeline, stage by stage and as a whole."""
 
+from collections import Counter
+
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -31,3 +34,12 @@ def test_the_decisions_of_every_stage_take_effect(spark, sample_dir):
     clean = docs.join(read_table(spark, sample_dir, "labels").where("quality = 1 AND toxic = 0"), "doc_id")
     texts = [row.text for row in clean.where(~F.col("doc_id").isin(list(dropped))).collect()]
     assert len(texts) >= 0.98 * clean.count() and len(set(texts) & {row.text for row in kept}) >= 0.95 * len(set(texts))
+
+
+def test_the_written_sequences_hold_the_ids_of_the_kept_texts(spark, sample_dir, tmp_path, library_ids):
+    sequences = corpus_pipeline.write_sequences(spark, sample_dir, str(tmp_path / "sequences")).collect()
+    docs = dict(read_table(spark, sample_dir, "documents").select("doc_id", "text").collect())
+    kept = {doc_id for row in sequences for doc_id in row.doc_ids}
+    written = Counter(np.frombuffer(b"".join(row.ids for row in sequences), "<u4").tolist())
+    assert written == Counter(token for doc_id in kept for token in library_ids(docs[doc_id]))
+    assert len(docs) / 2 < len(kept) < len(docs) and max(len(row.ids) for row in sequences) == 4 * 2048
