@@ -24,6 +24,9 @@ def byte_set(members: bytes) -> np.ndarray:
 # Word statistics need some tens of bytes of working memory for each byte of text.
 _PORTION_BYTES = 2**20
 
+# The golden ratio as an odd multiplier, for hashing.
+_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
+
 WHITESPACE = byte_set(b" \t\n\x0b\x0c\r")
 
 
@@ -77,7 +80,8 @@ def to_bytes(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def to_binary(data: np.ndarray, bounds: np.ndarray) -> pa.Array:
     """The memory of each row of a ragged array as one binary value."""
-    offsets = pa.py_buffer(bounds.astype(np.int64) * data.itemsize)
+    bounds = np.ascontiguousarray(bounds, np.int64)
+    offsets = pa.py_buffer(bounds if data.itemsize == 1 else bounds * data.itemsize)
     return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, [None, offsets, pa.py_buffer(data)])
 
 
@@ -94,6 +98,22 @@ def runs(inside: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return np.flatnonzero(inside & ~continues[:-1]), np.flatnonzero(inside & ~continues[1:]) + 1
 
 
+def mix(values: np.ndarray) -> np.ndarray:
+    """Scramble unsigned 64-bit values, so that each bit of them affects the high bits."""
+    values = values * _MULTIPLIER
+    return (values ^ values >> np.uint64(32)) * _MULTIPLIER
+
+
+def rough_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A hash of the first and last eight bytes of each non-empty range, for uses in which collisions are harmless."""
+    windows = np.ndarray(len(data), "<u8", np.append(data, np.zeros(8, np.uint8)), strides=(1,))
+    seen = np.minimum(ends - starts, 8)
+    hashes = mix(windows[starts] << (64 - 8 * seen).astype(np.uint64))
+    longer = np.flatnonzero(ends - starts > 8)
+    hashes[longer] = mix(hashes[longer] + windows[ends[longer] - 8])
+    return hashes
+
+
 def split(data: np.ndarray, bounds: np.ndarray, inside: np.ndarray) -> tuple[pa.DictionaryArray, np.ndarray]:
     """The runs of marked bytes, such as words or lines, with equal ones numbered alike, and each text's bounds."""
     starts, ends = runs(inside, bounds)

@@ -64,8 +64,9 @@ class _Vocabulary:
 
     @cached_property
     def cache(self) -> PieceCache:
-        def encode(pieces: list[bytes]) -> list[bytes]:
-            return [struct.pack(f"<{len(ids)}I", *ids) for ids in (merge_pairs(p, self.ranks) for p in pieces)]
+        def encode(pieces: pa.Array) -> pa.Array:
+            merged = (merge_pairs(piece, self.ranks) for piece in pieces.to_numpy(zero_copy_only=False))
+            return pa.array([struct.pack(f"<{len(ids)}I", *ids) for ids in merged], pa.large_binary())
 
         return PieceCache(encode)
 

@@ -6,34 +6,71 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from curbline.llm import arrays
 
 ID_TYPE = np.dtype("<u4")
 
+_BYTES_PER_PIECE = 16
+
+
+class _Shelf:
+    """Binary values that are appended in place. The first one is empty."""
+
+    def __init__(self) -> None:
+        self._data, self._bounds, self.count = np.zeros(1, np.uint8), np.zeros(2, np.int64), 1
+
+    @property
+    def bounds(self) -> np.ndarray:
+        return self._bounds[: self.count + 1]
+
+    def extend(self, values: pa.Array) -> None:
+        (data, bounds), size = arrays.to_bytes(values), self.bounds[-1]
+        self._data = _overwritten(self._data, size, data)
+        self._bounds = _overwritten(self._bounds, self.count, size + bounds)
+        self.count += len(values)
+
+    def take(self, places: np.ndarray) -> pa.Array:
+        return arrays.to_binary(self._data, self.bounds).take(places)
+
+
+def _overwritten(buffer: np.ndarray, start: int, values: np.ndarray) -> np.ndarray:
+    if (end := start + len(values)) > len(buffer):
+        buffer = np.pad(buffer, (0, end + end // 2 - len(buffer)))
+    buffer[start:end] = values
+    return buffer
+
 
 class PieceCache:
-    """Remembers the ids of short pieces in bounded memory.
+    """Remembers the ids of about ``capacity`` pieces. ``encode`` gives them, as binary values, for those it lacks.
 
-    When it is full, the newer half goes: common pieces turn up early, so they are in the older one.
+    A hash names the one entry that might hold a piece, and the bytes are then compared, all for a whole batch at once.
+    When the cache is full, the newer half goes: common pieces turn up early, so they are in the older one.
     """
 
-    def __init__(self, encode: Callable[[list[bytes]], list[bytes]], capacity: int = 560_000, max_bytes: int = 48):
-        self._encode, self._capacity, self._max_bytes = encode, capacity, max_bytes
-        self._known: dict[bytes, bytes] = {}
+    def __init__(self, encode: Callable[[pa.Array], pa.Array], capacity: int = 2**20 + 2**19):
+        self._encode, self._capacity, self._slot_bits = encode, capacity, max(capacity.bit_length() + 1, 16)
+        self._entry_at, self._pieces, self._ids = np.zeros(2**self._slot_bits, np.int32), _Shelf(), _Shelf()
 
     def ids(self, data: np.ndarray, bounds: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The ragged ids of texts that are cut into pieces at the bytes ``starts``, each text's first among them."""
-        pieces = arrays.to_binary(data, np.append(starts, len(data))).dictionary_encode()
-        distinct = pieces.dictionary.to_numpy(zero_copy_only=False).tolist()
-        encoded = list(map(self._known.get, distinct))
-        missing = [place for place, ids in enumerate(encoded) if ids is None]
-        for place, ids in zip(missing, self._encode([distinct[place] for place in missing])):
-            encoded[place] = ids
-            if len(distinct[place]) <= self._max_bytes:
-                self._known[distinct[place]] = ids
-        if len(self._known) > self._capacity:
-            for _ in range(len(self._known) - self._capacity // 2):
-                self._known.popitem()
-        ids, piece_bounds = arrays.to_bytes(pa.array(encoded, pa.large_binary()).take(pieces.indices))
+        cuts = np.append(starts, len(data))
+        pieces = arrays.to_binary(data, cuts)
+        slots = (arrays.rough_hashes(data, starts, cuts[1:]) >> np.uint64(64 - self._slot_bits)).view(np.int64)
+        entries = self._entry_at.take(slots)
+        missing = np.flatnonzero(pc.not_equal(self._pieces.take(entries), pieces))
+        new = pieces.take(missing).dictionary_encode()
+        self._ids.extend(self._encode(new.dictionary))
+        entries[missing] = self._entry_at[slots[missing]] = self._pieces.count + new.indices.to_numpy()
+        self._pieces.extend(new.dictionary)
+
+        ids, piece_bounds = arrays.to_bytes(self._ids.take(entries))
+        if self._pieces.count > self._room(self._capacity):
+            self._pieces.count = self._ids.count = self._room(self._capacity // 2)
+            self._entry_at[self._entry_at >= self._pieces.count] = 0
         return ids.view(ID_TYPE), piece_bounds[np.searchsorted(starts, bounds)] // ID_TYPE.itemsize
+
+    def _room(self, pieces: int) -> int:
+        """How many of the oldest entries fit in the room of so many ordinary pieces."""
+        return min(pieces + 1, int(np.searchsorted(self._pieces.bounds, pieces * _BYTES_PER_PIECE, side="right")) - 1)

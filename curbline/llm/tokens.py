@@ -9,6 +9,7 @@ from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
@@ -18,7 +19,7 @@ from curbline.llm.pieces import ID_TYPE, PieceCache
 from curbline.llm.runtime import prepare
 
 _LETTERS = string.ascii_letters.encode()
-_PIECES_PER_CALL = 512
+_PARTS_PER_STRING, _STRINGS_PER_CALL = 128, 16
 
 
 def _cut_table() -> np.ndarray:
@@ -44,6 +45,7 @@ class DocumentEncoder:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.encode_special_tokens = True
+        self._tokenizer.post_processor = None
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self.vocabulary_size = max(self._tokenizer.get_vocab().values()) + 1
@@ -51,23 +53,31 @@ class DocumentEncoder:
         self._lengths = np.array([len(self._tokenizer.id_to_token(i) or "") for i in range(self.vocabulary_size)])
         self._cuts = _cut_table()
 
-    def _encode_parts(self, parts: list[bytes]) -> list[bytes]:
-        """Encode many parts in one call, and tell their ids apart by the bytes that each token covers."""
-        words = [part.decode() for part in parts]
+    def _is_cut(self, before: np.ndarray, after: np.ndarray) -> np.ndarray:
+        return self._cuts.take(before.astype(np.uint16) << 8 | after)
+
+    def _encode_parts(self, parts: pa.Array) -> pa.Array:
+        """Encode many parts in one call, and tell their ids apart by the bytes that each token covers.
+
+        The library's cost is largely per string, so parts are joined wherever it is sure to cut them apart again.
+        """
+        data, bounds = arrays.to_bytes(parts)
+        apart = np.ones(len(bounds), bool)
+        apart[1:-1] = ~self._is_cut(data[bounds[1:-1] - 1], data[bounds[1:-1]])
+        apart[::_PARTS_PER_STRING] = True
+        strings = arrays.to_binary(data, bounds[apart]).cast(pa.large_string()).to_numpy(zero_copy_only=False).tolist()
         ids: list[int] = []
-        for first in range(0, len(words), _PIECES_PER_CALL):
-            call = [words[first : first + _PIECES_PER_CALL]]
+        for first in range(0, len(strings), _STRINGS_PER_CALL):
+            call = [strings[first : first + _STRINGS_PER_CALL]]
             ids += self._tokenizer.encode_batch_fast(call, is_pretokenized=True, add_special_tokens=False)[0].ids
         flat = np.array(ids, ID_TYPE)
-        part_bounds = arrays.bounds_of(np.fromiter(map(len, parts), np.int64, len(parts)))
-        bounds = np.searchsorted(arrays.bounds_of(self._lengths[flat]), part_bounds)
-        return arrays.to_binary(flat, bounds).to_numpy(zero_copy_only=False).tolist()
+        return arrays.to_binary(flat, np.searchsorted(arrays.bounds_of(self._lengths[flat]), bounds))
 
     def encode(self, data: np.ndarray, bounds: np.ndarray, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ragged ids of a ragged array of UTF-8 texts, each followed by ``end_id``."""
         if self._cache:
             cut = np.zeros(len(data) + 1, bool)
-            cut[1:-1] = self._cuts.take(data[:-1].astype(np.uint16) << 8 | data[1:])
+            cut[1:-1] = self._is_cut(data[:-1], data[1:])
             cut[bounds] = True
             ids, id_bounds = self._cache.ids(data, bounds, np.flatnonzero(cut[:-1]))
         else:

@@ -28,8 +28,6 @@ _STOPS = b".,;:!?\n\x0b\x0c\r"
 _BLANK, _STOP = b" ."
 # A-Z in lower case, tabs as blanks, and every end of a piece as a full stop.
 _FOLDING = bytes(range(256)).lower().translate(bytes.maketrans(b"\t" + _STOPS, b" " + b"." * len(_STOPS)))
-# The golden ratio as an odd multiplier, for hashing.
-_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _SECTION_BITS = 16
 _PORTION_BYTES = 2**20
 _GATHERED_BYTES = 32 * 2**20
@@ -37,34 +35,23 @@ _ROWS_PER_BATCH = 2**15
 _BYTES_PER_WORD = 6
 
 
-def _mix(values: np.ndarray) -> np.ndarray:
-    values = values * _MULTIPLIER
-    return (values ^ values >> np.uint64(32)) * _MULTIPLIER
-
-
 class _Words:
     """The words of some texts: their places in the folded bytes, and whether each ``continues`` a piece."""
 
     def __init__(self, data: np.ndarray, bounds: np.ndarray, seeds: np.ndarray):
-        padded = data.tobytes().translate(_FOLDING) + bytes(8)
-        self.data = np.frombuffer(padded, np.uint8, len(data))
+        self.data = np.frombuffer(data.tobytes().translate(_FOLDING), np.uint8)
         self.inside = (self.data != _BLANK) & (self.data != _STOP)
         self.starts, ends = arrays.runs(self.inside, bounds)
         self.lengths, self.owner = ends - self.starts, arrays.owners(np.searchsorted(self.starts, bounds))
         continues = np.ones(len(ends) + 1, bool)
         continues[np.searchsorted(self.starts, np.append(np.flatnonzero(self.data == _STOP), bounds))] = False
         self.continues = continues[:-1]
-
-        # Collisions are harmless, so a word's hash sees only its language and its first and last eight bytes.
-        windows, seen = np.ndarray(len(data), "<u8", padded, strides=(1,)), np.minimum(self.lengths, 8)
-        unseen_bits = (64 - 8 * seen).astype(np.uint64)
-        heads, tails = windows[self.starts] << unseen_bits >> unseen_bits, windows[ends - seen] << unseen_bits
-        self.hashes = _mix(_mix(heads + seeds[self.owner]) + tails)
+        self.hashes = arrays.rough_hashes(self.data, self.starts, ends) ^ seeds[self.owner]
 
     def pair_hashes(self) -> np.ndarray:
         """For each word that continues a piece, the hash of the pair that it ends."""
         seconds = np.flatnonzero(self.continues)
-        return _mix(self.hashes[seconds - 1] * _MULTIPLIER + self.hashes[seconds])
+        return arrays.mix(self.hashes[seconds - 1] * np.uint64(3) + self.hashes[seconds])
 
     def spell(self, joined: np.ndarray) -> pa.Array:
         """The runs of words, where those marked as ``joined`` follow the one before behind a single blank."""

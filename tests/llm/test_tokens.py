@@ -47,13 +47,25 @@ def test_another_kind_of_tokenizer_gets_whole_texts():
 
 def test_the_cache_stays_bounded_and_right():
     asked = []
-    cache = PieceCache(lambda pieces: asked.extend(pieces) or [piece * 4 for piece in pieces], capacity=4)
+
+    def encode(pieces):
+        asked.extend(pieces.to_pylist())
+        return pa.array([piece * 4 for piece in pieces.to_pylist()], pa.binary())
+
+    cache = PieceCache(encode, capacity=4)
     for text in ("abca", "abcdefgh", "abh"):
         ids, _ = cache.ids(*ragged([text]), np.arange(len(text)))
         assert (ids & 255).tolist() == list(text.encode())
     assert b"".join(asked) == b"abcdefghh"
 
 
+def test_pieces_of_one_hash_are_not_mistaken_for_each_other(tokenizer_path, library_ids):
+    encoder = tokens.DocumentEncoder(Path(tokenizer_path).read_text())
+    for middles in ("ab", "ba", "c", "abc"):
+        text = "".join(f" beginning{middle}andtheend" for middle in middles)
+        assert encoder.encode(*ragged([text]), end_id=0)[0].tolist() == library_ids(text)
+
+
 def test_bpe_round_trip_of_odd_rows(odd_docs, no_docs, ranks_path, tiktoken_ids):
     decoded = bpe.decode(bpe.encode(odd_docs, ranks_path), ranks_path)
     expected = Counter((i, tuple(tiktoken_ids(text or "")), (text or "").encode()) for i, text in ODD_ROWS)
