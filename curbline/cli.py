@@ -23,6 +23,7 @@ from curbline.operators.decode import Leniency, MalformedLineError
 from curbline.operators.rules import STANDARD_RULES
 from curbline.plans.catalog import all_queries
 from curbline.session import build_session
+from curbline.sources.files import finish_replacements
 from curbline.sources.tables import as_trips, watch_table, write_table
 from curbline.sources.text import watch_lines
 from curbline.streaming.activity import SessionStream, SilenceStream
@@ -233,7 +234,9 @@ def main(arguments: Sequence[str] | None = None) -> int:
     if options.run is _follow and options.kind == "silences" and options.report:
         parser.error("silences follow all trips, not those of one --report")
     try:
-        options.run(build_session(f"curbline {options.command}"), options)
+        spark = build_session(f"curbline {options.command}")
+        finish_replacements(spark, options.output)
+        options.run(spark, options)
     except (MalformedLineError, FileExistsError, IsADirectoryError) as error:
         print(f"curbline: {error}", file=sys.stderr)
         return 1

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator
@@ -13,6 +14,9 @@ from pyspark.sql.streaming import DataStreamReader
 # Spark would otherwise skip a new file that is dated a week before the newest one it has seen.
 ANY_FILE_AGE = "36500d"
 
+# A complete folder that is about to replace its neighbour has that one's name behind this prefix.
+_SUCCESSOR = "_successor-"
+
 
 def _configuration(spark: SparkSession):
     return spark._jsparkSession.sessionState().newHadoopConf()
@@ -53,24 +57,47 @@ def check_replaceable(spark: SparkSession, path: str) -> None:
             raise FileExistsError(f"{path} is not replaced, as it holds {name}, which no job wrote")
 
 
+def _successor(spark: SparkSession, path: str) -> str:
+    return f"{parent(spark, path)}/{_SUCCESSOR}{_locate(spark, path)[1].getName()}"
+
+
+def _swap_in_successor(spark: SparkSession, path: str) -> None:
+    """If ``path`` has a successor, put that in its place. This may be repeated after stopping at any point."""
+    if not is_folder(spark, successor := _successor(spark, path)):
+        return
+    check_replaceable(spark, path)
+    # Spark's overwrite comes only now, and with no rows.
+    no_files = {"partitionOverwriteMode": "static", "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+    spark.sql("SELECT 0 AS part, 0 AS value LIMIT 0").write.options(**no_files).parquet(path, "overwrite", "part")
+    move_into_place(spark, successor, path)
+
+
+def finish_replacements(spark: SparkSession, output: str) -> None:
+    """Finish what a stopped ``replace_folder`` left undone at ``output`` or in the folders directly below it.
+
+    A job that reads its own output calls this first. No other job may be writing there.
+    """
+    _swap_in_successor(spark, output)
+    for successor in matching(spark, re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", output) + f"/{_SUCCESSOR}*"):
+        _swap_in_successor(spark, f"{output}/{successor.rsplit('/', 1)[1].removeprefix(_SUCCESSOR)}")
+
+
 def replace_folder(spark: SparkSession, path: str, write: Callable[[str], None]) -> None:
     """Let ``write`` make the folder ``path``, or a successor that takes its place once it is complete.
 
-    So a write may read the output that it replaces, and one that fails leaves that output as it was.
+    So a write may read the output that it replaces, and one that fails leaves that output as it was. If a run
+    stops while the two are being swapped, the next one finishes that first.
     """
     check_replaceable(spark, path)
+    _swap_in_successor(spark, path)
     system, location = _locate(spark, path)
     if not system.exists(location):
         write(path)
         return
-    successor = f"{parent(spark, path)}/_successor-{uuid.uuid4().hex}"
     with scratch_folder(spark, "_unfinished", within=parent(spark, path)) as draft:
         write(f"{draft}/output")
-        move_into_place(spark, f"{draft}/output", successor)
-    # Spark's overwrite comes only now, and with no rows. Should the swap be cut short, the successor is still there.
-    no_files = {"partitionOverwriteMode": "static", "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
-    spark.sql("SELECT 0 AS part, 0 AS value LIMIT 0").write.options(**no_files).parquet(path, "overwrite", "part")
-    move_into_place(spark, successor, path)
+        move_into_place(spark, f"{draft}/output", _successor(spark, path))
+    _swap_in_successor(spark, path)
 
 
 def base_folder(spark: SparkSession, path: str) -> str:

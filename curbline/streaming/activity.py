@@ -83,6 +83,8 @@ class SilenceStream(BatchwiseJob):
     last. New rows can only cut a gap, so a batch rewrites just its vendors' gaps in the period it covers.
     """
 
+    state_format = 2
+
     def __init__(self, spark: SparkSession, folder: str, tolerance: timedelta = timedelta(hours=6)) -> None:
         super().__init__(spark, folder)
         self.tolerance = clock.micros(tolerance)

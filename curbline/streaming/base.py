@@ -23,11 +23,13 @@ class StreamJob(ABC):
     """A stream that keeps its checkpoint, state and results in ``folder``.
 
     A new object on the same folder resumes where the last one stopped. ``state_partitions``, if set,
-    is the most partitions that Spark's own state is given when the stream first starts.
+    is the most partitions that Spark's own state is given when the stream first starts. ``state_format`` rises
+    whenever a job changes what it keeps in its folder, so that it refuses a folder it would misread.
     """
 
     rule: ReportRule | None = None
     state_partitions: int | None = None
+    state_format = 1
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
@@ -53,7 +55,8 @@ class StreamJob(ABC):
 
     def start(self, *feeds: DataFrame, every: timedelta | None = None) -> list[StreamingQuery]:
         """Look for new input ``every`` so often. Without it, process what has arrived and stop."""
-        claim_folder(self.spark, self.folder, self.title())
+        revision = f" in format {self.state_format}" if self.state_format > 1 else ""
+        claim_folder(self.spark, self.folder, self.title() + revision)
         trigger = {"availableNow": True} if every is None else {"processingTime": clock.interval(every)}
         with session_settings(self.spark, self.settings()):
             return [

@@ -1,13 +1,16 @@
 """Builders and comparisons for the tests. All trips built here are made up."""
 
 from collections import Counter
+from contextlib import contextmanager
 from datetime import datetime, timedelta, timezone
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pytest
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from curbline.sources import files
 from tests.odd_data import NEW_YORK, SCHEMAS
 
 
@@ -78,6 +81,21 @@ def lines_in(path):
     return sorted(Path(path).read_text().splitlines())
 
 
+@contextmanager
+def stopping_before_rename_to(path):
+    """Expect the block to rename something to ``path``, and end it with an error just before."""
+    move = files.move_into_place
+
+    def move_or_stop(spark, source, target):
+        if target == str(path):
+            raise InterruptedError
+        move(spark, source, target)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(files, "move_into_place", move_or_stop)
+        yield
+
+
 def run_sql(data_dir, sql):
     """The result of DuckDB SQL over the tables of a folder, as an Arrow table."""
     with duckdb.connect() as connection:

@@ -6,6 +6,7 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ from curbline.sources import files
 from curbline.sources.csv import write_csv_folder
 from curbline.sources.tables import write_table
 from curbline.sources.versioned import VersionedTable
-from tests.support import lines_in, plan_of, rows_of, write_lines
+from tests.support import lines_in, plan_of, rows_of, stopping_before_rename_to, write_lines
 
 
 def pairs(spark, mapping):
@@ -123,6 +124,25 @@ def test_output_may_be_read_from_its_own_place_and_survives_a_failed_write(spark
     assert [child.name for child in tmp_path.iterdir()] == ["out"]
 
 
+@pytest.mark.parametrize("through", ["table", "parent", "next write"])
+def test_a_swap_that_was_cut_short_is_finished_by_the_next_run(spark, tmp_path, through):
+    def fail(_):
+        raise ConnectionError
+
+    home = tmp_path / "job[1]"
+    path = str(home / "out")
+    spark.range(3).write.parquet(path)
+    with stopping_before_rename_to(path):
+        write_table(spark.range(10, 12), path)
+    assert not list(home.glob("out/part-*"))
+    if through == "next write":
+        with pytest.raises(ConnectionError):
+            files.replace_folder(spark, path, fail)
+    else:
+        files.finish_replacements(spark, path if through == "table" else str(home))
+    assert pq.read_table(path)["id"].to_pylist() == [10, 11] and [child.name for child in home.iterdir()] == ["out"]
+
+
 def test_work_folders_lie_in_the_folder_that_the_session_names(spark):
     shared = spark.conf.get("spark.checkpoint.dir")
     first, second = (files.new_work_folder(spark, "job") for _ in range(2))
