@@ -73,11 +73,9 @@ def digest_lines(lines: DataFrame, rules: Sequence[ReportRule], repair_times: bo
     return summarise_trips(entries, ["is_bad", "job", "path", "split_start", *WINDOW_KEYS, *details], "split_row")
 
 
-def stored_digest(
-    lines: DataFrame, rules: Sequence[ReportRule], repair_times: bool = False
-) -> AbstractContextManager[DataFrame]:
+def stored_digest(digest: DataFrame) -> AbstractContextManager[DataFrame]:
     """The digest for the length of a block. Bad lines grow with the input, so no executor caches them."""
-    return staged(digest_lines(lines, rules, repair_times), partition_by="is_bad")
+    return staged(digest, partition_by="is_bad")
 
 
 def set_aside(digest: DataFrame, strict: bool = False) -> DataFrame:
@@ -113,7 +111,7 @@ def _run(
     for path in outputs.values():
         check_csv_file(spark, path)
     check_replaceable(spark, rejects_path)
-    with stored_digest(read_lines(spark, input_path), list(outputs), leniency.repair_times) as digest:
+    with stored_digest(digest_lines(read_lines(spark, input_path), list(outputs), leniency.repair_times)) as digest:
         writes = [partial(write_table, set_aside(digest, leniency.strict), rejects_path)]
         for rule, path in outputs.items():
             writes.append(partial(write_csv_file, rule.printed(merge_summaries(split_summaries(digest, rule))), path))

@@ -10,6 +10,13 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+# A stream builds and compiles its plans again in every batch. By default, Spark notes the Python line of each column
+# expression, and keeps fewer compiled classes than one batch needs. Neither can be changed in a running session.
+DEFAULT_SETTINGS = {
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "1000",
+}
+
 
 def build_session(
     name: str = "curbline", master: str | None = None, settings: Mapping[str, str] | None = None
@@ -18,7 +25,7 @@ def build_session(
     builder = SparkSession.builder.appName(name)
     if master:
         builder = builder.master(master)
-    return builder.config(map=dict(settings or {})).getOrCreate()
+    return builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

@@ -40,3 +40,11 @@ def write_csv_file(report: DataFrame, path: str) -> None:
         gathered.write.mode("append").option("maxRecordsPerFile", 0).csv(draft, header=False)
         (part,) = files.matching(spark, f"{draft}/part-*")
         files.move_into_place(spark, part, path)
+
+
+def write_empty_csv_file(spark: SparkSession, path: str) -> None:
+    """Write a report without rows as the file ``path``. That takes no Spark job."""
+    check_csv_file(spark, path)
+    with files.scratch_folder(spark, "_unfinished", within=files.parent(spark, path)) as draft:
+        files.write_note(spark, f"{draft}/empty", "")
+        files.move_into_place(spark, f"{draft}/empty", path)

@@ -23,7 +23,7 @@ from dataclasses import asdict, dataclass, field
 from datetime import timedelta
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -58,6 +58,13 @@ class Version:
     retired: dict[str, float] = field(default_factory=dict)
 
 
+def _few_ranges(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """A few ranges that cover the ascending ``spans`` and skip the widest gaps."""
+    gaps = sorted((low - before[1], at) for at, (before, (low, _)) in enumerate(zip(spans, spans[1:]), 1))
+    cuts = [0, *sorted(at for gap, at in gaps[1 - MAX_RANGES :] if gap > 1), len(spans)]
+    return [(spans[first][0], spans[last - 1][1]) for first, last in zip(cuts, cuts[1:]) if spans]
+
+
 class VersionedTable:
     """The table in the folder ``path``, with one row per ``keys``.
 
@@ -100,16 +107,20 @@ class VersionedTable:
             raise FileNotFoundError(f"nothing has been written to {self.path} yet")
         return like.limit(0)
 
-    def lookup(self, probe: DataFrame, on: Sequence[str], before: int | None = None) -> DataFrame:
+    def lookup(
+        self, probe: DataFrame, on: Sequence[str], before: int | None = None, extent: Row | None = None
+    ) -> DataFrame:
         """The stored rows that agree with some row of ``probe`` in the key columns ``on``.
 
-        Null agrees with null. An unwritten table gives no rows, with the columns of ``probe``.
+        Null agrees with null. An unwritten table gives no rows, with the columns of ``probe``. A caller
+        that knows the probe's distinct ``clusters`` and ``size`` saves a job by giving them as ``extent``.
         """
         version = self.latest(before)
         if version is None:
             return probe.limit(0)
         wanted = probe.select(*on).distinct()
-        ranges, size = self._ranges(wanted)
+        spans, size = self._spans(wanted) if extent is None else (zip(extent.clusters, extent.clusters), extent.size)
+        ranges = _few_ranges(sorted(spans))
         rows = self._stored(version, list(version.layers))
         nearby = rows.where(any_of([F.col("_cluster").between(low, high) for low, high in ranges]))
         agrees = [F.col(f"stored.{name}").eqNullSafe(F.col(f"wanted.{name}")) for name in on]
@@ -145,18 +156,14 @@ class VersionedTable:
             changes = self._newest(changes.unionByName(self._stored(previous, folded)), keep_deletes=bool(below))
         self._write(number, changes, below, since, facts)
 
-    def _ranges(self, keys: DataFrame) -> tuple[list[tuple[int, int]], int]:
-        """A few ranges that cover the clusters of ``keys`` and skip the widest gaps, and the number of keys."""
+    def _spans(self, keys: DataFrame) -> tuple[list[tuple[int, int]], int]:
+        """A bounded number of spans that cover the clusters of ``keys``, and the number of keys."""
         cluster = F.expr(self.cluster_by).cast("long")
         for coarseness in itertools.count(0, 6):
             cells = keys.groupBy(F.shiftright(cluster, coarseness)).agg(F.min(cluster), F.max(cluster), F.count("*"))
-            found = sorted(row[1:] for row in cells.take(MAX_LISTED_VALUES + 1))
+            found = cells.take(MAX_LISTED_VALUES + 1)
             if len(found) <= MAX_LISTED_VALUES:
-                break
-        gaps = sorted((low - before[1], at) for at, (before, (low, _, _)) in enumerate(zip(found, found[1:]), 1))
-        cuts = [0, *sorted(at for gap, at in gaps[1 - MAX_RANGES :] if gap > 1), len(found)]
-        ranges = [(found[first][0], found[last - 1][1]) for first, last in zip(cuts, cuts[1:]) if found]
-        return ranges, sum(size for _, _, size in found)
+                return [(low, high) for _, low, high, _ in found], sum(size for *_, size in found)
 
     def _notes(self) -> dict[int, str]:
         paths = files.matching(self.spark, f"{self.path}/slot-*/_version-*.json")

@@ -5,19 +5,21 @@ Line positions exist only inside a batch, so these jobs aggregate per batch and
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from curbline.jobs.ingest import accepted_trips, decode_for_loading, quarantined_lines
-from curbline.jobs.text_reports import REJECTS, set_aside, split_summaries, stored_digest
+from curbline.jobs.text_reports import REJECTS, digest_lines, set_aside, split_summaries, stored_digest
 from curbline.operators.decode import SET_ASIDE, Leniency, malformed
 from curbline.operators.rules import ReportRule
 from curbline.operators.windows import WINDOW_KEYS, merge_summaries
-from curbline.session import cached, run_together
-from curbline.sources.csv import read_csv, write_csv_file
+from curbline.session import run_together
+from curbline.sources.csv import read_csv, write_csv_file, write_empty_csv_file
 from curbline.sources.text import numbered_lines, with_split_row
 from curbline.sources.versioned import BY_WINDOW_DAY
 from curbline.streaming.base import BatchwiseJob
@@ -28,6 +30,14 @@ LEDGER_SCHEMA = (
 )
 
 
+def _extent(rule: ReportRule) -> Column:
+    """The days of a rule's summaries in a digest, their number, and how many of them alone are enough for a line."""
+    own = F.col("job") == rule.name
+    days = F.collect_set(F.when(own, F.expr(BY_WINDOW_DAY)))
+    reported = F.count_if(own & rule.is_reported())
+    return F.struct(days.alias("clusters"), F.count_if(own).alias("size"), reported.alias("reported"))
+
+
 class TextReportStream(BatchwiseJob):
     """Keeps ``<name>.csv`` complete for each rule as files arrive. Late lines and open windows count.
 
@@ -54,22 +64,35 @@ class TextReportStream(BatchwiseJob):
         # The report of no files at all is an empty file, which no batch would write.
         for rule, summaries in self.summaries.items():
             if summaries.latest() is None:
-                write_csv_file(self.spark.range(0), self.report_path(rule))
+                write_empty_csv_file(self.spark, self.report_path(rule))
         return super().writers(feed)
 
     def apply(self, batch: DataFrame, number: int) -> None:
-        with stored_digest(with_split_row(batch), list(self.summaries), self.leniency.repair_times) as digest:
-            rejects = set_aside(digest, self.leniency.strict)
-            run_together(self.spark, lambda: self.append(REJECTS, number, rejects), lambda: self._merge(digest, number))
-
-    def _merge(self, digest: DataFrame, number: int) -> None:
-        for rule, summaries in self.summaries.items():
-            arrived = split_summaries(digest, rule)
-            stored = summaries.lookup(arrived, WINDOW_KEYS, before=number)
-            with cached(merge_summaries(stored.unionByName(arrived))) as touched:
-                summaries.upsert(number, touched)
-                if not touched.where(rule.is_reported()).isEmpty():
-                    write_csv_file(rule.printed(summaries.read()), self.report_path(rule))
+        digest = digest_lines(with_split_row(batch), list(self.summaries), self.leniency.repair_times)
+        # What the merges must know beforehand is observed while the digest is written, and costs no job of its own.
+        seen, measure = Observation(), F.to_json(F.array(*map(_extent, self.summaries))).alias("extents")
+        with stored_digest(digest.observe(seen, measure)) as digest:
+            extents = zip(self.summaries, json.loads(seen.get["extents"]))
+            rejects = partial(self.append, REJECTS, number, set_aside(digest, self.leniency.strict))
+            merges = (partial(self._merge, rule, digest, Row(**extent), number) for rule, extent in extents)
+            run_together(self.spark, rejects, *merges)
+
+    def _merge(self, rule: ReportRule, digest: DataFrame, extent: Row, number: int) -> None:
+        summaries, arrived, seen = self.summaries[rule], split_summaries(digest, rule), Observation()
+        stored = summaries.lookup(arrived, WINDOW_KEYS, before=number, extent=extent)
+        touched = merge_summaries(stored.unionByName(arrived))
+        touched = touched.observe(seen, F.count_if(rule.is_reported()).alias("reported"))
+
+        def publish() -> None:
+            complete = merge_summaries(summaries.read(before=number, like=arrived).unionByName(arrived))
+            write_csv_file(rule.printed(complete), self.report_path(rule))
+
+        if extent.reported:
+            run_together(self.spark, publish, partial(summaries.upsert, number, touched))
+            return
+        summaries.upsert(number, touched)
+        if extent.size and seen.get["reported"]:
+            publish()
 
     def result(self, rule: ReportRule | None = None) -> DataFrame:
         """The rows in the CSV file of a rule, by default the first."""

@@ -18,7 +18,6 @@ def spark(tmp_path_factory):
         settings={
             "spark.checkpoint.dir": str(home / "shared"),
             "spark.driver.memory": "4g",
-            "spark.python.sql.dataFrameDebugging.enabled": "false",
             "spark.sql.session.timeZone": "Australia/Lord_Howe",
             "spark.sql.shuffle.partitions": "3",
             "spark.sql.warehouse.dir": str(home / "warehouse"),

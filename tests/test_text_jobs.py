@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from curbline.analysis.lines import check_strict_run
 from curbline.jobs.ingest import ingest
-from curbline.jobs.text_reports import run_report, run_reports, stored_digest
+from curbline.jobs.text_reports import digest_lines, run_report, run_reports, stored_digest
 from curbline.operators.decode import STRICT, Leniency, MalformedLineError
 from curbline.operators.rules import AIRPORT, LONG, STANDARD_RULES
 from curbline.session import session_settings
@@ -275,5 +275,5 @@ def test_replayed_lines_are_stored_with_their_own_names_ids_and_texts(spark, tmp
 
 def test_a_bad_line_is_carried_once_for_all_reports_and_not_cached(spark, tmp_path):
     lines = read_lines(spark, write_lines(tmp_path / "a.csv", ["broken on purpose"]))
-    with stored_digest(lines, STANDARD_RULES) as digest:
+    with stored_digest(digest_lines(lines, STANDARD_RULES)) as digest:
         assert rows_of(digest, "line", F.size("faults")) == [("broken on purpose", 2)] and not digest.is_cached
