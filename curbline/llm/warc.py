@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from curbline.llm import skew
 from curbline.llm.runtime import Workspace, saved
 from curbline.operators.lookup import broadcast_if_small
+from curbline.session import shuffle_partitions
 
 MIN_REVISIT_BYTES = 100
 NO_URL = "about:blank"
@@ -52,7 +53,8 @@ def _one_response_each(tied: DataFrame) -> DataFrame:
     others = (F.first(name).alias(name) for name in tied.columns if name != "digest")
     last = F.col("first.count") - 1
     starts = F.explode(F.sequence(F.lit(0), last, F.lit(_COPIES_PER_ROW)))
-    spread = tied.groupBy("digest").agg(*others).withColumn("start", starts).repartition("digest", "start")
+    chunks = tied.groupBy("digest").agg(*others).withColumn("start", starts)
+    spread = chunks.repartition(shuffle_partitions(tied.sparkSession), "digest", "start")
     numbers = F.sequence("start", F.least(F.col("start") + _COPIES_PER_ROW - 1, last))
     copies = spread.withColumn("copy", F.explode(numbers))
     return copies.select(*tied.columns, (F.col("copy") > 0).alias("revisit"))
@@ -115,8 +117,10 @@ def write(
     with Workspace() as work:
         identities = work.store(rows.where(F.octet_length("payload") >= min_revisit_bytes).select("digest", "identity"))
         originals = work.store(_originals(identities))
-        hot = skew.hot_keys(identities, ["digest"])
-        rows = skew.attach(rows, broadcast_if_small(originals, _BROADCAST_ROWS), ["digest"], "left", hot)
+        if originals.count() <= _BROADCAST_ROWS:
+            rows = rows.join(F.broadcast(originals), "digest", "left")
+        else:
+            rows = skew.attach(rows, originals, ["digest"], "left", skew.hot_keys(identities, ["digest"]))
         is_first, repeated = F.col("identity").eqNullSafe(F.col("first.identity")), F.col("first.count") > 1
         marked = rows.withColumn("revisit", F.col("original").isNotNull() & ~is_first)
         if not originals.where(repeated).isEmpty():

@@ -163,7 +163,8 @@ def test_plain_records_are_read_without_a_shuffle(spark, tmp_path):
     assert "Exchange" not in plan_of(warc.read(spark, str(tmp_path)))
 
 
-def test_no_task_reads_all_revisits_of_one_page(spark, tmp_path):
+def test_no_task_reads_all_revisits_of_one_page_even_without_a_broadcast(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(warc, "_BROADCAST_ROWS", 0)
     html = F.when(F.col("id") % 2 == 0, prose(0)).otherwise(F.col("id").cast("string"))
     rows = spark.range(6000).select(F.col("id").alias("page_id"), F.lit(None).alias("url"), html.alias("html"))
     with shuffle_reads(spark, tmp_path) as reads:
