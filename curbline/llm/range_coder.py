@@ -31,6 +31,10 @@ class CorruptBlockError(ValueError):
     """A block is damaged, or is not in this format."""
 
 
+def _look_up(table: np.ndarray, places: np.ndarray) -> np.ndarray:
+    return table.take(places, axis=-1, mode="clip")
+
+
 class _Model:
     """Mixes three predictions of the next id.
 
@@ -40,6 +44,7 @@ class _Model:
 
     def __init__(self, vocabulary: int, lanes: int):
         self._vocabulary, self._steps = vocabulary, 0
+        self._all_ids = np.arange(vocabulary, dtype=np.min_scalar_type(vocabulary))
         self._slots = np.zeros(vocabulary + 2**_PAIR_BITS, np.int32)
         self._contexts = np.array([[0], [vocabulary]]).repeat(lanes, axis=1)
         self._counts, self._outcomes = np.zeros(vocabulary, np.int64), np.zeros((32, 4), np.int64)
@@ -49,49 +54,52 @@ class _Model:
     def _rebuild(self) -> None:
         spare = 2**_FREQUENCY_BITS - self._vocabulary
         counts = 64 * self._counts + 1
-        self._frequencies = 1 + counts * spare // counts.sum()
-        self._starts = arrays.bounds_of(self._frequencies)
+        # Intervals fit in 32 bits, and narrow tables stay in the processor's cache.
+        self._frequencies = (1 + counts * spare // counts.sum()).astype(np.int32)
+        self._starts = arrays.bounds_of(self._frequencies).astype(np.int32)
         self._id_at: np.ndarray | None = None
         seen = self._outcomes.sum(axis=1) + 2
         hits = np.stack([self._outcomes[:, 1], self._outcomes[:, 2:].sum(axis=1)])
         guessed = hits * (2**_WEIGHT_BITS - 1) // seen
-        self._mix = np.vstack([2**_WEIGHT_BITS - guessed.sum(axis=0), guessed << _FREQUENCY_BITS])
+        self._mix = np.vstack([2**_WEIGHT_BITS - guessed.sum(axis=0), guessed << _FREQUENCY_BITS]).astype(np.int32)
 
     def predict(self) -> None:
         """Prepare the distribution of every lane's next id."""
-        self._held = self._slots.take(self._contexts)
-        self._guesses, self._trust = self._held >> 2, self._held & 3
+        self._held = _look_up(self._slots, self._contexts)
+        self._guesses, self._trust = self._held >> 2, self._held.astype(np.uint8) & 3
         self._state = self._trust[0] << 3 | self._trust[1] << 1 | (self._guesses[0] == self._guesses[1])
-        mix = self._mix.take(self._state, axis=1)
+        mix = _look_up(self._mix, self._state)
         self._scale, self._masses = mix[0], mix[1:]
 
     def find(self, targets: np.ndarray) -> np.ndarray:
         """The ids whose intervals hold the targets."""
         if self._id_at is None:
-            self._id_at = np.repeat(np.arange(self._vocabulary, dtype=np.int32), self._frequencies)
-        starts = self._scale * self._starts.take(self._guesses)
+            self._id_at = self._all_ids.repeat(self._frequencies)
+        starts = self._scale * _look_up(self._starts, self._guesses)
         swapped = self._guesses[1] < self._guesses[0]
         starts[0] += self._masses[1] * swapped
         starts[1] += self._masses[0] * ~swapped
         passed = np.minimum(np.maximum(targets - starts, 0), self._masses)
-        return self._id_at.take((targets - passed[0] - passed[1]) // self._scale, mode="clip")
+        return _look_up(self._id_at, ((targets - passed[0] - passed[1]) / self._scale).astype(np.intp))
 
     def accept(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The start and width of the ids' intervals. The model then learns from the ids."""
-        hit = self._guesses == ids
+        hit, places = self._guesses == ids, ids.astype(np.intp)
         before, own = self._masses * (self._guesses < ids), self._masses * hit
-        start = self._scale * self._starts.take(ids) + before[0] + before[1]
-        width = self._scale * self._frequencies.take(ids) + own[0] + own[1]
-
-        doubted = np.where(self._trust, self._held - 1, ids << 2)
-        self._slots.put(self._contexts, np.where(hit, self._held + (self._trust < 3), doubted))
-        self._contexts[1] = (self._contexts[0] * 40_503 + ids & 2**_PAIR_BITS - 1) + self._vocabulary
-        self._contexts[0] = ids
+        start = self._scale * _look_up(self._starts, places) + before[0] + before[1]
+        width = self._scale * _look_up(self._frequencies, places) + own[0] + own[1]
+
+        # A hit gains trust and a miss loses some. A guess that has none left to lose gives way to the id.
+        trusted = self._trust > 0
+        gained = (hit & (self._trust < 3)).view(np.int8) - (~hit & trusted).view(np.int8)
+        self._slots.put(self._contexts, self._held + gained + ((ids << 2) - self._held) * ~(hit | trusted), "clip")
+        self._contexts[1] = (self._contexts[0] * 40_503 + places & 2**_PAIR_BITS - 1) + self._vocabulary
+        self._contexts[0] = places
         self._recent.append((ids, self._state << 2 | hit[1].view(np.uint8) << 1 | hit[0]))
         self._steps += 1
         if self._steps & self._steps - 1 == 0 or self._steps % _MAX_STEPS_UNLEARNT == 0:
             seen, outcomes = map(np.concatenate, zip(*self._recent))
-            self._counts += np.bincount(seen[outcomes & 3 == 0], minlength=self._vocabulary)
+            self._counts += np.bincount(seen.compress(outcomes & 3 == 0), minlength=self._vocabulary)
             self._outcomes += np.bincount(outcomes, minlength=self._outcomes.size).reshape(self._outcomes.shape)
             self._recent = []
             self._rebuild()
@@ -118,7 +126,7 @@ def encode_block(ids: np.ndarray, vocabulary: int) -> bytes:
         low += unit * start
         span = unit * width
         narrow = np.flatnonzero(span < _LOW_RANGE)
-        sums[narrow, shifts[narrow]] = low[narrow]
+        sums.put(narrow * sums.shape[1] + shifts[narrow], low[narrow])
         shifts[narrow] += 1
         low[narrow] = 0
         span[narrow] <<= 32
@@ -147,7 +155,7 @@ def decode_block(block: bytes) -> np.ndarray:
     for step_ids in decoded:
         model.predict()
         unit = span >> _TOTAL_BITS
-        step_ids[:] = model.find(code // unit)
+        step_ids[:] = model.find((code // unit).astype(np.int32))
         start, width = model.accept(step_ids)
         code -= unit * start
         span = unit * width

@@ -120,6 +120,11 @@ def test_each_order_earns_its_keep():
     assert 8 < bits[0] < 8.5 and bits[1] < 0.5 and bits[2] < 4.6
 
 
+def test_the_bytes_of_the_format_stay_as_they_are():
+    ids = np.arange(40_000) ** 2 % 1009 * (np.arange(40_000) % 7 > 0)
+    assert hashlib.sha256(range_coder.encode_block(ids, 50_257)).hexdigest().startswith("f06d6d84461b44d5")
+
+
 def test_damage_is_noticed_wherever_it_is():
     block = range_coder.encode_block(np.arange(300), 300)
     for place in range(0, len(block), 7):
