@@ -12,13 +12,15 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, GroupedData, SparkSession
 
-from curbline.session import cached, shuffle_partitions
+from curbline.session import cached, session_settings, shuffle_partitions
 from curbline.sources import files
 
 BATCH_BYTES = 4 * 2**20
 ROWS_PER_FILE = 500_000
 
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+# Nothing reads the shuffles behind a stored table again. Spark would keep them until the driver collects its garbage.
+_DROP_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 _PACKAGE = Path(__file__).resolve().parents[1]
 _supplied_applications: set[str] = set()
 
@@ -85,7 +87,8 @@ class Workspace(ExitStack):
         if expected_rows is not None:
             rows = rows.coalesce(task_count(rows.sparkSession, expected_rows))
         holder = self.enter_context(ExitStack())
-        table = holder.enter_context(files.staged(rows))
+        with session_settings(rows.sparkSession, _DROP_SHUFFLES):
+            table = holder.enter_context(files.staged(rows))
         self._holders[table] = holder
         if replacing is not None:
             self.discard(replacing)
