@@ -15,12 +15,13 @@ def held_out(doc_id: str = "doc_id") -> Column:
     return F.coalesce(F.crc32(F.col(doc_id).cast("string")) % 3 == 1, F.lit(False))
 
 
-def lowest_hashes(rows: DataFrame, hashed: Column, max_rows: int) -> DataFrame:
+def lowest_hashes(rows: DataFrame, hashed: Column, max_rows: int, total: int | None = None) -> DataFrame:
     """A sample that does not depend on partitioning: at most ``max_rows`` rows, those of the lowest 64-bit hash.
 
-    A threshold comes first, or every partition would send that many rows to the one task that picks among them.
+    A threshold comes first, or every partition would send that many rows to the one task that picks among them. It
+    follows from the ``total`` number of rows, which is counted unless given.
     """
-    share = (2 * max_rows + 100) / max(rows.count(), 1)
+    share = (2 * max_rows + 100) / max(total or rows.count(), 1)
     return rows.where(hashed <= min(int(share * 2**64), 2**64 - 1) - 2**63).orderBy(hashed).limit(max_rows)
 
 

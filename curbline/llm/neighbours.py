@@ -26,12 +26,14 @@ from curbline.llm.runtime import Workspace, prepare, saved, spread
 
 _MIN_SAMPLED_PER_CELL, _SAMPLED_PER_CELL = 32, 512
 _VISITS_AT_ONCE = 2**20
-_FOUND = "query_id long, vec_id long, score double, verified long"
 
 
 @dataclass(frozen=True)
 class Search:
-    """The ``neighbours`` found, the ``visits`` of queries to the ``cells``, and the number of pairs ``verified``."""
+    """The ``neighbours`` found, the ``visits`` of queries to the ``cells``, and the number of pairs ``verified``.
+
+    The last also counts the work of a task that had to be repeated.
+    """
 
     neighbours: DataFrame
     cells: int
@@ -61,11 +63,11 @@ class _Router:
     tree: KdTree
 
     @classmethod
-    def fit(cls, candidates: DataFrame, projection: Projection, rows_per_block: int, sample_rows: int) -> _Router:
-        wanted = (max(math.ceil(candidates.count() / rows_per_block), 1) - 1).bit_length()
+    def fit(cls, rows: DataFrame, total: int, projection: Projection, rows_per_block: int, sample_rows: int) -> _Router:
+        wanted = (max(math.ceil(total / rows_per_block), 1) - 1).bit_length()
         depth = min(wanted, max(sample_rows // _MIN_SAMPLED_PER_CELL, 1).bit_length() - 1, projection.count)
-        points = candidates.select(F.xxhash64("*").alias("hash"), _point(projection, depth).alias("point"))
-        sample = lowest_hashes(points, F.col("hash"), min(sample_rows, _SAMPLED_PER_CELL << depth)).toArrow()
+        points = rows.select(F.xxhash64("*").alias("hash"), _point(projection, depth).alias("point"))
+        sample = lowest_hashes(points, F.col("hash"), min(sample_rows, _SAMPLED_PER_CELL << depth), total).toArrow()
         return cls(projection, depth, KdTree.of(vectors.to_matrix(sample["point"], depth)))
 
     def cell(self) -> Column:
@@ -89,11 +91,11 @@ class _Router:
                 lists.append(arrays.to_lists(cells[np.argsort(asking)], bounds))
             return pa.concat_arrays(lists)
 
-        return F.arrow_udf(route, "array<long>")("point", "scores")
+        return F.arrow_udf(route, "array<long>")("point", "best.score")
 
 
-def _search_tile(tile: pa.Table, projection: Projection, k: int) -> pa.Table:
-    """What a tile's candidates add to the best of its queries, and one row without a query that counts the work."""
+def _search_tile(tile: pa.Table, projection: Projection, k: int) -> tuple[pa.Table, int]:
+    """What a tile's candidates add to the best of its queries, and how many pairs were verified for that."""
     asks = tile["scores"].is_valid()
     queries, candidates = tile.filter(asks), tile.filter(pc.invert(asks)).sort_by("vec_id")
     dimension = pc.max(pc.list_value_length(tile["embedding"])).as_py()
@@ -102,20 +104,27 @@ def _search_tile(tile: pa.Table, projection: Projection, k: int) -> pa.Table:
     query_ids, candidate_ids = queries["vec_id"].to_numpy(), candidates["vec_id"].to_numpy()
     block.run(query_ids, candidate_ids)
     new = block.rows < len(candidate_ids)
-    ids = {"query_id": query_ids[np.nonzero(new)[0]], "vec_id": candidate_ids[block.rows[new]]}
-    parts = pa.table(ids | {"score": block.scores[new]}), pa.table({"verified": [block.verified]})
-    return pa.concat_tables(parts, promote_options="default")
+    found = query_ids[np.nonzero(new)[0]], block.scores[new], candidate_ids[block.rows[new]]
+    return pa.table(list(found), ["query_id", "score", "vec_id"]), block.verified
+
+
+def _rows_per_cell(rows: DataFrame, cells: int) -> np.ndarray:
+    counts = dict(rows.groupBy("cell").count().collect())
+    return np.array([counts.get(cell, 0) for cell in range(cells)])
 
 
-def _tiles(placed: DataFrame, visits: DataFrame, layout: DataFrame) -> DataFrame:
-    """The candidates of the visited cells and their visitors, so that each ``block`` of a cell meets each ``batch``."""
+def _tiles(placed: DataFrame, blocks: np.ndarray, visits: DataFrame, batches: np.ndarray) -> GroupedData:
+    """Deal each cell's candidates into so many blocks and its visitors into so many batches, and let all these meet."""
+    parts = {"block": blocks, "batch": batches}
+    counts = {name: arrays.long_array(values.astype(int).tolist())[F.col("cell")] for name, values in parts.items()}
 
     def dealt(rows: DataFrame, own: str, other: str) -> DataFrame:
-        part = F.pmod(F.xxhash64("vec_id", "embedding"), F.col(f"{own}_count")).alias(own)
-        every = F.explode(F.sequence(F.lit(0), F.col(f"{other}_count") - 1)).alias(other)
-        return rows.join(F.broadcast(layout), "cell").select(*rows.columns, part, every)
+        part = F.pmod(F.xxhash64("vec_id", "embedding"), counts[own]).alias(own)
+        every = F.explode_outer(F.sequence(F.lit(0), counts[other] - 1)).alias(other)
+        return rows.where(counts[other] > 0).select("*", part, every)
 
-    return dealt(placed, "block", "batch").unionByName(dealt(visits, "batch", "block"), allowMissingColumns=True)
+    rows = dealt(placed, "block", "batch").unionByName(dealt(visits, "batch", "block"), allowMissingColumns=True)
+    return spread(rows, "cell", "block", "batch")
 
 
 def search(
@@ -147,33 +156,31 @@ def search(
         return valid.select(F.col("vec_id").cast("long").alias("vec_id"), "embedding")
 
     def search_tile(tile: pa.Table) -> pa.Table:
-        return _search_tile(tile, projection, k)
+        found, pairs = _search_tile(tile, projection, k)
+        verified.add(pairs)
+        return found
 
     prepare(embeddings.sparkSession)
     projection, candidates = Projection(projections, confidence, seed), taking_part(embeddings)
-    router = _Router.fit(candidates, projection, rows_per_block, sample_rows)
+    router = _Router.fit(candidates, embeddings.count(), projection, rows_per_block, sample_rows)
+    cells, visited, verified = 2**router.depth, 0, embeddings.sparkSession.sparkContext.accumulator(0)
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    batch_count = F.ceil(F.col("count") / queries_per_block).alias("batch_count")
+    best = F.sort_array(F.collect_list(F.struct("score", "vec_id")), asc=False).alias("best")
+    none_yet = F.array().cast("array<struct<score: double, vec_id: long>>")
+    asking = taking_part(queries).groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
+    asking, routed = asking.withColumns({"point": _point(projection, router.depth), "best": none_yet}), None
     with Workspace() as work:
         placed = work.store(candidates.withColumn("cell", router.cell()))
-        blocks = placed.groupBy("cell").agg(F.ceil(F.count("*") / (2 * rows_per_block)).alias("block_count"))
-        asking = taking_part(queries).groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
-        asking = work.store(asking.withColumn("point", _point(projection, router.depth)))
-        best = work.store(asking.selectExpr("vec_id AS query_id", "0 AS rank", "vec_id", "0D AS score").limit(0))
-        count, visited, verified = asking.count(), 0, 0
+        blocks = np.ceil(_rows_per_cell(placed, cells) / (2 * rows_per_block))
         for wave in WAVES[: router.depth + 1]:
-            scores = F.sort_array(F.collect_list("score"), asc=False).alias("scores")
-            bounded = asking.join(best.groupBy(F.col("query_id").alias("vec_id")).agg(scores), "vec_id", "left")
-            bounded = bounded.withColumn("scores", F.coalesce("scores", F.array()))
-            routed = work.store(bounded.withColumn("cells", router.cells_within_reach(wave, k)), count)
-            visits = routed.select("vec_id", "embedding", "scores", F.explode("cells").alias("cell"))
-            demand = visits.groupBy("cell").count().select("*", batch_count)
-            layout = work.store(demand.join(blocks, "cell"), 2**router.depth)
-            tiles = spread(_tiles(placed, visits, layout), "cell", "block", "batch")
-            found = work.store(tiles.applyInArrow(search_tile, _FOUND), replacing=routed)
-            visited += layout.agg(F.sum("count")).first()[0] or 0
-            verified += found.agg(F.sum("verified")).first()[0] or 0
-            merged = found.drop("verified").dropna().union(best.drop("rank")).withColumn("rank", rank)
-            best = work.store(merged.where(F.col("rank") <= k).select(*best.columns), k * count, replacing=best)
-            work.discard(found)
-        return Search(saved(best), 2**router.depth, visited, verified)
+            routed = work.store(asking.withColumn("cells", router.cells_within_reach(wave, k)), replacing=routed)
+            visits = routed.selectExpr("vec_id", "embedding", "best.score AS scores", "explode(cells) AS cell")
+            demand = _rows_per_cell(visits, cells)
+            visited += int(demand.sum())
+            tiles = _tiles(placed, blocks, visits, np.ceil(demand / queries_per_block))
+            found = tiles.applyInArrow(search_tile, "query_id long, score double, vec_id long")
+            ranked = found.union(routed.select("vec_id", F.inline("best"))).withColumn("rank", rank)
+            nearest = ranked.where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+            lists = nearest.groupBy("query_id").agg(best).withColumnRenamed("query_id", "vec_id")
+            asking = routed.drop("best").join(lists, "vec_id", "left").withColumn("best", F.coalesce("best", none_yet))
+        return Search(saved(nearest), cells, visited, verified.value)
