@@ -5,14 +5,14 @@ Token ids are too bulky to compare between runs, so these queries return their c
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curbline.llm import (
-    arrays,
     bpe,
     collocations,
     embedding_dedup,
+    grid,
     licenses,
     neighbours,
     packing,
@@ -21,7 +21,6 @@ from curbline.llm import (
     simhash,
     token_files,
     toxicity,
-    vectors,
     warc,
     whitening,
 )
@@ -135,14 +134,6 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return warc.inventory(warc.read(spark, path))
 
 
-def _deviation(count: int, sums: list[int]) -> Column:
-    """The squared length of ``count`` times the column ``steps`` less ``sums``: exact, or null beyond 64 bits."""
-    means, remainders = (arrays.long_array([divmod(total, count)[part] for total in sums]) for part in range(2))
-    centred = F.zip_with("steps", means, lambda step, mean: F.coalesce(step, F.lit(0)) - mean)
-    gaps = F.zip_with(centred, remainders, lambda step, rest: F.try_subtract(F.try_multiply(step, F.lit(count)), rest))
-    return F.aggregate(gaps, F.lit(0).cast("long"), lambda total, gap: F.try_add(total, F.try_multiply(gap, gap)))
-
-
 def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Put all embeddings on an integer grid far from zero, and whiten them along their first eight components.
 
@@ -150,18 +141,10 @@ def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     distance from the mean times n squared, or null if that passes 64 bits. ``identity_error`` is measured on the
     whitened rows. An entry too large for a grid of 64-bit integers counts as infinite.
     """
-    embeddings = read_table(spark, data_dir, "embeddings").where(vectors.finite(limit=2.0**62 / GRID_STEPS))
-    steps = F.transform("embedding", lambda entry: F.floor(GRID_STEPS * entry.cast("double")))
-    rows = embeddings.select("vec_id", steps.alias("steps"))
-    totals = rows.select(F.posexplode("steps")).groupBy("pos").agg(F.sum(F.col("col").cast("decimal(28, 0)")))
-    sums = [int(total) for _, total in sorted(totals.collect())]
-    offsets = F.array_repeat(F.lit(GRID_OFFSET), len(sums))
-    on_grid = F.zip_with("steps", offsets, lambda step, offset: F.coalesce(step + offset, offset))
-    rows = rows.withColumn("embedding", on_grid)
-
-    model = whitening.fit(rows, WHITENED_COMPONENTS)
-    deviation = _deviation(model.count, sums).alias("deviation")
-    whitened = saved(model.transform(rows).select("vec_id", deviation, "whitened"))
+    with Workspace() as work:
+        rows = work.store(grid.snap(read_table(spark, data_dir, "embeddings"), GRID_STEPS, GRID_OFFSET))
+        model = whitening.fit(rows, WHITENED_COMPONENTS)
+        whitened = saved(model.transform(rows).select("vec_id", grid.deviation(rows).alias("deviation"), "whitened"))
     return whitened.select("vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened")).select(
         "vec_id",
         (F.col("place") + 1).alias("component"),

@@ -53,14 +53,19 @@ def moments(embeddings: DataFrame, column: str = "embedding") -> tuple[int, np.n
 
     The second pass centres before it multiplies, and also measures the rounding error of the first one's mean.
     """
-    rows = embeddings.where(vectors.finite(column, MAX_MAGNITUDE)).select(column)
-    sums = _total(rows, lambda batch: np.append(float(len(batch)), vectors.to_matrix(batch).sum(axis=0)))
+
+    def finite_rows(batch: pa.Array, dimension: int | None = None) -> np.ndarray:
+        matrix = vectors.to_matrix(batch.drop_null(), dimension)
+        return matrix[(np.abs(matrix) < MAX_MAGNITUDE).all(axis=1)]
+
+    rows = embeddings.select(column)
+    sums = _total(rows, lambda batch: np.insert(finite_rows(batch), 0, 1, axis=1).sum(axis=0))
     if not sums[:1].any():
         return 0, np.zeros(0), np.zeros((0, 0))
     count, rough = int(sums[0]), sums[1:] / sums[0]
 
     def centred_sums(batch: pa.Array) -> np.ndarray:
-        centred = vectors.to_matrix(batch, len(rough)) - rough
+        centred = finite_rows(batch, len(rough)) - rough
         return np.append(centred.sum(axis=0), (centred.T @ centred)[np.tri(len(rough), dtype=bool)])
 
     residue, triangle = np.split(_total(rows, centred_sums), [len(rough)])
