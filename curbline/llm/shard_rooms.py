@@ -9,9 +9,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from curbline.llm.arrays import long_array
+from curbline.session import shuffle_partitions
 
 _RANK_BITS = 62
-_BLOCK_BITS = 12
+_SPARE_BLOCK_BITS = 4
 
 
 def rank(*columns: str | Column, priority: Column | None = None, priority_bits: int = 0) -> Column:
@@ -23,10 +24,12 @@ def rank(*columns: str | Column, priority: Column | None = None, priority_bits:
 def with_total_before(rows: DataFrame, keys: list[str], order: Column, value: Column) -> DataFrame:
     """Add ``before``, the sum of ``value`` over the rows with the same keys and a lower :func:`rank`.
 
-    The top bits of the rank cut each key into blocks, so that no task sorts a whole key.
+    The top bits of the rank cut each key into a block for each shuffle partition, so that no task sorts a whole key.
+    Without keys there are more blocks, as one priority may hold most of the rows.
     """
+    block_bits = shuffle_partitions(rows.sparkSession).bit_length() + (0 if keys else _SPARE_BLOCK_BITS)
     blocked = rows.withColumns({"rank": order, "value": value}).withColumn(
-        "block", F.shiftright("rank", _RANK_BITS - _BLOCK_BITS)
+        "block", F.shiftright("rank", _RANK_BITS - block_bits)
     )
 
     def sum_before(partition: list[str], column: str) -> Column:
