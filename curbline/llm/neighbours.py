@@ -1,8 +1,8 @@
 """Approximate nearest neighbours by stable projections.
 
 The top levels of a kd-tree over projected vectors cut the table into cells, and each cell has a tree of its own below.
-A query first searches its own cell. It then carries its best scores to the cells that lie within the reach they leave,
-in two further waves, so that one chi-square stopping test bounds its search in all of them.
+A query first scouts the cells around it, and verifies only the most promising points there. Its k-th best score is then
+one bound for all cells: it searches just those within the reach that this leaves, until the stopping test holds.
 
 How much this saves depends on the data. Where neighbours are much nearer than other vectors, a query visits few cells.
 Where they are not, the test cannot rule out any cell, and the work follows queries times rows.
@@ -11,12 +11,12 @@ Where they are not, the test cannot rule out any cell, and the work follows quer
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from curbline.llm import arrays, vectors
@@ -26,6 +26,9 @@ from curbline.llm.runtime import Workspace, prepare, saved, spread
 
 _MIN_SAMPLED_PER_CELL, _SAMPLED_PER_CELL = 32, 512
 _VISITS_AT_ONCE = 2**20
+# A neighbour must pass by its cell, by its leaf in that cell, and by its own projected distance.
+_TESTS = 3
+_SCOUTING_PROBABILITY = 0.2
 
 
 @dataclass(frozen=True)
@@ -41,12 +44,6 @@ class Search:
     verified: int
 
 
-def _score_matrix(scores: pa.Array | pa.ChunkedArray, k: int) -> np.ndarray:
-    """Lists of at most k scores as rows, filled up with minus infinity."""
-    known = np.arange(k) < pc.list_value_length(scores).to_numpy()[:, None]
-    return np.where(known, vectors.to_matrix(scores, k), -np.inf)
-
-
 def _point(projection: Projection, depth: int) -> Column:
     def project(embeddings: pa.Array) -> pa.Array:
         return vectors.from_matrix(projection.points(vectors.unit_vectors(embeddings))[:, :depth])
@@ -79,33 +76,34 @@ class _Router:
 
         return F.arrow_udf(locate, "long")("embedding")
 
-    def cells_within_reach(self, wave: int, k: int) -> Column:
-        """The cells of a wave that a query with its ``point`` and best ``scores`` must still search."""
+    def cells_within_reach(self, waves: range) -> Column:
+        """The cells of these waves in which a query with its ``point`` may reach its ``bound``."""
 
-        def route(points: pa.Array, scores: pa.Array) -> pa.Array:
-            reach = self.projection.reach(_score_matrix(scores, k)[:, -1], self.depth)
+        def route(points: pa.Array, cosines: pa.Array) -> pa.Array:
+            reach = self.projection.reach(cosines.to_numpy(), self.depth)
             matrix, step, lists = vectors.to_matrix(points, self.depth), max(_VISITS_AT_ONCE >> self.depth, 1), []
             for some in (slice(start, start + step) for start in range(0, len(matrix), step)):
-                asking, cells = self.tree.visits(matrix[some], reach[some], wave)
+                asking, cells = self.tree.visits(matrix[some], reach[some], waves)
                 bounds = arrays.bounds_of(np.bincount(asking, minlength=len(reach[some])))
                 lists.append(arrays.to_lists(cells[np.argsort(asking)], bounds))
             return pa.concat_arrays(lists)
 
-        return F.arrow_udf(route, "array<long>")("point", "best.score")
+        return F.arrow_udf(route, "array<long>")("point", "bound")
 
 
 def _search_tile(tile: pa.Table, projection: Projection, k: int) -> tuple[pa.Table, int]:
     """What a tile's candidates add to the best of its queries, and how many pairs were verified for that."""
-    asks = tile["scores"].is_valid()
+    asks = tile["bound"].is_valid()
     queries, candidates = tile.filter(asks), tile.filter(pc.invert(asks)).sort_by("vec_id")
     dimension = pc.max(pc.list_value_length(tile["embedding"])).as_py()
     units = (vectors.unit_vectors(side["embedding"], dimension) for side in (queries, candidates))
-    block = BlockSearch(projection, *units, _score_matrix(queries["scores"], k))
+    block = BlockSearch(projection, *units, queries["bound"].to_numpy()[:, None].repeat(k, axis=1))
     query_ids, candidate_ids = queries["vec_id"].to_numpy(), candidates["vec_id"].to_numpy()
     block.run(query_ids, candidate_ids)
     new = block.rows < len(candidate_ids)
-    found = query_ids[np.nonzero(new)[0]], block.scores[new], candidate_ids[block.rows[new]]
-    return pa.table(list(found), ["query_id", "score", "vec_id"]), block.verified
+    found = candidates.select(["vec_id", "row"]).take(block.rows[new])
+    columns = [query_ids[np.nonzero(new)[0]], *found.columns, block.scores[new]]
+    return pa.table(columns, ["query_id", "vec_id", "row", "score"]), block.verified
 
 
 def _rows_per_cell(rows: DataFrame, cells: int) -> np.ndarray:
@@ -155,32 +153,36 @@ def search(
         valid = rows.where(F.col("vec_id").isNotNull() & vectors.usable())
         return valid.select(F.col("vec_id").cast("long").alias("vec_id"), "embedding")
 
-    def search_tile(tile: pa.Table) -> pa.Table:
-        found, pairs = _search_tile(tile, projection, k)
-        verified.add(pairs)
-        return found
+    def sweep(asking: DataFrame, tests: Projection, waves: range) -> DataFrame:
+        def search_tile(tile: pa.Table) -> pa.Table:
+            found, pairs = _search_tile(tile, tests, k)
+            verified.add(pairs)
+            return found
+
+        routed = work.store(asking.withColumn("cells", router.cells_within_reach(waves)))
+        visits = routed.select("vec_id", "embedding", "bound", F.explode("cells").alias("cell"))
+        demands.append(_rows_per_cell(visits, cells))
+        tiles = _tiles(placed, blocks, visits, np.ceil(demands[-1] / queries_per_block))
+        return tiles.applyInArrow(search_tile, "query_id long, vec_id long, row long, score double")
+
+    def best_of(found: DataFrame) -> DataFrame:
+        rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+        return found.withColumn("rank", rank).where(F.col("rank") <= k)
 
     prepare(embeddings.sparkSession)
-    projection, candidates = Projection(projections, confidence, seed), taking_part(embeddings)
+    projection, candidates = Projection(projections, 1 - (1 - confidence) / _TESTS, seed), taking_part(embeddings)
     router = _Router.fit(candidates, embeddings.count(), projection, rows_per_block, sample_rows)
-    cells, visited, verified = 2**router.depth, 0, embeddings.sparkSession.sparkContext.accumulator(0)
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    best = F.sort_array(F.collect_list(F.struct("score", "vec_id")), asc=False).alias("best")
-    none_yet = F.array().cast("array<struct<score: double, vec_id: long>>")
-    asking = taking_part(queries).groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
-    asking, routed = asking.withColumns({"point": _point(projection, router.depth), "best": none_yet}), None
+    cells, demands, verified = 2**router.depth, [], embeddings.sparkSession.sparkContext.accumulator(0)
+    distinct = taking_part(queries).groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
     with Workspace() as work:
-        placed = work.store(candidates.withColumn("cell", router.cell()))
+        placed = work.store(candidates.withColumns({"cell": router.cell(), "row": F.monotonically_increasing_id()}))
         blocks = np.ceil(_rows_per_cell(placed, cells) / (2 * rows_per_block))
-        for wave in WAVES[: router.depth + 1]:
-            routed = work.store(asking.withColumn("cells", router.cells_within_reach(wave, k)), replacing=routed)
-            visits = routed.selectExpr("vec_id", "embedding", "best.score AS scores", "explode(cells) AS cell")
-            demand = _rows_per_cell(visits, cells)
-            visited += int(demand.sum())
-            tiles = _tiles(placed, blocks, visits, np.ceil(demand / queries_per_block))
-            found = tiles.applyInArrow(search_tile, "query_id long, score double, vec_id long")
-            ranked = found.union(routed.select("vec_id", F.inline("best"))).withColumn("rank", rank)
-            nearest = ranked.where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
-            lists = nearest.groupBy("query_id").agg(best).withColumnRenamed("query_id", "vec_id")
-            asking = routed.drop("best").join(lists, "vec_id", "left").withColumn("best", F.coalesce("best", none_yet))
-        return Search(saved(nearest), cells, visited, verified.value)
+        points = work.store(distinct.withColumn("point", _point(projection, router.depth)))
+
+        hasty = replace(projection, probability=_SCOUTING_PROBABILITY)
+        scouted = work.store(best_of(sweep(points.withColumn("bound", F.lit(-math.inf)), hasty, WAVES[:2])))
+        bounds = scouted.where(F.col("rank") == k).selectExpr("query_id AS vec_id", "score AS bound")
+        found = sweep(points.join(bounds, "vec_id", "left").fillna({"bound": -math.inf}), projection, WAVES)
+        nearest = best_of(found.union(scouted.drop("rank")).dropDuplicates(["query_id", "row"]))
+        nearest = saved(nearest.select("query_id", "rank", "vec_id", "score"))
+    return Search(nearest, cells, int(np.sum(demands)), verified.value)

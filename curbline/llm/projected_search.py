@@ -62,14 +62,14 @@ class KdTree:
             nodes = 2 * nodes + (gaps[:, level] > 0)
         return nodes - len(self.cuts), gaps**2 + _CUT_WIDTH
 
-    def visits(self, points: np.ndarray, reach: np.ndarray, wave: int) -> tuple[np.ndarray, np.ndarray]:
-        """Pairs of a point's number and a cell of this wave within its squared ``reach``.
+    def visits(self, points: np.ndarray, reach: np.ndarray, waves: range) -> tuple[np.ndarray, np.ndarray]:
+        """Pairs of a point's number and a cell of these waves within its squared ``reach``.
 
-        The second wave goes as far as the second nearest cut of the point's own cell.
+        The second wave goes as far as the corner between the two nearest cuts of the point's own cell.
         """
-        near = np.sort(self.locate(points)[1], axis=1)[:, :2].max(axis=1, initial=0)
-        inner, outer = np.broadcast_arrays(-1, 0, near, np.inf)[wave : wave + 2]
-        reach = np.minimum(reach, outer)
+        near = np.sort(self.locate(points)[1], axis=1)[:, :2].sum(axis=1)
+        limits = np.broadcast_arrays(-1, 0, near, np.inf)
+        inner, reach = limits[waves.start], np.minimum(reach, limits[waves.stop])
         asking, nodes, distances = np.arange(len(points)), np.ones(len(points), np.int64), np.zeros(len(points))
         for coordinates in points.T:
             gaps = coordinates[asking] - self.cuts[nodes]
@@ -83,13 +83,10 @@ class KdTree:
 
 @dataclass(frozen=True)
 class Projection:
-    """``count`` Gaussian directions, and the ``confidence`` with which a true neighbour must survive all tests.
-
-    There are three: by the cell of its block, by the cell of its leaf, and by its own projected distance.
-    """
+    """``count`` Gaussian directions, and the ``probability`` with which a true neighbour must pass a test on them."""
 
     count: int
-    confidence: float
+    probability: float
     seed: int
 
     def points(self, units: np.ndarray) -> np.ndarray:
@@ -98,8 +95,7 @@ class Projection:
 
     def reach(self, cosines: np.ndarray, degrees: int) -> np.ndarray:
         """The squared distance along so many directions beyond which no vector is likely to have these cosines."""
-        quantile = chi_square_quantile(1 - (1 - self.confidence) / 3, max(degrees, 1))
-        return quantile * (2 - 2 * cosines + _ROUNDING)
+        return chi_square_quantile(self.probability, max(degrees, 1)) * (2 - 2 * cosines + _ROUNDING)
 
 
 def _by_cell(members: np.ndarray, cells: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
@@ -109,9 +105,9 @@ def _by_cell(members: np.ndarray, cells: np.ndarray) -> Iterator[tuple[int, np.n
 
 
 class BlockSearch:
-    """Improves the best ``scores`` that queries bring along, by the candidates of one block.
+    """Finds in one block each query's k best ``scores``, which start as copies of a bound that it brings along.
 
-    ``rows`` then names the candidate of each score, and is the number of candidates for one that was brought along.
+    ``rows`` then names the candidate of each score, and is the number of candidates where none has reached the bound.
     Ties go to the earlier row. ``verified`` counts the pairs that the stopping test let through.
     """
 
@@ -129,7 +125,7 @@ class BlockSearch:
         leaves = dict(_by_cell(np.arange(len(points)), tree.locate(points)[0]))
         for wave in WAVES:
             reach = self._projection.reach(self.scores[:, -1], depth)
-            for cell, asking in _by_cell(*tree.visits(query_points, reach, wave)):
+            for cell, asking in _by_cell(*tree.visits(query_points, reach, WAVES[wave : wave + 1])):
                 for start in range(0, len(leaves.get(cell, ())), _LEAF_POINTS):
                     rows = leaves[cell][start : start + _LEAF_POINTS]
                     self._open(asking, rows, query_ids[asking, None] != candidate_ids[rows])
