@@ -136,7 +136,7 @@ def _head(message: Column) -> Column:
 
 def _field(name: str) -> Column:
     """A field of the column ``header``, whatever the case of its name."""
-    value = F.regexp_extract("header", rf"(?i)\r\n{name}:[ \t]*([^\r]*(?:\r\n[ \t][^\r]*)*)", 1)
+    value = F.regexp_extract("header", rf"(?i)\r\n{name}:[ \t]*([^\r]*(?:\r\n[ \t][^\r]*)*+)", 1)
     return F.nullif(F.trim(F.regexp_replace(value, r"\r\n[ \t]+", " ")), F.lit(""))
 
 
@@ -214,17 +214,16 @@ def _reachable_runs(work: Workspace, candidates: DataFrame) -> DataFrame:
     return reached
 
 
-def _verify(fragments: DataFrame) -> DataFrame:
+def _verify(work: Workspace, fragments: DataFrame) -> DataFrame:
     """Each candidate with the offset of the ``record`` that holds it, and whether the chain goes on behind that."""
-    with Workspace() as work:
-        candidates = _candidates(work, fragments)
-        entered = candidates.join(_reachable_runs(work, candidates), ["file", "run"], "left")
-        start = F.when(F.col("offset") >= F.col("entry"), F.struct("offset", "successor"))
-        marked = _with_other_splits(work.store(entered.withColumn("start", start)), "start", F.max)
-        holder = F.coalesce(F.max("start").over(Window.partitionBy(*_SPLIT).orderBy("offset")), "earlier")["offset"]
-        sound = (holder < F.col("overall.offset")) | F.col("overall.successor").eqNullSafe(F.col("file_end"))
-        columns = "file", "digest", "offset", "following", "successor", holder.alias("record"), sound.alias("sound")
-        return saved(marked.select(*columns))
+    candidates = _candidates(work, fragments)
+    entered = candidates.join(_reachable_runs(work, candidates), ["file", "run"], "left")
+    start = F.when(F.col("offset") >= F.col("entry"), F.struct("offset", "successor"))
+    marked = work.store(entered.withColumn("start", start), replacing=candidates)
+    holder = F.coalesce(F.max("start").over(Window.partitionBy(*_SPLIT).orderBy("offset")), "earlier")["offset"]
+    sound = (holder < F.col("overall.offset")) | F.col("overall.successor").eqNullSafe(F.col("file_end"))
+    columns = "file", "digest", "offset", "following", "successor", holder.alias("record"), sound.alias("sound")
+    return work.store(_with_other_splits(marked, "start", F.max).select(*columns), replacing=marked)
 
 
 def boundaries(spark: SparkSession, path: str) -> DataFrame:
@@ -235,7 +234,9 @@ def boundaries(spark: SparkSession, path: str) -> DataFrame:
     """
     verdict = F.when(~F.col("sound"), "damaged").when(F.col("offset") == F.col("record"), "record").otherwise("quoted")
     length = F.col("successor") - F.col("offset")
-    return _verify(_fragments(spark, path)).select("file", "offset", length.alias("length"), verdict.alias("verdict"))
+    with Workspace() as work:
+        verified = _verify(work, _fragments(spark, path))
+        return saved(verified.select("file", "offset", length.alias("length"), verdict.alias("verdict")))
 
 
 def _whole_records(fragments: DataFrame, verified: DataFrame) -> DataFrame:
@@ -248,9 +249,9 @@ def _whole_records(fragments: DataFrame, verified: DataFrame) -> DataFrame:
     involved = verified.where(~(F.col("sound") & alone)).select(*keys)
     if involved.isEmpty():
         return fragments.select("file", "value")
-    involved = broadcast_if_small(involved.distinct(), _BROADCAST_ROWS)
+    involved = broadcast_if_small(saved(involved.distinct()), _BROADCAST_ROWS)
     contents = fragments.join(involved, keys, "left_semi").groupBy(*keys).agg(F.first("value").alias("value"))
-    parts = skew.attach(verified.where("sound").join(involved, keys, "left_semi"), contents, keys)
+    parts = skew.attach(saved(verified.where("sound").join(involved, keys, "left_semi")), contents, keys)
     joined = F.concat_ws(_SEPARATOR, F.sort_array(F.collect_list(F.struct("offset", "value")))["value"])
     mended = parts.groupBy("file", "record").agg(joined.alias("value")).drop("record")
     return fragments.join(involved, keys, "left_anti").select("file", "value").union(mended)
@@ -267,15 +268,16 @@ def read(spark: SparkSession, path: str, strict: bool = True) -> DataFrame:
     records before the damage, and :func:`boundaries` shows the rest.
     """
     fragments = _fragments(spark, path)
-    verified = _verify(fragments)
-    if strict and (damage := verified.where(~F.col("sound")).first()):
-        raise DamagedArchiveError(f"{damage.file} has no whole record at byte {damage.record}")
+    with Workspace() as work:
+        verified = _verify(work, fragments)
+        if strict and (damage := verified.where(~F.col("sound")).first()):
+            raise DamagedArchiveError(f"{damage.file} has no whole record at byte {damage.record}")
+        records = _whole_records(fragments, verified).withColumn("header", _head(F.col("value")))
 
     def behind(message: Column, head: Column, length: Column) -> Column:
         return F.substring(message.cast("binary"), F.octet_length(head) + len(_BLANK_LINE) + 1, length)
 
     block = F.col("block")
-    records = _whole_records(fragments, verified).withColumn("header", _head(F.col("value")))
     records = records.withColumn("block", behind(F.col("value"), F.col("header"), _field("Content-Length").cast("int")))
     is_http = F.lower(_field("Content-Type")).startswith("application/http")
     return records.select(

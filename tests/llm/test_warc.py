@@ -124,6 +124,12 @@ def test_records_packed_one_by_one_and_folded_fields(spark, tmp_path):
     assert bag(warc.read(spark, str(tmp_path)), "record_type", "record_id", "payload") == expected
 
 
+def test_a_page_full_of_false_records_and_endless_fields_is_one_record(spark, tmp_path):
+    block = record(b"again") * 3000 + b"WARC/1.0\r\nContent-Length: 1" + b"\r\n 1" * 50_000 + b"\r\n\r\n"
+    (tmp_path / "hostile.warc").write_bytes(record(block) + record(b"again"))
+    assert bag(warc.read(spark, str(tmp_path)), "payload") == {(block,): 1, (b"again",): 1}
+
+
 def test_written_archives_follow_the_standard(spark, tmp_path):
     moment = datetime(2020, 2, 29, 23, 59, 58, tzinfo=timezone.utc)
     warc.write(pages(spark, ODD_PAGES), str(tmp_path / "out"), captured_at=moment)
@@ -166,7 +172,9 @@ def test_plain_records_are_read_without_a_shuffle(spark, tmp_path):
 def test_no_task_reads_all_revisits_of_one_page_even_without_a_broadcast(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(warc, "_BROADCAST_ROWS", 0)
     html = F.when(F.col("id") % 2 == 0, prose(0)).otherwise(F.col("id").cast("string"))
-    rows = spark.range(6000).select(F.col("id").alias("page_id"), F.lit(None).alias("url"), html.alias("html"))
+    # A task does see the candidates of a whole split, so the archives must be small beside the group.
+    ids = spark.range(6000, numPartitions=24)
+    rows = ids.select(F.col("id").alias("page_id"), F.lit(None).alias("url"), html.alias("html"))
     with shuffle_reads(spark, tmp_path) as reads:
         warc.write(rows, str(tmp_path / "out"))
         listed = bag(warc.inventory(warc.read(spark, str(tmp_path / "out"))), "record_type", "refers_to")
