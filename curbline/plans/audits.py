@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from curbline.analysis import lateness, quality
+from curbline.analysis import drift, lateness, quality
 from curbline.plans.common import stored, trip_records
 from curbline.sources.tables import read_table
 
@@ -25,6 +25,11 @@ def trip_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.vendor_quality(trip_records(spark, data_dir), read_table(spark, data_dir, "taxi_vendors"))
 
 
+def feed_drift_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each vendor's weekly mix of rates, passengers and durations departs from the four weeks before."""
+    return drift.weekly_drift(drift.weekly_counts(trip_records(spark, data_dir)))
+
+
 def clock_change_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trips that a clock change touches, and whether it moves them across the 20-minute line."""
     return quality.clock_change_trips(trip_records(spark, data_dir))

@@ -94,3 +94,25 @@ SELECT job, CAST(received_at AS DATE) AS received_date, count(*) AS kept_trips,
        max(max(event_time) FILTER (event_time <= received_at)) OVER so_far AS guarded_watermark
 FROM jobs GROUP BY 1, 2 WINDOW so_far AS (PARTITION BY job ORDER BY CAST(received_at AS DATE))
 """
+
+FEED_DRIFT_CHECK = f"""
+WITH {RECORDS},
+observed AS (
+    SELECT vendor_id, CAST(date_trunc('week', received_at) AS DATE) AS arrived,
+           unnest(['rate_code', 'passenger_count', 'duration']) AS feature,
+           unnest([rate_code, passenger_count, CAST(floor(duration / (5 * {MINUTE})) AS BIGINT)]) AS value
+    FROM timed WHERE vendor_id IS NOT NULL
+),
+compared AS (
+    SELECT vendor_id, week_start, feature, count(*) FILTER (arrived = week_start) AS now,
+           count(*) FILTER (arrived < week_start) AS earlier,
+           sum(now) OVER whole AS trips, sum(earlier) OVER whole AS baseline
+    FROM (SELECT DISTINCT vendor_id, arrived AS week_start FROM observed) JOIN observed USING (vendor_id)
+    WHERE arrived BETWEEN week_start - 28 AND week_start
+    GROUP BY vendor_id, week_start, feature, value WINDOW whole AS (PARTITION BY vendor_id, week_start, feature)
+)
+SELECT vendor_id, week_start, feature, CAST(trips AS BIGINT) AS trips, CAST(baseline AS BIGINT) AS baseline_trips,
+       sum(abs(now * baseline - earlier * trips)) / nullif(2 * trips * baseline, 0) AS distance,
+       CASE WHEN baseline > 0 THEN CAST(sum(if(earlier = 0, now, 0)) AS BIGINT) END AS unseen_trips
+FROM compared GROUP BY vendor_id, week_start, feature, trips, baseline
+"""

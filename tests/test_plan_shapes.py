@@ -28,6 +28,7 @@ ONE_SHUFFLE = [
 NO_SHUFFLE = [audits.clock_change_audit, audits.trip_time_columns, text.recover_overflow_times]
 SEVERAL_SHUFFLES = [
     audits.deadline_sweep,
+    audits.feed_drift_check,
     audits.lateness_sweep,
     audits.trip_quality_report,
     audits.watermark_progress,
