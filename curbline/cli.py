@@ -18,6 +18,7 @@ from curbline.jobs.ingest import ingest
 from curbline.jobs.layout import store_by_pickup_date
 from curbline.jobs.refresh import StoredReport
 from curbline.jobs.rule_reports import run_rule_reports
+from curbline.jobs.settle import settle_feed
 from curbline.jobs.text_reports import REJECTS, run_report, run_reports
 from curbline.operators.decode import Leniency, MalformedLineError
 from curbline.operators.rules import STANDARD_RULES
@@ -112,6 +113,11 @@ def _correct(spark: SparkSession, options: Options) -> None:
     merge_corrections(_trips(spark, options), corrections, f"{options.output}/trips", f"{options.output}/ignored")
 
 
+def _settle(spark: SparkSession, options: Options) -> None:
+    """Merge resent trips and correct them; write the tables trips and ledger, airport.csv and long.csv."""
+    settle_feed(_trips(spark, options), spark.read.parquet(options.corrections), options.output)
+
+
 def _history(spark: SparkSession, options: Options) -> None:
     """Write every version of each trip with the period in which it held."""
     write_history(_trips(spark, options), spark.read.parquet(options.corrections), options.output)
@@ -202,7 +208,7 @@ def _parser() -> argparse.ArgumentParser:
     for bound in ("--first", "--last"):
         backfill.add_argument(bound, type=date.fromisoformat, required=True, metavar="YYYY-MM-DD")
     add("partition", _partition)
-    for command in (add("correct", _correct), add("history", _history)):
+    for command in (add("correct", _correct), add("settle", _settle), add("history", _history)):
         command.add_argument("--corrections", type=_path, required=True, help="a Parquet table")
     as_of = add("as-of", _as_of, "a table that the command history wrote")
     as_of.add_argument("--moment", type=_utc_moment, required=True, help="in ISO format; UTC unless it names a zone")

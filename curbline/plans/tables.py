@@ -14,6 +14,7 @@ from curbline.jobs.history import write_history
 from curbline.jobs.layout import describe_dates, store_by_pickup_date
 from curbline.jobs.refresh import StoredReport
 from curbline.jobs.rule_reports import run_rule_reports
+from curbline.jobs.settle import settle_feed
 from curbline.operators.decode import TRIP_FIELDS
 from curbline.operators.duplicates import drop_copies
 from curbline.operators.rules import AIRPORT, LONG, ReportRule
@@ -102,6 +103,12 @@ def trip_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_history(trip_records(spark, data_dir), trip_corrections(spark, data_dir), path)
 
 
+def feed_settlement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ledger of a closing run that merges resent trips, corrects them, and publishes them with both reports."""
+    folder = new_work_folder(spark, "settlement")
+    return settle_feed(trip_records(spark, data_dir), trip_corrections(spark, data_dir), folder)
+
+
 def dedupe_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first delivery of every trip and how often it came. The stored table has all columns."""
     kept = stored(drop_copies(trip_records(spark, data_dir)), "deduplicated")

@@ -8,9 +8,12 @@ from curbline.plans.common_sql import (
     NEW_YEAR,
     PASSENGERS,
     RECORDS,
+    airport_lines,
     airport_table,
+    long_lines,
     long_table,
     printed,
+    trip_views,
     window,
 )
 
@@ -112,3 +115,51 @@ SELECT seq, CAST(row_number() OVER (PARTITION BY seq ORDER BY since) AS INTEGER)
        nullif(since, TIMESTAMP '-infinity') AS valid_from, valid_to, {_FIVE_FIELDS}
 FROM periods WHERE state IS NOT NULL
 """
+
+# Once without their seq and arrival, the copies of a trip are equal rows.
+_SETTLEMENT = f"""
+contents AS (SELECT seq, struct_pack(*COLUMNS(* EXCLUDE (seq, received_at))) AS content FROM trip_records),
+deliveries AS (
+    SELECT *, min(seq) OVER (PARTITION BY content) AS trip FROM trip_records JOIN contents USING (seq)
+),
+standing AS (
+    SELECT coalesce(trip, seq) AS trip, trip IS NOT NULL AS recorded, change_kind, {_FIVE_FIELDS}
+    FROM trip_corrections LEFT JOIN (SELECT seq, trip FROM deliveries) AS known USING (seq)
+    WHERE seq IS NOT NULL AND change_kind IN ('upsert', 'void')
+    QUALIFY row_number() OVER (
+        PARTITION BY coalesce(known.trip, seq) ORDER BY issued_at DESC NULLS LAST, correction_id DESC
+    ) = 1
+),
+settled AS (
+    SELECT seq, {_FIVE_FIELDS} FROM deliveries ANTI JOIN standing USING (trip) WHERE seq = trip
+    UNION ALL
+    SELECT trip, {_FIVE_FIELDS} FROM standing WHERE change_kind = 'upsert'
+),
+{trip_views("deliveries", "raw_")},
+{trip_views("settled")}"""
+
+SETTLED_TRIPS = f"WITH {_SETTLEMENT} SELECT * FROM settled"
+
+SETTLED_AIRPORT_REPORT = f"WITH {_SETTLEMENT} {airport_lines()}"
+
+SETTLED_LONG_REPORT = f"WITH {_SETTLEMENT} {long_lines()}"
+
+FEED_SETTLEMENT = f"""
+WITH {_SETTLEMENT},
+earlier AS (
+    SELECT job, vendor_id, CAST(pickup_ts AS DATE) AS pickup_date, trip, count(*) AS records
+    FROM (SELECT 'airport' AS job, * FROM raw_airport UNION ALL SELECT 'long', * FROM raw_long) GROUP BY ALL
+),
+later AS (
+    SELECT job, vendor_id, CAST(pickup_ts AS DATE) AS pickup_date, seq AS trip, true AS stands
+    FROM (SELECT 'airport' AS job, * FROM airport UNION ALL SELECT 'long', * FROM long)
+)
+SELECT job, vendor_id, pickup_date, CAST(coalesce(sum(records), 0) AS BIGINT) AS delivered,
+       CAST(coalesce(sum(records - 1), 0) AS BIGINT) AS copies, count(*) FILTER (change_kind = 'void') AS voided,
+       count(*) FILTER (change_kind = 'upsert' AND stands IS NULL) AS moved_out,
+       count(*) FILTER (records IS NULL AND recorded) AS moved_in, count(*) FILTER (NOT recorded) AS added,
+       count(stands) AS settled
+FROM earlier FULL JOIN later USING (job, vendor_id, pickup_date, trip)
+LEFT JOIN (SELECT trip, recorded, change_kind FROM standing) USING (trip)
+GROUP BY ALL
+"""
