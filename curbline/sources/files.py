@@ -78,7 +78,7 @@ def finish_replacements(spark: SparkSession, output: str) -> None:
     A job that reads its own output calls this first. No other job may be writing there.
     """
     _swap_in_successor(spark, output)
-    for successor in matching(spark, re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", output) + f"/{_SUCCESSOR}*"):
+    for successor in matching(spark, f"{literal(output)}/{_SUCCESSOR}*"):
         _swap_in_successor(spark, f"{output}/{successor.rsplit('/', 1)[1].removeprefix(_SUCCESSOR)}")
 
 
@@ -108,6 +108,11 @@ def base_folder(spark: SparkSession, path: str) -> str:
     return location.toUri().getRawPath().rstrip("/") + "/"
 
 
+def literal(path: str) -> str:
+    """The glob that matches just ``path``, whichever brackets or stars its name has."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 def matching(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob."""
     system, location = _locate(spark, pattern)
