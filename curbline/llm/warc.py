@@ -2,7 +2,7 @@
 
 A task that starts in the middle of an archive cannot tell a record from a page that quotes one. So every line that
 begins with the magic is only a candidate, and points to where its successor would have to start. The records are the
-candidates that these pointers reach from the start of the file. All of it is DataFrame operations.
+candidates that these pointers reach from the start of the file. Only packing with gzip runs in Python.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from datetime import datetime, timezone
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from curbline.llm import skew
+from curbline.llm import skew, warc_files
 from curbline.llm.runtime import Workspace, saved
 from curbline.operators.lookup import broadcast_if_small
 from curbline.session import shuffle_partitions
@@ -32,6 +32,7 @@ _SEPARATOR = f"\n{_MAGIC}"
 _HTTP_HEAD = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: "
 _BROADCAST_ROWS = 200_000
 _COPIES_PER_ROW = 10_000
+_COPIES_PER_SHARE = 500
 _SPLIT = ["file", "split"]
 
 
@@ -100,11 +101,12 @@ def write(
     Of equal payloads of at least ``min_revisit_bytes``, only that of the smallest id is stored, as a response. The
     others are revisits that refer to it. Rows without an id come last in that order, and of repeated rows just one is
     the response. Null HTML is an empty payload, and binary HTML is stored as it is. A null or empty URL becomes
-    ``about:blank``, and white space in a URL is percent-encoded. ``compression="gzip"`` packs each file as a whole.
+    ``about:blank``, and white space in a URL is percent-encoded. ``compression="gzip"`` packs each record on its own.
 
     Spark commits the files, so a retried task repeats no record. Payloads are not shuffled unless the repeated ones
     are too many to broadcast their digests.
     """
+    warc_files.check_target(pages.sparkSession, path, compression)
     payload = F.coalesce(F.col("html").cast("string"), F.lit(""))
     page_id, url = F.col("page_id").cast("long"), F.col("url").cast("string")
     identity = F.struct(page_id.isNull().alias("nameless"), page_id.alias("page_id"), F.md5(url).alias("url"))
@@ -126,7 +128,7 @@ def write(
         if not originals.where(repeated).isEmpty():
             marked = marked.where(~(is_first & repeated)).union(_one_response_each(rows.where(is_first & repeated)))
         records = marked.select(_record(captured_at or datetime.now(timezone.utc)).alias("record"))
-        records.write.text(path, compression=compression, lineSep=_BLANK_LINE)
+        warc_files.publish(records, path, compression)
 
 
 def _head(message: Column) -> Column:
@@ -134,9 +136,9 @@ def _head(message: Column) -> Column:
     return F.substring_index(message, _BLANK_LINE[:-1], 1)
 
 
-def _field(name: str) -> Column:
-    """A field of the column ``header``, whatever the case of its name."""
-    value = F.regexp_extract("header", rf"(?i)\r\n{name}:[ \t]*([^\r]*(?:\r\n[ \t][^\r]*)*+)", 1)
+def _field(name: str, header: Column | str = "header") -> Column:
+    """A field of a header, whatever the case of its name."""
+    value = F.regexp_extract(header, rf"(?i)\r\n{name}:[ \t]*([^\r]*(?:\r\n[ \t][^\r]*)*+)", 1)
     return F.nullif(F.trim(F.regexp_replace(value, r"\r\n[ \t]+", " ")), F.lit(""))
 
 
@@ -261,8 +263,9 @@ def read(spark: SparkSession, path: str, strict: bool = True) -> DataFrame:
     """The records of a file, folder or glob of archives of version 1.0 or 1.1, plain or packed with gzip.
 
     Each has its ``file``, ``record_type``, ``record_id``, ``url``, ``captured_at``, ``page_id``, ``declared_digest``,
-    the ``original_id`` that a revisit refers to, and the ``payload``, which is the block without its HTTP head. A
-    missing field is null, and an empty file has no records. One record must fit in a task's memory.
+    the ``original_id`` that a revisit refers to, the ``http_status`` and ``media_type``, and the ``payload``, which is
+    the block without its HTTP head. A missing field is null, and an empty file has no records. One record must fit in a
+    task's memory. A plain file is split among tasks, while a packed one streams through a single task.
 
     A file that is cut short or has a wrong length raises :class:`DamagedArchiveError`. Unless ``strict``, it gives the
     records before the damage, and :func:`boundaries` shows the rest.
@@ -280,6 +283,8 @@ def read(spark: SparkSession, path: str, strict: bool = True) -> DataFrame:
     block = F.col("block")
     records = records.withColumn("block", behind(F.col("value"), F.col("header"), _field("Content-Length").cast("int")))
     is_http = F.lower(_field("Content-Type")).startswith("application/http")
+    http_head = F.when(is_http, _head(block.cast("string")))
+    content_type = _field("Content-Type", F.coalesce(http_head, "header"))
     return records.select(
         "file",
         F.lower(_field("WARC-Type")).alias("record_type"),
@@ -289,10 +294,41 @@ def read(spark: SparkSession, path: str, strict: bool = True) -> DataFrame:
         _field("Page-ID").try_cast("long").alias("page_id"),
         _field("WARC-Payload-Digest").alias("declared_digest"),
         _field("WARC-Refers-To").alias("original_id"),
-        F.when(is_http, behind(block, _head(block.cast("string")), F.length(block))).otherwise(block).alias("payload"),
+        F.regexp_extract(http_head, r"^HTTP/[\d.]+ +(\d{3})\b", 1).try_cast("int").alias("http_status"),
+        F.lower(F.trim(F.substring_index(content_type, ";", 1))).alias("media_type"),
+        F.when(is_http, behind(block, http_head, F.length(block))).otherwise(block).alias("payload"),
     )
 
 
+def restore(records: DataFrame, copies_per_share: int = _COPIES_PER_SHARE) -> DataFrame:
+    """The responses and revisits of :func:`read`, each revisit with the whole ``payload`` of its response.
+
+    A revisit that names no record finds its response by the declared digest, and one that finds none has a null
+    payload. A response that was read twice adds no revisit. The revisits of one page are dealt out in shares of about
+    ``copies_per_share``, and the payload is sent once to each share. So none is broadcast, and no task makes all copies
+    of a page. Other responses are not shuffled unless the revisited ones are too many to broadcast their names.
+    """
+    responses = records.where(F.col("record_type") == "response")
+    described = [name for name in records.columns if name != "payload"]
+    revisit = F.coalesce("original_id", "declared_digest").alias("name"), F.struct(*described).alias("revisit")
+    revisits = saved(records.where(F.col("record_type") == "revisit").select(*revisit))
+    named = revisits.where(F.col("name").isNotNull())
+    wanted = saved(named.groupBy("name").agg(F.ceil(F.count("*") / copies_per_share).alias("shares")))
+
+    names = F.array_compact(F.array("record_id", "declared_digest"))
+    offered = responses.select(F.explode(names).alias("name"), "payload")
+    found = offered.join(broadcast_if_small(wanted, _BROADCAST_ROWS), "name")
+    sent = found.groupBy("name", "shares").agg(F.min("payload").alias("payload")).select(
+        "name", F.explode(F.sequence(F.lit(0), F.col("shares") - 1)).alias("share"), "payload"
+    )
+    dealt = skew.attach(named, wanted, ["name"]).withColumn("share", F.pmod(F.xxhash64("revisit"), "shares"))
+    # Spark would size the tasks by the narrow revisits, and not by the payloads that they are about to get.
+    spread = dealt.repartition(shuffle_partitions(records.sparkSession), "name", "share")
+    filled = spread.join(sent.hint("merge"), ["name", "share"], "left").select("revisit.*", "payload")
+    nameless = revisits.where(F.col("name").isNull()).select("revisit.*")
+    return responses.unionByName(filled).unionByName(nameless, allowMissingColumns=True)
+
+
 def inventory(records: DataFrame) -> DataFrame:
     """Each response's and revisit's ``page_id``, ``payload_bytes``, ``payload_digest``, ``record_type``, ``refers_to``.
 

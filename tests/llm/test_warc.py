@@ -3,6 +3,7 @@
 import gzip
 import hashlib
 import random
+import zlib
 from collections import Counter
 from datetime import datetime, timezone
 
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 from curbline.llm import queries, queries_sql, warc
 from curbline.session import session_settings
 from tests.llm.support import bag, data_folder, plan_of, prose, shuffle_reads, with_clashing_columns
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, stopping_before_rename_to
 
 
 def record(block, claimed=None, version="1.0", name="Content-Length"):
@@ -154,6 +155,59 @@ def test_binary_payloads_come_back_exactly(spark, tmp_path, compression):
     assert bag(warc.read(spark, str(tmp_path / "out")), "page_id", "url", "payload") == Counter(rows)
 
 
+def gzip_members(packed):
+    while packed:
+        unpacker = zlib.decompressobj(wbits=31)
+        yield unpacker.decompress(packed)
+        assert unpacker.eof
+        packed = unpacker.unused_data
+
+
+def test_each_record_is_a_gzip_member_of_its_own_even_beyond_16_mebibytes(spark, tmp_path):
+    rows = [*ODD_PAGES, (10, "http://example.com/huge", "x" * 2**24)]
+    warc.write(pages(spark, rows), str(tmp_path / "out"), compression="gzip")
+    archives = (tmp_path / "out").glob("part-*.warc.gz")
+    members = [member for path in archives for member in gzip_members(path.read_bytes())]
+    assert Counter(len(list(read_in_order(member))) for member in members) == {1: len(rows), 0: 1}
+    assert warc.read(spark, str(tmp_path / "out")).count() == len(rows)
+
+
+def test_a_folder_of_archives_appears_whole_or_not_at_all(spark, tmp_path):
+    target, rows = tmp_path / "crawl [1]", pages(spark, ODD_PAGES[:4])
+    with stopping_before_rename_to(target):
+        warc.write(rows, str(target))
+    assert not list(tmp_path.iterdir())
+    warc.write(rows, str(target))
+    assert {path.suffix for path in target.glob("part-*")} == {".warc"}
+    with pytest.raises(FileExistsError):
+        warc.write(rows, str(target))
+    with pytest.raises(ValueError, match="none, gzip"):
+        warc.write(rows, str(tmp_path / "other"), compression="snappy")
+
+
+@pytest.mark.parametrize("rows, compression", [(ODD_PAGES, "none"), ([], "gzip")], ids=["odd", "empty"])
+def test_restored_revisits_give_back_every_page(spark, tmp_path, rows, compression):
+    warc.write(pages(spark, rows), str(tmp_path / "out"), compression=compression)
+    restored = warc.restore(warc.read(spark, str(tmp_path / "out")).withColumn("share", F.lit("extra")))
+    expected = Counter((page_id, 200, "text/html", (html or "").encode(), "extra") for page_id, _, html in rows)
+    assert bag(restored, "page_id", "http_status", "media_type", "payload", "share") == expected
+
+
+def test_revisits_of_other_writers_go_by_their_digest_or_stay_empty(spark, tmp_path):
+    def capture(page_id, kind, field, body=""):
+        block = f"HTTP/1.0 404 Not Found\r\ncontent-type: Text/Plain ; charset=ascii\r\n\r\n{body}"
+        fields = f"WARC-Type: {kind}\r\nPage-ID: {page_id}\r\n{field}\r\nContent-Type: application/http"
+        return f"WARC/1.0\r\n{fields}\r\nContent-Length: {len(block)}\r\n\r\n{block}\r\n\r\n".encode()
+
+    digest = "WARC-Payload-Digest: sha1:ABC"
+    revisits = enumerate([digest, "WARC-Refers-To: <urn:elsewhere>", "WARC-Profile: unknown"], 2)
+    captures = [capture(1, "response", digest, "gone")] * 2 + [capture(i, "revisit", field) for i, field in revisits]
+    (tmp_path / "other.warc").write_bytes(b"".join([*captures, record(b"no page")]))
+    restored = warc.restore(warc.read(spark, str(tmp_path)))
+    assert bag(restored, "page_id", "payload") == {(1, b"gone"): 2, (2, b"gone"): 1, (3, None): 1, (4, None): 1}
+    assert bag(restored, "http_status", "media_type") == {(404, "text/plain"): 5}
+
+
 @pytest.mark.parametrize("rows", [ODD_PAGES, []], ids=["odd", "empty"])
 def test_the_query_matches_its_sql(spark, tmp_path, rows):
     folder = data_folder(tmp_path, pages=pages(spark, rows))
@@ -177,5 +231,8 @@ def test_no_task_reads_all_revisits_of_one_page_even_without_a_broadcast(spark,
     rows = ids.select(F.col("id").alias("page_id"), F.lit(None).alias("url"), html.alias("html"))
     with shuffle_reads(spark, tmp_path) as reads:
         warc.write(rows, str(tmp_path / "out"))
-        listed = bag(warc.inventory(warc.read(spark, str(tmp_path / "out"))), "record_type", "refers_to")
+        records = warc.read(spark, str(tmp_path / "out"))
+        listed = bag(warc.inventory(records), "record_type", "refers_to")
+        restored = bag(warc.restore(records, copies_per_share=100), "payload")
     assert listed == {("response", None): 3001, ("revisit", 0): 2999} and max(reads) < 2999
+    assert restored[(prose(0).encode(),)] == 3000
