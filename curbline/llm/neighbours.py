@@ -111,6 +111,20 @@ def _rows_per_cell(rows: DataFrame, cells: int) -> np.ndarray:
     return np.array([counts.get(cell, 0) for cell in range(cells)])
 
 
+def _merge_copies(placed: DataFrame, crowded: np.ndarray, k: int) -> DataFrame:
+    """In the ``crowded`` cells, let equal vectors be represented by those of their rows that can win a tie.
+
+    No cut separates copies, so they would all meet each query among them. But a query skips one id and then takes the
+    smallest, so it can return only k rows of each of the first k + 1 ids. Every task applies that before the shuffle.
+    """
+    in_crowd, equal = F.col("cell").isin(crowded.tolist()), Window.partitionBy("embedding").orderBy("vec_id")
+    repeated = Window.partitionBy("vec_id", "embedding").orderBy("row")
+    crowd = placed.where(in_crowd)
+    for place, last in ((F.row_number().over(repeated), k), (F.dense_rank().over(equal), k + 1)):
+        crowd = crowd.withColumn("place", place).where(F.col("place") <= last).drop("place")
+    return placed.where(~in_crowd).union(crowd)
+
+
 def _tiles(placed: DataFrame, blocks: np.ndarray, visits: DataFrame, batches: np.ndarray) -> GroupedData:
     """Deal each cell's candidates into so many blocks and its visitors into so many batches, and let all these meet."""
     parts = {"block": blocks, "batch": batches}
@@ -143,7 +157,8 @@ def search(
     candidates, all are returned.
 
     The cuts between cells are medians of at most ``sample_rows`` rows, which allow one cell for every 32. A cell that
-    outgrows twice ``rows_per_block`` is searched in several blocks, and its visitors in batches of bounded size.
+    outgrows twice ``rows_per_block`` has its equal vectors merged, which changes no true neighbour. If it is still too
+    large, it is searched in several blocks. Visitors come in batches of bounded size.
 
     Rows without an id or without a direction take no part, and a shorter vector counts as filled up with zeros.
     Repeated candidates count each time. Queries that share an id are asked once, with the smallest of their vectors.
@@ -176,7 +191,11 @@ def search(
     distinct = taking_part(queries).groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
     with Workspace() as work:
         placed = work.store(candidates.withColumns({"cell": router.cell(), "row": F.monotonically_increasing_id()}))
-        blocks = np.ceil(_rows_per_cell(placed, cells) / (2 * rows_per_block))
+        sizes = _rows_per_cell(placed, cells)
+        if len(crowded := np.flatnonzero(sizes > 2 * rows_per_block)):
+            placed = work.store(_merge_copies(placed, crowded, k), replacing=placed)
+            sizes = _rows_per_cell(placed, cells)
+        blocks = np.ceil(sizes / (2 * rows_per_block))
         points = work.store(distinct.withColumn("point", _point(projection, router.depth)))
 
         hasty = replace(projection, probability=_SCOUTING_PROBABILITY)
