@@ -1,16 +1,16 @@
 """Shards of near equal bytes that keep linked documents together, by balanced label propagation.
 
 Linked documents start in even, pseudo-random shards and move towards their neighbours under quotas. A party whose last
-members found its shard full then moves as a whole to one with room, if need be in place of smaller parties. Documents
-without links fill all shards up to the same level. All of it is DataFrame operations, and the driver sees only totals
-for pairs of shards and a few of the largest parties for each shard.
+members found its shard full then moves as a whole to one with room, if need be in place of smaller parties. One that is
+too large for that takes whole shards. Documents without links fill all shards up to the same level. All of it is
+DataFrame operations, and the driver sees only totals for pairs of shards and a few of the largest parties for each.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from curbline.llm import propagation, shard_rooms, skew
@@ -67,32 +67,68 @@ def _units(polled: DataFrame, capacity: int) -> DataFrame:
     gathered = polled.groupBy("party", "shard").agg(F.sum("size").alias("size"), F.bool_and("closed").alias("closed"))
     parties = gathered.groupBy("party").agg(
         (F.bool_and("closed") & (F.sum("size") <= capacity)).alias("whole"),
-        F.max(F.struct("size", F.xxhash64("party", "shard"), "shard"))["shard"].alias("gathering"),
+        F.max(F.struct("size", F.xxhash64("party", "shard").alias("lot"), "shard")).alias("gathering"),
     )
     whole = F.col("whole")
     anchored = ~whole & (F.col("held") > 0)
     return skew.attach(polled, parties, ["party"]).select(
         "doc_id",
         "party",
+        "size",
+        "gathering",
         F.when(whole, F.xxhash64("party", whole)).when(anchored, F.xxhash64("doc_id", whole)).alias("unit"),
-        F.when(whole, F.col("gathering")).when(anchored, F.col("shard")).alias("shard"),
+        F.when(whole, F.col("gathering.shard")).when(anchored, F.col("shard")).alias("shard"),
         anchored.alias("anchored"),
     )
 
 
+def _with_slices(work: Workspace, units: DataFrame, capacity: int) -> DataFrame:
+    """Cut each party's small documents without a unit into slices, which are units that may be split at no loss.
+
+    The first slice tops up the shard where the party has gathered, and each further one fills a shard of its own.
+    """
+    size, kept = F.col("size"), ("doc_id", "party", "unit", "shard", "anchored", "is_slice")
+    marked = units.withColumn("is_slice", F.col("unit").isNull() & (size * _LARGE_UNITS_PER_SHARD <= capacity))
+    count, largest = marked.agg(F.count("*"), F.max(F.when(F.col("is_slice"), size))).first()
+    if largest is None:
+        return marked.select(*kept)
+    lined_up = shard_rooms.with_total_before(marked.where("is_slice"), ["party"], shard_rooms.rank("doc_id"), size)
+    number = F.call_function("div", F.col("gathering.size") + F.col("before"), F.lit(capacity - largest + 1))
+    sliced = lined_up.withColumns({"unit": F.xxhash64("party", number, "is_slice"), "shard": F.col("gathering.shard")})
+    return work.store(marked.where("NOT is_slice").select(*kept).union(sliced.select(*kept)), count, replacing=units)
+
+
+def _seat_large(large: list[Row], rooms: list[int]) -> list[tuple[Row, int | None]]:
+    """Each large unit with its shard or none, by the first of several attempts that splits the fewest bytes.
+
+    Where the wishes leave gaps that no party fits, the parties give them up. Where slices would take the room that a
+    party needs to stay whole, the smallest slice and then all of them yield to the parties.
+    """
+    ranked = sorted(large, key=lambda row: (-row.size, row.unit))
+    slices, attempts = [row.unit for row in ranked if row.is_slice], []
+    for yielding in map(set, ([], slices[-1:], slices)):
+        queue = sorted(ranked, key=lambda row: row.unit in yielding)
+        firm = [row.shard if row.anchored or row.is_slice else None for row in queue]
+        for wishes in ([row.shard for row in queue], firm):
+            attempts.append(list(zip(queue, shard_rooms.seat([row.size for row in queue], wishes, rooms))))
+
+    def losses(seating: list[tuple[Row, int | None]]) -> tuple[int, int]:
+        unseated = [row for row, shard in seating if shard is None]
+        return sum(row.size for row in unseated if not row.is_slice), sum(row.size for row in unseated)
+
+    return min(attempts, key=losses)
+
+
 def _seat_units(units: DataFrame, shards: int, capacity: int) -> DataFrame:
-    """The ``shard`` of each ``unit`` that finds room. Anchored units come first, then large ones, then the others."""
+    """The ``shard`` of each ``unit`` that finds room. Anchored units come first, then large ones, then the others.
+
+    A small slice gets none, as its documents serve better to even out the shards.
+    """
     is_large = F.col("size") * _LARGE_UNITS_PER_SHARD > capacity
-    large = sorted(units.where(is_large).collect(), key=lambda row: (-row.size, row.unit))
-    small, sizes = units.where(~is_large), [row.size for row in large]
+    small = units.where(~is_large & ~F.col("is_slice"))
     rooms = [capacity - load for load in shard_rooms.loads(small.where("anchored"), shards)]
-
-    # Where the wishes leave gaps that no party fits, the parties give them up.
-    wishes = [row.shard for row in large], [row.shard if row.anchored else None for row in large]
-    seatings = (shard_rooms.seat(sizes, wished, rooms) for wished in wishes)
-    seats = min(seatings, key=lambda seating: sum(size for size, shard in zip(sizes, seating) if shard is None))
     seated, taken = {}, [0] * shards
-    for row, shard in zip(large, seats):
+    for row, shard in _seat_large(units.where(is_large).collect(), rooms):
         if shard is not None:
             seated[row.unit] = shard
             taken[shard] += row.size
@@ -125,8 +161,8 @@ def assign_shards(rows: DataFrame, links: DataFrame, shards: int, max_rounds: in
     ``rows`` has ``doc_id`` and ``size`` and is read several times, so it should be narrow and stored. ``links`` has
     ``src`` and ``dst``; direction means nothing, and a repeated link weighs more. Balance comes first: connected
     documents are split if they exceed a shard, if no shard has room for them beside larger groups, or if the longest
-    path between them has more links than ``max_rounds``. Within a shard, the order is pseudo-random. The result does
-    not depend on partitioning.
+    path between them has more links than ``max_rounds``. A mass copy fills whole shards, unless that would split other
+    groups. Within a shard, the order is pseudo-random. The result does not depend on partitioning.
 
     A null or negative size counts as zero. Links to unknown or null ids are ignored. Linked rows that share an id move
     together where a shard has room for them all, and rows without an id count as unlinked.
@@ -152,9 +188,10 @@ def assign_shards(rows: DataFrame, links: DataFrame, shards: int, max_rounds: in
         polled, polls, converged = propagation.propagate(work, nodes, edges, shards, capacity, max_rounds)
 
         large_row = F.when(F.col("size") * _LARGE_UNITS_PER_SHARD > capacity, F.xxhash64("row"))
-        members = skew.attach(rows, work.store(_units(polled, capacity), count), ["doc_id"], "left")
+        linked = _with_slices(work, work.store(_units(polled, capacity), count), capacity)
+        members = skew.attach(rows, linked, ["doc_id"], "left")
         members = work.store(members.withColumn("unit", F.coalesce("unit", large_row)), count)
-        summary = F.sum("size").alias("size"), F.max("shard").alias("shard"), F.max("anchored").alias("anchored")
+        summary = F.sum("size").alias("size"), *(F.max(name).alias(name) for name in ("shard", "anchored", "is_slice"))
         units = work.store(members.where(F.col("unit").isNotNull()).groupBy("unit").agg(*summary), count)
         seats = work.store(_seat_units(units, shards, capacity), count)
         seated = work.store(skew.attach(members.drop("shard"), seats, ["unit"], "left"), count, replacing=members)

@@ -66,6 +66,21 @@ def test_groups_that_fit_stay_whole_in_even_shards(spark, tmp_path, copies):
     assert loads(placed) == dict.fromkeys(range(24), 16 * len(texts) // 24)
 
 
+@pytest.mark.parametrize(
+    "copies, most_shards",
+    [([1590, 230] + [20] * 50 + [1] * 1980, [9, 3]), ([2040] + [120] * 23, [24])],
+    ids=["whole shards", "other groups first"],
+)
+def test_a_mass_copy_takes_few_shards_and_splits_no_other_group(spark, tmp_path, copies, most_shards):
+    groups = [group for group, count in enumerate(copies) for _ in range(count)]
+    random.Random(0).shuffle(groups)
+    docs = pa.table({"doc_id": range(len(groups)), "text": [f"{group:08}" for group in groups]})
+    placed = queries.balanced_shards(spark, data_folder(tmp_path, documents=docs)).collect()
+    reached = Counter(group for group, _ in {(groups[row.doc_id], row.shard) for row in placed})
+    assert not reached - Counter(dict.fromkeys(groups, 1) | dict(enumerate(most_shards)))
+    assert loads(placed) == dict.fromkeys(range(24), 16 * 200)
+
+
 @pytest.mark.parametrize("cliques, members", [(2, 6), (3, 4)])
 def test_small_connected_graphs_reach_the_best_even_cut(spark, cliques, members):
     count = cliques * members
