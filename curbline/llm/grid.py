@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from curbline.llm import vectors
 from curbline.llm.runtime import prepare
 
+_DIGITS = 38
+
 
 def snap(embeddings: DataFrame, steps: int, offset: int) -> DataFrame:
     """``vec_id`` and an ``embedding`` in which each entry c has become ``floor(steps * c) + offset``.
@@ -28,16 +30,21 @@ def snap(embeddings: DataFrame, steps: int, offset: int) -> DataFrame:
 
 
 def deviation(snapped: DataFrame) -> Column:
-    """Each row's squared distance from the mean of all n rows, times n squared: exact, or null beyond 63 bits."""
+    """Each row's squared distance from the mean of all n rows, times n squared: exact, or null beyond 38 digits."""
     totals = snapped.select(F.posexplode("embedding")).groupBy("pos").agg(F.sum(F.col("col").cast("decimal(28, 0)")))
     count = max(snapped.count(), 1)
     parts = [divmod(int(total), count) for _, total in sorted(totals.collect())]
     means, remainders = np.array(parts, np.int64).reshape(-1, 2).T
+    constant = sum(remainder**2 for _, remainder in parts)
 
     def measure(batch: pa.Array) -> pa.Array:
         centred = batch.flatten().to_numpy().reshape(len(batch), len(means)) - means
-        exact, rough = (((count * rows - remainders) ** 2).sum(axis=1) for rows in (centred, centred.astype(float)))
-        # A sum that has wrapped around is either negative, or far beyond the limit in floating point.
-        return pa.array(exact, mask=(exact < 0) | (rough > 1.5 * 2.0**63))
-
-    return F.arrow_udf(measure, "long")("embedding")
+        largest = int(np.abs(centred).max(initial=0))
+        # The count is multiplied in only after summing, so these sums need long integers only for huge entries.
+        if len(means) * largest * max(largest, count) >= 2**63:
+            centred = centred.astype(object)
+        squares, shifts = (sums.astype(object) for sums in ((centred**2).sum(axis=1), centred @ remainders))
+        exact = count**2 * squares - 2 * count * shifts + constant
+        return pa.array([value if value < 10**_DIGITS else None for value in exact], pa.decimal128(_DIGITS, 0))
+
+    return F.arrow_udf(measure, f"decimal({_DIGITS}, 0)")("embedding")

@@ -138,8 +138,9 @@ def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Put all embeddings on an integer grid far from zero, and whiten them along their first eight components.
 
     Each row gives one for each component, of which vectors of a lower rank have fewer. ``deviation`` is its squared
-    distance from the mean times n squared, or null if that passes 64 bits. ``identity_error`` is measured on the
-    whitened rows. An entry too large for a grid of 64-bit integers counts as infinite.
+    distance from the mean times n squared. From a few million rows on, that passes 64 bits and is null, while
+    ``wide_deviation`` still holds it as a decimal. ``identity_error`` is measured on the whitened rows. An entry too
+    large for a grid of 64-bit integers counts as infinite.
     """
     with Workspace() as work:
         rows = work.store(grid.snap(read_table(spark, data_dir, "embeddings"), GRID_STEPS, GRID_OFFSET))
@@ -149,10 +150,11 @@ def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
         "vec_id",
         (F.col("place") + 1).alias("component"),
         F.lit(model.count).cast("long").alias("n"),
-        "deviation",
+        F.col("deviation").try_cast("long").alias("deviation"),
         "whitened",
         F.lit(model.explained.tolist()).cast("array<double>")[F.col("place")].alias("explained"),
         F.lit(whitening.identity_error(whitened)).alias("identity_error"),
+        F.col("deviation").alias("wide_deviation"),
     )
 
 

@@ -101,6 +101,17 @@ def test_a_deviation_beyond_64_bits_is_null(spark, tmp_path):
     assert bag(queries.whitened_embeddings(spark, folder), "vec_id", "deviation") == expected
 
 
+@pytest.mark.parametrize("scale", [1, 1e5, 1e12])
+def test_the_wide_deviation_stays_exact(spark, tmp_path, scale):
+    vectors = (np.random.default_rng(2).normal(size=(301, 3)) * scale).tolist()
+    grid = [[math.floor(1024 * c) + 100_000 for c in vector] for vector in vectors]
+    sums = [sum(column) for column in zip(*grid)]
+    exact = [sum((301 * x - total) ** 2 for x, total in zip(row, sums)) for row in grid]
+    found = queries.whitened_embeddings(spark, data_folder(tmp_path, embeddings=table_of(spark, vectors)))
+    expected = {(i, value if value < 2**63 else None, value): 3 for i, value in enumerate(exact)}
+    assert bag(found, "vec_id", "deviation", "wide_deviation") == expected
+
+
 @pytest.mark.parametrize("vectors", [[], UNUSABLE, [[]], [[0.1, 0.7]] * 3], ids=["none", "unusable", "empty", "equal"])
 def test_without_variance_there_is_no_component(spark, tmp_path, vectors):
     folder = data_folder(tmp_path, embeddings=table_of(spark, vectors))
