@@ -8,17 +8,19 @@ eigenvalues accurate when dimensions differ widely in scale, and those are the o
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curbline.llm import vectors
 from curbline.llm.runtime import prepare
 from curbline.session import shuffle_partitions
+from curbline.sources import files
 
 # Larger entries count as infinite, since the sum of their squares might be.
 MAX_MAGNITUDE = 1e120
@@ -48,8 +50,46 @@ def _total(rows: DataFrame, function: Callable[[pa.Array], np.ndarray]) -> np.nd
     return cells.groupBy("cell").agg(F.sum("value").alias("value")).toArrow().sort_by("cell")["value"].to_numpy()
 
 
-def moments(embeddings: DataFrame, column: str = "embedding") -> tuple[int, np.ndarray, np.ndarray]:
-    """The number, mean and centred scatter of all finite vectors, from two passes.
+@dataclass(frozen=True)
+class Moments:
+    """The ``count``, ``mean`` and centred ``scatter`` of some vectors, which is all that a fit needs of them.
+
+    Those of two tables add up to those of both. So a growing corpus keeps its moments, and reads each delivery once.
+    """
+
+    count: int
+    mean: np.ndarray
+    scatter: np.ndarray
+
+    def __add__(self, other: Moments) -> Moments:
+        shorter, longer = sorted((self, other), key=lambda part: len(part.mean))
+        count, zeros = self.count + other.count, (0, len(longer.mean) - len(shorter.mean))
+        step, share = np.pad(shorter.mean, zeros) - longer.mean, shorter.count / max(count, 1)
+        between = longer.count * share * np.outer(step, step)
+        return Moments(count, longer.mean + share * step, longer.scatter + np.pad(shorter.scatter, zeros) + between)
+
+    def whitener(self, max_components: int | None = None) -> Whitener:
+        """The leading components, with variances that are divided by the count."""
+        values, components = eigenpairs(self.scatter, noise=self.count * (_EPSILON * self.mean) ** 2)
+        divisor, leading = max(self.count, 1), slice(max_components)
+        total = float(self.scatter.trace()) / divisor
+        return Whitener(self.count, self.mean, components[:, leading], values[leading] / divisor, total)
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write a new JSON file that loses no digit, so that another job whitens its vectors the same way."""
+        content = {"count": self.count, "mean": self.mean.tolist(), "scatter": self.scatter.tolist()}
+        files.write_note(spark, path, json.dumps(content))
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> Moments:
+        """The moments that :meth:`save` wrote."""
+        content = json.loads(files.read_note(spark, path))
+        mean = np.array(content["mean"], float)
+        return cls(content["count"], mean, np.array(content["scatter"], float).reshape(len(mean), len(mean)))
+
+
+def moments(embeddings: DataFrame, column: str = "embedding") -> Moments:
+    """The moments of all finite vectors, from two passes.
 
     The second pass centres before it multiplies, and also measures the rounding error of the first one's mean.
     """
@@ -61,7 +101,7 @@ def moments(embeddings: DataFrame, column: str = "embedding") -> tuple[int, np.n
     rows = embeddings.select(column)
     sums = _total(rows, lambda batch: np.insert(finite_rows(batch), 0, 1, axis=1).sum(axis=0))
     if not sums[:1].any():
-        return 0, np.zeros(0), np.zeros((0, 0))
+        return Moments(0, np.zeros(0), np.zeros((0, 0)))
     count, rough = int(sums[0]), sums[1:] / sums[0]
 
     def centred_sums(batch: pa.Array) -> np.ndarray:
@@ -71,7 +111,8 @@ def moments(embeddings: DataFrame, column: str = "embedding") -> tuple[int, np.n
     residue, triangle = np.split(_total(rows, centred_sums), [len(rough)])
     scatter = np.zeros((len(rough),) * 2)
     scatter[np.tri(len(rough), dtype=bool)] = triangle
-    return count, rough + residue / count, scatter + np.tril(scatter, -1).T - np.outer(residue, residue) / count
+    scatter += np.tril(scatter, -1).T
+    return Moments(count, rough + residue / count, scatter - np.outer(residue, residue) / count)
 
 
 def pivoted_cholesky(scatter: np.ndarray, noise: np.ndarray | float = 0.0) -> tuple[np.ndarray, np.ndarray]:
@@ -170,14 +211,10 @@ def fit(embeddings: DataFrame, max_components: int | None = None, column: str =
     other, and a shorter vector counts as filled up with zeros. A direction without variance cannot be whitened and is
     no component, so an empty table, or one of equal vectors, has none.
     """
-    count, mean, scatter = moments(embeddings, column)
-    values, components = eigenpairs(scatter, noise=count * (_EPSILON * mean) ** 2)
-    divisor = max(count, 1)
-    variances = values[:max_components] / divisor
-    return Whitener(count, mean, components[:, :max_components], variances, float(scatter.trace()) / divisor)
+    return moments(embeddings, column).whitener(max_components)
 
 
 def identity_error(whitened: DataFrame, column: str = "whitened") -> float:
     """The largest entry by which the measured covariance of all vectors differs from the identity. Zero without any."""
-    count, _, scatter = moments(whitened, column)
-    return float(np.abs(scatter / max(count, 1) - np.eye(len(scatter))).max(initial=0))
+    found = moments(whitened, column)
+    return float(np.abs(found.scatter / max(found.count, 1) - np.eye(len(found.mean))).max(initial=0))

@@ -57,6 +57,20 @@ def test_vectors_far_from_zero_become_white_and_constant_dimensions_are_left_out
     assert whitening.identity_error(table, "embedding") > 1
 
 
+def test_stored_moments_grow_by_deliveries_into_those_of_all_vectors(spark, tmp_path):
+    rng = np.random.default_rng(3)
+    deliveries = [[], rng.normal(1e6, 1, (200, 4)).tolist(), [], rng.normal(1e6 + 2, 3, (90, 4)).tolist(), [[1e6] * 5]]
+    running = whitening.moments(table_of(spark, UNUSABLE))
+    for number, delivery in enumerate(deliveries):
+        path = str(tmp_path / f"{number}.json")
+        (running + whitening.moments(table_of(spark, delivery))).save(spark, path)
+        running = whitening.Moments.load(spark, path)
+    matrix = np.array([[*vector, 0][:5] for delivery in deliveries for vector in delivery])
+    assert running.count == 291 and running.mean == pytest.approx(matrix.mean(axis=0), rel=1e-13)
+    assert running.scatter / 291 == pytest.approx(np.cov(matrix.T, bias=True), rel=1e-8)
+    assert whitening.identity_error(running.whitener().transform(table_of(spark, matrix.tolist()))) < 1e-8
+
+
 def test_whitening_does_not_shuffle(spark, sample_dir):
     table = read_table(spark, sample_dir, "embeddings")
     assert "Exchange" not in plan_of(whitening.fit(table, 2).transform(table))
