@@ -2,7 +2,8 @@
 
 A task that starts in the middle of an archive cannot tell a record from a page that quotes one. So every line that
 begins with the magic is only a candidate, and points to where its successor would have to start. The records are the
-candidates that these pointers reach from the start of the file. Only packing with gzip runs in Python.
+candidates that these pointers reach from the start of the file. To salvage a damaged file, a candidate whose successor
+does not exist may point to the next candidate instead. Only packing with gzip runs in Python.
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ from curbline.session import shuffle_partitions
 
 MIN_REVISIT_BYTES = 100
 NO_URL = "about:blank"
+ON_DAMAGE = ("raise", "stop", "skip")
 
 # Fixed by the WARC standard, ISO 28500.
 _MAGIC = "WARC/1."
@@ -198,15 +200,35 @@ def _candidates(work: Workspace, fragments: DataFrame) -> DataFrame:
     return work.store(placed.select(*_SPLIT, *columns), replacing=scanned)
 
 
-def _reachable_runs(work: Workspace, candidates: DataFrame) -> DataFrame:
+def _exits(candidates: DataFrame, resume: bool) -> DataFrame:
+    """Where each run leads: into a ``target`` run at the offset ``entry``, or nowhere.
+
+    ``broken`` is the offset of its last candidate if that ends neither at another one nor at the end of the file. To
+    ``resume``, such a run leads into the following one.
+    """
+    last = F.max(F.struct("offset", "successor", "following", "file_end")).alias("last")
+    lasts = candidates.groupBy("file", "run").agg(last).select("file", "run", "last.*")
+    entries = candidates.select("file", F.col("offset").alias("entry"), F.col("run").alias("target"))
+    # Candidates without a length get impossible offsets of their own, as a null would bring them all to one task.
+    claims = lasts.withColumn("entry", F.coalesce("successor", -1 - F.col("offset")))
+    whole = F.col("target").isNotNull() | (F.col("entry") == F.col("file_end"))
+    onward = F.when(F.lit(resume) & ~whole & (F.col("following") < F.col("file_end")), F.col("following"))
+    return claims.join(entries, ["file", "entry"], "left").select(
+        "file",
+        "run",
+        F.coalesce(onward, "target").alias("target"),
+        F.coalesce(onward, "entry").alias("entry"),
+        F.when(~whole, F.col("offset")).alias("broken"),
+    )
+
+
+def _reachable_runs(work: Workspace, exits: DataFrame) -> DataFrame:
     """The runs on the chain from each file's start, with the offset of the ``entry`` into each.
 
     Every round follows the pointers from all runs reached so far, and then doubles the distance that they span.
     """
-    exits = candidates.groupBy("file", "run").agg(F.max_by("successor", "offset").alias("entry"))
-    entries = candidates.select("file", F.col("offset").alias("entry"), F.col("run").alias("target"))
-    pointers = work.store(exits.join(entries, ["file", "entry"]).select("file", "run", "target", "entry"))
-    reached = work.store(entries.where(F.col("entry") == 0).select("file", F.col("target").alias("run"), "entry"))
+    pointers = work.store(exits.where(F.col("target").isNotNull()).drop("broken"))
+    reached = work.store(exits.where(F.col("run") == 0).select("file", "run", F.col("run").alias("entry")))
     while count := pointers.count():
         further = reached.drop("entry").join(pointers, ["file", "run"]).select("file", "target", "entry")
         reached = work.store(reached.union(further), count, replacing=reached)
@@ -216,28 +238,30 @@ def _reachable_runs(work: Workspace, candidates: DataFrame) -> DataFrame:
     return reached
 
 
-def _verify(work: Workspace, fragments: DataFrame) -> DataFrame:
-    """Each candidate with the offset of the ``record`` that holds it, and whether the chain goes on behind that."""
-    candidates = _candidates(work, fragments)
-    entered = candidates.join(_reachable_runs(work, candidates), ["file", "run"], "left")
-    start = F.when(F.col("offset") >= F.col("entry"), F.struct("offset", "successor"))
+def _verify(work: Workspace, fragments: DataFrame, resume: bool) -> DataFrame:
+    """Each candidate with the offset of the ``record`` that holds it, and whether that is ``sound``: not broken."""
+    candidates, keys = _candidates(work, fragments), ["file", "run"]
+    exits = work.store(_exits(candidates, resume))
+    breaks = exits.where(F.col("broken").isNotNull()).select(*keys, "broken")
+    entered = candidates.join(_reachable_runs(work, exits), keys, "left").join(breaks, keys, "left")
+    sound = ~F.col("offset").eqNullSafe(F.col("broken"))
+    start = F.when(F.col("offset") >= F.col("entry"), F.struct(F.col("offset").alias("record"), sound.alias("sound")))
     marked = work.store(entered.withColumn("start", start), replacing=candidates)
-    holder = F.coalesce(F.max("start").over(Window.partitionBy(*_SPLIT).orderBy("offset")), "earlier")["offset"]
-    sound = (holder < F.col("overall.offset")) | F.col("overall.successor").eqNullSafe(F.col("file_end"))
-    columns = "file", "digest", "offset", "following", "successor", holder.alias("record"), sound.alias("sound")
-    return work.store(_with_other_splits(marked, "start", F.max).select(*columns), replacing=marked)
+    holder = F.coalesce(F.max("start").over(Window.partitionBy(*_SPLIT).orderBy("offset")), "earlier")
+    held = _with_other_splits(marked, "start", F.max).withColumn("holder", holder)
+    return work.store(held.select("file", "digest", "offset", "following", "successor", "holder.*"), replacing=marked)
 
 
-def boundaries(spark: SparkSession, path: str) -> DataFrame:
+def boundaries(spark: SparkSession, path: str, resume: bool = False) -> DataFrame:
     """Each place that looks like a record: its ``file``, ``offset``, claimed ``length``, and a ``verdict``.
 
-    That is ``record``, ``quoted`` inside of one, or ``damaged`` from the first record on that has no successor. Offsets
-    in a compressed file count unpacked bytes.
+    That is ``record``, ``quoted`` inside of one, or ``damaged`` from the first record on that has no successor. With
+    ``resume``, the damage ends at the next candidate that has one. Offsets in a compressed file count unpacked bytes.
     """
     verdict = F.when(~F.col("sound"), "damaged").when(F.col("offset") == F.col("record"), "record").otherwise("quoted")
     length = F.col("successor") - F.col("offset")
     with Workspace() as work:
-        verified = _verify(work, _fragments(spark, path))
+        verified = _verify(work, _fragments(spark, path), resume)
         return saved(verified.select("file", "offset", length.alias("length"), verdict.alias("verdict")))
 
 
@@ -259,7 +283,7 @@ def _whole_records(fragments: DataFrame, verified: DataFrame) -> DataFrame:
     return fragments.join(involved, keys, "left_anti").select("file", "value").union(mended)
 
 
-def read(spark: SparkSession, path: str, strict: bool = True) -> DataFrame:
+def read(spark: SparkSession, path: str, on_damage: str = "raise") -> DataFrame:
     """The records of a file, folder or glob of archives of version 1.0 or 1.1, plain or packed with gzip.
 
     Each has its ``file``, ``record_type``, ``record_id``, ``url``, ``captured_at``, ``page_id``, ``declared_digest``,
@@ -267,13 +291,16 @@ def read(spark: SparkSession, path: str, strict: bool = True) -> DataFrame:
     the block without its HTTP head. A missing field is null, and an empty file has no records. One record must fit in a
     task's memory. A plain file is split among tasks, while a packed one streams through a single task.
 
-    A file that is cut short or has a wrong length raises :class:`DamagedArchiveError`. Unless ``strict``, it gives the
-    records before the damage, and :func:`boundaries` shows the rest.
+    A record that is cut short or has a wrong length raises :class:`DamagedArchiveError`. ``on_damage="stop"`` gives the
+    records before it. ``"skip"`` also takes up the chain behind it, however often a file is damaged; whole records that
+    a damaged one quotes then count too, as no length tells them apart. :func:`boundaries` shows what was left out.
     """
+    if on_damage not in ON_DAMAGE:
+        raise ValueError(f"on_damage must be one of {', '.join(ON_DAMAGE)}, not {on_damage}")
     fragments = _fragments(spark, path)
     with Workspace() as work:
-        verified = _verify(work, fragments)
-        if strict and (damage := verified.where(~F.col("sound")).first()):
+        verified = _verify(work, fragments, resume=on_damage == "skip")
+        if on_damage == "raise" and (damage := verified.where(~F.col("sound")).first()):
             raise DamagedArchiveError(f"{damage.file} has no whole record at byte {damage.record}")
         records = _whole_records(fragments, verified).withColumn("header", _head(F.col("value")))
 

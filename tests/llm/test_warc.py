@@ -113,11 +113,40 @@ def test_damage_is_an_error_or_ends_its_file(spark, tmp_path):
         (tmp_path / name).write_bytes(archive)
     with pytest.raises(warc.DamagedArchiveError, match=f"wrong_length has no whole record at byte {len(good)}"):
         warc.read(spark, str(tmp_path / "wrong_length"))
-    salvaged = warc.read(spark, str(tmp_path), strict=False)
+    salvaged = warc.read(spark, str(tmp_path), on_damage="stop")
     expected = {(name, b"good"): 1 for name in damaged if name != "no_archive"}
     assert bag(salvaged, F.substring_index("file", "/", -1), "payload") == expected
 
 
+@pytest.mark.parametrize("split_bytes", [700, 2**27])
+def test_reading_resumes_behind_every_damage_and_still_rejects_quotes(spark, tmp_path, split_bytes):
+    damages = [
+        b"no archive\n",
+        record(b"too short", claimed=3),
+        record(b"too long", claimed=10**6),
+        record(b"", name="Length") + record(b"cut\nWARC/1.0\noff")[:-7],
+        record(b"the end")[:-9],
+    ]
+    archive, expected = damages[0], []
+    for seed, damage in enumerate(damages[1:]):
+        stretch = treacherous_archive(seed, 6)
+        expected += [(len(archive) + offset, block) for offset, _, block in read_in_order(stretch)]
+        archive += stretch + damage
+    (tmp_path / "patched.warc").write_bytes(archive)
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": str(split_bytes)}):
+        found = warc.boundaries(spark, str(tmp_path), resume=True)
+        assert bag(warc.read(spark, str(tmp_path), on_damage="skip"), "payload") == Counter(row[1:] for row in expected)
+    assert bag(found.where("verdict = 'record'"), "offset") == Counter(row[:1] for row in expected)
+    assert found.where("verdict = 'damaged'").count() == 7
+
+
+def test_a_whole_record_inside_a_damaged_one_is_salvaged(spark, tmp_path):
+    (tmp_path / "nested.warc").write_bytes(record(record(b"inner"))[:-4] + record(b"next"))
+    assert bag(warc.read(spark, str(tmp_path), on_damage="skip"), "payload") == {(b"inner",): 1, (b"next",): 1}
+    with pytest.raises(ValueError, match="raise, stop, skip"):
+        warc.read(spark, str(tmp_path), on_damage="ignore")
+
+
 def test_records_packed_one_by_one_and_folded_fields(spark, tmp_path):
     folded = b"WARC/1.0\r\nWARC-Type:Resource\r\nWARC-Record-ID: one\r\n\ttwo\r\nContent-Length:  1 \r\n\r\nx\r\n\r\n"
     (tmp_path / "crawl.warc.gz").write_bytes(b"".join(map(gzip.compress, [record(record(b"\xff")), folded])))
