@@ -120,8 +120,10 @@ def _queues(wishes: list[Row], column: str) -> quotas.Queues:
     return queues
 
 
-def _all_parties_fit(polled: DataFrame, capacity: int) -> bool:
-    return polled.groupBy("party").agg(F.sum("size").alias("size")).where(F.col("size") > capacity).isEmpty()
+def _no_cut_to_choose(polled: DataFrame, capacity: int) -> bool:
+    """Whether each party fits in a shard or is a star, which loses one link for any member outside its hub's shard."""
+    tangled = (F.sum("size") > capacity) & (F.count_if(F.col("degree") > 1) > 1)
+    return polled.groupBy("party").agg(tangled.alias("tangled")).where("tangled").isEmpty()
 
 
 def propagate(
@@ -130,8 +132,8 @@ def propagate(
     """Deal ``nodes`` evenly and move them for up to ``max_rounds``: the last poll's rows, all polls, and success.
 
     ``nodes`` has ``doc_id``, ``size`` and ``steady``, and ``edges`` has ``src``, ``dst`` and ``weight`` in both
-    directions. Success means that all parties are closed, and that they all fit in a shard, that no quota admits any
-    move with a gain, or that :data:`PATIENCE` has run out.
+    directions. Success means that all parties are closed, and that each fits in a shard or is a star, that no quota
+    admits any move with a gain, or that :data:`PATIENCE` has run out.
     """
     count, total = nodes.agg(F.count("*"), F.coalesce(F.sum("size"), F.lit(0))).first()
     dealt = shard_rooms.deal(nodes, shard_rooms.rank("doc_id"), shard_rooms.level([0] * shards, total))
@@ -154,7 +156,7 @@ def propagate(
         wishes, cuts = [row for row in totals if row.wish], [poll.cut_links for poll in polls]
         gainful = quotas.admissions(_queues(wishes, "size"), loads, capacity, min_gain=1)
         stuck = all(gainful[row.wish[:2]] < row.smallest for row in wishes) or min(cuts) in cuts[:-PATIENCE]
-        converged = all(row.closed for row in totals) and (stuck or _all_parties_fit(polled, capacity))
+        converged = all(row.closed for row in totals) and (stuck or _no_cut_to_choose(polled, capacity))
         if converged or len(polls) > max_rounds:
             return polled, polls, converged
         allowed = quotas.admissions(_queues(wishes, "on_turn"), loads, capacity, min_gain=0)

@@ -63,11 +63,14 @@ def _units(polled: DataFrame, capacity: int) -> DataFrame:
 
     A closed party that fits in a shard is a unit, and wishes for the shard where most of it has gathered. Any other
     document is a unit of its own if neighbours have it ``anchored`` in its shard, and else has nothing to lose.
+    Members only count as a gathering where they hold a link, if they do anywhere. So a star gathers around its hub.
     """
-    gathered = polled.groupBy("party", "shard").agg(F.sum("size").alias("size"), F.bool_and("closed").alias("closed"))
+    gathered = polled.groupBy("party", "shard").agg(
+        F.sum("size").alias("size"), F.bool_and("closed").alias("closed"), (F.max("held") > 0).alias("linked")
+    )
     parties = gathered.groupBy("party").agg(
         (F.bool_and("closed") & (F.sum("size") <= capacity)).alias("whole"),
-        F.max(F.struct("size", F.xxhash64("party", "shard").alias("lot"), "shard")).alias("gathering"),
+        F.max(F.struct("linked", "size", F.xxhash64("party", "shard").alias("lot"), "shard")).alias("gathering"),
     )
     whole = F.col("whole")
     anchored = ~whole & (F.col("held") > 0)

@@ -81,6 +81,17 @@ def test_a_mass_copy_takes_few_shards_and_splits_no_other_group(spark, tmp_path,
     assert loads(placed) == dict.fromkeys(range(24), 16 * 200)
 
 
+@pytest.mark.parametrize("members", [210, 700])
+def test_a_star_larger_than_a_shard_gets_its_best_cut_after_one_round(spark, members):
+    rows = table(spark, [(i, 10, 0 if i < members else i // 3) for i in range(2400)], "doc_id", "size", "key")
+    result = sharding.assign_shards(rows, sharding.star_links(rows, "key"), 12)
+    placed = sorted(result.rows.collect())
+    hub_shards = {row.key: row.shard for row in reversed(placed)}
+    assert sum(row.shard != hub_shards[row.key] for row in placed) == members - 200
+    assert result.converged and len(result.polls) == 2
+    assert max(loads(placed).values()) - min(loads(placed).values()) <= 2 * 30
+
+
 @pytest.mark.parametrize("cliques, members", [(2, 6), (3, 4)])
 def test_small_connected_graphs_reach_the_best_even_cut(spark, cliques, members):
     count = cliques * members
